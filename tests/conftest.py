@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables
+from tests.builders import write_folder
 from tramlake.runtime import build_session
 
 
@@ -32,14 +34,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample data in several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """Realistic sample data, large enough to judge the accuracy of estimates and models."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request: pytest.FixtureRequest, samples: Path) -> str:
-    """A regular data folder, then one with extra nulls, repeated rows and repeated keys."""
-    if request.param == "odd" and not (samples / "odd").is_dir():
-        pytest.skip("the samples have no folder of odd data")
-    return str(samples / request.param)
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables of awkward rows."""
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample data, then the awkward rows."""
+    return request.getfixturevalue(request.param)

@@ -1,40 +1,79 @@
-"""Keep the published schedule tables of many publishers up to date."""
+"""Keep published schedules up to date: one large regional one, or those of many publishers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tramlake.operators import coverage
-from tramlake.operators.integrity import orphan_rows
+from tramlake.operators.integrity import PRIMARY_KEYS, key_violations, orphan_rows
 from tramlake.operators.releases import RELEASES, refresh_report, review_releases, table_sources
 from tramlake.operators.schedule import load_counts, load_schedule, member_of, typed_records
 from tramlake.runtime import materialize
 from tramlake.schemas import HOME_AGENCY, ROUTES, SHAPES, STOP_TIMES, STOPS, TRIPS, Schema
+from tramlake.sources.schedule_csv import read_schedule_csv
 from tramlake.sources.schedule_zip import unpack_with_headers
-from tramlake.sources.tables import StoredTable, TableSet
-
-_ORIGIN: Schema = {"publisher": "string", "zip_id": "bigint"}
+from tramlake.sources.tables import TableSet
 
 SCHEDULE_TABLES = {
-    "routes": {**_ORIGIN, **ROUTES},
-    "stops": {**_ORIGIN, **STOPS},
-    "trips": {**_ORIGIN, **TRIPS},
-    "stop_times": {**_ORIGIN, **STOP_TIMES},
-    "shapes": {**_ORIGIN, **SHAPES},
+    "routes": ROUTES,
+    "stops": STOPS,
+    "trips": TRIPS,
+    "stop_times": STOP_TIMES,
+    "shapes": SHAPES,
 }
-
 ORPHANS: Schema = {
-    "publisher": "string",
     "relation": "string",
     "missing_key": "string",
     "trip_id": "string",
     "stop_sequence": "int",
 }
 
+_KEYS_SHOWN = 5
+
+
+class RefusedRelease(ValueError):
+    """A release has null or repeated keys. The published schedule is unchanged."""
+
 
 def open_schedule(spark: SparkSession, path: str) -> TableSet:
-    """The five schedule tables, the log of ``releases`` and the ``orphans`` among the rows."""
-    return TableSet(spark, path, {**SCHEDULE_TABLES, "releases": RELEASES, "orphans": ORPHANS})
+    """One publisher's five schedule tables and the ``orphans`` among their rows."""
+    routes = {**ROUTES, "updated": "boolean"}
+    return TableSet(spark, path, {**SCHEDULE_TABLES, "routes": routes, "orphans": ORPHANS})
+
+
+def open_schedules(spark: SparkSession, path: str) -> TableSet:
+    """Many publishers' schedule tables, their ``orphans`` and the log of ``releases``."""
+    origin = {"publisher": "string", "zip_id": "bigint"}
+    tables = {name: {**origin, **schema} for name, schema in SCHEDULE_TABLES.items()}
+    orphans = {"publisher": "string", **ORPHANS}
+    return TableSet(spark, path, {**tables, "releases": RELEASES, "orphans": orphans})
+
+
+def load_release(
+    release_dir: str,
+    positions: DataFrame,
+    target_path: str,
+    prefix: str = HOME_AGENCY,
+    multiline: bool = True,
+) -> dict[str, int]:
+    """Replace one publisher's schedule by an extracted release of any size.
+
+    A missing file keeps its previous table. Returns the rows loaded per table.
+    """
+    spark = positions.sparkSession
+    found = {name: read_schedule_csv(spark, release_dir, name, multiline) for name in SCHEDULE_TABLES}
+    files = {name: records for name, records in found.items() if records is not None}
+    if not files:
+        return {}
+    loaded = {
+        name: materialize(rows, name) for name, rows in load_schedule(files, positions, prefix).items()
+    }
+    if loaded.keys() & PRIMARY_KEYS and (faults := key_violations(loaded).take(_KEYS_SHOWN)):
+        raise RefusedRelease(f"{release_dir} has faulty keys, such as {faults}")
+
+    schedule = open_schedule(spark, target_path)
+    kept = {name: schedule.read(name) for name in SCHEDULE_TABLES if name not in loaded}
+    return schedule.replace({**loaded, "orphans": orphan_rows(kept | loaded)})
 
 
 def refresh_schedule(
@@ -47,7 +86,7 @@ def refresh_schedule(
     are reported but block nothing. All tables are published in one step, so a failed run keeps
     the previous schedule, and a run without new releases changes nothing.
     """
-    schedule = open_schedule(zips.sparkSession, target_path)
+    schedule = open_schedules(zips.sparkSession, target_path)
 
     def with_published(name: str, rows: DataFrame) -> DataFrame:
         if schedule.is_empty():
@@ -82,8 +121,8 @@ def schedule_status(schedule: TableSet) -> DataFrame:
     return refresh_report(schedule.read("releases"), counts)
 
 
-def update_route_stops(routes_path: str, positions: DataFrame) -> DataFrame:
-    """Refresh the stop lists of a stored route table from reports, and read the table back."""
-    table = StoredTable(positions.sparkSession, routes_path, {**ROUTES, "updated": "boolean"})
-    table.replace(coverage.update_route_stops(table.read(), positions))
-    return table.read()
+def update_route_stops(schedule_path: str, positions: DataFrame) -> DataFrame:
+    """Refresh the stop lists in a stored schedule's routes from reports, and read them back."""
+    schedule = open_schedule(positions.sparkSession, schedule_path)
+    schedule.replace({"routes": coverage.update_route_stops(schedule.read("routes"), positions)})
+    return schedule.read("routes")

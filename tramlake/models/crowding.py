@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from tramlake.functions.transit import FULL, STANDING_ROOM_ONLY
 from tramlake.models.features import fit_linear_score, split_by_time, with_effects
 from tramlake.operators.runs import arrivals, with_next_arrival
-from tramlake.runtime import materialize
 
 _EFFECTS = {
     "stop_change": ("load_change", ["stop_id", "direction_id"]),

@@ -76,9 +76,9 @@ def refresh_schedule(spark: SparkSession, data_dir: str, prefix: str = HOME_AGEN
 def update_route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stop lists in a stored copy of the route table, and read it back."""
     routes, positions = read_tables(spark, data_dir, "routes", "vehicles")
-    routes_path = scratch_path(spark, "routes")
-    replace_table(routes, routes_path)
-    return schedule_jobs.update_route_stops(routes_path, positions)
+    schedule_path = scratch_path(spark, "schedule")
+    schedule_jobs.open_schedule(spark, schedule_path).replace({"routes": routes})
+    return schedule_jobs.update_route_stops(schedule_path, positions)
 
 
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:

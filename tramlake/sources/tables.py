@@ -17,7 +17,7 @@ from tramlake.functions import clock
 from tramlake.runtime import run_together
 from tramlake.schemas import STORED_POSITIONS, Schema, ddl
 from tramlake.sources.files import Folder
-from tramlake.sources.versions import Batch, current_version, publish
+from tramlake.sources.versions import DATA_FOLDER, Batch, Version, current_version, publish
 
 log = logging.getLogger(__name__)
 
@@ -32,20 +32,25 @@ class Staged(NamedTuple):
 
 
 class StoredTable:
-    """A table with a declared schema. It reads as empty until something is published."""
+    """A table with a declared schema. It reads as empty until something is published.
+
+    Tables that are given a ``name`` can share one path, and with it one series of versions.
+    """
 
     file_format = "parquet"
     write_options: Mapping[str, str] = {"compression": "snappy"}
     partition_schema: Schema = {}
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, name: str = "") -> None:
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = schema
+        self._data = f"{DATA_FOLDER}/{name}" if name else DATA_FOLDER
 
-    def folders(self) -> list[str]:
-        """The folders of the published version, relative to the table."""
-        return current_version(self.root).folders
+    def folders(self, version: Version | None = None) -> list[str]:
+        """The table's folders in ``version``, by default the newest published one."""
+        listed = (version or current_version(self.root)).folders
+        return [folder for folder in listed if folder.startswith(f"{self._data}/write=")]
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been published."""
@@ -100,20 +105,11 @@ class StoredTable:
         """Replace the whole table; ``rows`` may be derived from it. Returns their number."""
         return self.rewrite(self.folders(), rows, batch)
 
-    def unlisted_paths(self) -> list[str]:
-        """Folders outside the published version: dropped, abandoned or still being staged.
-
-        Storage housekeeping may expire them once they are older than the longest job.
-        """
-        writes = self.root.children("data")
-        stored = {leaf for write in writes for leaf in self._leaves(f"data/{write}")}
-        return [self.root.path_of(folder) for folder in sorted(stored - set(self.folders()))]
-
     def _load(self, reader, folders: Collection[str]) -> DataFrame:
         if not folders:
             return reader.load([]).limit(0)
         paths = [self.root.path_of(folder) for folder in folders]
-        return reader.option("basePath", self.root.path_of("data")).load(paths)
+        return reader.option("basePath", self.root.path_of(self._data)).load(paths)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -121,7 +117,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> Staged:
         written = Observation()
-        folder = f"data/write=w{uuid.uuid4().hex}"
+        folder = f"{self._data}/write=w{uuid.uuid4().hex}"
         self._sort(rows.observe(written, F.expr("count(*) AS row_count"))).write.save(
             self.root.path_of(folder),
             format=self.file_format,
@@ -230,33 +226,29 @@ class TableSet:
     def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, Schema]) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
-        self._tables = {
-            name: StoredTable(spark, self.root.path_of(name), schema)
-            for name, schema in schemas.items()
-        }
-        self._folders = current_version(self.root).folders
+        self._tables = {name: StoredTable(spark, path, schemas[name], name) for name in schemas}
+        self._version = current_version(self.root)
 
     def is_empty(self) -> bool:
         """Whether nothing has been published."""
-        return not self._folders
+        return not self._version.folders
 
     def read(self, name: str) -> DataFrame:
         """One table, as of the version that this object was opened on or last published."""
-        prefix = f"{name}/"
-        folders = [folder.removeprefix(prefix) for folder in self._folders_of([name])]
-        return self._tables[name].scan(folders)
+        table = self._tables[name]
+        return table.scan(table.folders(self._version))
 
     def replace(self, frames: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace the named tables in one step and keep the others. Returns rows per table."""
         writes = (partial(self._tables[name].stage, rows) for name, rows in frames.items())
-        staged = dict(zip(frames, run_together(self.spark, writes)))
-        added = [f"{name}/{folder}" for name, write in staged.items() for folder in write.folders]
-        publish(self.root, add=added, drop=self._folders_of(frames))
-        self._folders = current_version(self.root).folders
-        return {name: write.row_count for name, write in staged.items()}
-
-    def _folders_of(self, names: Collection[str]) -> list[str]:
-        return [folder for folder in self._folders if folder.split("/")[0] in names]
+        staged = run_together(self.spark, writes)
+        publish(
+            self.root,
+            add=[folder for write in staged for folder in write.folders],
+            drop=[folder for name in frames for folder in self._tables[name].folders(self._version)],
+        )
+        self._version = current_version(self.root)
+        return {name: write.row_count for name, write in zip(frames, staged)}
 
 
 def hot_table(spark: SparkSession, path: str) -> WeeklyTable:

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+
 from tramlake.sources.files import Folder
 
+DATA_FOLDER = "data"
 VERSIONS_FOLDER = "_versions"
 _PUBLISH_ATTEMPTS = 20
 
@@ -77,3 +80,22 @@ def publish(
         if root.rename(draft, f"{VERSIONS_FOLDER}/{version.number:012d}.json"):
             return True
     raise ConflictError(f"could not publish a new version of {root.path}")
+
+
+def unlisted_paths(spark: SparkSession, path: str) -> list[str]:
+    """Data folders outside the published version: dropped, abandoned or still being written.
+
+    Storage housekeeping may expire them once they are older than the longest-running job.
+    """
+    root = Folder(spark, path)
+    version = current_version(root)
+    listed = set(version.folders)
+
+    def unlisted(parent: str) -> Iterator[str]:
+        for folder in (f"{parent}/{name}" for name in root.children(parent)):
+            if any(other.startswith(f"{folder}/") for other in listed):
+                yield from unlisted(folder)
+            elif folder not in listed:
+                yield root.path_of(folder)
+
+    return list(unlisted(DATA_FOLDER)) if version.number else []
