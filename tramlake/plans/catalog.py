@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,8 +27,12 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def sql_beside(module: ModuleType, name: str) -> str | None:
+    """The text of ``NAME.sql`` in a module's package, if there is such a file."""
+    file = resources.files(module.__package__) / f"{name}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
 def sql_statement(query: Query) -> str | None:
     """DuckDB SQL for what a query returns with its default parameters, if there is any."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    return sql_beside(inspect.getmodule(query), query.__name__)
