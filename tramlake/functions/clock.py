@@ -33,8 +33,9 @@ def instant(epoch_seconds: str) -> Column:
 
 def local_time(epoch_seconds: str, time_zone: str) -> Column:
     """Epoch seconds as wall time in ``time_zone``; null outside the years 1970 to 9999."""
-    in_utc = F.expr(f"{_EPOCH} + {_SECOND} * {_storable(epoch_seconds)}")
-    return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), in_utc)
+    # Unlike ``convert_timezone``, this looks the zone up once and not for every row.
+    wall_seconds = F.unix_seconds(F.from_utc_timestamp(instant(epoch_seconds), time_zone))
+    return F.expr(_EPOCH) + F.expr(_SECOND) * wall_seconds
 
 
 def has_time(time: str = "timestamp") -> Column:

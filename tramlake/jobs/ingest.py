@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.functions.clock import week_start
 from tramlake.operators import fleet
 from tramlake.operators.positions import (
     REJECTS,
@@ -19,11 +18,11 @@ from tramlake.operators.positions import (
     refused_positions,
     vehicle_entities,
 )
-from tramlake.runtime import run_together
+from tramlake.runtime import run_together, spread
 from tramlake.schemas import HOME_TIME_ZONE, POSITION_KEY
 from tramlake.sources.feed import decode_feeds
 from tramlake.sources.json_lines import export_json
-from tramlake.sources.tables import StoredTable, WeeklyTable, hot_table
+from tramlake.sources.tables import Staged, StoredTable, WeeklyTable, hot_table
 from tramlake.sources.versions import Batch
 
 log = logging.getLogger(__name__)
@@ -49,17 +48,20 @@ def _as_batch(batch_id: Batch | str) -> Batch:
     return Batch(batch_id) if isinstance(batch_id, str) else batch_id
 
 
-def _not_yet_stored(positions: DataFrame, table: WeeklyTable) -> DataFrame:
-    """Ids rise with the polls, so the id range rules out nearly all stored row groups."""
-    if not table.folders():
-        return positions
-    weeks, least, greatest = positions.agg(
-        F.collect_set(week_start()), F.min("id"), F.max("id")
-    ).first()
-    stored = table.scan_weeks(weeks).where(F.col("id").between(least, greatest))
-    if stored.isEmpty():
-        return positions
-    return positions.join(stored.select(*POSITION_KEY), POSITION_KEY, "left_anti")
+def _without_stored_keys(staged: Staged, table: WeeklyTable) -> Staged:
+    """Stage the rows anew in the rare case that the table already holds some of them.
+
+    Ids rise with the polls, so the range of the new ids rules out nearly all stored row groups.
+    """
+    same_weeks = table.week_folders(table.weeks_in(staged.folders))
+    if not same_weeks:
+        return staged
+    new = table.scan(staged.folders)
+    in_range = F.col("id") >= new.selectExpr("min(id)").scalar()
+    stored = table.scan(same_weeks).where(in_range).select(*POSITION_KEY)
+    if not stored.join(new, POSITION_KEY, "left_semi").count():
+        return staged
+    return table.stage(new.join(stored, POSITION_KEY, "left_anti"))
 
 
 def append_positions(positions: DataFrame, table_path: str, batch_id: Batch | str) -> int:
@@ -68,7 +70,10 @@ def append_positions(positions: DataFrame, table_path: str, batch_id: Batch | st
     A replayed batch is skipped, and so is any row whose key another batch has delivered.
     """
     table, batch = hot_table(positions.sparkSession, table_path), _as_batch(batch_id)
-    return 0 if table.includes(batch) else table.append(_not_yet_stored(positions, table), batch)
+    if table.includes(batch):
+        return 0
+    staged = _without_stored_keys(table.stage(positions), table)
+    return staged.row_count if table.publish(staged.folders, (), batch) else 0
 
 
 def _is_replay(spark: SparkSession, table_path: str, batch: Batch) -> bool:
@@ -115,10 +120,9 @@ def backfill_positions(
     batch = _as_batch(batch_id)
     if _is_replay(entities.sparkSession, table_path, batch):
         return IngestResult(0, 0)
-    checked = check_entities(entities, time_zone, source)
-    entity = ["poll_id", "entity_index"]
-    accepted = accepted_positions(checked).dropDuplicates(entity)
-    return _store(accepted, refused_positions(checked).dropDuplicates(entity), table_path, batch)
+    checked = check_entities(spread(entities), time_zone, source)
+    accepted, refused = accepted_positions(checked), refused_positions(checked)
+    return _store(accepted.distinct(), refused.distinct(), table_path, batch)
 
 
 def publish_live_map(

@@ -16,8 +16,9 @@ SHORTEST_RUN_REPORTS = 5
 
 # Fine cells tell parallel streets apart; coarse ones help routes with few training runs.
 _CELLS_PER_DEGREE = (256, 1024)
-# The chance that a run visits a cell in which its route has never been seen.
-_STRAY_CHANCE = 0.01
+# The chance that a report lies in a given cell in which its route has never been seen.
+_STRAY_CHANCE = 0.0005
+_CELL = ["size", "x", "y"]
 
 
 def _labelled_runs(reports: DataFrame) -> DataFrame:
@@ -32,43 +33,47 @@ def _labelled_runs(reports: DataFrame) -> DataFrame:
     )
 
 
-def _visited_cells(reports: DataFrame) -> DataFrame:
+def _in_cells(reports: DataFrame, *kept: str) -> DataFrame:
     cells = ", ".join(
         f"({size}, floor(lon * {size}), floor(lat * {size}))" for size in _CELLS_PER_DEGREE
     )
-    return reports.selectExpr(*RUN, f"inline(array({cells})) AS (size, x, y)").distinct()
+    return reports.selectExpr(*kept, f"inline(array({cells})) AS ({', '.join(_CELL)})")
+
+
+def _cell_weights(labelled_reports: DataFrame) -> DataFrame:
+    """How strongly a report in a cell speaks for each route that has been seen there."""
+    counts = _in_cells(labelled_reports, "route_id").groupBy(*_CELL, "route_id").count()
+    totals = counts.groupBy("route_id", "size").agg(F.expr("sum(count) AS total"))
+    weight = f"ln(1 + count / total / {_STRAY_CHANCE}D)"
+    # Whole numbers add up to the same score in any order, which keeps ties reproducible.
+    return counts.join(totals, ["route_id", "size"]).selectExpr(
+        *_CELL, "route_id", f"bigint(1e6 * {weight}) AS weight"
+    )
 
 
 def classify_run_routes(positions: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the runs before ``cutoff``, and predict the route of each later one.
 
-    This is naive Bayes over visited map cells with equal priors. The model stays a sparse table
-    that runs are joined to by cell, so a run is scored only against routes that it came near. A
+    This is multinomial naive Bayes over map cells with equal priors. The model stays a sparse
+    table that reports are joined to, so a run is scored only against routes that it came near. A
     run on entirely new ground gets the most common route, or null if there was no training run.
     """
-    cell = ["size", "x", "y"]
     is_training = F.col("service_date") < cutoff
     reports = run_reports(positions.where(non_empty("route_id") & valid_coordinates()))
     runs = materialize(_labelled_runs(reports), "labelled-runs")
-    route_sizes = runs.where(is_training).groupBy("route_id").agg(F.expr("count(*) AS runs"))
-
-    evidence = (
-        _visited_cells(reports.where(is_training))
-        .join(runs, RUN)
-        .groupBy(*cell, "route_id")
-        .count()
-        .join(route_sizes, "route_id")
-        .selectExpr(*cell, "route_id", f"ln(1 + count / (runs + 1) / {_STRAY_CHANCE}D) AS weight")
-    )
+    places = reports.select(*RUN, "lat", "lon")
+
+    model = materialize(_cell_weights(places.join(runs, RUN).where(is_training)), "route-cells")
     predictions = (
-        _visited_cells(reports.where(~is_training))
-        .join(evidence, cell)
+        _in_cells(places.where(~is_training), *RUN)
+        .join(model, _CELL)
         .groupBy(*RUN, "route_id")
-        .agg(F.expr("sum(CAST(weight AS decimal(8, 6))) AS score"))
+        .agg(F.expr("sum(weight) AS score"))
         .groupBy(*RUN)
         .agg(F.expr("min_by(route_id, (-score, route_id)) AS best_route"))
     )
-    most_common = route_sizes.selectExpr("min_by(route_id, (-runs, route_id))").scalar()
+    route_sizes = runs.where(is_training).groupBy("route_id").count()
+    most_common = route_sizes.selectExpr("min_by(route_id, (-count, route_id))").scalar()
     return (
         runs.where(~is_training)
         .join(predictions, RUN, "left")

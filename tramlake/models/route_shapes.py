@@ -24,12 +24,19 @@ from tramlake.operators.ordering import first_per
 from tramlake.operators.runs import RUN, run_reports
 from tramlake.operators.shapes import OFF_ROUTE_M, offsets_from_shapes
 from tramlake.runtime import materialize, ship_with_tasks
-from tramlake.schemas import HOME_AGENCY
+from tramlake.schemas import HOME_AGENCY, SHAPES, Schema, ddl
 
 # A scheduled shape is outdated if more than this share of the driven path lies off it.
 OUTDATED_SHARE = 0.05
 
 _DIRECTION = ["route_id", "direction_id"]
+_BLOCK = [*_DIRECTION, "cell_x", "cell_y"]
+_PATHS: Schema = {
+    "route_id": "string",
+    "direction_id": "smallint",
+    "points": SHAPES["points"],
+    "length_m": "double",
+}
 _BLOCK_CELLS_PER_DEGREE = 256
 _FINE_CELLS_PER_DEGREE = 8192
 # Ground that fewer of a route's runs touch is a detour or a position jump.
@@ -53,8 +60,28 @@ def _project(places: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return offset, along
 
 
+def _extended(line: np.ndarray, metres: float) -> np.ndarray:
+    """The line continued straight on at both ends, so that a fit can outgrow its outline."""
+    if len(line) < 2:
+        return line
+    tips = line[[0, -1]] + metres * np.exp(1j * np.angle(line[[0, -1]] - line[[1, -2]]))
+    return np.concatenate([tips[:1], line, tips[1:]])
+
+
+def _refined(line: np.ndarray, places: np.ndarray, weights: np.ndarray, reach: float) -> np.ndarray:
+    """Replace each short part of a line by the mean of the places beside it."""
+    offset, along = _project(places, _extended(line, reach))
+    near = offset < reach
+    if not near.any():
+        return line
+    part = np.unique(np.rint(along[near] / _VERTEX_SPACING_M), return_inverse=True)[1]
+    pull = weights[near] * (1 - (offset[near] / reach) ** 2) ** 2
+    sums = np.zeros(part.max() + 1, dtype=complex)
+    np.add.at(sums, part, pull * places[near])
+    return sums / np.bincount(part, pull)
+
+
 def _fit_path(outline: pa.Table, cells: pa.Table) -> pa.Table:
-    """Repeatedly replace the line by the mean positions of the cells beside each of its parts."""
     outline = outline.sort_by("timestamp")
     squeeze = np.cos(np.radians(outline["lat"][0].as_py()))
     line, places = (
@@ -62,28 +89,17 @@ def _fit_path(outline: pa.Table, cells: pa.Table) -> pa.Table:
         for table in (outline, cells)
     )
     for reach in _REACH_M:
-        offset, along = _project(places, line)
-        near = offset < reach
-        if near.any():
-            part = np.unique(np.rint(along[near] / _VERTEX_SPACING_M), return_inverse=True)[1]
-            pull = (cells["fixes"].to_numpy() * (1 - (offset / reach) ** 2) ** 2)[near]
-            x, y = (np.bincount(part, pull * axis) for axis in (places[near].real, places[near].imag))
-            line = (x + 1j * y) / np.bincount(part, pull)
+        line = _refined(line, places, cells["fixes"].to_numpy(), reach)
     degrees = line / METRES_PER_DEGREE
     points = [{"lon": point.real / squeeze, "lat": point.imag} for point in degrees]
     path = outline.select(_DIRECTION).slice(0, 1).append_column("points", pa.array([points], _POINTS))
     return path.append_column("length_m", pa.array([float(np.abs(np.diff(line)).sum())]))
 
 
-def _usual_blocks(visits: DataFrame) -> DataFrame:
+def _block_merits(visits: DataFrame, directions: DataFrame) -> DataFrame:
     """Each map block's ``merit``: the share of a direction's runs that touch it, less a margin."""
-    runs = F.expr(f"count(DISTINCT {', '.join(RUN)}) AS runs")
-    return (
-        visits.groupBy(*_DIRECTION, "cell_x", "cell_y")
-        .count()
-        .join(visits.groupBy(*_DIRECTION).agg(runs), _DIRECTION)
-        .selectExpr(*_DIRECTION, "cell_x", "cell_y", f"count / runs - {_USUAL_GROUND_SHARE}D AS merit")
-    )
+    touches = visits.groupBy(*_BLOCK).count().join(directions, _DIRECTION)
+    return touches.selectExpr(*_BLOCK, f"count / runs - {_USUAL_GROUND_SHARE}D AS merit")
 
 
 def _without_jumps(outline: DataFrame) -> DataFrame:
@@ -101,36 +117,32 @@ def _without_jumps(outline: DataFrame) -> DataFrame:
     return flanked.where(reachable[0] | reachable[1]).drop("before", "after")
 
 
-def driven_paths(fixes: DataFrame, visits: DataFrame) -> DataFrame:
+def _driven_paths(fixes: DataFrame, visits: DataFrame, directions: DataFrame) -> DataFrame:
     """``points`` and ``length_m`` of the path of each route and direction.
 
     ``visits`` are the distinct map blocks of each run. A task fits one path from a single run
     and from grid cells on usual ground, so its input depends on the route's length and not on
     how often the route was driven.
     """
-    block = [*_DIRECTION, "cell_x", "cell_y"]
-    blocks = _usual_blocks(visits)
-    merits = visits.join(blocks, block).groupBy(*_DIRECTION, *RUN).agg(F.sum("merit").alias("merit"))
-    typical = first_per(merits, _DIRECTION, ["-bround(merit, 6)", *RUN])
-
-    usual = fixes.join(blocks.where("merit > 0"), block, "left_semi")
-    outline = (
-        usual.join(typical, [*_DIRECTION, *RUN], "left_semi")
+    blocks = materialize(_block_merits(visits, directions), "route-blocks")
+    merits = visits.join(blocks, _BLOCK).groupBy(*_DIRECTION, *RUN).agg(F.sum("merit").alias("sum"))
+    typical_runs = materialize(first_per(merits, _DIRECTION, ["-bround(sum, 6)", *RUN]), "typical")
+
+    usual = fixes.join(blocks.where("merit > 0"), _BLOCK, "left_semi")
+    outlines = (
+        usual.join(typical_runs, [*_DIRECTION, *RUN], "left_semi")
         .groupBy(*_DIRECTION, "timestamp")
         .agg(F.expr("max(struct(id, lat, lon)) AS fix"))
         .select(*_DIRECTION, "timestamp", "fix.lat", "fix.lon")
     )
-    outline = materialize(_without_jumps(outline), "route-outlines")
+    outlines = materialize(_without_jumps(outlines), "route-outlines")
     cells = (
         usual.groupBy(*_DIRECTION, *map_cell(_FINE_CELLS_PER_DEGREE))
         .agg(F.expr("count(*) AS fixes"), F.expr("avg(lat) AS lat"), F.expr("avg(lon) AS lon"))
-        .join(outline, _DIRECTION, "left_semi")
+        .join(outlines, _DIRECTION, "left_semi")
     )
-    schema = (
-        "route_id string, direction_id smallint,"
-        " points array<struct<lon:double,lat:double>>, length_m double"
-    )
-    return outline.groupBy(*_DIRECTION).cogroup(cells.groupBy(*_DIRECTION)).applyInArrow(_fit_path, schema)
+    both = outlines.groupBy(*_DIRECTION).cogroup(cells.groupBy(*_DIRECTION))
+    return both.applyInArrow(_fit_path, ddl(_PATHS))
 
 
 def _scheduled_shapes(visits: DataFrame, trips: DataFrame, agency: str) -> DataFrame:
@@ -164,10 +176,9 @@ def infer_route_shapes(
         *_DIRECTION, *RUN, "id", "timestamp", "lat", "lon", *map_cell(_BLOCK_CELLS_PER_DEGREE)
     )
     visits = materialize(fixes.select(*_DIRECTION, *RUN, "cell_x", "cell_y").distinct(), "visits")
-    paths = materialize(
-        driven_paths(fixes, visits).join(_scheduled_shapes(visits, trips, agency), _DIRECTION),
-        "driven-paths",
-    )
+    directions = materialize(_scheduled_shapes(visits, trips, agency), "route-directions")
+    paths = _driven_paths(fixes, visits, directions).join(directions, _DIRECTION)
+    paths = materialize(paths, "driven-paths")
     vertices = paths.selectExpr(*_DIRECTION, "shape_id", "posexplode(points) AS (vertex, point)")
     agreement = (
         offsets_from_shapes(vertices.select("*", "point.*").drop("point"), shape_points)

@@ -1,7 +1,14 @@
-"""Find the scheduled trip behind reports whose trip id is missing or unknown."""
+"""Find the scheduled trip behind reports whose trip id is missing or unknown.
+
+Reports are cut into stretches. Each stretch's candidates are the trips that call at its stops at
+about its times. They are scored by how usual a start they imply, where "usual" is measured on
+the runs whose trips are known.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +18,7 @@ from tramlake.functions.transit import TOP_SPEED, scheduled_trip_id
 from tramlake.operators.movement import one_per_instant
 from tramlake.operators.ordering import first_per
 from tramlake.operators.proximity import with_nearest_stop
+from tramlake.operators.timetable import timed_calls
 from tramlake.runtime import materialize
 from tramlake.schemas import HOME_AGENCY
 
@@ -20,49 +28,84 @@ LATEST_DELAY_SECONDS = 1800
 # Services that run on some days only, with those days (Monday is 0). Any other runs daily.
 SERVICE_DAYS = {"weekday": (0, 1, 2, 3, 4), "weekend": (5, 6)}
 
-# A candidate's score is a log-likelihood; these are its terms.
-_USUAL_DELAY_SECONDS = 30
-_EARLY_SCALE_SECONDS = 100
-_LATE_SCALE_SECONDS = 250
-_UNEXPLAINED_PENALTY = 10
-_OTHER_SEQUENCE_PENALTY = 4
-_TAKEN_PENALTY = 4
-_CONTINUITY_BONUS = 4
+# After a shorter break a vehicle is probably still late; after a longer one, on other duties.
+_RESTED_SECONDS = 180
+_OFF_DUTY_SECONDS = 1800
 
+# A score is a log-likelihood. It falls by 1 for each scale's worth of unexpected seconds, and
+# by the penalty for each thing that speaks clearly against a trip.
+_PUNCTUAL_SCALE_SECONDS = 60
+_LATE_SCALE_SECONDS = 300
+_PENALTY = 4
+
+_CHAINED_PASSES = 3
 _SLOT_SECONDS = 1200
-_MOVING_SPEED = 1
+_MOVING = f"speed_mph BETWEEN 1 AND {TOP_SPEED}"
 _STRETCH = ["vehicle_id", "service_date", "stretch"]
 
 
+class _Habits(NamedTuple):
+    """Median seconds of delay at the start of a trip, and of planned layover before it."""
+
+    start_delay: int
+    layover: int | None
+
+
 def _stretched_reports(positions: DataFrame, trips: DataFrame, agency: str) -> DataFrame:
-    """Number each vehicle's stretches within a service day, and note the trips on either side.
+    """Number each vehicle's stretches within a service day, and note what lies around a report.
 
-    A stretch ends at a change of trip id, a silence, or a stop sequence that starts over.
+    A stretch ends at a silence, a change of trip, or a stop sequence that starts over.
     """
-    fields = ["trip_id", "direction_id", "current_stop_sequence", "stop_id", "lat", "lon", "speed_mph"]
+    fields = ["trip_id", "direction_id", "current_stop_sequence", "stop_id", "speed_mph"]
     in_day = "OVER (PARTITION BY vehicle_id, service_date ORDER BY timestamp)"
-    silence = f"INTERVAL {SILENCE_SECONDS} SECONDS"
-    follows = f"timestamp - lag(timestamp) {in_day} <= {silence}"
-    precedes = f"lead(timestamp) {in_day} - timestamp <= {silence}"
-    starts_over = f"current_stop_sequence < lag(current_stop_sequence) IGNORE NULLS {in_day}"
-    continues = f"{follows} AND named <=> lag(named) {in_day} AND ({starts_over}) IS NOT TRUE"
+    follows = f"timestamp - lag(timestamp) {in_day} <= INTERVAL {SILENCE_SECONDS} SECONDS"
+    precedes = f"lead(timestamp) {in_day} - timestamp <= INTERVAL {SILENCE_SECONDS} SECONDS"
+    duty = "struct(known_trip, trip_id IS NULL AND stop_id IS NULL)"
+    opens = f"""NOT {follows}
+        OR {duty} IS DISTINCT FROM lag({duty}) {in_day}
+        OR named <> lag(named) {in_day}
+        OR current_stop_sequence < lag(current_stop_sequence) IGNORE NULLS {in_day} / 3"""
+    at_work = f"""if(coalesce(trip_id, string(stop_id)) IS NOT NULL OR {_MOVING},
+                     struct(timestamp, known_trip, current_stop_sequence), NULL)"""
+    usable = positions.where(clock.has_time() & non_empty("vehicle_id"))
     return (
-        one_per_instant(positions.where(clock.has_time() & non_empty("vehicle_id")), *fields)
+        one_per_instant(usable, *fields, "lat", "lon")
         .withColumns({"service_date": clock.service_date(), "named": scheduled_trip_id(agency)})
         .join(trips.selectExpr("trip_id AS known_trip"), F.expr("named = known_trip"), "left")
         .selectExpr(
             "*",
-            f"({continues}) IS NOT TRUE AS opens",
+            f"({opens}) IS TRUE AS opens",
             f"if({follows}, lag(known_trip) {in_day}, NULL) AS trip_before",
             f"if({precedes}, lead(known_trip) {in_day}, NULL) AS trip_after",
+            f"lag({at_work}) IGNORE NULLS {in_day} AS last_work",
         )
         .selectExpr("*", f"count_if(opens) {in_day} AS stretch")
     )
 
 
+def _with_due(rows: DataFrame, calls: DataFrame, prefix: str, name: str) -> DataFrame:
+    """Add the scheduled seconds of the call that a report on a known trip was heading for."""
+    due = calls.selectExpr("trip_id AS due_trip", "stop_sequence AS due_call", f"due AS {name}")
+    same_call = f"{prefix}known_trip = due_trip AND {prefix}current_stop_sequence = due_call"
+    return rows.join(due, F.expr(same_call), "left").drop("due_trip", "due_call")
+
+
+def _learn_habits(openings: DataFrame, calls: DataFrame) -> _Habits:
+    on_duty = f"timestamp - last_work.timestamp <= INTERVAL {_OFF_DUTY_SECONDS} SECONDS"
+    starts = (
+        _with_due(openings, calls, "", "due")
+        .where("last_work IS NULL OR last_work.known_trip <> known_trip")
+        .withColumn("second", clock.second_of_day("timestamp"))
+    )
+    start_delay, layover = starts.agg(
+        F.percentile_approx(clock.nearest_day_offset("second - due"), 0.5),
+        F.expr(f"percentile_approx(if({on_duty}, due - due_before, NULL), 0.5)"),
+    ).first()
+    return _Habits(start_delay or 0, layover)
+
+
 def _describe_stretches(reports: DataFrame) -> DataFrame:
-    moves = f"speed_mph BETWEEN {_MOVING_SPEED} AND {TOP_SPEED}"
-    parked = f"count(stop_id) = 0 AND count(speed_mph) > 0 AND count_if({moves}) = 0"
+    parked = f"count(stop_id) = 0 AND count(speed_mph) > 0 AND count_if({_MOVING}) = 0"
     return reports.groupBy(*_STRETCH).agg(
         F.expr("min(timestamp) AS started_at"),
         F.expr("max(timestamp) AS ended_at"),
@@ -71,6 +114,8 @@ def _describe_stretches(reports: DataFrame) -> DataFrame:
         F.expr("max(direction_id) AS reported_direction"),
         F.expr("max(trip_before) AS trip_before"),
         F.expr("max(trip_after) AS trip_after"),
+        F.expr("min_by(last_work.timestamp, timestamp) AS worked_until"),
+        F.expr("min_by(due_before, timestamp) AS due_before"),
         F.expr(
             f"""CASE WHEN max(trip_before) = max(trip_after) THEN 'continuity'
                      WHEN {parked} THEN 'parked' END AS settled_by"""
@@ -90,67 +135,91 @@ def _sightings(reports: DataFrame, stops: DataFrame) -> DataFrame:
     return named.unionByName(located).withColumn("second", clock.second_of_day("timestamp"))
 
 
-def _candidates(sightings: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Per stretch, each trip that calls at its stops at about its times, and how well it fits.
+def _candidates(sightings: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per stretch, the trips that explain at least half of its sightings, and how they do.
 
-    Sightings meet only the calls at the same stop in the same few time slots.
+    A sighting meets only the calls at its own stop in the few time slots around it.
     """
     slots = clock.SECONDS_PER_DAY // _SLOT_SECONDS
-    calls = stop_times.withColumn("due", clock.timetable_seconds("arrival_time")).selectExpr(
-        "trip_id", "stop_id", "stop_sequence", "due", f"pmod(due DIV {_SLOT_SECONDS}, {slots}) AS slot"
-    )
     first, last = (
         f"floor((second - ({delay})) / {_SLOT_SECONDS})"
         for delay in (LATEST_DELAY_SECONDS, EARLIEST_DELAY_SECONDS)
     )
+    slotted_calls = calls.selectExpr("*", f"pmod(due DIV {_SLOT_SECONDS}, {slots}) AS slot")
     return (
         sightings.selectExpr("*", f"explode(sequence({first}, {last})) AS unwrapped")
         .selectExpr("*", f"pmod(unwrapped, {slots}) AS slot")
-        .join(calls, ["stop_id", "slot"])
+        .join(slotted_calls, ["stop_id", "slot"])
         .withColumn("delay", clock.nearest_day_offset("second - due"))
         .where(f"delay BETWEEN {EARLIEST_DELAY_SECONDS} AND {LATEST_DELAY_SECONDS}")
         .groupBy(*_STRETCH, "trip_id")
         .agg(
             F.expr("count(DISTINCT timestamp) AS explained"),
-            F.expr("min_by(delay, (timestamp, abs(delay), delay)) AS first_delay"),
+            F.expr("min(struct(timestamp, due, delay)) AS start"),
+            F.expr("max(due) AS last_due"),
             F.expr("coalesce(avg(int(current_stop_sequence <> stop_sequence)), 0) AS misnumbered"),
         )
+        .join(sightings.groupBy(*_STRETCH).agg(F.expr("count(*) AS sighted")), _STRETCH)
+        .where("2 * explained >= sighted")
     )
 
 
-def _best_trips(
-    stretches: DataFrame, sightings: DataFrame, candidates: DataFrame, taken: DataFrame
-) -> DataFrame:
-    """The likeliest candidate among those that explain at least half of a stretch's sightings."""
+def _with_own_score(candidates: DataFrame, habits: _Habits) -> DataFrame:
+    """Score candidates by what their own stretch shows, and drop those not running that day."""
     runs_that_day = " ".join(
         f"WHEN '{service}' THEN weekday(service_date) IN {days}"
         for service, days in SERVICE_DAYS.items()
     )
-    surprise = f"first_delay - {_USUAL_DELAY_SECONDS}"
-    score = f"""
-        - greatest(({surprise}) / {_LATE_SCALE_SECONDS}, -({surprise}) / {_EARLY_SCALE_SECONDS})
-        - {_UNEXPLAINED_PENALTY} * (1 - explained / sighted)
-        - {_OTHER_SEQUENCE_PENALTY} * misnumbered
-        + CASE WHEN trip_id IN (trip_before, trip_after) THEN {_CONTINUITY_BONUS}
-               WHEN taken THEN -{_TAKEN_PENALTY} ELSE 0 END"""
-    return (
-        candidates.join(stretches, _STRETCH)
-        .join(sightings.groupBy(*_STRETCH).agg(F.expr("count(*) AS sighted")), _STRETCH)
-        .join(taken, ["trip_id", "service_date"], "left")
-        .where(
-            f"""2 * explained >= sighted
-                AND CASE service_id {runs_that_day} ELSE true END
-                AND (direction_id <> reported_direction) IS NOT TRUE"""
-        )
-        .selectExpr(*_STRETCH, "trip_id", f"{score} AS score")
-        .groupBy(*_STRETCH)
-        .agg(
-            F.expr("min_by(trip_id, (-score, trip_id)) AS best_trip"),
-            F.expr("exp(max(score)) / sum(exp(score)) AS confidence"),
-        )
+    surprise = f"(start.delay - ({habits.start_delay}))"
+    if_punctual = f"abs({surprise}) / {_PUNCTUAL_SCALE_SECONDS}"
+    hurried = f"started_at - worked_until < INTERVAL {_RESTED_SECONDS} SECONDS"
+    if_late = f"abs({surprise}) / {_LATE_SCALE_SECONDS} + if({hurried}, 0, {_PENALTY})"
+    doubts = """2 * (1 - explained / sighted) + misnumbered
+        + int((direction_id <> reported_direction) IS TRUE)
+        + CASE WHEN trip_id IN (trip_before, trip_after) THEN -1 WHEN taken THEN 1 ELSE 0 END"""
+    timing = f"if({surprise} < 0, {if_punctual}, least({if_punctual}, {if_late}))"
+    return candidates.where(f"CASE service_id {runs_that_day} ELSE true END").selectExpr(
+        *_STRETCH,
+        "trip_id",
+        "started_at",
+        "ended_at",
+        "worked_until",
+        "due_before",
+        "start.due AS first_due",
+        "last_due",
+        f"-{timing} - {_PENALTY} * ({doubts}) AS score",
     )
 
 
+def _winners(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy(*_STRETCH, "ended_at").agg(
+        F.expr("min_by(struct(trip_id, last_due), (-score, trip_id)) AS best"),
+        F.expr("try_divide(exp(max(score)), sum(exp(score))) AS confidence"),
+    )
+
+
+def _chained_winners(candidates: DataFrame, habits: _Habits) -> DataFrame:
+    """Prefer trips that follow the vehicle's previous one after a usual layover.
+
+    That tells a late vehicle from a punctual one on a later trip. The previous trip may itself
+    be a match, so each pass carries the evidence one trip further.
+    """
+    winners = _winners(candidates)
+    if habits.layover is None:
+        return winners
+    on_duty = f"started_at - worked_until <= INTERVAL {_OFF_DUTY_SECONDS} SECONDS"
+    layover = "first_due - coalesce(due_before, matched_due)"
+    oddness = f"coalesce(abs({layover} - ({habits.layover})) / {_PUNCTUAL_SCALE_SECONDS}, 0)"
+    score = F.expr(f"score - if({on_duty}, least({oddness}, {_PENALTY}), 0)")
+    for _ in range(_CHAINED_PASSES):
+        ends = winners.selectExpr(
+            "vehicle_id", "ended_at AS worked_until", "best.last_due AS matched_due"
+        )
+        chained = candidates.join(ends, ["vehicle_id", "worked_until"], "left")
+        winners = _winners(chained.withColumn("score", score))
+    return winners
+
+
 def match_runs_to_trips(
     positions: DataFrame,
     trips: DataFrame,
@@ -165,22 +234,29 @@ def match_runs_to_trips(
     still, and otherwise ``unmatched``. ``confidence`` is the winner's share of the likelihood of
     all candidates. A trip that some vehicle reported that day is a less likely candidate.
     """
-    listed = trips.select("trip_id", "route_id", "direction_id", "service_id")
-    listed = first_per(listed, ["trip_id"], ["route_id IS NULL", *listed.columns[1:]])
-    # One row of each known stretch is enough to tell which trips are taken.
-    reports = materialize(
-        _stretched_reports(positions, listed, agency).where("known_trip IS NULL OR opens"), "stretches"
-    )
-    taken = reports.selectExpr("known_trip AS trip_id", "service_date", "true AS taken").distinct()
-    unknown = reports.where("known_trip IS NULL")
+    listing = ["route_id", "direction_id", "service_id"]
+    listed = first_per(trips.select("trip_id", *listing), ["trip_id"], ["route_id IS NULL", *listing])
+    calls = materialize(timed_calls(stop_times), "timed-calls")
+    # Of a stretch on a known trip, only the first report is needed.
+    reports = _stretched_reports(positions, listed, agency).where("known_trip IS NULL OR opens")
+    reports = materialize(_with_due(reports, calls, "last_work.", "due_before"), "stretches")
+    known, unknown = reports.where("known_trip IS NOT NULL"), reports.where("known_trip IS NULL")
+    habits = _learn_habits(known, calls)
+    taken = known.selectExpr("known_trip AS trip_id", "service_date", "true AS taken").distinct()
 
     stretches = _describe_stretches(unknown)
     unsettled = stretches.where("settled_by IS NULL")
-    sightings = materialize(_sightings(unknown.join(unsettled, _STRETCH, "left_semi"), stops), "sightings")
-    candidates = _candidates(sightings, stop_times).join(listed, "trip_id")
+    sightings = _sightings(unknown.join(unsettled, _STRETCH, "left_semi"), stops)
+    candidates = (
+        _candidates(materialize(sightings, "sightings"), calls)
+        .join(unsettled, _STRETCH)
+        .join(listed, "trip_id")
+        .join(taken, ["trip_id", "service_date"], "left")
+    )
+    winners = _chained_winners(materialize(_with_own_score(candidates, habits), "scores"), habits)
     return (
-        stretches.join(_best_trips(unsettled, sightings, candidates, taken), _STRETCH, "left")
-        .withColumn("trip_id", F.expr("if(settled_by = 'continuity', trip_before, best_trip)"))
+        stretches.join(winners.drop("ended_at"), _STRETCH, "left")
+        .withColumn("trip_id", F.expr("if(settled_by = 'continuity', trip_before, best.trip_id)"))
         .join(listed, "trip_id", "left")
         .selectExpr(
             "vehicle_id",

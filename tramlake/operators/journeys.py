@@ -100,7 +100,9 @@ def earliest_arrival(stop_times: DataFrame, origin: str, start_seconds: int) ->
     improved = 1
     while improved:
         offers = (
-            calls.join(_useful_boardings(calls, labels), "trip_id")
+            calls.join(labels, "stop_id", "left")
+            .where("arrival < earliest OR earliest IS NULL")
+            .join(_useful_boardings(calls, labels), "trip_id")
             .where("stop_sequence > boarded_at AND arrival >= departs")
             .selectExpr("stop_id", "arrival AS earliest", "int(NULL) AS previous")
         )

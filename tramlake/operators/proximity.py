@@ -22,6 +22,8 @@ BUNCHING_RADIUS_M = 200
 LAYOVER_CELLS_PER_DEGREE = 8192
 DENSE_CELL_REPORTS = 3
 
+_MOMENT = ["timestamp", "route_id", "direction_id"]
+
 
 def with_nearest_stop(
     positions: DataFrame, stops: DataFrame, radius_m: float = STOP_RADIUS_M
@@ -60,7 +62,7 @@ def nearest_stop(
     positions: DataFrame, stops: DataFrame, radius_m: float = STOP_RADIUS_M
 ) -> DataFrame:
     """Each position's nearest stop, and whether it ``agrees`` with the stop that was reported."""
-    reports = spread(positions.select("id", "timestamp", "lat", "lon", "stop_id"))
+    reports = spread(positions).select("id", "timestamp", "lat", "lon", "stop_id")
     return with_nearest_stop(reports, stops, radius_m).selectExpr(
         "id",
         "timestamp",
@@ -70,59 +72,52 @@ def nearest_stop(
     )
 
 
-def vehicle_bunching(positions: DataFrame, radius_m: float = BUNCHING_RADIUS_M) -> DataFrame:
-    """Per route, direction and hour, the fixes that have another such vehicle within reach.
+def _bunched_fixes(fixes: DataFrame, radius_m: float) -> DataFrame:
+    """The distinct moments and vehicles of the fixes with another one within ``radius_m``.
 
-    Space is cut into cubes so small that two fixes in one are certainly bunched. Only a fix
-    that is alone in its cube is compared with its surroundings, and few lone fixes fit around
-    any point, so the work stays linear even in a depot full of vehicles.
+    Space is cut into spots so small that two fixes in one are certainly bunched. A fix is
+    compared with summaries of the spots around it, whose number geometry bounds, and never with
+    the other fixes. So the work stays linear even in a depot full of vehicles.
     """
-    small_side_m = math.floor(0.999 * radius_m / math.sqrt(3))
-    search_side_m = math.ceil(8 * radius_m)
-    moment = ["timestamp", "route_id", "direction_id"]
-    usable = has_time() & non_empty("vehicle_id", "route_id") & geo.valid_coordinates()
-    fixes = (
-        one_per_instant(
-            positions.where(usable & F.expr("direction_id IS NOT NULL")),
-            *moment[1:],
-            "lat",
-            "lon",
-        )
-        .withColumn("point", geo.space_point())
-        .withColumn("spot", geo.cube_of("point", small_side_m))
-    )
-    fixes = materialize(fixes.drop("point"), "fixes")
-    spots = fixes.groupBy(*moment, "spot").agg(
-        F.expr("count(*) AS occupants"), F.expr("min(lat) AS lat"), F.expr("min(lon) AS lon")
+    spot_side_m = math.floor(0.999 * radius_m / math.sqrt(3))
+    area_side_m = math.ceil(8 * radius_m)
+    placed = fixes.withColumn("point", geo.space_point()).withColumns(
+        {"spot": geo.cube_of("point", spot_side_m), "area": geo.cube_of("point", area_side_m)}
     )
-    neighbours = fixes.withColumn("point", geo.space_point()).select(
-        *moment,
-        geo.cube_of("point", search_side_m).alias("area"),
-        F.expr("struct(spot, lat, lon) AS other"),
-    )
-    within_reach = geo.great_circle_m("lat", "lon", "other.lat", "other.lon") <= radius_m
-    accompanied = (
-        spots.where("occupants = 1")
-        .withColumn("point", geo.space_point())
-        .withColumn("area", F.explode(geo.cubes_near("point", radius_m, search_side_m)))
-        .join(neighbours, [*moment, "area"])
-        .where(F.expr("spot <> other.spot") & within_reach)
+    spots = (
+        placed.groupBy(*_MOMENT, F.expr("spot AS near_spot"))
+        .agg(F.expr("count(*) AS occupants"), F.expr("min(struct(vehicle_id, lat, lon)) AS near"))
+        .withColumn("point", geo.space_point("near.lat", "near.lon"))
+        .withColumn("area", F.explode(geo.cubes_near("point", radius_m, area_side_m)))
+        .drop("point")
     )
-    bunched = (
-        accompanied.select(*moment, "spot")
-        .unionByName(spots.where("occupants > 1").select(*moment, "spot"))
+    distance = geo.great_circle_sql("lat", "lon", "near.lat", "near.lon")
+    shares_its_spot = "occupants > 1 AND spot = near_spot"
+    reaches_a_lone_fix = f"occupants = 1 AND spot <> near_spot AND {distance} <= {radius_m}"
+    return (
+        placed.join(spots, [*_MOMENT, "area"])
+        .where(f"({shares_its_spot}) OR ({reaches_a_lone_fix})")
+        .selectExpr(*_MOMENT, "if(occupants > 1, vehicle_id, near.vehicle_id) AS vehicle_id")
         .distinct()
-        .withColumn("bunched", F.lit(True))
     )
-    return (
-        fixes.join(bunched, [*moment, "spot"], "left")
-        .groupBy("route_id", "direction_id", floor_time("timestamp", 3600).alias("hour_start"))
+
+
+def vehicle_bunching(positions: DataFrame, radius_m: float = BUNCHING_RADIUS_M) -> DataFrame:
+    """Per route, direction and hour, the fixes that have another such vehicle within reach."""
+    usable = has_time() & non_empty("vehicle_id", "route_id") & geo.valid_coordinates()
+    reports = positions.where(usable & F.expr("direction_id IS NOT NULL"))
+    fixes = materialize(one_per_instant(reports, "route_id", "direction_id", "lat", "lon"), "fixes")
+    hour = ["route_id", "direction_id", floor_time("timestamp", 3600).alias("hour_start")]
+    totals = fixes.groupBy(*hour).agg(F.expr("count(*) AS fixes"))
+    bunched = (
+        _bunched_fixes(fixes, radius_m)
+        .groupBy(*hour)
         .agg(
-            F.expr("count(*) AS fixes"),
-            F.expr("count(bunched) AS bunched_fixes"),
-            F.expr("count(DISTINCT if(bunched, vehicle_id, NULL)) AS bunched_vehicles"),
+            F.expr("count(*) AS bunched_fixes"),
+            F.expr("count(DISTINCT vehicle_id) AS bunched_vehicles"),
         )
     )
+    return totals.join(bunched, ["route_id", "direction_id", "hour_start"], "left").fillna(0)
 
 
 def layover_zones(

@@ -20,8 +20,8 @@ OFF_ROUTE_M = 100
 ON_LINE_M = 0.01
 DISPLAY_TOLERANCE_M = 15.0
 
-SEGMENTS_PER_LEAF = 64
-BRANCHING = 64
+SEGMENTS_PER_LEAF = 8
+BRANCHING = 256
 SEGMENTS_PER_CHUNK = 16_384
 
 
@@ -125,15 +125,15 @@ def offsets_from_shapes(
         .selectExpr("*", "posexplode(points) AS (place, start)")
         .selectExpr(
             *identity,
-            "(start.lon - lon) * squeeze AS x",
-            "start.lat - lat AS y",
-            f"({end}.lon - start.lon) * squeeze AS dx",
-            f"{end}.lat - start.lat AS dy",
+            f"{METRES_PER_DEGREE} * (start.lon - lon) * squeeze AS x",
+            f"{METRES_PER_DEGREE} * (start.lat - lat) AS y",
+            f"{METRES_PER_DEGREE} * ({end}.lon - start.lon) * squeeze AS dx",
+            f"{METRES_PER_DEGREE} * ({end}.lat - start.lat) AS dy",
         )
         .selectExpr("*", f"{along} AS along")
         .selectExpr(*identity, "x + along * dx AS x", "y + along * dy AS y")
         .groupBy(*identity)
-        .agg(F.expr(f"{METRES_PER_DEGREE} * sqrt(min(x * x + y * y)) AS offset_m"))
+        .agg(F.expr("sqrt(min(x * x + y * y)) AS offset_m"))
     )
 
 
@@ -142,7 +142,7 @@ def off_route_positions(
 ) -> DataFrame:
     """Each position's distance from its trip's scheduled path, with detours flagged."""
     trip_shapes = trips.groupBy("trip_id").agg(F.expr("min(shape_id) AS shape_id"))
-    reports = spread(positions.select("id", "timestamp", "vehicle_id", "trip_id", "lat", "lon"))
+    reports = spread(positions).select("id", "timestamp", "vehicle_id", "trip_id", "lat", "lon")
     on_shapes = (
         reports.where(valid_coordinates())
         .withColumn("trip_id", scheduled_trip_id(agency))

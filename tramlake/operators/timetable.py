@@ -1,4 +1,4 @@
-"""What the timetable offers: frequencies and stop patterns."""
+"""What the timetable offers: call times, frequencies and stop patterns."""
 
 from __future__ import annotations
 
@@ -9,6 +9,32 @@ from tramlake.functions.clock import timetable_seconds
 from tramlake.operators.ordering import numbered
 
 
+def timed_calls(stop_times: DataFrame) -> DataFrame:
+    """One row per trip and stop sequence, with the second of the service day at which it is ``due``.
+
+    Timetables often give times only at some stops; the calls between those are spaced evenly.
+    """
+    along = "OVER (PARTITION BY trip_id ORDER BY stop_sequence)"
+    timepoint = "if(due IS NULL, NULL, struct(due, double(stop_sequence) AS place))"
+    share = "(stop_sequence - before.place) / (after.place - before.place)"
+    return (
+        stop_times.dropna(subset=["trip_id", "stop_sequence"])
+        .groupBy("stop_sequence", "trip_id")
+        .agg(F.min("stop_id").alias("stop_id"), F.min(timetable_seconds("arrival_time")).alias("due"))
+        .selectExpr(
+            "*",
+            f"lag({timepoint}) IGNORE NULLS {along} AS before",
+            f"lead({timepoint}) IGNORE NULLS {along} AS after",
+        )
+        .selectExpr(
+            "trip_id",
+            "stop_sequence",
+            "stop_id",
+            f"coalesce(due, int(before.due + (after.due - before.due) * {share})) AS due",
+        )
+    )
+
+
 def scheduled_frequency(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """Departures per stop, service and hour of the service day, which runs past 24."""
     departures = (

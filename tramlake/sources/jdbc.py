@@ -125,7 +125,9 @@ def _load_and_swap(rows: DataFrame, database: Database, table: str) -> None:
     with _transaction(spark, database) as statement:
         statement.execute(_create_table(loading, rows, database))
     try:
-        writer = rows.write.options(batchsize=_BATCH_ROWS, numPartitions=database.connections)
+        # Derby appends to a table under one latch, so further writers only slow it down.
+        writers = 1 if _is_derby(database) else database.connections
+        writer = rows.write.options(batchsize=_BATCH_ROWS, numPartitions=writers)
         writer.jdbc(database.url, loading, "append", dict(database.credentials))
         rename = "RENAME TABLE {} TO {}" if _is_derby(database) else "ALTER TABLE {} RENAME TO {}"
         with _transaction(spark, database) as statement:

@@ -145,14 +145,23 @@ class WeeklyTable(StoredTable):
     partition_schema: Schema = {"week_start": "date"}
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, time_column: str = "timestamp"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        time_column: str = "timestamp",
+        name: str = "",
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, name)
         self.time_column = time_column
 
     def weeks(self) -> list[date]:
         """The Mondays of the weeks that hold rows, oldest first. This reads no data."""
-        return sorted({self.week_of(folder) for folder in self.folders()} - {None})
+        return self.weeks_in(self.folders())
+
+    def weeks_in(self, folders: Collection[str]) -> list[date]:
+        """The Mondays of the weeks that some folders hold, oldest first."""
+        return sorted({self.week_of(folder) for folder in folders} - {None})
 
     def week_of(self, folder: str) -> date | None:
         """The Monday of the week that a folder holds; none for rows without a time."""
@@ -198,8 +207,9 @@ class WeeklyTable(StoredTable):
         return date.fromisoformat(values["week_start"])
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a sparse week in one file and splits a busy one over many tasks."""
-        return rows.withColumns(self._partition_values()).hint("rebalance", *self.partition_schema)
+        """Rebalancing by day gathers sparse days in one task and splits a busy one over many."""
+        dated = rows.withColumn("_day", F.expr(f"CAST({self.time_column} AS date)"))
+        return dated.hint("rebalance", "_day").drop("_day").withColumns(self._partition_values())
 
     def _sort(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.partition_schema, self.time_column)

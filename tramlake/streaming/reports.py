@@ -7,22 +7,18 @@ merge each batch with the few weeks of their own table that the batch touches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tramlake.functions.clock import week_start, whole_seconds_between
+from tramlake.functions.clock import whole_seconds_between
 from tramlake.functions.transit import STOPPED_AT
 from tramlake.operators.fleet import with_next_stop
 from tramlake.operators.runs import RUN, run_reports
 from tramlake.schemas import POSITIONS, REPORT_COLUMNS, Schema
 from tramlake.sources.tables import StoredTable, WeeklyTable
 from tramlake.sources.versions import Batch
-from tramlake.streaming.runner import start_batches
+from tramlake.streaming.runner import start_batches, touched_folders
 
 STOP_VISITS: Schema = {
     "vehicle_id": "string",
@@ -38,17 +34,6 @@ STOP_VISITS: Schema = {
 _VISIT = [*RUN, "stop_sequence", "stop_id"]
 
 
-@contextmanager
-def with_weeks(rows: DataFrame, *times: str) -> Iterator[tuple[DataFrame, set[date]]]:
-    """Keep a batch in memory while it is merged, and find the weeks of its ``times``."""
-    rows.persist()
-    try:
-        weeks = rows.agg(*(F.collect_set(week_start(time)) for time in times)).first()
-        yield rows, set().union(*weeks)
-    finally:
-        rows.unpersist()
-
-
 def latest_positions_table(spark: SparkSession, path: str) -> StoredTable:
     """Each vehicle's newest row and the number of ``reports`` received from it."""
     return StoredTable(spark, path, {**POSITIONS, "reports": "bigint"})
@@ -92,12 +77,13 @@ def distinct_reports_table(spark: SparkSession, path: str) -> WeeklyTable:
 def append_new_reports(reports: DataFrame, table_path: str, batch: Batch) -> None:
     """Append the reports that the table lacks, comparing only with rows at the same times."""
     table = distinct_reports_table(reports.sparkSession, table_path)
-    whole_report = f"struct({', '.join(REPORT_COLUMNS)}) AS report"
-    with with_weeks(reports.select(*REPORT_COLUMNS), "timestamp") as (incoming, weeks):
-        times = incoming.select("timestamp").distinct()
-        stored = table.scan_weeks(weeks).join(times, "timestamp").selectExpr(whole_report)
-        unseen = incoming.distinct().selectExpr(whole_report).join(stored, "report", "left_anti")
-        table.append(unseen.select("report.*"), batch)
+    deliveries = reports.selectExpr(*REPORT_COLUMNS, "false AS is_stored")
+    if folders := touched_folders(table, reports, "timestamp"):
+        times = reports.select("timestamp").distinct()
+        stored = table.scan(folders).join(times, "timestamp", "left_semi")
+        deliveries = deliveries.unionByName(stored.selectExpr(*REPORT_COLUMNS, "true AS is_stored"))
+    seen = deliveries.groupBy(*REPORT_COLUMNS).agg(F.expr("bool_or(is_stored) AS seen_before"))
+    table.append(seen.where("NOT seen_before"), batch)
 
 
 def stream_dedupe_reports(
@@ -116,22 +102,22 @@ def stop_visits_table(spark: SparkSession, path: str) -> WeeklyTable:
     return WeeklyTable(spark, path, STOP_VISITS, "service_date")
 
 
-def upsert_stop_visits(sightings: DataFrame, stops: DataFrame, table_path: str, batch: Batch) -> None:
+def upsert_stop_visits(
+    sightings: DataFrame, stops: DataFrame, table_path: str, batch: Batch
+) -> None:
     """Widen stored visits by new sightings, and add the visits not seen before."""
     table = stop_visits_table(sightings.sparkSession, table_path)
-    with with_weeks(sightings, "service_date") as (incoming, weeks):
-        visits = (
-            incoming.unionByName(table.scan_weeks(weeks).select(*incoming.columns))
-            .groupBy(*_VISIT)
-            .agg(F.expr("min(arrived_at) AS arrived_at"), F.expr("max(last_seen) AS last_seen"))
-        )
-        described = with_next_stop(visits, stops).withColumns(
-            {
-                "stop_name": F.col("next_stop_name"),
-                "dwell_seconds": whole_seconds_between("arrived_at", "last_seen"),
-            }
-        )
-        table.replace_weeks(weeks, described, batch)
+    folders = touched_folders(table, sightings, "service_date")
+    visits = (
+        sightings.unionByName(table.scan(folders).select(*sightings.columns))
+        .groupBy(*_VISIT)
+        .agg(F.expr("min(arrived_at) AS arrived_at"), F.expr("max(last_seen) AS last_seen"))
+    )
+    details = {
+        "stop_name": F.col("next_stop_name"),
+        "dwell_seconds": whole_seconds_between("arrived_at", "last_seen"),
+    }
+    table.rewrite(folders, with_next_stop(visits, stops).withColumns(details), batch)
 
 
 def stream_stop_visits(

@@ -16,8 +16,7 @@ from tramlake.functions.transit import plausible_speed
 from tramlake.schemas import Schema
 from tramlake.sources.tables import WeeklyTable
 from tramlake.sources.versions import Batch
-from tramlake.streaming.reports import with_weeks
-from tramlake.streaming.runner import start_batches
+from tramlake.streaming.runner import start_batches, weeks_of
 
 SLIDE_SECONDS = 300
 WINDOW_SECONDS = 900
@@ -77,16 +76,23 @@ def _summarize(windowed: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def revise_windows(reports: DataFrame, routes: DataFrame, table_path: str, batch: Batch) -> None:
-    """Add a batch to the tallies, then replace the windows that its rows fall in."""
+    """Add a batch to the tallies and replace the windows that it falls in, both in one step."""
     spark = reports.sparkSession
     results = route_windows_table(spark, table_path)
-    tallies = WeeklyTable(spark, f"{table_path}/tallies", _TALLIES, "slot")
-    with with_weeks(reports, f"slot - {_OVERLAP}", f"slot + {_OVERLAP}") as (incoming, weeks):
-        tallies.append(_tally(incoming), batch)
-        touched = _in_each_window(incoming).select(*_WINDOW).distinct()
-        windowed = _in_each_window(tallies.scan_weeks(weeks)).join(touched, _WINDOW)
-        untouched = results.scan_weeks(weeks).drop("week_start").join(touched, _WINDOW, "left_anti")
-        results.replace_weeks(weeks, _summarize(windowed, routes).unionByName(untouched), batch)
+    tallies = WeeklyTable(spark, table_path, _TALLIES, "slot", name="tallies")
+    if results.includes(batch):
+        return
+    new_tallies = tallies.stage(_tally(reports)).folders
+    incoming = tallies.scan(new_tallies)
+    weeks = weeks_of(incoming, f"slot - {_OVERLAP}", f"slot + {_OVERLAP}")
+    old_results = results.week_folders(weeks)
+
+    touched = _in_each_window(incoming).select(*_WINDOW).distinct()
+    earlier = _in_each_window(tallies.scan_weeks(weeks)).join(touched, _WINDOW, "left_semi")
+    revised = _summarize(_in_each_window(incoming).unionByName(earlier), routes)
+    unchanged = results.scan(old_results).drop("week_start").join(touched, _WINDOW, "left_anti")
+    new_results = results.stage(revised.unionByName(unchanged)).folders
+    results.publish(new_tallies + new_results, old_results, batch)
 
 
 def stream_route_windows(

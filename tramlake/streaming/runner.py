@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tramlake.functions.clock import week_start
 from tramlake.operators.fleet import POLL_INTERVAL_SECONDS
 from tramlake.runtime import scratch_path
 from tramlake.schemas import Schema, ddl
 from tramlake.sources.files import Folder
-from tramlake.sources.tables import schema_of
+from tramlake.sources.tables import WeeklyTable, schema_of
 from tramlake.sources.versions import Batch
 
 BYTES_PER_BATCH = 8 << 30
@@ -53,7 +55,8 @@ def start_batches(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write_batch(rows, Batch(f"stream-{stream_id or checkpoint_path}", number))
 
-    trigger = {"availableNow": True} if once else {"processingTime": f"{POLL_INTERVAL_SECONDS} seconds"}
+    interval = f"{POLL_INTERVAL_SECONDS} seconds"
+    trigger = {"availableNow": True} if once else {"processingTime": interval}
     return (
         stream.writeStream.foreachBatch(write)
         .trigger(**trigger)
@@ -61,6 +64,16 @@ def start_batches(
     )
 
 
+def weeks_of(rows: DataFrame, *times: str) -> set[date]:
+    """The Mondays of the weeks in which any of the ``times`` of a batch fall."""
+    return set().union(*rows.agg(*(F.collect_set(week_start(time)) for time in times)).first())
+
+
+def touched_folders(table: WeeklyTable, rows: DataFrame, *times: str) -> list[str]:
+    """The folders of the weeks that a batch has to be merged with."""
+    return table.week_folders(weeks_of(rows, *times)) if table.folders() else []
+
+
 def replay(
     history: DataFrame,
     key: Sequence[str],

@@ -6,7 +6,6 @@ so beside the sessions the job keeps their spells: one row per session and trip.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,7 @@ from tramlake.functions.text import non_empty
 from tramlake.schemas import Schema
 from tramlake.sources.tables import WeeklyTable
 from tramlake.sources.versions import Batch
-from tramlake.streaming.reports import with_weeks
-from tramlake.streaming.runner import start_batches
+from tramlake.streaming.runner import start_batches, weeks_of
 
 SILENCE_SECONDS = 600
 
@@ -92,28 +90,33 @@ def _sessions_of(spells: DataFrame) -> DataFrame:
     )
 
 
-def _weeks_reaching_into(sessions: WeeklyTable, touched: Collection[date]) -> set[date]:
-    """The other stored weeks with a session that began in or before a touched week."""
-    later = [week for week in sessions.weeks() if week > min(touched) and week not in touched]
-    if not later:
+def _affected_weeks(sessions: WeeklyTable, reports: DataFrame) -> set[date]:
+    """The weeks near a new report, and later ones with a session that reaches back into those."""
+    stored = sessions.weeks()
+    if not stored:
         return set()
+    near = weeks_of(reports, f"timestamp - {_SILENCE}", f"timestamp + {_SILENCE}")
+    later = [week for week in stored if week > min(near, default=date.max) and week not in near]
+    if not later:
+        return near
     spans = sessions.scan_weeks(later).groupBy("week_start").agg(F.min(week_start("started_at")))
-    return {last for last, first in spans.collect() if any(first <= w <= last for w in touched)}
+    return near | {end for end, start in spans.collect() if any(start <= w <= end for w in near)}
 
 
 def revise_sessions(reports: DataFrame, table_path: str, batch: Batch) -> None:
-    """Merge a batch into the spells, then rebuild the sessions of the weeks it can affect."""
+    """Merge a batch into the spells and sessions of the weeks it can affect, both in one step."""
     spark = reports.sparkSession
     sessions = sessions_table(spark, table_path)
-    spells = WeeklyTable(spark, f"{table_path}/spells", _SPELLS, "ended_at")
-    reach = f"timestamp - {_SILENCE}", f"timestamp + {_SILENCE}"
-    with with_weeks(reports, *reach) as (incoming, touched):
-        if not touched:
-            return
-        weeks = touched | _weeks_reaching_into(sessions, touched)
-        known = _short_spells(incoming).unionByName(spells.scan_weeks(weeks).select(*_SPELLS))
-        spells.replace_weeks(weeks, _joined_spells(known), batch)
-    sessions.replace_weeks(weeks, _sessions_of(spells.scan_weeks(weeks)), batch)
+    spells = WeeklyTable(spark, table_path, _SPELLS, "ended_at", name="spells")
+    if sessions.includes(batch):
+        return
+    weeks = _affected_weeks(sessions, reports)
+    old_spells, old_sessions = spells.week_folders(weeks), sessions.week_folders(weeks)
+
+    known = _short_spells(reports).unionByName(spells.scan(old_spells).select(*_SPELLS))
+    new_spells = spells.stage(_joined_spells(known)).folders
+    new_sessions = sessions.stage(_sessions_of(spells.scan(new_spells))).folders
+    sessions.publish(new_spells + new_sessions, old_spells + old_sessions, batch)
 
 
 def stream_vehicle_sessions(
