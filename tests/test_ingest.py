@@ -16,6 +16,7 @@ from tramlake.jobs.ingest import (
     publish_live_map,
     quarantine_table,
 )
+from tramlake.operators.feed_health import feed_freshness
 from tramlake.operators.positions import assign_position_ids, ingest_report, late_arrivals
 from tramlake.plans.ingestion import queries
 from tramlake.schemas import HOME_TIME_ZONE
@@ -256,6 +257,20 @@ def test_report_tells_empty_polls_from_malformed_ones(spark):
     )
 
 
+def test_decoded_sample_polls_can_be_loaded_as_a_backlog(spark, sample_dir, outcomes, tmp_path):
+    backfill_positions(queries.decode_feeds(spark, sample_dir), str(tmp_path), "backlog")
+    table = hot_table(spark, str(tmp_path)).read()
+    assert_same_rows(table.drop("id", "polled_at"), accepted(outcomes))
+
+
+def test_frozen_feed_shows_in_its_freshness(spark):
+    frozen = payload(entity(epoch=POLLED_EPOCH - 400), entity(epoch=POLLED_EPOCH * 1000), {})
+    payloads = [frozen, frozen, payload(entity(epoch=POLLED_EPOCH - 10)), payload(), ERROR_PAGE]
+    polls = frame(spark, "feed_polls", [poll(*numbered) for numbered in enumerate(payloads)])
+    expected = "test-feed", POLLED_AT, 5, 1, 2, 2, 270.0, 400
+    assert_same_rows(feed_freshness(decode_feeds(polls)), [expected])
+
+
 def test_empty_feed_writes_nothing(spark, tmp_path):
     assert ingest(spark, tmp_path, b"", payload()) == (0, 0)
     assert hot_table(spark, str(tmp_path)).weeks() == []

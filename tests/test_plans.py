@@ -5,8 +5,14 @@ import pytest
 from tests.builders import write_folder
 from tramlake.plans.catalog import named_queries
 
-# On empty input, summaries still have their one row, and a search still reaches its origin.
-ONE_ROW_WHEN_EMPTY = {"system_stats", "profile_archive", "fewest_rides", "earliest_arrival"}
+# On empty input, summaries still have their rows, and a search still reaches its origin.
+ROWS_WHEN_EMPTY = {
+    "system_stats": 1,
+    "profile_archive": 1,
+    "schedule_preflight": 5,
+    "fewest_rides": 1,
+    "earliest_arrival": 1,
+}
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "strategy=broadcast"]
 
 
@@ -21,7 +27,7 @@ def test_query_has_a_scalable_plan_and_copes_with_empty_tables(spark, empty_dir,
     result.explain("extended")
     plan = capsys.readouterr().out
     assert not [operator for operator in FORBIDDEN if operator in plan]
-    assert len(result.collect()) == (name in ONE_ROW_WHEN_EMPTY)
+    assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,8 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
+
 from tests.builders import frame, report
 from tests.compare import assert_same_rows, records, table_records
 from tests.geometry import in_plane, is_valid, to_segment
@@ -54,19 +56,20 @@ def test_long_shape_is_thinned_in_chunks_within_the_tolerance(spark):
         assert all(to_segment(point, plane[start], plane[end]) <= 15 for point in plane[start:end])
 
 
-def test_deep_box_tree_finds_the_exact_distance_from_near_and_far(spark):
+@pytest.mark.parametrize(("segments", "share"), [(1000, 1000), (100, 2)])
+def test_offsets_are_exact_from_near_and_far_however_the_work_is_cut(spark, segments, share):
     dice = random.Random(1)
     shapes = {"spiral": SPIRAL, "dot": [(10.0, 60.0)], "pair": [(9.0, 60.0), (11.0, 60.0)]}
     rows = [
         (n, dice.choice(list(shapes)), dice.gauss(60, scatter), dice.gauss(10, scatter))
-        for n, scatter in enumerate([0.003, 0.003, 3] * 100)
+        for n, scatter in enumerate([0.003, 0.003, 3] * 400)
     ]
     expected = []
     for number, name, lat, lon in rows:
         line = [in_plane(x - lon, y - lat, lat) for x, y in shapes[name] + shapes[name][-1:]]
         expected.append((number, name, min(to_segment(0j, *ends) for ends in pairwise(line))))
     positions, points = frame(spark, PLACED, rows), shape_rows(spark, **shapes)
-    assert_same_rows(offsets_from_shapes(positions, points, 4, branching=5), expected)
+    assert_same_rows(offsets_from_shapes(positions, points, segments, share), expected)
 
 
 def test_depot_full_of_vehicles_is_bunched_without_comparing_all_pairs(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from datetime import date, timedelta
 from functools import partial
@@ -16,6 +17,8 @@ from tramlake.runtime import run_together
 from tramlake.schemas import POSITION_KEY, POSITIONS, STORED_POSITIONS
 from tramlake.sources.tables import WeeklyTable, cold_archive, hot_table
 
+log = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 128 << 20
 
 
@@ -48,6 +51,13 @@ def _verify(written: DataFrame, expected: DataFrame) -> None:
         raise VerificationError(f"rows changed on the way in the weeks of {', '.join(weeks)}")
 
 
+def expired_weeks(
+    hot: WeeklyTable, as_of: date, retention_weeks: int = RETENTION_WEEKS
+) -> list[date]:
+    """The Mondays of the table's weeks that are due to be archived on ``as_of``."""
+    return [week for week in hot.weeks() if week < first_kept_week(as_of, retention_weeks)]
+
+
 def archive_expired_weeks(
     spark: SparkSession,
     hot_path: str,
@@ -63,7 +73,7 @@ def archive_expired_weeks(
     stops at any step can simply be repeated.
     """
     hot, archive = hot_table(spark, hot_path), cold_archive(spark, archive_path)
-    expired = [week for week in hot.weeks() if week < first_kept_week(as_of, retention_weeks)]
+    expired = expired_weeks(hot, as_of, retention_weeks)
     if not expired:
         return ArchiveResult(0, 0)
     hot_folders, archive_folders = hot.week_folders(expired), archive.week_folders(expired)
@@ -79,6 +89,7 @@ def archive_expired_weeks(
 
     archive.publish(add=staged.folders, drop=archive_folders)
     hot.publish(drop=hot_folders)
+    log.info("archived %d weeks with %d rows of %s", len(expired), rows_exported, hot_path)
     return ArchiveResult(len(expired), rows_exported)
 
 

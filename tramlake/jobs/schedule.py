@@ -86,33 +86,33 @@ def refresh_schedule(
     are reported but block nothing. All tables are published in one step, so a failed run keeps
     the previous schedule, and a run without new releases changes nothing.
     """
-    schedule = open_schedules(zips.sparkSession, target_path)
-
-    def with_published(name: str, rows: DataFrame) -> DataFrame:
-        if schedule.is_empty():
-            return rows
-        return rows.unionByName(schedule.read(name).select(*rows.columns))
-
-    if not schedule.is_empty():
-        zips = zips.join(schedule.read("releases"), "zip_id", "left_anti")
+    schedules = open_schedules(zips.sparkSession, target_path)
+    if not schedules.is_empty():
+        zips = zips.join(schedules.read("releases"), "zip_id", "left_anti")
         if zips.isEmpty():
-            return schedule
+            return schedules
 
-    members = [member_of(name) for name in SCHEDULE_TABLES]
-    records = materialize(unpack_with_headers(zips, members), "schedule-records", "member")
+    unpacked = unpack_with_headers(zips, [member_of(name) for name in SCHEDULE_TABLES])
+    records = materialize(unpacked, "schedule-records", "member")
     named_stops = materialize(positions.select("stop_id").distinct(), "named-stops")
     files = {name: typed_records(records, name) for name in SCHEDULE_TABLES}
     loaded = load_schedule(files, named_stops, prefix, scope=["zip_id"])
 
-    reviewed = review_releases(zips, records, loaded)
-    releases = materialize(with_published("releases", reviewed), "schedule-releases")
-    sources = table_sources(releases)
+    releases = review_releases(zips, records, loaded)
+    if not schedules.is_empty():
+        releases = releases.unionByName(schedules.read("releases"))
+        for name, rows in loaded.items():
+            loaded[name] = rows.unionByName(schedules.read(name).drop("publisher"))
+    releases = materialize(releases, "schedule-releases")
+
+    sources = materialize(table_sources(releases), "schedule-sources")
     tables = {
-        name: with_published(name, rows).join(sources.where(f"table_name = '{name}'"), "zip_id")
+        name: rows.join(sources.where(f"table_name = '{name}'"), "zip_id")
         for name, rows in loaded.items()
     }
-    schedule.replace({**tables, "releases": releases, "orphans": orphan_rows(tables, ["publisher"])})
-    return schedule
+    reports = {"releases": releases, "orphans": orphan_rows(tables, scope=["publisher"])}
+    schedules.replace(tables | reports)
+    return schedules
 
 
 def schedule_status(schedule: TableSet) -> DataFrame:

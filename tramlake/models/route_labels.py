@@ -66,9 +66,11 @@ def classify_run_routes(positions: DataFrame, cutoff: date) -> DataFrame:
     model = materialize(_cell_weights(places.join(runs, RUN).where(is_training)), "route-cells")
     predictions = (
         _in_cells(places.where(~is_training), *RUN)
+        .groupBy(*RUN, *_CELL)
+        .count()
         .join(model, _CELL)
         .groupBy(*RUN, "route_id")
-        .agg(F.expr("sum(weight) AS score"))
+        .agg(F.expr("sum(count * weight) AS score"))
         .groupBy(*RUN)
         .agg(F.expr("min_by(route_id, (-score, route_id)) AS best_route"))
     )

@@ -22,7 +22,7 @@ from tramlake.functions.geo import (
 from tramlake.functions.transit import TOP_SPEED, scheduled_trip_id
 from tramlake.operators.ordering import first_per
 from tramlake.operators.runs import RUN, run_reports
-from tramlake.operators.shapes import OFF_ROUTE_M, offsets_from_shapes
+from tramlake.operators.shapes import OFF_ROUTE_M, offsets_from_shapes, trip_shapes
 from tramlake.runtime import materialize, ship_with_tasks
 from tramlake.schemas import HOME_AGENCY, SHAPES, Schema, ddl
 
@@ -147,12 +147,11 @@ def _driven_paths(fixes: DataFrame, visits: DataFrame, directions: DataFrame) ->
 
 def _scheduled_shapes(visits: DataFrame, trips: DataFrame, agency: str) -> DataFrame:
     """Per direction, its ``runs`` and the shape that most of them were meant to follow."""
-    trip_shapes = trips.groupBy("trip_id").agg(F.expr("min(shape_id) AS shape_id"))
     return (
         visits.select(*_DIRECTION, *RUN)
         .distinct()
         .withColumn("trip_id", scheduled_trip_id(agency))
-        .join(trip_shapes, "trip_id", "left")
+        .join(trip_shapes(trips), "trip_id", "left")
         .groupBy(*_DIRECTION, "shape_id")
         .count()
         .groupBy(*_DIRECTION)

@@ -132,13 +132,18 @@ def _sightings(reports: DataFrame, stops: DataFrame) -> DataFrame:
         .where("nearest_stop_id IS NOT NULL")
         .selectExpr(*fields, "nearest_stop_id AS stop_id")
     )
-    return named.unionByName(located).withColumn("second", clock.second_of_day("timestamp"))
+    day_start = "CAST(service_date AS timestamp_ntz)"
+    return (
+        named.unionByName(located)
+        .withColumnRenamed("current_stop_sequence", "stop_sequence")
+        .withColumn("second", clock.whole_seconds_between(day_start, "timestamp"))
+    )
 
 
-def _candidates(sightings: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per stretch, the trips that explain at least half of its sightings, and how they do.
+def _explaining_trips(sightings: DataFrame, calls: DataFrame, place: list[str]) -> DataFrame:
+    """Per stretch, the trips that explain at least half of its sightings.
 
-    A sighting meets only the calls at its own stop in the few time slots around it.
+    A sighting meets only the calls at its own ``place`` in the few time slots around it.
     """
     slots = clock.SECONDS_PER_DAY // _SLOT_SECONDS
     first, last = (
@@ -146,22 +151,34 @@ def _candidates(sightings: DataFrame, calls: DataFrame) -> DataFrame:
         for delay in (LATEST_DELAY_SECONDS, EARLIEST_DELAY_SECONDS)
     )
     slotted_calls = calls.selectExpr("*", f"pmod(due DIV {_SLOT_SECONDS}, {slots}) AS slot")
+    # The first sighting; on a loop, with the call that is closest to it in time.
+    earliness = f"second + abs(delay + 0.25) / {clock.SECONDS_PER_DAY}D"
     return (
         sightings.selectExpr("*", f"explode(sequence({first}, {last})) AS unwrapped")
         .selectExpr("*", f"pmod(unwrapped, {slots}) AS slot")
-        .join(slotted_calls, ["stop_id", "slot"])
+        .join(slotted_calls, [*place, "slot"])
         .withColumn("delay", clock.nearest_day_offset("second - due"))
         .where(f"delay BETWEEN {EARLIEST_DELAY_SECONDS} AND {LATEST_DELAY_SECONDS}")
         .groupBy(*_STRETCH, "trip_id")
         .agg(
-            F.expr("count(DISTINCT timestamp) AS explained"),
-            F.expr("min(struct(timestamp, due, delay)) AS start"),
+            F.expr("count(*) AS hits"),
+            F.expr(f"min_by(delay, {earliness}) AS first_delay"),
+            F.expr(f"min_by(due, {earliness}) AS first_due"),
             F.expr("max(due) AS last_due"),
-            F.expr("coalesce(avg(int(current_stop_sequence <> stop_sequence)), 0) AS misnumbered"),
         )
-        .join(sightings.groupBy(*_STRETCH).agg(F.expr("count(*) AS sighted")), _STRETCH)
-        .where("2 * explained >= sighted")
+        .join(sightings.groupBy(*_STRETCH).count(), _STRETCH)
+        .withColumn("explained", F.expr("least(hits / count, 1)"))
+        .where("explained >= 0.5")
+    )
+
+
+def _candidates(sightings: DataFrame, calls: DataFrame) -> DataFrame:
+    """The trips that fit a stretch's stops and their numbering, or failing that its stops."""
+    numbered_alike = materialize(
+        _explaining_trips(sightings, calls, ["stop_id", "stop_sequence"]), "candidates"
     )
+    others = sightings.join(numbered_alike.select(*_STRETCH).distinct(), _STRETCH, "left_anti")
+    return numbered_alike.unionByName(_explaining_trips(others, calls, ["stop_id"]))
 
 
 def _with_own_score(candidates: DataFrame, habits: _Habits) -> DataFrame:
@@ -170,11 +187,11 @@ def _with_own_score(candidates: DataFrame, habits: _Habits) -> DataFrame:
         f"WHEN '{service}' THEN weekday(service_date) IN {days}"
         for service, days in SERVICE_DAYS.items()
     )
-    surprise = f"(start.delay - ({habits.start_delay}))"
+    surprise = f"(first_delay - ({habits.start_delay}))"
     if_punctual = f"abs({surprise}) / {_PUNCTUAL_SCALE_SECONDS}"
     hurried = f"started_at - worked_until < INTERVAL {_RESTED_SECONDS} SECONDS"
     if_late = f"abs({surprise}) / {_LATE_SCALE_SECONDS} + if({hurried}, 0, {_PENALTY})"
-    doubts = """2 * (1 - explained / sighted) + misnumbered
+    doubts = """2 * (1 - explained)
         + int((direction_id <> reported_direction) IS TRUE)
         + CASE WHEN trip_id IN (trip_before, trip_after) THEN -1 WHEN taken THEN 1 ELSE 0 END"""
     timing = f"if({surprise} < 0, {if_punctual}, least({if_punctual}, {if_late}))"
@@ -185,7 +202,7 @@ def _with_own_score(candidates: DataFrame, habits: _Habits) -> DataFrame:
         "ended_at",
         "worked_until",
         "due_before",
-        "start.due AS first_due",
+        "first_due",
         "last_due",
         f"-{timing} - {_PENALTY} * ({doubts}) AS score",
     )

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import has_time
+from tramlake.functions.geo import great_circle_m, valid_coordinates
 from tramlake.functions.text import non_empty
-from tramlake.functions.transit import scheduled_trip_id
+from tramlake.functions.transit import STOPPED_AT, scheduled_trip_id
 from tramlake.operators.network import route_stop_links, route_terms
+from tramlake.operators.quantiles import summarize_histogram
 from tramlake.schemas import HOME_AGENCY
 
-# A route's stop list is trusted above this many reports, from more than this many vehicles.
+# Observations are trusted above this many reports, from more than this many vehicles.
 THIN_EVIDENCE_REPORTS = 5
 THIN_EVIDENCE_VEHICLES = 1
+MISPLACED_M = 50
 
 
 def observed_route_stops(positions: DataFrame) -> DataFrame:
@@ -139,3 +142,36 @@ def trip_coverage(trips: DataFrame, positions: DataFrame, agency: str = HOME_AGE
             F.expr("max(seen_at) AS last_seen"),
         )
     )
+
+
+def stop_location_audit(positions: DataFrame, stops: DataFrame) -> DataFrame:
+    """Where vehicles stand at each stop, and how far that is from its published coordinates.
+
+    The observed place is the median of each coordinate, which position jumps do not disturb.
+    ``verdict`` is ``confirmed``, ``misplaced``, ``unlocated`` or ``unknown_stop``.
+    """
+    standing = positions.where(
+        F.expr(f"current_status = {STOPPED_AT} AND stop_id IS NOT NULL") & valid_coordinates()
+    )
+    readings = standing.unpivot("stop_id", ["lat", "lon"], "axis", "degrees")
+    histogram = readings.groupBy("stop_id", "axis", "degrees").count()
+    observed = (
+        summarize_histogram(histogram, ["stop_id", "axis"], "degrees", 1e-5, {"median": 0.5})
+        .where(f"total > {THIN_EVIDENCE_REPORTS}")
+        .groupBy(F.expr("string(stop_id) AS stop_id"))
+        .agg(
+            F.expr("max(total) AS reports"),
+            F.expr("max(if(axis = 'lat', median, NULL)) AS observed_lat"),
+            F.expr("max(if(axis = 'lon', median, NULL)) AS observed_lon"),
+        )
+    )
+    offset = great_circle_m("observed_lat", "observed_lon", "lat", "lon")
+    verdict = f"""CASE WHEN listed IS NULL THEN 'unknown_stop'
+                       WHEN offset_m IS NULL THEN 'unlocated'
+                       WHEN offset_m > {MISPLACED_M} THEN 'misplaced'
+                       ELSE 'confirmed' END"""
+    return (
+        observed.join(stops.withColumn("listed", F.lit(True)), "stop_id", "left")
+        .withColumn("offset_m", F.when(valid_coordinates(), offset))
+        .selectExpr(*observed.columns, "name", "offset_m", f"{verdict} AS verdict")
+    )

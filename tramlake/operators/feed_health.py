@@ -94,6 +94,29 @@ def feed_outages(positions: DataFrame, longer_than: int = OUTAGE_SECONDS) -> Dat
     )
 
 
+def feed_freshness(feeds: DataFrame) -> DataFrame:
+    """Per feed and hour of decoded polls: how many brought news, and how old that news was.
+
+    A poll's age is the time from its newest position to its landing. A feed that has frozen
+    still answers every poll, but shows many ``polls`` with few ``distinct_snapshots``.
+    """
+    plausible = f"sent -> sent BETWEEN 1 AND unix_seconds(polled_at) + {LATE_AFTER_SECONDS}"
+    newest = f"array_max(filter(entities.vehicle.timestamp, {plausible}))"
+    return (
+        feeds.selectExpr("feed", "polled_at", "entities IS NULL AS malformed", f"{newest} AS newest")
+        .selectExpr("*", "unix_seconds(polled_at) - newest AS age")
+        .groupBy("feed", F.expr("timestamp_seconds(unix_seconds(polled_at) DIV 3600 * 3600) AS hour"))
+        .agg(
+            F.expr("count(*) AS polls"),
+            F.expr("count_if(malformed) AS malformed_polls"),
+            F.expr("count(DISTINCT newest) AS distinct_snapshots"),
+            F.expr(f"count_if(age > {LATE_AFTER_SECONDS}) AS stale_polls"),
+            F.expr("avg(age) AS mean_age_seconds"),
+            F.expr("max(age) AS max_age_seconds"),
+        )
+    )
+
+
 def _late_rows_daily(positions: DataFrame) -> DataFrame:
     """Rows that arrived after a clearly newer row of the same vehicle."""
     arrivals = with_greatest_before(

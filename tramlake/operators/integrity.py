@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tramlake.operators.schedule import load_counts
+
 PRIMARY_KEYS = {
     "routes": ["route_id"],
     "stops": ["stop_id"],
@@ -81,3 +83,20 @@ def orphan_rows(tables: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> D
         )
         reports.append(orphans)
     return reduce(DataFrame.unionByName, reports)
+
+
+def schedule_preflight(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per loaded table: its rows, faulty keys and broken foreign keys, before it is published."""
+    faults = key_violations(tables).groupBy("table_name").agg(F.expr("count(*) AS faulty_keys"))
+    orphans = (
+        orphan_rows(tables)
+        .groupBy(F.expr("substring_index(relation, '.', 1) AS table_name"))
+        .agg(F.expr("count(*) AS broken_links"))
+    )
+    return (
+        load_counts(tables)
+        .join(faults, "table_name", "left")
+        .join(orphans, "table_name", "left")
+        .fillna(0)
+        .withColumn("publishable", F.expr("faulty_keys = 0"))
+    )

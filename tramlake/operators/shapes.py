@@ -1,4 +1,8 @@
-"""The paths that trips follow: how far vehicles stray from them, and thinning them for display."""
+"""The paths that trips follow: how far vehicles stray from them, and thinning them for display.
+
+Spark orders the points, cuts shapes into pieces and deals out the positions. The geometry itself
+runs in NumPy, on one bounded piece at a time.
+"""
 
 from __future__ import annotations
 
@@ -13,16 +17,18 @@ from pyspark.sql import functions as F
 from tramlake.functions.geo import METRES_PER_DEGREE, valid_coordinates
 from tramlake.functions.transit import scheduled_trip_id
 from tramlake.operators.ordering import numbered
-from tramlake.runtime import materialize, ship_with_tasks, spread
+from tramlake.runtime import materialize, materialize_counting, ship_with_tasks, spread
 from tramlake.schemas import HOME_AGENCY
 
 OFF_ROUTE_M = 100
 ON_LINE_M = 0.01
 DISPLAY_TOLERANCE_M = 15.0
 
-SEGMENTS_PER_LEAF = 8
-BRANCHING = 256
-SEGMENTS_PER_CHUNK = 16_384
+SEGMENTS_PER_SEARCH = 250_000
+POSITIONS_PER_SEARCH = 50_000
+SEGMENTS_PER_THINNING = 16_384
+
+_DISTANCES_AT_ONCE = 16_384
 
 
 def ordered_points(shape_points: DataFrame) -> DataFrame:
@@ -49,105 +55,104 @@ def shape_pieces(shape_points: DataFrame, segments: int) -> DataFrame:
     )
 
 
-def _box_levels(leaves: DataFrame, branching: int) -> list[DataFrame]:
-    """Trees of bounding boxes over each shape's pieces, as one table per level, top first."""
-    pieces = (leaves.agg(F.max("piece")).first()[0] or 0) + 1
-    boxes = leaves.selectExpr(
-        "shape_id",
-        "piece",
-        "points[0] AS anchor",
-        "array_min(points.lon) AS west",
-        "array_max(points.lon) AS east",
-        "array_min(points.lat) AS south",
-        "array_max(points.lat) AS north",
-    )
-    levels = []
-    while pieces > 1:
-        boxes = boxes.groupBy("shape_id", F.expr(f"piece DIV {branching} AS piece")).agg(
-            F.expr("collect_list(struct(piece, anchor, west, east, south, north)) AS boxes"),
-            F.expr("min_by(anchor, piece) AS anchor"),
-            F.expr("min(west) AS west"),
-            F.expr("max(east) AS east"),
-            F.expr("min(south) AS south"),
-            F.expr("max(north) AS north"),
-        )
-        levels.insert(0, boxes.select("shape_id", "piece", "boxes"))
-        pieces = -(-pieces // branching)
-    return levels
+def trip_shapes(trips: DataFrame) -> DataFrame:
+    """Each trip's ``shape_id``; the least one where its records disagree."""
+    shaped = trips.where("shape_id IS NOT NULL")
+    return shaped.groupBy("trip_id").agg(F.expr("min(shape_id) AS shape_id"))
 
 
-def _squared(dx: str, dy: str) -> str:
-    """A squared distance in degrees of latitude; ``squeeze`` shrinks longitudes to match."""
-    return f"(({dx}) * squeeze) * (({dx}) * squeeze) + ({dy}) * ({dy})"
+def _squared_offsets(lon: np.ndarray, lat: np.ndarray, segments: np.ndarray) -> np.ndarray:
+    """Squared metres from each position to each segment, in the plane of that position.
 
+    The rows of ``segments`` are the start and the extent, in degrees east and north.
+    """
+    squeeze = np.cos(np.radians(lat))[:, None]
+    x = METRES_PER_DEGREE * (segments[0] - lon[:, None]) * squeeze
+    y = METRES_PER_DEGREE * (segments[1] - lat[:, None])
+    dx, dy = METRES_PER_DEGREE * segments[2] * squeeze, METRES_PER_DEGREE * segments[3]
+    along = (-(x * dx + y * dy) / np.maximum(dx * dx + dy * dy, 1e-30)).clip(0, 1)
+    return (x + along * dx) ** 2 + (y + along * dy) ** 2
 
-def _descend(searches: DataFrame, level: DataFrame, carried: list[str]) -> DataFrame:
-    """Go on into the boxes that are no farther than some point known to be on the line."""
-    to_anchor = _squared("box.anchor.lon - lon", "box.anchor.lat - lat")
-    to_box = _squared(
-        "greatest(box.west - lon, lon - box.east, 0)", "greatest(box.south - lat, lat - box.north, 0)"
-    )
-    bound = f"least(bound, array_min(transform(boxes, box -> {to_anchor})))"
-    return (
-        searches.join(level, ["shape_id", "piece"])
-        .withColumn("bound", F.expr(bound))
-        .selectExpr(*carried, "explode(boxes) AS box")
-        .where(f"{to_box} <= bound")
-        .selectExpr(*carried, "box.piece")
-    )
+
+def _nearest_offsets(lon: np.ndarray, lat: np.ndarray, segments: np.ndarray) -> np.ndarray:
+    """Exact metres from each position to its nearest segment, without trying every pair.
+
+    The positions are halved again and again. By the triangle inequality, each cluster of them
+    needs only the segments that are nearly as close to its middle as the closest one.
+    """
+    if len(lon) == 1 or len(lon) * segments.shape[1] <= _DISTANCES_AT_ONCE:
+        return np.sqrt(_squared_offsets(lon, lat, segments).min(axis=1))
+    middle = [np.array([(axis.min() + axis.max()) / 2]) for axis in (lon, lat)]
+    radius = METRES_PER_DEGREE * np.hypot(np.ptp(lon), np.ptp(lat)) / 2 + 1e-6
+    squeezes = np.cos(np.radians(np.append(lat, middle[1])))
+    distortion = squeezes.max() / squeezes.min()
+    from_middle = np.sqrt(_squared_offsets(*middle, segments)[0])
+    near = segments[:, from_middle <= distortion * (from_middle.min() + radius) + radius]
+
+    offsets, half = np.empty(len(lon)), len(lon) // 2
+    order = np.argpartition(lon if np.ptp(lon) > np.ptp(lat) else lat, half)
+    for side in (order[:half], order[half:]):
+        offsets[side] = _nearest_offsets(lon[side], lat[side], near)
+    return offsets
+
+
+def _measure(positions: pa.Table, piece: pa.Table) -> pa.Table:
+    points = np.array([axis.to_numpy() for axis in piece["points"][0].values.flatten()])
+    extents = np.diff(points, append=points[:, -1:])
+    # Repeated points add nothing, but the last one stays so that a lone point is a line too.
+    useful = np.append(extents[:, :-1].any(axis=0), True)
+    lon, lat = positions["lon"].to_numpy(), positions["lat"].to_numpy()
+    offsets = _nearest_offsets(lon, lat, np.vstack([points, extents])[:, useful])
+    measured = positions.drop_columns(["lat", "lon", "share", "piece"])
+    return measured.append_column("offset_m", pa.array(offsets))
 
 
 def offsets_from_shapes(
     positions: DataFrame,
     shape_points: DataFrame,
-    segments_per_leaf: int = SEGMENTS_PER_LEAF,
-    branching: int = BRANCHING,
+    segments_per_search: int = SEGMENTS_PER_SEARCH,
+    positions_per_search: int = POSITIONS_PER_SEARCH,
 ) -> DataFrame:
     """Replace ``lat`` and ``lon`` by the exact ``offset_m`` from the line named by ``shape_id``.
 
-    The remaining columns must identify a row. Each position descends its shape's tree of
-    bounding boxes, one join per level, and is measured only against the pieces that can hold
-    its nearest point. So a very long shape costs a position little more than a short one, and
-    no row holds more than a piece of it.
+    The other columns must identify a row. The positions on a busy shape are dealt into as many
+    shares as their number calls for, and each share is searched by a task of its own.
     """
-    leaves = materialize(shape_pieces(shape_points, segments_per_leaf), "shape-pieces")
     identity = [name for name in positions.columns if name not in ("lat", "lon")]
-    searches = positions.selectExpr(
-        "*", "cos(radians(lat)) AS squeeze", "double('inf') AS bound", "0L AS piece"
+    lines = shape_pieces(shape_points, segments_per_search)
+    pieces, extra_pieces = materialize_counting(lines, "piece > 0", "shape-pieces")
+    layout = (
+        positions.groupBy("shape_id")
+        .agg(F.expr(f"ceil(count(*) / {positions_per_search}) AS shares"))
+        .join(pieces.groupBy("shape_id").agg(F.expr("max(piece) AS last_piece")), "shape_id")
     )
-    for level in _box_levels(leaves, branching):
-        searches = _descend(searches, level, [*positions.columns, "squeeze", "bound"])
-
-    end = "points[least(place + 1, size(points) - 1)]"
-    along = "greatest(0, least(1, try_divide(-(x * dx + y * dy), dx * dx + dy * dy)))"
-    return (
-        searches.join(leaves, ["shape_id", "piece"])
-        .selectExpr("*", "posexplode(points) AS (place, start)")
-        .selectExpr(
-            *identity,
-            f"{METRES_PER_DEGREE} * (start.lon - lon) * squeeze AS x",
-            f"{METRES_PER_DEGREE} * (start.lat - lat) AS y",
-            f"{METRES_PER_DEGREE} * ({end}.lon - start.lon) * squeeze AS dx",
-            f"{METRES_PER_DEGREE} * ({end}.lat - start.lat) AS dy",
-        )
-        .selectExpr("*", f"{along} AS along")
-        .selectExpr(*identity, "x + along * dx AS x", "y + along * dy AS y")
-        .groupBy(*identity)
-        .agg(F.expr("sqrt(min(x * x + y * y)) AS offset_m"))
+    layout = materialize(layout, "shape-layout")
+    dealt = positions.join(layout, "shape_id").selectExpr(
+        *positions.columns,
+        f"pmod(xxhash64({', '.join(identity)}), shares) AS share",
+        "explode(sequence(0, last_piece)) AS piece",
     )
+    copies = pieces.join(layout, "shape_id").selectExpr(
+        "shape_id", "piece", "points", "explode(sequence(0, shares - 1)) AS share"
+    )
+
+    search = ["shape_id", "share", "piece"]
+    schema = positions.selectExpr(*identity, "double(NULL) AS offset_m").schema
+    offsets = dealt.groupBy(*search).cogroup(copies.groupBy(*search)).applyInArrow(_measure, schema)
+    if not extra_pieces:
+        return offsets
+    return offsets.groupBy(*identity).agg(F.expr("min(offset_m) AS offset_m"))
 
 
 def off_route_positions(
     positions: DataFrame, trips: DataFrame, shape_points: DataFrame, agency: str = HOME_AGENCY
 ) -> DataFrame:
     """Each position's distance from its trip's scheduled path, with detours flagged."""
-    trip_shapes = trips.groupBy("trip_id").agg(F.expr("min(shape_id) AS shape_id"))
-    reports = spread(positions).select("id", "timestamp", "vehicle_id", "trip_id", "lat", "lon")
     on_shapes = (
-        reports.where(valid_coordinates())
+        positions.where(valid_coordinates())
         .withColumn("trip_id", scheduled_trip_id(agency))
-        .join(trip_shapes, "trip_id")
-        .drop("trip_id")
+        .join(trip_shapes(trips), "trip_id")
+        .select("id", "timestamp", "vehicle_id", "shape_id", "lat", "lon")
     )
     return offsets_from_shapes(on_shapes, shape_points).withColumns(
         {
@@ -199,14 +204,13 @@ def _thin(tolerance_m: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def simplify_shapes(
     shape_points: DataFrame,
     tolerance_m: float = DISPLAY_TOLERANCE_M,
-    segments_per_chunk: int = SEGMENTS_PER_CHUNK,
+    segments_per_chunk: int = SEGMENTS_PER_THINNING,
 ) -> DataFrame:
     """Thin every shape by Douglas-Peucker; no dropped point is beyond ``tolerance_m``.
 
     An exceptionally long shape is thinned in chunks, by different tasks.
     """
-    chunks = shape_pieces(shape_points, segments_per_chunk)
-    chunks = materialize(chunks, "shape-chunks")
+    chunks = materialize(shape_pieces(shape_points, segments_per_chunk), "shape-chunks")
     origins = chunks.where("piece = 0").selectExpr("shape_id", "points[0].lat AS first_lat")
     work = spread(chunks).join(origins, "shape_id").selectExpr("*", "size(points) - 1 AS segments")
     unshared = "if(piece = 0, points, slice(points, 2, size(points)))"

@@ -31,6 +31,7 @@ def timed_calls(stop_times: DataFrame) -> DataFrame:
             "stop_sequence",
             "stop_id",
             f"coalesce(due, int(before.due + (after.due - before.due) * {share})) AS due",
+            "due IS NOT NULL AS published",
         )
     )
 

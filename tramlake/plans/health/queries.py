@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramlake.operators import coverage, feed_health, fleet
 from tramlake.operators.tiers import whole_history
+from tramlake.runtime import spread
+from tramlake.sources.feed import decode_feeds
 from tramlake.sources.inputs import read_table, read_tables
 
 
@@ -23,6 +25,12 @@ def feed_outages(
     return feed_health.feed_outages(history, longer_than)
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How current each feed's polls were, hour by hour."""
+    polls = spread(read_table(spark, data_dir, "feed_polls"))
+    return feed_health.feed_freshness(decode_feeds(polls))
+
+
 def position_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, late rows, bad coordinates and unknown ids per day."""
     positions, stops, trips = read_tables(spark, data_dir, "vehicles", "stops", "trips")
@@ -54,3 +62,8 @@ def trip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each route's scheduled trips the feed has ever seen running."""
     trips, hot, archive = read_tables(spark, data_dir, "trips", "vehicles", "vehicle_archive")
     return coverage.trip_coverage(trips, hot.unionByName(archive))
+
+
+def stop_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop's published coordinates, held against where vehicles stand when stopped there."""
+    return coverage.stop_location_audit(*read_tables(spark, data_dir, "vehicles", "stops"))

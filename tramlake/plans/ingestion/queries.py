@@ -10,8 +10,7 @@ from tramlake.jobs import ingest, summaries
 from tramlake.operators import positions
 from tramlake.runtime import scratch_path, spread
 from tramlake.schemas import HOME_TIME_ZONE, POSITIONS
-from tramlake.sources import json_lines
-from tramlake.sources.feed import decode_feeds
+from tramlake.sources import feed, json_lines
 from tramlake.sources.inputs import read_table, read_tables
 from tramlake.sources.jdbc import Database, jdbc_transfer
 from tramlake.sources.tables import hot_table
@@ -29,10 +28,16 @@ def ingest_positions(
 
 def ingest_report(spark: SparkSession, data_dir: str, time_zone: str = HOME_TIME_ZONE) -> DataFrame:
     """What ingestion writes, skips, refuses or cannot read of each poll."""
-    feeds = decode_feeds(spread(read_table(spark, data_dir, "feed_polls")))
+    feeds = feed.decode_feeds(spread(read_table(spark, data_dir, "feed_polls")))
     return positions.ingest_report(feeds, time_zone)
 
 
+def decode_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed polls as a backlog: one row per vehicle position, with its fields as sent."""
+    polls = spread(read_table(spark, data_dir, "feed_polls"))
+    return positions.vehicle_entities(feed.decode_feeds(polls))
+
+
 def flatten_positions(
     spark: SparkSession, data_dir: str, time_zone: str = HOME_TIME_ZONE
 ) -> DataFrame:

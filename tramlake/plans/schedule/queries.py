@@ -99,6 +99,25 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_rows(tables)
 
 
+def schedule_preflight(spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY) -> DataFrame:
+    """A dry run of loading one agency from the regional schedule: rows and key faults per table."""
+    raw = _by_name(spark, data_dir, "routes", "stops", "trips", "stop_times", "shape_points")
+    tables = {
+        "routes": raw["routes"],
+        "stops": schedule.keep_observed_stops(raw["stops"], read_table(spark, data_dir, "vehicles")),
+        "trips": schedule.load_trips(raw["trips"], prefix),
+        "stop_times": schedule.load_stop_times(raw["stop_times"], prefix),
+        "shapes": schedule.load_shapes(raw["shape_points"], prefix),
+    }
+    return integrity.schedule_preflight(tables)
+
+
+def interpolate_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A time for every call, also for those that the timetable leaves blank between two others."""
+    calls = timetable.timed_calls(read_table(spark, data_dir, "stop_times"))
+    return calls.withColumnRenamed("due", "arrival_seconds")
+
+
 def scheduled_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled departures per stop, service and hour."""
     return timetable.scheduled_frequency(*read_tables(spark, data_dir, "stop_times", "trips"))

@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 SMALL_INPUT_BYTES = 16 << 20
 
 SESSION_DEFAULTS = {
+    # Recording the call site of every column expression slows down planning severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",

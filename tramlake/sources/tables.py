@@ -258,7 +258,9 @@ class TableSet:
             drop=[folder for name in frames for folder in self._tables[name].folders(self._version)],
         )
         self._version = current_version(self.root)
-        return {name: write.row_count for name, write in zip(frames, staged)}
+        row_counts = {name: write.row_count for name, write in zip(frames, staged)}
+        log.info("loaded %s into %s", row_counts, self.root.path)
+        return row_counts
 
 
 def hot_table(spark: SparkSession, path: str) -> WeeklyTable:
