@@ -20,7 +20,7 @@ _MOMENTS = [
 ]
 _OFFSETS = [-600, -300, -0.000001, 0, 0, 0, 0.5, 1, 60, 180, 180.5, 240, 300, 301, 600, 1201, 4801]
 _LAST_MOMENTS = ["2026-01-21 08:30:00"] * 3 + ["2026-01-21 08:29:00", "2026-01-21 08:28:59.5"]
-_VEHICLES = ["hot"] * 6 + ["", "a", "A", "a ", "01", "1", "é", "é", "😀", "～", 'q"\n\\']
+_VEHICLES = ["hot"] * 6 + ["", "a", "A", "a ", "01", "1", "é", "e\u0301", "😀", "～", 'q"\n\\']
 _ROUTES = ["40"] * 4 + [None, "", "7", "40 ", "SF:12", "2R", "none"]
 _TRIPS = ["t1"] * 3 + [None, "", "t2", "t3", "t4", "T1"]
 _STOPS = [7, 7, 8, 9, 10, 100, -1, 10001, None]

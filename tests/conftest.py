@@ -13,6 +13,9 @@ from tests.awkward import awkward_tables
 from tests.builders import write_folder
 from tramlake.runtime import build_session
 
+# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.sql.shuffle.partitions": "8",
@@ -34,7 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Realistic sample data, large enough to judge the accuracy of estimates and models."""
+    """Realistic sample data, large enough to measure the accuracy of estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

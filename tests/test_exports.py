@@ -42,14 +42,18 @@ def converted(value, kind):
 @pytest.fixture(scope="module")
 def sample_objects(sample_dir):
     """Each Parquet-named sample object with its ``columns`` and converted ``rows``."""
-    found = [row for row in table_records(sample_dir, "archive_files") if row["path"].endswith(".parquet")]
+    stored = table_records(sample_dir, "archive_files")
+    found = [row for row in stored if row["path"].endswith(".parquet")]
     for row in found:
         try:
             table = pq.ParquetFile(io.BytesIO(row["content"])).read(use_threads=False)
         except pa.ArrowInvalid:
             row.update(columns=None, rows=None)
             continue
-        rows = [{c: converted(r.get(c), POSITIONS[c]) for c in POSITIONS} for r in table.to_pylist()]
+        rows = [
+            {name: converted(record.get(name), kind) for name, kind in POSITIONS.items()}
+            for record in table.to_pylist()
+        ]
         row.update(columns=table.column_names, rows=rows)
     return found
 
@@ -67,7 +71,8 @@ def test_sample_objects_are_inventoried(spark, sample_dir, sample_objects):
         )
         for row in sample_objects
     ]
-    assert_same_rows(queries.archive_file_stats(spark, sample_dir).drop("key_year", "key_week"), expected)
+    stats = queries.archive_file_stats(spark, sample_dir)
+    assert_same_rows(stats.drop("key_year", "key_week"), expected)
 
 
 def test_sample_objects_are_previewed_and_combined(spark, sample_dir, sample_objects):
@@ -125,7 +130,8 @@ def test_drifting_types_are_converted_or_become_null(spark, tmp_path):
 
 
 def test_preview_spans_row_groups_and_short_objects(spark):
-    previews = archive_file_samples(objects(spark, a=parquet_of(id=[5, 6, 7]), b=parquet_of(id=[9])))
+    stored = objects(spark, a=parquet_of(id=[5, 6, 7]), b=parquet_of(id=[9]))
+    previews = archive_file_samples(stored)
     assert_same_rows(previews.select("row_index", "id"), [(0, 5), (1, 6), (0, 9)])
 
 
@@ -155,4 +161,5 @@ def test_objects_are_found_in_a_folder_tree(spark, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(parquet_of(id=[1]))
     stats = archive_file_stats(read_archive(spark, str(tmp_path), 2025))
-    assert_same_rows(stats.select("key_year", "key_week", "row_count"), [(2025, 7, 1), (None, None, 1)])
+    expected = [(2025, 7, 1), (None, None, 1)]
+    assert_same_rows(stats.select("key_year", "key_week", "row_count"), expected)

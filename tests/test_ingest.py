@@ -142,7 +142,7 @@ def test_report_accounts_for_every_sample_poll(spark, sample_dir, outcomes):
 
 
 def test_refreshed_map_shows_the_newest_accepted_positions(spark, sample_dir, outcomes):
-    short_names = Counter(route["route_short_name"] for route in table_records(sample_dir, "routes"))
+    short_names = Counter(row["route_short_name"] for row in table_records(sample_dir, "routes"))
     del short_names[None]
     positions = accepted(outcomes) + table_records(sample_dir, "vehicles")
     newest = max(position["timestamp"] for position in positions)
@@ -176,11 +176,12 @@ def test_conformed_backlog_names_the_first_reason_and_keeps_other_values(spark,
         ]
         narrowed = [*map(fitting, numbers, [16, 32, 16, 16])]
         names = vehicle, trip.get("trip_id"), trip.get("route_id")
+        has_storable_time = 0 <= (sent["timestamp"] or 0) <= 253402300799
         faults = {
             "missing_vehicle": vehicle is None,
             "too_long": any(len(name or "") > 50 for name in names),
             "bad_stop_id": raw_stop is not None and stop is None,
-            "out_of_range": narrowed != numbers or not 0 <= (sent["timestamp"] or 0) <= 253402300799,
+            "out_of_range": narrowed != numbers or not has_storable_time,
         }
         reason = next((name for name, applies in faults.items() if applies), None)
         expected.add((row["poll_id"], row["entity_index"], vehicle, stop, *narrowed, reason))
@@ -206,7 +207,7 @@ def test_absent_fields_take_the_feeds_defaults(spark, tmp_path):
     assert (blank["current_status"], blank["occupancy"]) == (None, None)
     assert (full["lat"], full["speed_mph"], full["active"]) == (37.774898529052734, 0, True)
     assert (full["current_status"], full["stop_id"]) == (0, 7)
-    assert garbled["vehicle_id"] == "�bus"
+    assert garbled["vehicle_id"] == "\ufffdbus"
 
 
 def test_repeated_autumn_hour_differs_only_in_event_time(spark, tmp_path):
@@ -323,4 +324,5 @@ def test_live_map_reads_only_the_newest_week(spark, tmp_path):
     shown = publish_live_map(str(tmp_path / "hot"), *lookups, str(tmp_path / "map"))
     assert all("2026-01-12" in path for path in shown.inputFiles())
     exported = "".join(path.read_text() for path in tmp_path.glob("map/data/*/*.json"))
-    assert exported.startswith('{"timestamp":"2026-01-12T10:00:00","vehicle_id":"new","route_id":null')
+    assert '{"timestamp":"2026-01-12T10:00:00","vehicle_id":"new","route_id":null' in exported
+    assert len(exported.splitlines()) == 1

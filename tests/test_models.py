@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not see."""
+"""Models are scored on data that they did not see."""
 
 import random
 from collections import Counter
@@ -122,14 +122,14 @@ def test_hidden_trip_ids_are_recovered(spark, sample_dir):
     schedule = read_tables(spark, sample_dir, "trips", "stop_times", "stops")
     hidden = F.expr("trip_id <> '' AND pmod(hash(vehicle_id, CAST(timestamp AS date)), 4) = 0")
     masked = positions.withColumn("trip_id", F.when(hidden, "?").otherwise(F.col("trip_id")))
-    judged = (
+    scored = (
         match_runs_to_trips(masked, *schedule)
         .where("reported_trip_id = '?' OR method = 'parked'")
         .join(positions, "vehicle_id")
         .where("timestamp BETWEEN started_at AND ended_at")
         .selectExpr("method", "matched_trip_id <=> concat('SF:', trip_id)")
     )
-    outcomes = Counter(map(tuple, judged.collect()))
+    outcomes = Counter(map(tuple, scored.collect()))
     assert outcomes["timetable", True] >= 9 * outcomes["timetable", False]
     assert outcomes["timetable", True] > 10 * outcomes["unmatched", False]
     assert outcomes["parked", True] > 99 * outcomes["parked", False]

@@ -65,23 +65,32 @@ def member_records(releases, member):
 
 
 def test_sample_zips_unpack_to_their_records(spark, sample_dir, sample_releases):
-    expected = [(row["zip_id"], None, None, None, True) for row in sample_releases if not row["files"]]
+    expected = []
     for row in sample_releases:
+        if row["files"] is None:
+            expected.append((row["zip_id"], None, None, None, True))
         for member, rows in (row["files"] or {}).items():
-            expected += [(row["zip_id"], member, n, [*r.items()], False) for n, r in enumerate(rows, 1)]
+            for record_no, record in enumerate(rows, start=1):
+                expected.append((row["zip_id"], member, record_no, [*record.items()], False))
     assert_same_rows(queries.unpack_schedules(spark, sample_dir), expected)
 
 
 def test_sample_routes_and_stops_are_typed_by_name(spark, sample_dir, sample_releases, observed):
-    columns = SCHEDULE_FILES["routes"].items()
+    def typed(record, table):
+        parsers = {"int": int, "double": float}
+        return [
+            number(parsers[kind], record.get(name)) if kind in parsers else record.get(name)
+            for name, kind in SCHEDULE_FILES[table].items()
+        ]
+
     routes = [
-        (zip_id, *(number(int, r.get(c)) if kind == "int" else r.get(c) for c, kind in columns), None)
-        for zip_id, r in member_records(sample_releases, "routes.txt")
+        (zip_id, *typed(record, "routes"), None)
+        for zip_id, record in member_records(sample_releases, "routes.txt")
     ]
     stops = [
-        (zip_id, r["stop_id"], r["stop_name"], *(number(float, r[c]) for c in ("stop_lat", "stop_lon")))
-        for zip_id, r in member_records(sample_releases, "stops.txt")
-        if r["stop_id"] in observed
+        (zip_id, *typed(record, "stops"))
+        for zip_id, record in member_records(sample_releases, "stops.txt")
+        if record["stop_id"] in observed
     ]
     assert_same_rows(queries.load_routes(spark, sample_dir), routes)
     assert_same_rows(queries.load_stops(spark, sample_dir), stops)
@@ -100,6 +109,10 @@ def loaded_keys(table, rows, observed):
     return list(set(keys)) if table == "shapes" else keys
 
 
+def are_sound(keys):
+    return len({key for key in keys if None not in key}) == len(keys)
+
+
 def test_sample_refresh_equals_applying_releases_one_by_one(
     spark, sample_dir, sample_releases, observed
 ):
@@ -110,9 +123,9 @@ def test_sample_refresh_equals_applying_releases_one_by_one(
             for table in SCHEDULE_FILES
             if f"{table}.txt" in (row["files"] or {})
         }
-        is_sound = (len({key for key in keys if None not in key}) == len(keys) for keys in loaded.values())
-        if row["files"] and all(is_sound):
-            tables |= {(row["publisher"], t): (row["zip_id"], len(keys)) for t, keys in loaded.items()}
+        if row["files"] and all(map(are_sound, loaded.values())):
+            for table, keys in loaded.items():
+                tables[row["publisher"], table] = row["zip_id"], len(keys)
         else:
             refused[row["publisher"]] += 1
     expected = [
@@ -144,7 +157,8 @@ def test_sample_changes_equal_a_comparison_of_sets(spark, sample_dir, sample_rel
 
 def test_shapes_are_ordered_lines_in_plain_decimals(spark, data_dir):
     expected = defaultdict(lambda: ([], []))
-    for shape_id, lat, lon, sequence, distance in map(dict.values, table_records(data_dir, "shape_points")):
+    for record in table_records(data_dir, "shape_points"):
+        shape_id, lat, lon, sequence, distance = record.values()
         if (shape_id or "").startswith("SF"):
             points, distances = expected[shape_id]
             if None not in (lat, lon, sequence) and math.isfinite(lat) and math.isfinite(lon):
@@ -168,7 +182,7 @@ def test_shapes_are_ordered_lines_in_plain_decimals(spark, data_dir):
 
 
 def test_unpacking_keeps_text_as_written(spark):
-    text = '﻿a,b,c\r\n" x,""y""\r\nz",NA,007\r\n\r\n"", \r\n1,2,3,4'
+    text = '\ufeffa,b,c\r\n" x,""y""\r\nz",NA,007\r\n\r\n"", \r\n1,2,3,4'
     # One byte of the second member is changed on purpose, so that its checksum fails.
     damaged = zip_of(routes="a\n1\n", stops="a\nintact\n").replace(b"intact", b"intacT")
     zips = [release(1, 1, zip_of(notes=text, bare="a,b\n", blank="")), release(2, 1, damaged)]
@@ -222,6 +236,7 @@ def test_refresh_builds_on_what_was_published_before(spark, tmp_path):
         release(2, 3, zip_of(routes="route_id\n")),
         release(3, 4, zip_of(shapes="", stop_times="trip_id,stop_sequence\nSF:t,1\nSF:t,01\n")),
         release(4, 1, zip_of(trips="trip_id\nSF:older\nSF:trips\n")),
+        # An unreadable download, made up for this test.
         release(5, 5, b"not a zip", publisher="other"),
     ]
     published = refresh(*later)
@@ -244,21 +259,37 @@ def test_refresh_builds_on_what_was_published_before(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_files_are_each_bound_by_their_own_header(spark, tmp_path, multiline):
+@pytest.mark.parametrize("split_above", [0, 1 << 20])
+def test_csv_files_are_each_bound_by_their_own_header(spark, tmp_path, split_above):
     folder = tmp_path / "stop_times.txt"
     folder.mkdir()
-    (folder / "a.csv").write_bytes('﻿stop_id,trip_id\r\n007," é,""x"" "\r\n,\r\n'.encode())
-    (folder / "b.csv").write_text('trip_id,extra,stop_sequence,stop_id\n#t\\,1, 5 ,""\nt,1,five,NA\n')
+    (folder / "a.csv").write_bytes('\ufeffstop_id,trip_id\r\n007," é,""x"" "\r\n,\r\n'.encode())
+    (folder / "b.csv").write_text('trip_id,x,stop_sequence,stop_id\n#t\\,1, 5 ,""\nt,1,five,NA\n')
     (folder / "c.csv").write_text("")
-    stop_times = read_schedule_csv(spark, str(tmp_path), "stop_times", multiline)
+    stop_times = read_schedule_csv(spark, str(tmp_path), "stop_times", split_above)
     assert_same_rows(
         stop_times.drop("departure_time"),
-        [(' é,"x" ', "007", None, None), (None,) * 4, ("#t\\", None, 5, None), ("t", "NA", None, None)],
+        [
+            (' é,"x" ', "007", None, None),
+            (None, None, None, None),
+            ("#t\\", None, 5, None),
+            ("t", "NA", None, None),
+        ],
     )
     assert read_schedule_csv(spark, str(tmp_path), "shapes") is None
 
 
+@pytest.mark.parametrize(("name", "is_split"), [("A, B", True), ("A\nB", False)])
+def test_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+    lines = "".join(f'{stop},"{name}"\n' for stop in range(500))
+    (tmp_path / "stops.txt").write_text(f"stop_id,stop_name\n{lines}")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    stops = read_schedule_csv(session, str(tmp_path), "stops", split_above=1000)
+    assert (stops.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(stops, [(str(stop), name, None, None) for stop in range(500)])
+
+
 def test_extracted_release_replaces_only_what_it_holds_and_only_if_sound(spark, tmp_path):
     target, no_reports = str(tmp_path / "schedule"), frame(spark, "vehicles", [])
 
@@ -270,7 +301,8 @@ def test_extracted_release_replaces_only_what_it_holds_and_only_if_sound(spark,
 
     sizes = {"routes": 1, "stops": 2, "trips": 1, "stop_times": 2, "shapes": 1, "orphans": 0}
     assert load("full", **FILES) == sizes
-    assert load("partial", stops='stop_id,stop_name\n1,"Two\nlines"\n') == {"stops": 1, "orphans": 1}
+    one_stop = 'stop_id,stop_name\n1,"Two\nlines"\n'
+    assert load("partial", stops=one_stop) == {"stops": 1, "orphans": 1}
     with pytest.raises(jobs.RefusedRelease, match="repeated_key"):
         load("faulty", routes="route_id\nR\nR\n", stops="stop_id\n")
     published = jobs.open_schedule(spark, target)

@@ -18,7 +18,7 @@ def test_json_lines_spell_out_every_key(spark, tmp_path):
     export_json(frame(spark, "vehicles", [report("earlier", "2026-01-01")]), str(tmp_path))
     row = report("01003", "2026-01-21 08:30", id=1, lat=math.nan, lon=1.5, trip_id="", active=False)
     (folder,) = export_json(frame(spark, "vehicles", [row]), str(tmp_path)).paths()
-    (line,) = [line for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
+    (line,) = "".join(file.read_text() for file in Path(folder).glob("*.json")).splitlines()
     expected = dict.fromkeys(POSITIONS) | row | {"timestamp": "2026-01-21T08:30:00", "lat": None}
     assert list(json.loads(line).items()) == list(expected.items())
 

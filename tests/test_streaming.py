@@ -65,6 +65,7 @@ def test_ingestion_survives_a_crash_and_a_poll_that_lands_twice(spark, tmp_path)
     stream = Stream(spark, tmp_path, stream_positions, "feed_polls")
     good = poll(1, payload(entity("a")))
     stream.deliver_with_crash(good, good, poll(2, payload(entity("b"), entity(None))))
+    # The error page is made up for this test.
     stream.deliver(good, poll(3, b"<html>"))
     assert_same_rows(hot_table(spark, stream.output).read().select("vehicle_id"), [("a",), ("b",)])
     rejects = quarantine_table(spark, stream.output).read().select("poll_id", "reason")

@@ -8,7 +8,7 @@ import pytest
 from tests.builders import frame, report
 from tests.compare import assert_same_rows
 from tramlake.sources.tables import StoredTable, TableSet, cold_archive, hot_table
-from tramlake.sources.versions import Batch, ConflictError, unlisted_paths
+from tramlake.sources.versions import Batch, ConflictError, current_version, unlisted_paths
 
 NUMBERS = {"n": "int"}
 
@@ -71,6 +71,22 @@ def test_weeks_follow_the_iso_calendar_across_new_year(spark, tmp_path):
     assert Path(path).match("iso_year=2026/iso_week=53/*.snappy.parquet")
 
 
+def test_newest_of_many_versions_is_found(table):
+    for number in range(1, 20):
+        table.publish(batch=Batch("stream", number))
+        assert current_version(table.root).number == number
+
+
+def test_only_weeks_of_many_appends_are_merged(spark, tmp_path):
+    table = hot_table(spark, str(tmp_path))
+    for day in ["2026-01-05"] * 3 + ["2026-01-12"] * 2:
+        table.append(frame(spark, "vehicles", [report("v", day)]))
+    before = table.read()
+    table.merge_appends(most_per_week=2)
+    assert [len(table.week_folders([week])) for week in table.weeks()] == [1, 2]
+    assert_same_rows(table.read(), before)
+
+
 def test_tables_of_a_set_are_published_together(spark, tmp_path):
     def open_set():
         return TableSet(spark, str(tmp_path), {"a": NUMBERS, "b": NUMBERS})

@@ -47,7 +47,8 @@ def _parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 @_command
 def _import_history(spark: SparkSession, source: str, table: str, batch_id: str) -> Summary:
     """Append existing position rows from Parquet to the hot table."""
-    return {"written": ingest.append_positions(_parquet(spark, source, "vehicles"), table, batch_id)}
+    history = _parquet(spark, source, "vehicles")
+    return {"written": ingest.append_positions(history, table, batch_id)}
 
 
 @_command
@@ -87,7 +88,8 @@ def _stream(
     once: bool = False,
 ) -> Summary:
     """Ingest polls as they land, every 60 seconds or just once."""
-    query = stream_positions(landed_polls(spark, source, raw_files), table, checkpoint, once, time_zone)
+    polls = landed_polls(spark, source, raw_files)
+    query = stream_positions(polls, table, checkpoint, once, time_zone)
     query.awaitTermination()
     return {"batches": len(query.recentProgress)}
 
@@ -145,23 +147,20 @@ def _refresh_schedule(
     raw_files: bool = False,
 ) -> DataFrame:
     """Publish the schedules in new releases: Parquet rows of zips, or PUBLISHER/NAME.zip files."""
-    zips = read_schedule_zips(spark, source) if raw_files else _parquet(spark, source, "schedule_zips")
+    if raw_files:
+        zips = read_schedule_zips(spark, source)
+    else:
+        zips = _parquet(spark, source, "schedule_zips")
     published = schedule.refresh_schedule(zips, hot_table(spark, table).read(), target, prefix)
     return schedule.schedule_status(published)
 
 
 @_command
 def _load_release(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    target: str,
-    prefix: str = HOME_AGENCY,
-    single_lines: bool = False,
+    spark: SparkSession, source: str, table: str, target: str, prefix: str = HOME_AGENCY
 ) -> Summary:
     """Replace the five schedule tables from one large, extracted release."""
-    positions = hot_table(spark, table).read()
-    return schedule.load_release(source, positions, target, prefix, multiline=not single_lines)
+    return schedule.load_release(source, hot_table(spark, table).read(), target, prefix)
 
 
 @_command

@@ -88,9 +88,9 @@ def _store(accepted: DataFrame, refused: DataFrame, table_path: str, batch: Batc
         partial(append_positions, accepted, table_path, batch),
         partial(quarantine_table(spark, table_path).append, refused, batch),
     ]
-    result = IngestResult(*run_together(spark, writes))
-    log.info("wrote %d positions to %s and quarantined %d", result.written, table_path, result.rejected)
-    return result
+    written, rejected = run_together(spark, writes)
+    log.info("wrote %d positions to %s and quarantined %d", written, table_path, rejected)
+    return IngestResult(written, rejected)
 
 
 def ingest_positions(

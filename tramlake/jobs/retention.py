@@ -150,6 +150,6 @@ def restore_weeks(
     """
     start, end = monday_of(first_week), monday_of(last_week) + timedelta(weeks=1)
     target = WeeklyTable(hot.sparkSession, target_path, {**POSITIONS, "tier": "string"})
-    restored_before = [week for week in target.weeks() if start <= week < end]
-    target.replace_weeks(restored_before, history_between(hot, archive, start, end))
+    earlier_copies = target.week_folders([week for week in target.weeks() if start <= week < end])
+    target.rewrite(earlier_copies, history_between(hot, archive, start, end))
     return target

@@ -50,24 +50,19 @@ def open_schedules(spark: SparkSession, path: str) -> TableSet:
 
 
 def load_release(
-    release_dir: str,
-    positions: DataFrame,
-    target_path: str,
-    prefix: str = HOME_AGENCY,
-    multiline: bool = True,
+    release_dir: str, positions: DataFrame, target_path: str, prefix: str = HOME_AGENCY
 ) -> dict[str, int]:
     """Replace one publisher's schedule by an extracted release of any size.
 
     A missing file keeps its previous table. Returns the rows loaded per table.
     """
     spark = positions.sparkSession
-    found = {name: read_schedule_csv(spark, release_dir, name, multiline) for name in SCHEDULE_TABLES}
+    found = {name: read_schedule_csv(spark, release_dir, name) for name in SCHEDULE_TABLES}
     files = {name: records for name, records in found.items() if records is not None}
     if not files:
         return {}
-    loaded = {
-        name: materialize(rows, name) for name, rows in load_schedule(files, positions, prefix).items()
-    }
+    parsed = load_schedule(files, positions, prefix)
+    loaded = {name: materialize(rows, name) for name, rows in parsed.items()}
     if loaded.keys() & PRIMARY_KEYS and (faults := key_violations(loaded).take(_KEYS_SHOWN)):
         raise RefusedRelease(f"{release_dir} has faulty keys, such as {faults}")
 

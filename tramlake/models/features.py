@@ -75,8 +75,8 @@ def fit_linear_score(estimator: Estimator, examples: DataFrame, features: Sequen
 
     Scoring by a plain expression stays in generated code and ships no model to the executors.
     """
-    training = examples.where("training").select("label", feature_vector(features).alias("features"))
-    training.persist()
+    vector = feature_vector(features).alias("features")
+    training = examples.where("training").select("label", vector).persist()
     try:
         model = estimator.fit(training)
     finally:

@@ -92,8 +92,12 @@ def _fit_path(outline: pa.Table, cells: pa.Table) -> pa.Table:
         line = _refined(line, places, cells["fixes"].to_numpy(), reach)
     degrees = line / METRES_PER_DEGREE
     points = [{"lon": point.real / squeeze, "lat": point.imag} for point in degrees]
-    path = outline.select(_DIRECTION).slice(0, 1).append_column("points", pa.array([points], _POINTS))
-    return path.append_column("length_m", pa.array([float(np.abs(np.diff(line)).sum())]))
+    return (
+        outline.select(_DIRECTION)
+        .slice(0, 1)
+        .append_column("points", pa.array([points], _POINTS))
+        .append_column("length_m", pa.array([float(np.abs(np.diff(line)).sum())]))
+    )
 
 
 def _block_merits(visits: DataFrame, directions: DataFrame) -> DataFrame:

@@ -252,7 +252,8 @@ def match_runs_to_trips(
     all candidates. A trip that some vehicle reported that day is a less likely candidate.
     """
     listing = ["route_id", "direction_id", "service_id"]
-    listed = first_per(trips.select("trip_id", *listing), ["trip_id"], ["route_id IS NULL", *listing])
+    preference = ["route_id IS NULL", *listing]
+    listed = first_per(trips.select("trip_id", *listing), ["trip_id"], preference)
     calls = materialize(timed_calls(stop_times), "timed-calls")
     # Of a stretch on a known trip, only the first report is needed.
     reports = _stretched_reports(positions, listed, agency).where("known_trip IS NULL OR opens")

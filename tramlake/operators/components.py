@@ -35,7 +35,7 @@ def _contract(edges: pa.Table) -> pa.Table:
 
 
 def _contract_in_tasks(edges: DataFrame, edges_at_once: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
@@ -47,7 +47,7 @@ def _contract_in_tasks(edges: DataFrame, edges_at_once: int) -> DataFrame:
             yield from _contract(pa.Table.from_batches(held)).to_batches()
 
     kind = edges.dtypes[0][1]
-    return edges.mapInArrow(contract, f"node {kind}, root {kind}")
+    return edges.mapInArrow(shrink, f"node {kind}, root {kind}")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

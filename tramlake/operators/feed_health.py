@@ -102,10 +102,11 @@ def feed_freshness(feeds: DataFrame) -> DataFrame:
     """
     plausible = f"sent -> sent BETWEEN 1 AND unix_seconds(polled_at) + {LATE_AFTER_SECONDS}"
     newest = f"array_max(filter(entities.vehicle.timestamp, {plausible}))"
+    hour = "timestamp_seconds(unix_seconds(polled_at) DIV 3600 * 3600)"
     return (
-        feeds.selectExpr("feed", "polled_at", "entities IS NULL AS malformed", f"{newest} AS newest")
+        feeds.selectExpr("*", "entities IS NULL AS malformed", f"{newest} AS newest")
         .selectExpr("*", "unix_seconds(polled_at) - newest AS age")
-        .groupBy("feed", F.expr("timestamp_seconds(unix_seconds(polled_at) DIV 3600 * 3600) AS hour"))
+        .groupBy("feed", F.expr(f"{hour} AS hour_start"))
         .agg(
             F.expr("count(*) AS polls"),
             F.expr("count_if(malformed) AS malformed_polls"),

@@ -62,7 +62,9 @@ def vehicle_route_assignments(positions: DataFrame) -> DataFrame:
         _stretches_by_day(positions)
         .selectExpr("*", "if(opens_day OR valid_to IS NULL, NULL, day) AS inner_day")
         .selectExpr(
-            "*", f"{continues} AS continues", f"coalesce(valid_to, lead(valid_from) {in_order}) AS ends"
+            "*",
+            f"{continues} AS continues",
+            f"coalesce(valid_to, lead(valid_from) {in_order}) AS ends",
         )
         .selectExpr("*", f"count_if(NOT continues) {in_order} AS assignment")
         .groupBy("vehicle_id", "inner_day", "assignment", "route_id")

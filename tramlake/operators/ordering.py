@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tramlake.runtime import is_small, materialize
 
+# Finer quantiles would make their sketch too large to merge cheaply.
+_MOST_BLOCKS = 8192
+
 
 def _one_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     columns = rows.columns
@@ -98,7 +101,8 @@ def with_greatest_before(
     ``position`` is cut at its quantiles into blocks of about equal size, however its numbers are
     spaced. Each block inherits one value from the blocks before it. Keys must not be null.
     """
-    blocks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(2 * partitions, _MOST_BLOCKS)
     shares = [step / blocks for step in range(1, blocks)]
     cuts = sorted(set(rows.approxQuantile(position, shares, 0.25 / blocks))) or [0.0]
     splits = [float("-inf"), *cuts, float("inf")]

@@ -43,9 +43,8 @@ def summarize_histogram(
         )
         .where(holds_a_rank)
     )
-    ranked = bucketed.join(deciding, [*keys, "bucket"]).withColumn(
-        "through", F.expr(f"below + sum(count) OVER (PARTITION BY {group}, bucket ORDER BY {value})")
-    )
+    through = f"below + sum(count) OVER (PARTITION BY {group}, bucket ORDER BY {value})"
+    ranked = bucketed.join(deciding, [*keys, "bucket"]).withColumn("through", F.expr(through))
 
     def interpolated(position: str) -> str:
         lower = f"min(if(floor({position}) < through, {value}, NULL))"

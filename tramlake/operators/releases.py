@@ -78,9 +78,8 @@ def refresh_report(releases: DataFrame, counts: DataFrame) -> DataFrame:
         publishers.select("publisher", "refused_zips", table_names)
         .join(table_sources(releases), ["publisher", "table_name"], "left")
         .join(counts, ["publisher", "table_name"], "left")
-        .selectExpr(
-            "publisher", "table_name", "zip_id", "coalesce(row_count, 0) AS row_count", "refused_zips"
-        )
+        .fillna(0, "row_count")
+        .select("publisher", "table_name", "zip_id", "row_count", "refused_zips")
     )
 
 

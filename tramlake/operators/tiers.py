@@ -109,7 +109,8 @@ def history_between(hot: DataFrame, archive: DataFrame, start: date, end: date)
     return (
         hot_rows.join(cold_rows, POSITION_KEY, "full")
         .selectExpr(*POSITION_KEY, "coalesce(hot, cold) AS kept", f"{tier} AS tier")
-        .selectExpr(*(name if name in POSITION_KEY else f"kept.{name}" for name in POSITIONS), "tier")
+        .select(*POSITION_KEY, "kept.*", "tier")
+        .select(*POSITIONS, "tier")
     )
 
 

@@ -10,7 +10,7 @@ from tramlake.operators.ordering import numbered
 
 
 def timed_calls(stop_times: DataFrame) -> DataFrame:
-    """One row per trip and stop sequence, with the second of the service day at which it is ``due``.
+    """One row per trip and stop sequence, ``due`` at a second of the service day.
 
     Timetables often give times only at some stops; the calls between those are spaced evenly.
     """
@@ -20,7 +20,10 @@ def timed_calls(stop_times: DataFrame) -> DataFrame:
     return (
         stop_times.dropna(subset=["trip_id", "stop_sequence"])
         .groupBy("stop_sequence", "trip_id")
-        .agg(F.min("stop_id").alias("stop_id"), F.min(timetable_seconds("arrival_time")).alias("due"))
+        .agg(
+            F.min("stop_id").alias("stop_id"),
+            F.min(timetable_seconds("arrival_time")).alias("due"),
+        )
         .selectExpr(
             "*",
             f"lag({timepoint}) IGNORE NULLS {along} AS before",

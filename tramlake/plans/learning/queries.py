@@ -27,7 +27,9 @@ def predict_travel_times(
     return travel_times.predict_travel_times(positions, stop_times, cutoff)
 
 
-def predict_crowding(spark: SparkSession, data_dir: str, cutoff: date = EXAMPLE_CUTOFF) -> DataFrame:
+def predict_crowding(
+    spark: SparkSession, data_dir: str, cutoff: date = EXAMPLE_CUTOFF
+) -> DataFrame:
     """The chance of crowding at a later stop, learned from the weeks before ``cutoff``."""
     return crowding.predict_crowding(read_table(spark, data_dir, "vehicles"), cutoff)
 

@@ -90,7 +90,8 @@ def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated and null primary keys of the regional schedule."""
-    return integrity.duplicate_keys(_by_name(spark, data_dir, "trips", "stop_times", "shape_points"))
+    tables = _by_name(spark, data_dir, "trips", "stop_times", "shape_points")
+    return integrity.duplicate_keys(tables)
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +103,10 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_preflight(spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY) -> DataFrame:
     """A dry run of loading one agency from the regional schedule: rows and key faults per table."""
     raw = _by_name(spark, data_dir, "routes", "stops", "trips", "stop_times", "shape_points")
+    positions = read_table(spark, data_dir, "vehicles")
     tables = {
         "routes": raw["routes"],
-        "stops": schedule.keep_observed_stops(raw["stops"], read_table(spark, data_dir, "vehicles")),
+        "stops": schedule.keep_observed_stops(raw["stops"], positions),
         "trips": schedule.load_trips(raw["trips"], prefix),
         "stop_times": schedule.load_stop_times(raw["stop_times"], prefix),
         "shapes": schedule.load_shapes(raw["shape_points"], prefix),

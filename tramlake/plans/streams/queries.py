@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tramlake.jobs.ingest import quarantine_table
 from tramlake.operators.positions import late_arrivals
 from tramlake.runtime import scratch_path
-from tramlake.schemas import POSITION_KEY
+from tramlake.schemas import POSITION_KEY, POSITIONS
 from tramlake.sources.inputs import read_table
 from tramlake.sources.tables import hot_table
 from tramlake.streaming import ingest, reports, route_windows, sessions
@@ -25,9 +25,15 @@ def _replay_polls(spark: SparkSession, data_dir: str) -> str:
     return table_path
 
 
-def _replay_reports(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> str:
+def _replay_reports(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., StreamingQuery],
+    columns: Collection[str] = POSITIONS,
+) -> str:
     table_path = scratch_path(spark, "stream-results")
-    history = read_table(spark, data_dir, "vehicles")
+    needed = [name for name in POSITIONS if name in columns or name in POSITION_KEY]
+    history = read_table(spark, data_dir, "vehicles").select(*needed)
     replay(history, POSITION_KEY, partial(job, table_path=table_path))
     return table_path
 
@@ -63,18 +69,20 @@ def stream_dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop visits and their dwell times, kept from streamed reports."""
     job = partial(reports.stream_stop_visits, stops=read_table(spark, data_dir, "stops"))
-    table_path = _replay_reports(spark, data_dir, job)
+    columns = ["vehicle_id", "trip_id", "current_stop_sequence", "current_status", "stop_id"]
+    table_path = _replay_reports(spark, data_dir, job, columns)
     return reports.stop_visits_table(spark, table_path).read().drop("week_start")
 
 
 def stream_route_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's vehicles and speed over sliding fifteen-minute windows."""
     job = partial(route_windows.stream_route_windows, routes=read_table(spark, data_dir, "routes"))
-    table_path = _replay_reports(spark, data_dir, job)
+    table_path = _replay_reports(spark, data_dir, job, ["vehicle_id", "route_id", "speed_mph"])
     return route_windows.route_windows_table(spark, table_path).read().drop("week_start")
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's periods on the road, kept from streamed reports."""
-    table_path = _replay_reports(spark, data_dir, sessions.stream_vehicle_sessions)
+    job = sessions.stream_vehicle_sessions
+    table_path = _replay_reports(spark, data_dir, job, ["vehicle_id", "active", "trip_id"])
     return sessions.sessions_table(spark, table_path).read().drop("week_start")

@@ -46,7 +46,8 @@ def _as_integer(values: pa.Array, target: pa.DataType) -> pa.Array:
     """Null for what is NaN, fractional or too large."""
     numbers = values.fill_null(0).to_numpy()
     limit = 2 ** (target.bit_width - 1)
-    fits = values.is_valid().to_numpy(zero_copy_only=False) & (numbers >= -limit) & (numbers < limit)
+    is_given = values.is_valid().to_numpy(zero_copy_only=False)
+    fits = is_given & (numbers >= -limit) & (numbers < limit)
     if pa.types.is_floating(values.type):
         fits &= numbers == np.floor(numbers)
     return pa.array(np.where(fits, numbers, 0).astype(np.int64), target, mask=~fits)
@@ -162,7 +163,9 @@ def _read(
 def parquet_objects(objects: DataFrame, year: int | None = None) -> DataFrame:
     """The objects that are named as Parquet, optionally only those filed under one year."""
     named = objects.where("endswith(path, '.parquet')")
-    return named if year is None else named.where(F.col("path").contains(ARCHIVE_YEAR_FORMAT % year))
+    if year is None:
+        return named
+    return named.where(F.col("path").contains(ARCHIVE_YEAR_FORMAT % year))
 
 
 def open_objects(

@@ -18,14 +18,21 @@ class Folder:
         self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
 
     def path_of(self, name: str) -> str:
+        """The full path, as Spark's readers and writers take it."""
         return f"{self.path}/{name}" if name else self.path
 
     def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of that name."""
         return self._file_system.exists(self._resolve(name))
 
     def is_folder(self, name: str = "") -> bool:
+        """Whether an existing name is that of a folder."""
         return self._file_system.getFileStatus(self._resolve(name)).isDirectory()
 
+    def size(self, name: str = "") -> int:
+        """A file's length in bytes."""
+        return self._file_system.getFileStatus(self._resolve(name)).getLen()
+
     def children(self, name: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it does not exist."""
         if not self.exists(name):

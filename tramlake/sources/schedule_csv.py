@@ -10,27 +10,34 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tramlake.functions.text import parse_as
+from tramlake.runtime import SMALL_INPUT_BYTES
 from tramlake.schemas import SCHEDULE_FILES, Schema
 from tramlake.sources.files import Folder
 
+_BYTE_ORDER_MARK = "\ufeff"
 _HEADER_READERS = 32
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+def _files_by_header(folder: Folder) -> dict[tuple[str, ...], list[str]]:
     """Spark binds a declared schema by position, so only files with one header share a scan."""
-    folder = Folder(spark, path)
     names = folder.children() if folder.is_folder() else [""]
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for name, line in zip(names, pool.map(folder.first_line, names)):
             if line:
-                header = next(csv.reader([line.removeprefix("﻿")]))
-                groups[tuple(header)].append(folder.path_of(name))
+                header = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
+                groups[tuple(header)].append(name)
     return groups
 
 
+def _has_quoted_line_break(spark: SparkSession, paths: list[str]) -> bool:
+    """A line that ends inside a quoted field has an odd number of quotes."""
+    quotes = """(octet_length(value) - octet_length(replace(value, '"')))"""
+    return not spark.read.text(paths).where(f"getbit({quotes}, 0) = 1").isEmpty()
+
+
 def _scan(
-    spark: SparkSession, paths: list[str], header: tuple[str, ...], schema: Schema, multiline: bool
+    spark: SparkSession, paths: list[str], header: tuple[str, ...], schema: Schema, split: bool
 ) -> DataFrame:
     fields = [f"field_{position}" for position in range(len(header))]
     records = spark.read.csv(
@@ -38,7 +45,7 @@ def _scan(
         schema=", ".join(f"{field} string" for field in fields),
         header=True,
         escape='"',
-        multiLine=multiline,
+        multiLine=not split,
     )
     texts = {name: f"nullif({field}, '')" for name, field in zip(header, fields)}
     return records.select(
@@ -47,22 +54,23 @@ def _scan(
 
 
 def read_schedule_csv(
-    spark: SparkSession, release_dir: str, table: str, multiline: bool = True
+    spark: SparkSession, release_dir: str, table: str, split_above: int = SMALL_INPUT_BYTES
 ) -> DataFrame | None:
     """Read ``TABLE.txt``, one CSV file or a folder of them, as typed columns.
 
     Columns may come in any order, in each file its own. A missing column is null, and a missing
     file gives ``None``. Text stays as written, apart from empty fields, which are null.
 
-    Quoted line breaks keep Spark from splitting a file. Where there are none, turn ``multiline``
-    off, and even a single huge file is read by many tasks.
+    Files of more than ``split_above`` bytes are each read by many tasks, unless a quoted line
+    break makes it unsafe to start in the middle.
     """
-    release = Folder(spark, release_dir)
-    if not release.exists(f"{table}.txt"):
+    folder = Folder(spark, f"{release_dir}/{table}.txt")
+    if not folder.exists():
         return None
-    groups = _files_by_header(spark, release.path_of(f"{table}.txt"))
-    scans = [
-        _scan(spark, paths, header, SCHEDULE_FILES[table], multiline)
-        for header, paths in groups.items()
-    ]
+    scans = []
+    for header, names in _files_by_header(folder).items():
+        paths = [folder.path_of(name) for name in names]
+        is_large = any(folder.size(name) > split_above for name in names)
+        split = is_large and not _has_quoted_line_break(spark, paths)
+        scans.append(_scan(spark, paths, header, SCHEDULE_FILES[table], split))
     return reduce(DataFrame.unionByName, scans) if scans else None

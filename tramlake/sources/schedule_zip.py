@@ -59,7 +59,8 @@ def _csv_records(archive: zipfile.ZipFile, member: str) -> Iterator[dict[str, st
         lines = filter(None, csv.reader(text))
         header = next(lines, [])
         for fields in lines:
-            yield {name: field or None for name, field in zip_longest(header, fields[: len(header)])}
+            named = zip_longest(header, fields[: len(header)])
+            yield {name: field or None for name, field in named}
 
 
 def _zip_rows(zip_id: int, content: bytes, members: Collection[str] | None) -> Iterator[tuple]:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.functions import clock
@@ -21,6 +22,8 @@ from tramlake.sources.versions import DATA_FOLDER, Batch, Version, current_versi
 
 log = logging.getLogger(__name__)
 
+MOST_APPENDS_PER_WEEK = 60
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -105,7 +108,7 @@ class StoredTable:
         """Replace the whole table; ``rows`` may be derived from it. Returns their number."""
         return self.rewrite(self.folders(), rows, batch)
 
-    def _load(self, reader, folders: Collection[str]) -> DataFrame:
+    def _load(self, reader: DataFrameReader, folders: Collection[str]) -> DataFrame:
         if not folders:
             return reader.load([]).limit(0)
         paths = [self.root.path_of(folder) for folder in folders]
@@ -124,7 +127,8 @@ class StoredTable:
             partitionBy=list(self.partition_schema),
             **self.write_options,
         )
-        return Staged(self._leaves(folder), written.get["row_count"])
+        row_count = written.get["row_count"]
+        return Staged(self._leaves(folder) if row_count else [], row_count)
 
     def _leaves(self, folder: str) -> list[str]:
         level = [folder]
@@ -181,11 +185,12 @@ class WeeklyTable(StoredTable):
         """The rows of the latest week, which is all that a query for "now" has to read."""
         return self.scan_weeks(self.weeks()[-1:])
 
-    def replace_weeks(
-        self, weeks: Collection[date], rows: DataFrame, batch: Batch | None = None
-    ) -> int:
-        """Replace the given weeks by ``rows`` and leave all others as they are."""
-        return self.rewrite(self.week_folders(weeks), rows, batch)
+    def merge_appends(self, most_per_week: int = MOST_APPENDS_PER_WEEK) -> None:
+        """Rewrite the weeks that consist of too many appends, so that reading them stays cheap."""
+        appends = Counter(map(self.week_of, self.folders()))
+        if crowded := [week for week, count in appends.items() if count > most_per_week]:
+            folders = self.week_folders(crowded)
+            self.rewrite(folders, self.scan(folders))
 
     def stage_in_files(
         self, rows: DataFrame, files: Mapping[date, int], key: Sequence[str]
@@ -240,7 +245,7 @@ class TableSet:
         self._version = current_version(self.root)
 
     def is_empty(self) -> bool:
-        """Whether nothing has been published."""
+        """Whether no table has any rows."""
         return not self._version.folders
 
     def read(self, name: str) -> DataFrame:
@@ -252,11 +257,9 @@ class TableSet:
         """Replace the named tables in one step and keep the others. Returns rows per table."""
         writes = (partial(self._tables[name].stage, rows) for name, rows in frames.items())
         staged = run_together(self.spark, writes)
-        publish(
-            self.root,
-            add=[folder for write in staged for folder in write.folders],
-            drop=[folder for name in frames for folder in self._tables[name].folders(self._version)],
-        )
+        new = [folder for write in staged for folder in write.folders]
+        old = [folder for name in frames for folder in self._tables[name].folders(self._version)]
+        publish(self.root, add=new, drop=old)
         self._version = current_version(self.root)
         row_counts = {name: write.row_count for name, write in zip(frames, staged)}
         log.info("loaded %s into %s", row_counts, self.root.path)

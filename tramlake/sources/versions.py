@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -49,12 +51,26 @@ class Version:
         return batch is not None and self.batches.get(batch.name, -1) >= batch.number
 
 
+def _version_file(number: int) -> str:
+    return f"{VERSIONS_FOLDER}/{number:012d}.json"
+
+
 def current_version(root: Folder) -> Version:
-    """The newest published version; an empty one if nothing was ever published."""
-    names = root.children(VERSIONS_FOLDER)
-    if not names:
+    """The newest published version; an empty one if nothing was ever published.
+
+    A stream adds a version every minute, so the newest is found by bisection, not by listing.
+    """
+
+    def is_missing(number: int) -> bool:
+        return not root.exists(_version_file(number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    if beyond == 1:
         return Version()
-    return Version(**json.loads(root.first_line(f"{VERSIONS_FOLDER}/{names[-1]}")))
+    newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    return Version(**json.loads(root.first_line(_version_file(newest))))
 
 
 def publish(
@@ -77,7 +93,7 @@ def publish(
         )
         draft = f"{VERSIONS_FOLDER}/_draft-{uuid.uuid4().hex}"
         root.create(draft, json.dumps(vars(version)))
-        if root.rename(draft, f"{VERSIONS_FOLDER}/{version.number:012d}.json"):
+        if root.rename(draft, _version_file(version.number)):
             return True
     raise ConflictError(f"could not publish a new version of {root.path}")
 
@@ -90,10 +106,11 @@ def unlisted_paths(spark: SparkSession, path: str) -> list[str]:
     root = Folder(spark, path)
     version = current_version(root)
     listed = set(version.folders)
+    above_listed = {str(parent) for folder in listed for parent in PurePosixPath(folder).parents}
 
     def unlisted(parent: str) -> Iterator[str]:
         for folder in (f"{parent}/{name}" for name in root.children(parent)):
-            if any(other.startswith(f"{folder}/") for other in listed):
+            if folder in above_listed:
                 yield from unlisted(folder)
             elif folder not in listed:
                 yield root.path_of(folder)

@@ -84,6 +84,7 @@ def append_new_reports(reports: DataFrame, table_path: str, batch: Batch) -> Non
         deliveries = deliveries.unionByName(stored.selectExpr(*REPORT_COLUMNS, "true AS is_stored"))
     seen = deliveries.groupBy(*REPORT_COLUMNS).agg(F.expr("bool_or(is_stored) AS seen_before"))
     table.append(seen.where("NOT seen_before"), batch)
+    table.merge_appends()
 
 
 def stream_dedupe_reports(

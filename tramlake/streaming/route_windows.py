@@ -93,6 +93,7 @@ def revise_windows(reports: DataFrame, routes: DataFrame, table_path: str, batch
     unchanged = results.scan(old_results).drop("week_start").join(touched, _WINDOW, "left_anti")
     new_results = results.stage(revised.unionByName(unchanged)).folders
     results.publish(new_tallies + new_results, old_results, batch)
+    tallies.merge_appends()
 
 
 def stream_route_windows(
