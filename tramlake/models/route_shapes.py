@@ -28,6 +28,8 @@ from tramlake.schemas import HOME_AGENCY, SHAPES, Schema, ddl
 
 # A scheduled shape is outdated if more than this share of the driven path lies off it.
 OUTDATED_SHARE = 0.05
+# A run must cross this many map blocks to outline a path. A mislabelled report does not.
+LEAST_BLOCKS = 4
 
 _DIRECTION = ["route_id", "direction_id"]
 _BLOCK = [*_DIRECTION, "cell_x", "cell_y"]
@@ -43,7 +45,9 @@ _FINE_CELLS_PER_DEGREE = 8192
 _USUAL_GROUND_SHARE = 0.15
 _VERTEX_SPACING_M = 50.0
 # How far from the outline a cell may be, in each pass, and still pull on it.
-_REACH_M = (250.0, 120.0, 60.0)
+_REACH_M = (400.0, 200.0, 100.0, 60.0)
+# A part of the line with less than this share of the usual support rests on stray fixes.
+_LEAST_SUPPORT = 0.1
 _POINTS = pa.list_(pa.struct([("lon", pa.float64()), ("lat", pa.float64())]))
 
 
@@ -60,6 +64,13 @@ def _project(places: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return offset, along
 
 
+def _without_spikes(line: np.ndarray) -> np.ndarray:
+    """A running median, which flattens a vertex that strays but keeps a corner."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(line, 2, "edge"), 5)
+    medians = np.median(windows.real, axis=1) + 1j * np.median(windows.imag, axis=1)
+    return medians[np.append(True, np.diff(medians) != 0)]
+
+
 def _extended(line: np.ndarray, metres: float) -> np.ndarray:
     """The line continued straight on at both ends, so that a fit can outgrow its outline."""
     if len(line) < 2:
@@ -70,7 +81,7 @@ def _extended(line: np.ndarray, metres: float) -> np.ndarray:
 
 def _refined(line: np.ndarray, places: np.ndarray, weights: np.ndarray, reach: float) -> np.ndarray:
     """Replace each short part of a line by the mean of the places beside it."""
-    offset, along = _project(places, _extended(line, reach))
+    offset, along = _project(places, _extended(_without_spikes(line), reach))
     near = offset < reach
     if not near.any():
         return line
@@ -78,7 +89,8 @@ def _refined(line: np.ndarray, places: np.ndarray, weights: np.ndarray, reach: f
     pull = weights[near] * (1 - (offset[near] / reach) ** 2) ** 2
     sums = np.zeros(part.max() + 1, dtype=complex)
     np.add.at(sums, part, pull * places[near])
-    return sums / np.bincount(part, pull)
+    support = np.bincount(part, pull)
+    return (sums / support)[support >= _LEAST_SUPPORT * np.median(support)]
 
 
 def _fit_path(outline: pa.Table, cells: pa.Table) -> pa.Table:
@@ -121,17 +133,23 @@ def _without_jumps(outline: DataFrame) -> DataFrame:
     return flanked.where(reachable[0] | reachable[1]).drop("before", "after")
 
 
-def _driven_paths(fixes: DataFrame, visits: DataFrame, directions: DataFrame) -> DataFrame:
+def _typical_runs(visits: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per direction, the run that covers the most usual ground and the least other."""
+    runs = (
+        visits.join(blocks, _BLOCK)
+        .groupBy(*_DIRECTION, *RUN)
+        .agg(F.expr("count(*) AS blocks"), F.expr("bround(sum(merit), 6) AS merit"))
+        .where(f"blocks >= {LEAST_BLOCKS}")
+    )
+    return first_per(runs, _DIRECTION, ["-merit", *RUN]).select(*_DIRECTION, *RUN)
+
+
+def _driven_paths(fixes: DataFrame, blocks: DataFrame, typical_runs: DataFrame) -> DataFrame:
     """``points`` and ``length_m`` of the path of each route and direction.
 
-    ``visits`` are the distinct map blocks of each run. A task fits one path from a single run
-    and from grid cells on usual ground, so its input depends on the route's length and not on
-    how often the route was driven.
+    A task fits one path from a single run and from grid cells on usual ground, so its input
+    depends on the route's length and not on how often the route was driven.
     """
-    blocks = materialize(_block_merits(visits, directions), "route-blocks")
-    merits = visits.join(blocks, _BLOCK).groupBy(*_DIRECTION, *RUN).agg(F.sum("merit").alias("sum"))
-    typical_runs = materialize(first_per(merits, _DIRECTION, ["-bround(sum, 6)", *RUN]), "typical")
-
     usual = fixes.join(blocks.where("merit > 0"), _BLOCK, "left_semi")
     outlines = (
         usual.join(typical_runs, [*_DIRECTION, *RUN], "left_semi")
@@ -149,19 +167,34 @@ def _driven_paths(fixes: DataFrame, visits: DataFrame, directions: DataFrame) ->
     return both.applyInArrow(_fit_path, ddl(_PATHS))
 
 
-def _scheduled_shapes(visits: DataFrame, trips: DataFrame, agency: str) -> DataFrame:
-    """Per direction, its ``runs`` and the shape that most of them were meant to follow."""
+def _with_shape(runs: DataFrame, trips: DataFrame, agency: str) -> DataFrame:
+    scheduled = runs.withColumn("trip_id", scheduled_trip_id(agency))
+    return scheduled.join(trip_shapes(trips), "trip_id", "left")
+
+
+def _describe_directions(shaped_runs: DataFrame) -> DataFrame:
+    """Per direction, its runs, those whose trips name no shape, and the shape named most often."""
     return (
-        visits.select(*_DIRECTION, *RUN)
-        .distinct()
-        .withColumn("trip_id", scheduled_trip_id(agency))
-        .join(trip_shapes(trips), "trip_id", "left")
-        .groupBy(*_DIRECTION, "shape_id")
+        shaped_runs.groupBy(*_DIRECTION, "shape_id")
         .count()
         .groupBy(*_DIRECTION)
         .agg(
             F.expr("sum(count) AS runs"),
-            F.expr("min_by(shape_id, (shape_id IS NULL, -count, shape_id)) AS shape_id"),
+            F.expr("sum(if(shape_id IS NULL, count, 0)) AS runs_without_shape"),
+            F.expr("min_by(shape_id, (shape_id IS NULL, -count, shape_id)) AS usual_shape_id"),
+        )
+    )
+
+
+def _agreement(paths: DataFrame, shape_points: DataFrame) -> DataFrame:
+    """How closely each path follows the shape named by its ``shape_id``."""
+    vertices = paths.selectExpr(*_DIRECTION, "shape_id", "posexplode(points) AS (vertex, point)")
+    return (
+        offsets_from_shapes(vertices.select("*", "point.*").drop("point"), shape_points)
+        .groupBy(*_DIRECTION)
+        .agg(
+            F.expr("avg(offset_m) AS mean_offset_m"),
+            F.expr(f"avg(int(offset_m > {OFF_ROUTE_M})) AS off_shape_share"),
         )
     )
 
@@ -171,7 +204,8 @@ def infer_route_shapes(
 ) -> DataFrame:
     """The driven path of each reported route and direction, held against its scheduled shape.
 
-    ``off_shape_share`` is the share of the path's points that lie off that shape, and
+    That is the shape of the run that outlined the path, so short turns raise no false alarm.
+    ``off_shape_share`` is the share of the path's points that lie off the shape, and
     ``shape_status`` says whether the shape is ``missing``, ``outdated`` or ``current``.
     """
     directed = F.expr("route_id <> '' AND direction_id IS NOT NULL")
@@ -179,24 +213,25 @@ def infer_route_shapes(
         *_DIRECTION, *RUN, "id", "timestamp", "lat", "lon", *map_cell(_BLOCK_CELLS_PER_DEGREE)
     )
     visits = materialize(fixes.select(*_DIRECTION, *RUN, "cell_x", "cell_y").distinct(), "visits")
-    directions = materialize(_scheduled_shapes(visits, trips, agency), "route-directions")
-    paths = _driven_paths(fixes, visits, directions).join(directions, _DIRECTION)
-    paths = materialize(paths, "driven-paths")
-    vertices = paths.selectExpr(*_DIRECTION, "shape_id", "posexplode(points) AS (vertex, point)")
-    agreement = (
-        offsets_from_shapes(vertices.select("*", "point.*").drop("point"), shape_points)
-        .groupBy(*_DIRECTION)
-        .agg(
-            F.expr("avg(offset_m) AS mean_offset_m"),
-            F.expr(f"avg(int(offset_m > {OFF_ROUTE_M})) AS off_shape_share"),
-        )
+    runs = _with_shape(visits.select(*_DIRECTION, *RUN).distinct(), trips, agency)
+    directions = materialize(_describe_directions(runs), "route-directions")
+    blocks = materialize(_block_merits(visits, directions), "route-blocks")
+    typical_runs = materialize(_typical_runs(visits, blocks), "typical-runs")
+
+    paths = materialize(
+        _driven_paths(fixes, blocks, typical_runs)
+        .join(_with_shape(typical_runs, trips, agency), _DIRECTION)
+        .join(directions, _DIRECTION)
+        .withColumn("shape_id", F.expr("coalesce(shape_id, usual_shape_id)")),
+        "driven-paths",
     )
     status = f"""CASE WHEN off_shape_share IS NULL THEN 'missing'
                       WHEN off_shape_share > {OUTDATED_SHARE}D THEN 'outdated'
                       ELSE 'current' END"""
-    return paths.join(agreement, _DIRECTION, "left").select(
+    return paths.join(_agreement(paths, shape_points), _DIRECTION, "left").select(
         *_DIRECTION,
         "runs",
+        "runs_without_shape",
         "points",
         linestring_wkt("points").alias("route_line"),
         "length_m",
