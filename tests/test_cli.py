@@ -47,6 +47,41 @@ def test_schedule_is_refreshed_from_zip_files(run, tmp_path):
     assert run(f"refresh-schedule --raw-files {options}").count("harbour") == 5
 
 
+def test_map_is_served_from_a_streamed_feed_and_a_loaded_release(run, tmp_path):
+    files = {
+        "release/routes.txt": b"route_id,route_short_name,route_long_name\nSF:7,7,Harbour Line\n",
+        "release/stops.txt": b"stop_id,stop_name\n1,Pier\n2,Never Visited\n",
+        "landing/poll.pb": payload(entity(trip={5: "7"}, stop_id="1")),
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    hot, schedule = f"--table {tmp_path}/vehicles", f"--target {tmp_path}/schedule"
+
+    run(f"stream --once --raw-files --source {tmp_path}/landing {hot} --checkpoint {tmp_path}/at")
+    assert run(f"load-release --source {tmp_path}/release {hot} {schedule}")["stops"] == 1
+    assert run(f"update-route-stops {hot} {schedule}") == {"routes_updated": 0}
+    assert run(f"publish-map {hot} --data-dir {tmp_path} --target {tmp_path}/map") == {"rows": 1}
+    assert "inserted" in run(f"merge-latest {hot} --target {tmp_path}/latest")
+    assert run(f"export-history {hot} --target {tmp_path}/json")["paths"]
+    shown = run(f"query --name current_vehicles --data-dir {tmp_path}")
+    assert "Pier" in shown and "Harbour Line" in shown
+    assert "coverage" in run(f"query --name trip_coverage --data-dir {tmp_path}")
+
+
+def test_landed_reports_are_monitored_and_old_exports_unified(run, tmp_path):
+    write_folder(tmp_path)
+    (tmp_path / "old").mkdir()
+    rows = arrow_table("vehicles", [report("v", "2025-12-01 08:00", route_id="7")])
+    pq.write_table(rows, tmp_path / "old" / "49.parquet")
+    source, skipped = f"--source {tmp_path}/old", f"--report {tmp_path}/skipped"
+
+    assert "2025-12-01 08:00:00" in run(f"profile-exports {source} {skipped}")
+    assert run(f"unify-exports {source} --target {tmp_path}/unified {skipped}")["rows"] == 1
+    stream = f"{source} --table {tmp_path}/windows --checkpoint {tmp_path}/at --once"
+    assert run(f"monitor --kind windows {stream} --data-dir {tmp_path}") == {"batches": 1}
+
+
 def test_unknown_query_lists_the_known_ones(run, tmp_path):
     with pytest.raises(SystemExit, match="current_vehicles"):
         run(f"query --name nothing --data-dir {tmp_path}")

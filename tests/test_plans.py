@@ -3,6 +3,7 @@
 import pytest
 
 from tests.builders import write_folder
+from tests.concurrency import started_for_each_name
 from tramlake.plans.catalog import named_queries
 
 # On empty input, summaries still have their rows, and a search still reaches its origin.
@@ -17,17 +18,23 @@ FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("empty"))
+def empty_runs(request, spark, tmp_path_factory):
+    queries, empty_dir = named_queries(), write_folder(tmp_path_factory.mktemp("empty"))
+
+    def run(name):
+        result = queries[name](spark, empty_dir)
+        return result, result.collect()
+
+    yield from started_for_each_name(request, run)
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_query_has_a_scalable_plan_and_copes_with_empty_tables(spark, empty_dir, capsys, name):
-    result = named_queries()[name](spark, empty_dir)
+def test_query_has_a_scalable_plan_and_copes_with_empty_tables(empty_runs, capsys, name):
+    result, rows = empty_runs[name].result()
     result.explain("extended")
     plan = capsys.readouterr().out
     assert not [operator for operator in FORBIDDEN if operator in plan]
-    assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+    assert len(rows) == ROWS_WHEN_EMPTY.get(name, 0)
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import pytest
 from tests.builders import frame, report
 from tests.compare import assert_same_rows, records
 from tramlake.jobs import retention
-from tramlake.operators.tiers import week_catalog
+from tramlake.operators.tiers import mondays_between, week_catalog
 from tramlake.sources.tables import IsoWeekTable, StoredTable, WeeklyTable, cold_archive, hot_table
 
 AS_OF = date(2026, 1, 21)
@@ -101,7 +101,7 @@ def test_expiry_follows_dates_and_not_the_order_of_names(spark):
 def test_restoring_again_adds_nothing_and_keeps_other_weeks(tiers, tmp_path):
     def restore(day):
         sources = (table.read() for table in tiers)
-        return retention.restore_weeks(*sources, day, day, f"{tmp_path}/work")
+        return retention.restore_weeks(*sources, mondays_between(day, day), f"{tmp_path}/work")
 
     restore(date(2025, 11, 5))
     restore(date(2026, 1, 1))

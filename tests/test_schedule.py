@@ -18,6 +18,7 @@ from tramlake.plans.schedule import queries
 from tramlake.schemas import SCHEDULE_FILES
 from tramlake.sources.schedule_csv import read_schedule_csv
 from tramlake.sources.schedule_zip import unpack_schedules, unpack_with_headers
+from tramlake.sources.tables import open_schedule
 
 FILES = {
     "routes": "route_id,route_color\nR,005000\n",
@@ -305,7 +306,7 @@ def test_extracted_release_replaces_only_what_it_holds_and_only_if_sound(spark,
     assert load("partial", stops=one_stop) == {"stops": 1, "orphans": 1}
     with pytest.raises(jobs.RefusedRelease, match="repeated_key"):
         load("faulty", routes="route_id\nR\nR\n", stops="stop_id\n")
-    published = jobs.open_schedule(spark, target)
+    published = open_schedule(spark, target)
     assert published.read("stops").first().name == "Two\nlines"
     assert published.read("routes").first().route_color == "005000"
     assert published.read("shapes").first().route_line == "LINESTRING(4.0 3.0, 2.0 1.0)"

@@ -3,12 +3,21 @@
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.concurrency import started_for_each_name
 from tramlake.plans.catalog import named_queries, sql_statement
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_statement(query)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    def compare(name):
+        query = QUERIES[name]
+        assert_matches_sql(query(spark, data_dir), sql_statement(query), data_dir)
+
+    yield from started_for_each_name(request, compare)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), sql_statement(query), data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

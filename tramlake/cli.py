@@ -12,12 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tramlake.jobs import exports, ingest, retention, schedule, summaries
-from tramlake.operators.tiers import RETENTION_WEEKS
+from tramlake.operators.tiers import RETENTION_WEEKS, mondays_between
 from tramlake.plans.catalog import named_queries
 from tramlake.runtime import build_session
 from tramlake.schemas import HOME_AGENCY, HOME_TIME_ZONE, INPUT_TABLES, POSITIONS, ddl
 from tramlake.sources.archive_objects import read_archive
 from tramlake.sources.feed import polls_from_files
+from tramlake.sources.inputs import read_table, read_tables
 from tramlake.sources.jdbc import URL_SETTING, Database, write_positions
 from tramlake.sources.json_lines import export_json
 from tramlake.sources.schedule_zip import read_schedule_zips
@@ -101,7 +102,7 @@ def _monitor(
     source: str,
     table: str,
     checkpoint: str,
-    lookup: str | None = None,
+    data_dir: str | None = None,
     once: bool = False,
 ) -> Summary:
     """Keep a table from landing reports: latest, distinct, sessions, visits or windows."""
@@ -115,18 +116,18 @@ def _monitor(
     if kind not in jobs:
         raise SystemExit(f"--kind must be one of {', '.join(jobs)}")
     job, lookup_table = jobs[kind]
-    if lookup_table and not lookup:
-        raise SystemExit(f"--kind {kind} needs --lookup, the Parquet table of {lookup_table}")
-    lookups = [_parquet(spark, lookup, lookup_table)] if lookup_table else []
+    if lookup_table and not data_dir:
+        raise SystemExit(f"--kind {kind} needs --data-dir, a data folder with {lookup_table}")
+    lookups = [read_table(spark, data_dir, lookup_table)] if lookup_table else []
     query = job(landed(spark, source, POSITIONS), *lookups, table, checkpoint, once)
     query.awaitTermination()
     return {"batches": len(query.recentProgress)}
 
 
 @_command
-def _publish_map(spark: SparkSession, table: str, stops: str, routes: str, target: str) -> Summary:
-    """Export the current vehicles as JSON lines."""
-    lookups = _parquet(spark, stops, "stops"), _parquet(spark, routes, "routes")
+def _publish_map(spark: SparkSession, table: str, data_dir: str, target: str) -> Summary:
+    """Export the current vehicles as JSON lines, named from a data folder's stops and routes."""
+    lookups = read_tables(spark, data_dir, "stops", "routes")
     return {"rows": ingest.publish_live_map(table, *lookups, target).count()}
 
 
@@ -189,8 +190,10 @@ def _restore(
     spark: SparkSession, table: str, archive: str, first_week: date, last_week: date, target: str
 ) -> Summary:
     """Copy a range of weeks from the hot table and the archive to a working table."""
-    tiers = hot_table(spark, table).read(), cold_archive(spark, archive).read()
-    return {"weeks": retention.restore_weeks(*tiers, first_week, last_week, target).weeks()}
+    weeks = mondays_between(first_week, last_week)
+    hot = hot_table(spark, table).scan_weeks(weeks)
+    cold = cold_archive(spark, archive).scan_weeks(weeks)
+    return {"weeks": retention.restore_weeks(hot, cold, weeks, target).weeks()}
 
 
 @_command

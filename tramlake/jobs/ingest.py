@@ -86,13 +86,19 @@ def _store(accepted: DataFrame, refused: DataFrame, table_path: str, batch: Batc
     spark = accepted.sparkSession
     writes = [
         partial(append_positions, accepted, table_path, batch),
-        partial(quarantine_table(spark, table_path).append, refused, batch),
+        partial(quarantine_table(spark, table_path).append, refused.hint("rebalance"), batch),
     ]
     written, rejected = run_together(spark, writes)
     log.info("wrote %d positions to %s and quarantined %d", written, table_path, rejected)
     return IngestResult(written, rejected)
 
 
+def _each_poll_once(polls: DataFrame) -> DataFrame:
+    """Polls rarely land twice, so their ids are checked before any payload is shuffled."""
+    repeated = polls.groupBy("poll_id").count().where("count > 1")
+    return polls if repeated.isEmpty() else polls.dropDuplicates(["poll_id"])
+
+
 def ingest_positions(
     polls: DataFrame, table_path: str, batch_id: Batch | str, time_zone: str = HOME_TIME_ZONE
 ) -> IngestResult:
@@ -100,7 +106,7 @@ def ingest_positions(
     batch = _as_batch(batch_id)
     if _is_replay(polls.sparkSession, table_path, batch):
         return IngestResult(0, 0)
-    feeds = decode_feeds(polls.dropDuplicates(["poll_id"])).persist()
+    feeds = decode_feeds(spread(_each_poll_once(polls))).persist()
     try:
         checked = check_entities(vehicle_entities(feeds), time_zone, LIVE_SOURCE)
         refused = refused_positions(checked).unionByName(malformed_polls(feeds))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -142,14 +143,13 @@ def compaction_report(
 
 
 def restore_weeks(
-    hot: DataFrame, archive: DataFrame, first_week: date, last_week: date, target_path: str
+    hot: DataFrame, archive: DataFrame, weeks: Sequence[date], target_path: str
 ) -> WeeklyTable:
-    """Copy the weeks holding ``first_week`` to ``last_week`` from both tiers to a working table.
+    """Copy consecutive weeks, given by their Mondays, from both tiers to a working table.
 
     The weeks replace their earlier copies there, so restoring them again adds nothing.
     """
-    start, end = monday_of(first_week), monday_of(last_week) + timedelta(weeks=1)
     target = WeeklyTable(hot.sparkSession, target_path, {**POSITIONS, "tier": "string"})
-    earlier_copies = target.week_folders([week for week in target.weeks() if start <= week < end])
-    target.rewrite(earlier_copies, history_between(hot, archive, start, end))
+    rows = history_between(hot, archive, weeks[0], weeks[-1] + timedelta(weeks=1))
+    target.rewrite(target.week_folders(weeks), rows)
     return target

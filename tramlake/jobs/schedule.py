@@ -9,24 +9,10 @@ from tramlake.operators.integrity import PRIMARY_KEYS, key_violations, orphan_ro
 from tramlake.operators.releases import RELEASES, refresh_report, review_releases, table_sources
 from tramlake.operators.schedule import load_counts, load_schedule, member_of, typed_records
 from tramlake.runtime import materialize
-from tramlake.schemas import HOME_AGENCY, ROUTES, SHAPES, STOP_TIMES, STOPS, TRIPS, Schema
+from tramlake.schemas import HOME_AGENCY, ORPHANS, SCHEDULE_TABLES
 from tramlake.sources.schedule_csv import read_schedule_csv
 from tramlake.sources.schedule_zip import unpack_with_headers
-from tramlake.sources.tables import TableSet
-
-SCHEDULE_TABLES = {
-    "routes": ROUTES,
-    "stops": STOPS,
-    "trips": TRIPS,
-    "stop_times": STOP_TIMES,
-    "shapes": SHAPES,
-}
-ORPHANS: Schema = {
-    "relation": "string",
-    "missing_key": "string",
-    "trip_id": "string",
-    "stop_sequence": "int",
-}
+from tramlake.sources.tables import TableSet, open_schedule
 
 _KEYS_SHOWN = 5
 
@@ -35,12 +21,6 @@ class RefusedRelease(ValueError):
     """A release has null or repeated keys. The published schedule is unchanged."""
 
 
-def open_schedule(spark: SparkSession, path: str) -> TableSet:
-    """One publisher's five schedule tables and the ``orphans`` among their rows."""
-    routes = {**ROUTES, "updated": "boolean"}
-    return TableSet(spark, path, {**SCHEDULE_TABLES, "routes": routes, "orphans": ORPHANS})
-
-
 def open_schedules(spark: SparkSession, path: str) -> TableSet:
     """Many publishers' schedule tables, their ``orphans`` and the log of ``releases``."""
     origin = {"publisher": "string", "zip_id": "bigint"}

@@ -20,6 +20,7 @@ from tramlake.functions.geo import (
     valid_coordinates,
 )
 from tramlake.functions.transit import TOP_SPEED, scheduled_trip_id
+from tramlake.operators.joins import join_summary
 from tramlake.operators.ordering import first_per
 from tramlake.operators.runs import RUN, run_reports
 from tramlake.operators.shapes import OFF_ROUTE_M, offsets_from_shapes, trip_shapes
@@ -169,7 +170,7 @@ def _driven_paths(fixes: DataFrame, blocks: DataFrame, typical_runs: DataFrame)
 
 def _with_shape(runs: DataFrame, trips: DataFrame, agency: str) -> DataFrame:
     scheduled = runs.withColumn("trip_id", scheduled_trip_id(agency))
-    return scheduled.join(trip_shapes(trips), "trip_id", "left")
+    return join_summary(scheduled, trip_shapes(trips), "trip_id", "left")
 
 
 def _describe_directions(shaped_runs: DataFrame) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import whole_seconds_between
-from tramlake.functions.transit import scheduled_trip_id
 from tramlake.models.features import fit_linear_score, split_by_time, with_effects
-from tramlake.operators.runs import arrivals, scheduled_arrivals, with_next_arrival
+from tramlake.operators.runs import arrivals, with_next_arrival, with_scheduled_time
 from tramlake.schemas import HOME_AGENCY
 
 LONGEST_HOP_SECONDS = 3600
@@ -33,12 +32,7 @@ _FEATURES = [
 
 
 def _hops(positions: DataFrame, stop_times: DataFrame, agency: str) -> DataFrame:
-    timed = (
-        arrivals(positions, "route_id")
-        .withColumn("schedule_trip", scheduled_trip_id(agency))
-        .join(scheduled_arrivals(stop_times), ["schedule_trip", "stop_sequence"], "left")
-        .drop("schedule_trip")
-    )
+    timed = with_scheduled_time(arrivals(positions, "route_id"), stop_times, agency)
     planned = "next.scheduled_seconds - scheduled_seconds"
     durations = {
         "actual_seconds": whole_seconds_between("timestamp", "next.timestamp"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tramlake.functions import clock
 from tramlake.functions.text import non_empty
 from tramlake.functions.transit import TOP_SPEED, scheduled_trip_id
+from tramlake.operators.joins import join_summary
 from tramlake.operators.movement import one_per_instant
 from tramlake.operators.ordering import first_per
 from tramlake.operators.proximity import with_nearest_stop
@@ -67,11 +68,12 @@ def _stretched_reports(positions: DataFrame, trips: DataFrame, agency: str) -> D
         OR current_stop_sequence < lag(current_stop_sequence) IGNORE NULLS {in_day} / 3"""
     at_work = f"""if(coalesce(trip_id, string(stop_id)) IS NOT NULL OR {_MOVING},
                      struct(timestamp, known_trip, current_stop_sequence), NULL)"""
+    known_trips = trips.selectExpr("trip_id AS known_trip")
     usable = positions.where(clock.has_time() & non_empty("vehicle_id"))
     return (
         one_per_instant(usable, *fields, "lat", "lon")
         .withColumns({"service_date": clock.service_date(), "named": scheduled_trip_id(agency)})
-        .join(trips.selectExpr("trip_id AS known_trip"), F.expr("named = known_trip"), "left")
+        .transform(join_summary, known_trips, F.expr("named = known_trip"), "left")
         .selectExpr(
             "*",
             f"({opens}) IS TRUE AS opens",

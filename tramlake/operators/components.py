@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tramlake.operators.joins import join_summary
 from tramlake.runtime import materialize, ship_with_tasks
 
 EDGES_PER_CONTRACTION = 1_000_000
@@ -53,15 +54,15 @@ def _contract_in_tasks(edges: DataFrame, edges_at_once: int) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour."""
     least = edges.groupBy(F.expr("node AS root")).agg(F.expr("min(root) AS least"))
-    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    linked = join_summary(edges, least, "root", "left")
+    return linked.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.expr("min(root) AS least"))
-    return edges.join(least, "node").selectExpr(
-        "if(root = least, node, root) AS node", "least AS root"
-    )
+    linked = join_summary(edges, least, "node")
+    return linked.selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 
 def _are_stars(edges: DataFrame) -> bool:

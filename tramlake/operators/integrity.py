@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tramlake.operators.joins import join_summary
 from tramlake.operators.schedule import load_counts
 
 PRIMARY_KEYS = {
@@ -72,7 +73,7 @@ def orphan_rows(tables: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> D
         orphans = (
             tables[name]
             .where(f"{column} IS NOT NULL")
-            .join(known, [*scope, column], "left_anti")
+            .transform(join_summary, known, [*scope, column], "left_anti")
             .selectExpr(
                 *scope,
                 f"'{name}.{column}' AS relation",

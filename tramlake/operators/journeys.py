@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import timetable_seconds
 from tramlake.operators.components import component_roots
+from tramlake.operators.joins import join_summary
 from tramlake.runtime import materialize, materialize_counting
 
 _CALL = ["trip_id", "stop_id", "stop_sequence"]
@@ -36,7 +37,7 @@ def network_components(stop_times: DataFrame) -> DataFrame:
     sizes = stops.groupBy("component_id").agg(
         F.expr("count(*) AS component_stops"), F.expr("sum(trips_anchored) AS component_trips")
     )
-    return stops.join(sizes, "component_id").select(
+    return join_summary(stops, sizes, "component_id").select(
         "stop_id", "component_id", "component_stops", "component_trips"
     )
 
@@ -57,7 +58,7 @@ def fewest_rides(stop_times: DataFrame, origin: str) -> DataFrame:
             .agg(F.expr("min(stop_sequence) AS boarded_at"))
         )
         offers = (
-            calls.join(boarded, "trip_id")
+            join_summary(calls, boarded, "trip_id")
             .where("stop_sequence > boarded_at")
             .selectExpr("stop_id", f"{rides} AS rides")
         )
@@ -102,7 +103,7 @@ def earliest_arrival(stop_times: DataFrame, origin: str, start_seconds: int) ->
         offers = (
             calls.join(labels, "stop_id", "left")
             .where("arrival < earliest OR earliest IS NULL")
-            .join(_useful_boardings(calls, labels), "trip_id")
+            .transform(join_summary, _useful_boardings(calls, labels), "trip_id")
             .where("stop_sequence > boarded_at AND arrival >= departs")
             .selectExpr("stop_id", "arrival AS earliest", "int(NULL) AS previous")
         )

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramlake.runtime import is_small, materialize
+from tramlake.runtime import SHUFFLE_PARTITIONS, is_small, materialize
 
 # Finer quantiles would make their sketch too large to merge cheaply.
 _MOST_BLOCKS = 8192
@@ -101,7 +101,7 @@ def with_greatest_before(
     ``position`` is cut at its quantiles into blocks of about equal size, however its numbers are
     spaced. Each block inherits one value from the blocks before it. Keys must not be null.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     blocks = min(2 * partitions, _MOST_BLOCKS)
     shares = [step / blocks for step in range(1, blocks)]
     cuts = sorted(set(rows.approxQuantile(position, shares, 0.25 / blocks))) or [0.0]

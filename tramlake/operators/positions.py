@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import instant, local_time, week_start
@@ -43,18 +43,9 @@ def _part_of(parent: str, field: str, default: str) -> str:
     return f"if(vehicle.{parent} IS NULL, NULL, coalesce(vehicle.{parent}.{field}, {default}))"
 
 
-def flatten_positions(
-    entities: DataFrame,
-    time_zone: str = HOME_TIME_ZONE,
-    keep: Sequence[str] = ("poll_id", "entity_index"),
-) -> DataFrame:
-    """Spread vehicle positions into columns, still in the feed's types and unchecked.
-
-    A position without a time gets epoch 0. ``timestamp`` is wall time in ``time_zone``, and
-    ``event_time`` the instant behind it.
-    """
+def _position_columns(time_zone: str) -> dict[str, Column]:
     epoch = "coalesce(vehicle.timestamp, 0)"
-    columns = {
+    return {
         "vehicle_id": F.expr(_part_of("vehicle", "id", "''")),
         "route_id": F.expr(_part_of("trip", "route_id", "''")),
         "lat": F.expr(_part_of("position", "latitude", "0D")),
@@ -71,6 +62,19 @@ def flatten_positions(
         "occupancy": F.expr("vehicle.occupancy_status"),
         "event_time": instant(epoch),
     }
+
+
+def flatten_positions(
+    entities: DataFrame,
+    time_zone: str = HOME_TIME_ZONE,
+    keep: Sequence[str] = ("poll_id", "entity_index"),
+) -> DataFrame:
+    """Spread vehicle positions into columns, still in the feed's types and unchecked.
+
+    A position without a time gets epoch 0. ``timestamp`` is wall time in ``time_zone``, and
+    ``event_time`` the instant behind it.
+    """
+    columns = _position_columns(time_zone)
     return entities.where("vehicle IS NOT NULL").withColumns(columns).selectExpr(*keep, *columns)
 
 
@@ -153,24 +157,18 @@ def malformed_polls(feeds: DataFrame) -> DataFrame:
 
 def ingest_report(feeds: DataFrame, time_zone: str = HOME_TIME_ZONE) -> DataFrame:
     """Account for each decoded poll: its entities are skipped, rejected or written."""
-    sizes = feeds.selectExpr(
+    entities = feeds.selectExpr(
         "poll_id",
         "feed",
         "array_size(entities) AS entity_count",
-        "explode_outer(entities.vehicle) AS sent",
-    )
-    # A blank position stands in where there is none, so that every poll reaches the tally.
-    blank = F.from_json(F.lit("{}"), sizes.schema["sent"].dataType)
-    entities = sizes.withColumns(
-        {"vehicle": F.coalesce("sent", blank), "sent": F.expr("sent IS NOT NULL")}
+        "explode_outer(entities.vehicle) AS vehicle",
     )
-    poll = ["poll_id", "feed", "entity_count"]
     tallies = (
-        conform_positions(flatten_positions(entities, time_zone, [*poll, "sent"]))
+        conform_positions(entities.withColumns(_position_columns(time_zone)))
         .withColumn("week", F.when(F.expr("reject_reason IS NULL"), week_start()))
-        .groupBy(*poll)
+        .groupBy("poll_id", "feed", "entity_count")
         .agg(
-            F.expr("count_if(sent) AS positions"),
+            F.expr("count(vehicle) AS positions"),
             F.expr("count_if(reject_reason IS NULL) AS written"),
             F.expr("count(DISTINCT week) AS weeks"),
         )

@@ -14,6 +14,7 @@ from tramlake.functions import geo
 from tramlake.functions.clock import floor_time, has_time
 from tramlake.functions.text import non_empty
 from tramlake.operators.components import component_roots
+from tramlake.operators.joins import join_summary
 from tramlake.operators.movement import one_per_instant
 from tramlake.runtime import materialize, spread
 
@@ -50,7 +51,7 @@ def with_nearest_stop(
         positions.where(geo.valid_coordinates())
         .withColumn("point", geo.space_point())
         .withColumn("cube", geo.cube_of("point", side_m))
-        .join(candidates, "cube", "left")
+        .transform(join_summary, candidates, "cube", "left")
         .withColumn("nearest", F.expr(nearest))
         .selectExpr(
             *positions.columns, "nearest.id AS nearest_stop_id", "nearest.metres AS distance_m"
@@ -143,11 +144,10 @@ def layover_zones(
         .select("cell")
     )
     neighbours = ", ".join(f"cell + {offset}" for offset in forward_neighbours)
-    touching = dense.selectExpr("cell AS other", f"explode(array({neighbours})) AS cell").join(
-        dense, "cell"
-    )
+    adjacent = dense.selectExpr("cell AS other", f"explode(array({neighbours})) AS cell")
+    touching = adjacent.join(dense, "cell")
     return (
-        stays.join(dense, "cell")
+        join_summary(stays, dense, "cell")
         .join(component_roots(touching), F.expr("cell = node"), "left")
         .groupBy(F.expr("coalesce(root, cell) AS zone"))
         .agg(

@@ -13,6 +13,7 @@ from tramlake.functions import clock
 from tramlake.functions.text import non_empty
 from tramlake.functions.transit import STOPPED_AT, scheduled_trip_id
 from tramlake.operators.fleet import RECENCY
+from tramlake.operators.joins import join_summary
 from tramlake.operators.ordering import first_per
 from tramlake.operators.quantiles import summarize_histogram
 from tramlake.schemas import HOME_AGENCY
@@ -23,6 +24,7 @@ EARLY_BELOW_SECONDS = -60
 LATE_ABOVE_SECONDS = 300
 SERVICE_BREAK_SECONDS = 3600
 
+_SCHEDULED_CALL = ["schedule_trip", "stop_sequence"]
 _TRAVEL_BUCKET_SECONDS = 60
 
 
@@ -48,10 +50,12 @@ def with_next_arrival(stops_made: DataFrame, *columns: str) -> DataFrame:
     return stops_made.selectExpr("*", f"lead(struct({fields})) OVER ({along_run}) AS next")
 
 
-def scheduled_arrivals(stop_times: DataFrame) -> DataFrame:
-    """The earliest valid ``scheduled_seconds`` of each ``schedule_trip`` and ``stop_sequence``."""
+def with_scheduled_time(stops_made: DataFrame, stop_times: DataFrame, agency: str) -> DataFrame:
+    """Add ``scheduled_seconds``: the earliest valid time that the timetable gives an arrival."""
     earliest = F.min(clock.timetable_seconds("arrival_time")).alias("scheduled_seconds")
-    return stop_times.groupBy(F.expr("trip_id AS schedule_trip"), "stop_sequence").agg(earliest)
+    times = stop_times.groupBy(F.expr("trip_id AS schedule_trip"), "stop_sequence").agg(earliest)
+    keyed = stops_made.withColumn("schedule_trip", scheduled_trip_id(agency))
+    return join_summary(keyed, times, _SCHEDULED_CALL, "left").drop("schedule_trip")
 
 
 def trip_runs(positions: DataFrame, stop_times: DataFrame, agency: str = HOME_AGENCY) -> DataFrame:
@@ -68,7 +72,7 @@ def trip_runs(positions: DataFrame, stop_times: DataFrame, agency: str = HOME_AG
         reports.selectExpr(*RUN, "current_stop_sequence AS stop_sequence")
         .distinct()
         .withColumn("schedule_trip", schedule_trip)
-        .join(calls, ["schedule_trip", "stop_sequence"])
+        .transform(join_summary, calls, _SCHEDULED_CALL)
         .groupBy(*RUN)
         .agg(F.expr("count(*) AS seen_calls"))
     )
@@ -81,7 +85,7 @@ def trip_runs(positions: DataFrame, stop_times: DataFrame, agency: str = HOME_AG
     )
     return (
         runs.join(seen, RUN, "left")
-        .join(scheduled, schedule_trip == F.col("schedule_trip"), "left")
+        .transform(join_summary, scheduled, schedule_trip == F.col("schedule_trip"), "left")
         .drop("schedule_trip")
         .fillna(0, ["scheduled_calls", "seen_calls"])
         .select(*runs.columns, "scheduled_calls", "seen_calls")
@@ -90,10 +94,8 @@ def trip_runs(positions: DataFrame, stop_times: DataFrame, agency: str = HOME_AG
 
 def _with_delay(stops_made: DataFrame, stop_times: DataFrame, agency: str) -> DataFrame:
     return (
-        stops_made.withColumns(
-            {"schedule_trip": scheduled_trip_id(agency), "second": clock.second_of_day("timestamp")}
-        )
-        .join(scheduled_arrivals(stop_times), ["schedule_trip", "stop_sequence"], "left")
+        with_scheduled_time(stops_made, stop_times, agency)
+        .withColumn("second", clock.second_of_day("timestamp"))
         .withColumn("delay_seconds", clock.nearest_day_offset("second - scheduled_seconds"))
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.geo import METRES_PER_DEGREE, valid_coordinates
 from tramlake.functions.transit import scheduled_trip_id
+from tramlake.operators.joins import join_summary
 from tramlake.operators.ordering import numbered
 from tramlake.runtime import materialize, materialize_counting, ship_with_tasks, spread
 from tramlake.schemas import HOME_AGENCY
@@ -151,7 +152,7 @@ def off_route_positions(
     on_shapes = (
         positions.where(valid_coordinates())
         .withColumn("trip_id", scheduled_trip_id(agency))
-        .join(trip_shapes(trips), "trip_id")
+        .transform(join_summary, trip_shapes(trips), "trip_id")
         .select("id", "timestamp", "vehicle_id", "shape_id", "lat", "lon")
     )
     return offsets_from_shapes(on_shapes, shape_points).withColumns(

@@ -21,6 +21,14 @@ def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 
 
+def mondays_between(first_day: date, last_day: date) -> list[date]:
+    """The Mondays of the weeks from that of ``first_day`` to that of ``last_day``."""
+    first, last = monday_of(first_day), monday_of(last_day)
+    if last < first:
+        raise ValueError(f"the week of {last_day} lies before that of {first_day}")
+    return [first + timedelta(days) for days in range(0, (last - first).days + 1, 7)]
+
+
 def first_kept_week(as_of: date, retention_weeks: int = RETENTION_WEEKS) -> date:
     """The Monday before which weeks have expired."""
     if retention_weeks < 0:

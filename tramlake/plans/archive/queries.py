@@ -11,7 +11,7 @@ from tramlake.jobs import exports as export_jobs
 from tramlake.jobs import retention
 from tramlake.operators import exports, tiers
 from tramlake.runtime import run_together, scratch_path
-from tramlake.sources.inputs import read_table, read_tables
+from tramlake.sources.inputs import read_table, read_tables, read_weeks
 from tramlake.sources.tables import cold_archive, hot_table
 
 EXAMPLE_AS_OF = date(2026, 1, 21)
@@ -59,9 +59,10 @@ def restore_archived_weeks(
     last_week: date = EXAMPLE_LAST_WEEK,
 ) -> DataFrame:
     """Copy a range of weeks from both tiers into a working table, and read it back."""
-    hot, archive = read_tables(spark, data_dir, "vehicles", "vehicle_archive")
-    target_path = scratch_path(spark, "restored-weeks")
-    restored = retention.restore_weeks(hot, archive, first_week, last_week, target_path)
+    weeks = tiers.mondays_between(first_week, last_week)
+    hot = read_weeks(spark, data_dir, "vehicles", weeks)
+    archive = read_weeks(spark, data_dir, "vehicle_archive", weeks)
+    restored = retention.restore_weeks(hot, archive, weeks, scratch_path(spark, "restored-weeks"))
     return restored.read().drop("week_start")
 
 

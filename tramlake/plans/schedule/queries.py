@@ -10,7 +10,7 @@ from tramlake.runtime import materialize, scratch_path
 from tramlake.schemas import HOME_AGENCY
 from tramlake.sources import schedule_zip
 from tramlake.sources.inputs import read_table, read_tables
-from tramlake.sources.tables import replace_table
+from tramlake.sources.tables import open_schedule, replace_table
 
 EXAMPLE_ORIGIN = "10001"
 EXAMPLE_START_SECONDS = 7 * 3600
@@ -77,7 +77,7 @@ def update_route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stop lists in a stored copy of the route table, and read it back."""
     routes, positions = read_tables(spark, data_dir, "routes", "vehicles")
     schedule_path = scratch_path(spark, "schedule")
-    schedule_jobs.open_schedule(spark, schedule_path).replace({"routes": routes})
+    open_schedule(spark, schedule_path).replace({"routes": routes})
     return schedule_jobs.update_route_stops(schedule_path, positions)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 Result = TypeVar("Result")
 
 SMALL_INPUT_BYTES = 16 << 20
+SMALL_INPUT_TASKS = 64
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     # Recording the call site of every column expression slows down planning severalfold.
@@ -37,6 +40,17 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def shuffle_partitions_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions for a moment, such as while a stream starts."""
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share this machine's JVM, so that its local resources are theirs too."""
     master = spark.sparkContext.master
@@ -88,13 +102,14 @@ def is_small(table: DataFrame) -> bool:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a small input that is expensive to work on.
+    """Give several cores a share of a small input that is expensive to work on.
 
     Large inputs already come in many splits and are not shuffled.
     """
     if not is_small(table):
         return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(min(cores, SMALL_INPUT_TASKS))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

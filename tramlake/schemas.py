@@ -120,6 +120,22 @@ SHAPES: Schema = {
     "total_distance": "double",
 }
 
+SCHEDULE_TABLES: Mapping[str, Schema] = {
+    "routes": ROUTES,
+    "stops": STOPS,
+    "trips": TRIPS,
+    "stop_times": STOP_TIMES,
+    "shapes": SHAPES,
+}
+
+# A schedule record that breaks a foreign key.
+ORPHANS: Schema = {
+    "relation": "string",
+    "missing_key": "string",
+    "trip_id": "string",
+    "stop_sequence": "int",
+}
+
 # The GTFS file behind each schedule table, with the columns taken from it.
 SCHEDULE_FILES: Mapping[str, Schema] = {
     "routes": {name: kind for name, kind in ROUTES.items() if name != "stops"},

@@ -1,31 +1,54 @@
-"""The input tables of a data folder."""
+"""The input tables of a data folder.
+
+A table is read from ``NAME.parquet``, a file or a folder. The data folder may also hold the tables
+that the jobs maintain. Stored ``vehicles`` and ``vehicle_archive`` tables take the place of the
+files they were imported from, and a stored ``schedule`` stands in for missing schedule files.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tramlake.schemas import INPUT_TABLES, ddl
+from tramlake.schemas import INPUT_TABLES, POSITIONS, SCHEDULE_TABLES, ddl
 from tramlake.sources.files import Folder
-from tramlake.sources.tables import cold_archive, hot_table
+from tramlake.sources.tables import WeeklyTable, cold_archive, hot_table, open_schedule
 from tramlake.sources.versions import VERSIONS_FOLDER
 
 _HISTORY_TABLES = {"vehicles": hot_table, "vehicle_archive": cold_archive}
 
 
-def _is_stored_history(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return name in _HISTORY_TABLES and Folder(spark, data_dir).exists(f"{name}/{VERSIONS_FOLDER}")
+def _is_stored(folder: Folder, name: str) -> bool:
+    return folder.exists(f"{name}/{VERSIONS_FOLDER}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet``, a file or a folder, with its declared schema.
+def _stored_history(spark: SparkSession, data_dir: str, name: str) -> WeeklyTable | None:
+    folder = Folder(spark, data_dir)
+    # Beside a stored hot table, an archive that nothing has expired into yet is just empty.
+    is_pending = _is_stored(folder, "vehicles") and not folder.exists(f"{name}.parquet")
+    if is_pending or _is_stored(folder, name):
+        return _HISTORY_TABLES[name](spark, folder.path_of(name))
+    return None
 
-    Where the ingestion and archive jobs keep ``vehicles`` and ``vehicle_archive`` in the data
-    folder, those stored tables are read instead.
-    """
-    schema = INPUT_TABLES[name]
-    if _is_stored_history(spark, data_dir, name):
-        return _HISTORY_TABLES[name](spark, f"{data_dir}/{name}").read().select(*schema)
-    return spark.read.schema(ddl(schema)).parquet(f"{data_dir}/{name}.parquet")
+
+def _stored_schedule_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    folder = Folder(spark, data_dir)
+    if _is_stored(folder, "schedule") and not folder.exists(f"{name}.parquet"):
+        return open_schedule(spark, folder.path_of("schedule")).read(name)
+    return None
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema."""
+    columns = ddl(INPUT_TABLES[name])
+    if name in _HISTORY_TABLES and (history := _stored_history(spark, data_dir, name)):
+        return history.read().select(*POSITIONS)
+    if name in SCHEDULE_TABLES and (loaded := _stored_schedule_table(spark, data_dir, name)):
+        return loaded.to(StructType.fromDDL(columns))
+    return spark.read.schema(columns).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,6 +58,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_recent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least part of ``vehicles`` that is known to hold its newest snapshot."""
-    if _is_stored_history(spark, data_dir, "vehicles"):
-        return hot_table(spark, f"{data_dir}/vehicles").newest_week()
-    return read_table(spark, data_dir, "vehicles")
+    history = _stored_history(spark, data_dir, "vehicles")
+    return history.newest_week() if history else read_table(spark, data_dir, "vehicles")
+
+
+def read_weeks(spark: SparkSession, data_dir: str, name: str, weeks: Collection[date]) -> DataFrame:
+    """The least part of a position table that is known to hold the given weeks."""
+    history = _stored_history(spark, data_dir, name)
+    return history.scan_weeks(weeks) if history else read_table(spark, data_dir, name)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions import clock
 from tramlake.runtime import run_together
-from tramlake.schemas import STORED_POSITIONS, Schema, ddl
+from tramlake.schemas import ORPHANS, ROUTES, SCHEDULE_TABLES, STORED_POSITIONS, Schema, ddl
 from tramlake.sources.files import Folder
 from tramlake.sources.versions import DATA_FOLDER, Batch, Version, current_version, publish
 
@@ -276,6 +276,12 @@ def cold_archive(spark: SparkSession, path: str) -> IsoWeekTable:
     return IsoWeekTable(spark, path, STORED_POSITIONS)
 
 
+def open_schedule(spark: SparkSession, path: str) -> TableSet:
+    """One publisher's five schedule tables and the ``orphans`` among their rows."""
+    routes = {**ROUTES, "updated": "boolean"}
+    return TableSet(spark, path, {**SCHEDULE_TABLES, "routes": routes, "orphans": ORPHANS})
+
+
 def schema_of(rows: DataFrame) -> Schema:
     """A DataFrame's columns as a declared schema."""
     return dict(rows.dtypes)

@@ -14,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tramlake.functions.clock import whole_seconds_between
 from tramlake.functions.transit import STOPPED_AT
 from tramlake.operators.fleet import with_next_stop
+from tramlake.operators.joins import join_summary
 from tramlake.operators.runs import RUN, run_reports
+from tramlake.runtime import shuffle_partitions_at_most
 from tramlake.schemas import POSITIONS, REPORT_COLUMNS, Schema
 from tramlake.sources.tables import StoredTable, WeeklyTable
 from tramlake.sources.versions import Batch
@@ -47,7 +49,7 @@ def upsert_latest_positions(changed: DataFrame, table_path: str, batch: Batch) -
         # The stream's state only advances if the batch is computed, even when it is a replay.
         if changed.count():
             unchanged = table.read().join(changed, "vehicle_id", "left_anti")
-            table.replace(changed.unionByName(unchanged), batch)
+            table.replace(changed.unionByName(unchanged).hint("rebalance"), batch)
     finally:
         changed.unpersist()
 
@@ -66,7 +68,11 @@ def stream_latest_positions(
     def upsert(changed: DataFrame, batch: Batch) -> None:
         upsert_latest_positions(changed, table_path, batch)
 
-    return start_batches(changes, upsert, checkpoint_path, once, output_mode="update")
+    # Each shuffle partition gets a state store that is saved with every batch, and the fleet is
+    # far smaller than the history for which the session's partitions are sized.
+    spark = reports.sparkSession
+    with shuffle_partitions_at_most(spark, spark.sparkContext.defaultParallelism):
+        return start_batches(changes, upsert, checkpoint_path, once, output_mode="update")
 
 
 def distinct_reports_table(spark: SparkSession, path: str) -> WeeklyTable:
@@ -80,7 +86,7 @@ def append_new_reports(reports: DataFrame, table_path: str, batch: Batch) -> Non
     deliveries = reports.selectExpr(*REPORT_COLUMNS, "false AS is_stored")
     if folders := touched_folders(table, reports, "timestamp"):
         times = reports.select("timestamp").distinct()
-        stored = table.scan(folders).join(times, "timestamp", "left_semi")
+        stored = join_summary(table.scan(folders), times, "timestamp", "left_semi")
         deliveries = deliveries.unionByName(stored.selectExpr(*REPORT_COLUMNS, "true AS is_stored"))
     seen = deliveries.groupBy(*REPORT_COLUMNS).agg(F.expr("bool_or(is_stored) AS seen_before"))
     table.append(seen.where("NOT seen_before"), batch)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tramlake.functions.clock import floor_time, has_time
 from tramlake.functions.text import non_empty
 from tramlake.functions.transit import plausible_speed
+from tramlake.operators.joins import join_summary
 from tramlake.schemas import Schema
 from tramlake.sources.tables import WeeklyTable
 from tramlake.sources.versions import Batch
@@ -88,7 +89,8 @@ def revise_windows(reports: DataFrame, routes: DataFrame, table_path: str, batch
     old_results = results.week_folders(weeks)
 
     touched = _in_each_window(incoming).select(*_WINDOW).distinct()
-    earlier = _in_each_window(tallies.scan_weeks(weeks)).join(touched, _WINDOW, "left_semi")
+    stored = _in_each_window(tallies.scan_weeks(weeks))
+    earlier = join_summary(stored, touched, _WINDOW, "left_semi")
     revised = _summarize(_in_each_window(incoming).unionByName(earlier), routes)
     unchanged = results.scan(old_results).drop("week_start").join(touched, _WINDOW, "left_anti")
     new_results = results.stage(revised.unionByName(unchanged)).folders
