@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.builders import frame, release, report, zip_of
+from tests.builders import frame, release, report, write_folder, zip_of
 from tests.compare import assert_same_rows, records, table_records
 from tramlake.jobs import schedule as jobs
 from tramlake.operators import schedule
@@ -182,6 +182,15 @@ def test_shapes_are_ordered_lines_in_plain_decimals(spark, data_dir):
         assert [*map(float, text.replace(",", "").split())] == pytest.approx(numbers, abs=1e-9)
 
 
+def test_load_replaces_the_previous_one_and_reports_its_rows(spark, tmp_path, caplog):
+    data_dir = write_folder(tmp_path, trips=[("SF:1",), ("SFX:1",), ("sf:1",), ("QA:1",), (None,)])
+    caplog.set_level("INFO", "tramlake")
+    queries.load_trips(spark, data_dir, "QA", f"{tmp_path}/loaded")
+    loaded = queries.load_trips(spark, data_dir, "SF", f"{tmp_path}/loaded")
+    assert_same_rows(loaded.select("trip_id"), [("SF:1",), ("SFX:1",)])
+    assert "loaded 2 rows" in caplog.text
+
+
 def test_unpacking_keeps_text_as_written(spark):
     text = '\ufeffa,b,c\r\n" x,""y""\r\nz",NA,007\r\n\r\n"", \r\n1,2,3,4'
     # One byte of the second member is changed on purpose, so that its checksum fails.
@@ -199,6 +208,16 @@ def test_unpacking_keeps_text_as_written(spark):
     )
 
 
+def test_large_zips_are_shared_out_without_losing_or_repeating_rows(spark):
+    stops = "stop_id,stop_name\n" + "".join(f'{stop},"Bay\n{stop}"\n' for stop in range(100))
+    # The second zip is cut off on purpose.
+    contents = [zip_of(stops=stops, routes="route_id\n"), zip_of(stops=stops)[:-30]]
+    zips = frame(spark, "schedule_zips", [release(n, 1, data) for n, data in enumerate(contents)])
+    shared_out = unpack_with_headers(zips, bytes_per_task=300)
+    assert_same_rows(shared_out, unpack_with_headers(zips))
+    assert shared_out.where("zip_id = 0").selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_changes_ignore_layout_and_skip_releases_without_the_file(spark):
     versions = [
         zip_of(routes="route_id,x,y\nsame,1,\nedit,a,\ngone,1,\n,9,\n"),

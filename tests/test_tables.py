@@ -85,6 +85,9 @@ def test_only_weeks_of_many_appends_are_merged(spark, tmp_path):
     table.merge_appends(most_per_week=2)
     assert [len(table.week_folders([week])) for week in table.weeks()] == [1, 2]
     assert_same_rows(table.read(), before)
+    merged = table.week_folders([date(2026, 1, 5)])
+    table.merge_appends(most_per_week=0)
+    assert table.week_folders([date(2026, 1, 5)]) == merged
 
 
 def test_tables_of_a_set_are_published_together(spark, tmp_path):

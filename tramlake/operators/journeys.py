@@ -47,9 +47,27 @@ def _origin(stop_times: DataFrame, origin: str, *columns: str) -> DataFrame:
     return one_row.select(F.lit(origin).alias("stop_id"), *map(F.expr, columns))
 
 
+def _one_trip_per_pattern(calls: DataFrame) -> DataFrame:
+    """The calls of one trip for each set of trips that make the same calls.
+
+    Most trips repeat another at a later time. They are recognised by 128 bits of summed hashes,
+    which tasks can add up without gathering any trip's calls.
+    """
+    halves = ", ".join(
+        f"sum(CAST(xxhash64({seed}, stop_id, stop_sequence) AS decimal(20)))" for seed in (1, 2)
+    )
+    examples = (
+        calls.groupBy("trip_id")
+        .agg(F.expr(f"struct({halves}) AS pattern"))
+        .groupBy("pattern")
+        .agg(F.expr("min(trip_id) AS trip_id"))
+    )
+    return calls.join(examples, "trip_id", "left_semi")
+
+
 def fewest_rides(stop_times: DataFrame, origin: str) -> DataFrame:
     """The least number of ``rides`` to every stop that can be reached from ``origin``."""
-    calls = stop_times.select(*_CALL).dropna()
+    calls = materialize(_one_trip_per_pattern(stop_times.select(*_CALL).dropna()), "patterns")
     reached = _origin(stop_times, origin, "0 AS rides")
     for rides in count(1):
         boarded = (

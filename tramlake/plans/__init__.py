@@ -1,6 +1,7 @@
 """Named queries: complete plans from a data folder to a result.
 
 Each takes ``(spark, data_dir)`` and optional parameters, and returns a DataFrame. Queries that
-run a job do so on tables in scratch space, so the data folder is never changed. Where plain SQL
-can state a result, that statement lies beside the query as ``NAME.sql``, in DuckDB's dialect.
+run a job write to scratch space unless they are given a ``target_path``, so the data folder is
+never changed. Where plain SQL can state a result, or the exact figures behind an estimate, that
+statement lies beside the query as a ``.sql`` file in DuckDB's dialect.
 """

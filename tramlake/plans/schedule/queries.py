@@ -22,8 +22,8 @@ def _from_releases(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return schedule.typed_records(records, table)
 
 
-def _stored(rows: DataFrame, table: str) -> DataFrame:
-    return replace_table(rows, scratch_path(rows.sparkSession, table)).read()
+def _stored(rows: DataFrame, target_path: str | None) -> DataFrame:
+    return replace_table(rows, target_path or scratch_path(rows.sparkSession, "loaded")).read()
 
 
 def _by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -35,34 +35,41 @@ def unpack_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_zip.unpack_schedules(read_table(spark, data_dir, "schedule_zips"))
 
 
-def load_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the typed routes of every release, and read them back."""
+def load_routes(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
+    """Replace a stored table by the typed routes of every release, and read it back."""
     raw = _from_releases(spark, data_dir, "routes")
-    return _stored(schedule.load_routes(raw, scope=["zip_id"]), "routes")
+    return _stored(schedule.load_routes(raw, scope=["zip_id"]), target_path)
 
 
-def load_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the stops of every release that vehicles have reported, and read them back."""
+def load_stops(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
+    """Replace a stored table by every release's reported stops, and read it back."""
     raw = _from_releases(spark, data_dir, "stops")
     positions = read_table(spark, data_dir, "vehicles")
-    return _stored(schedule.load_stops(raw, positions, scope=["zip_id"]), "stops")
+    return _stored(schedule.load_stops(raw, positions, scope=["zip_id"]), target_path)
 
 
-def load_trips(spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY) -> DataFrame:
-    """Store one agency's trips from the regional file, and read them back."""
-    return _stored(schedule.load_trips(read_table(spark, data_dir, "trips"), prefix), "trips")
+def load_trips(
+    spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY, target_path: str | None = None
+) -> DataFrame:
+    """Replace a stored table by one agency's trips from the regional file, and read it back."""
+    raw = read_table(spark, data_dir, "trips")
+    return _stored(schedule.load_trips(raw, prefix), target_path)
 
 
-def load_stop_times(spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY) -> DataFrame:
-    """Store one agency's stop times from the regional file, and read them back."""
+def load_stop_times(
+    spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY, target_path: str | None = None
+) -> DataFrame:
+    """Replace a stored table by one agency's stop times, and read it back."""
     raw = read_table(spark, data_dir, "stop_times")
-    return _stored(schedule.load_stop_times(raw, prefix), "stop_times")
+    return _stored(schedule.load_stop_times(raw, prefix), target_path)
 
 
-def load_shapes(spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY) -> DataFrame:
-    """Store one agency's shapes as ordered lines, and read them back."""
+def load_shapes(
+    spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY, target_path: str | None = None
+) -> DataFrame:
+    """Replace a stored table by one agency's shapes as ordered lines, and read it back."""
     raw = read_table(spark, data_dir, "shape_points")
-    return _stored(schedule.load_shapes(raw, prefix), "shapes")
+    return _stored(schedule.load_shapes(raw, prefix), target_path)
 
 
 def refresh_schedule(spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY) -> DataFrame:

@@ -56,10 +56,12 @@ def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.segment_travel_times(read_table(spark, data_dir, "vehicles"))
 
 
-def approx_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fleet_counts(
+    spark: SparkSession, data_dir: str, target_path: str | None = None
+) -> DataFrame:
     """Estimated distinct vehicles and trips per route and week, from stored sketches."""
     hot, archive = read_tables(spark, data_dir, "vehicles", "vehicle_archive")
-    table_path = scratch_path(spark, "fleet-sketches")
+    table_path = target_path or scratch_path(spark, "fleet-sketches")
     return estimates.fleet_counts(store_fleet_sketches(hot.unionByName(archive), table_path))
 
 

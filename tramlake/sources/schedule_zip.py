@@ -1,7 +1,7 @@
 """Zipped schedule releases, unpacked on the executors into one row per CSV record.
 
-A zip cannot be split, so this scales with the number of releases. One very large release is
-better extracted and read with ``schedule_csv``.
+A zip cannot be entered in the middle, but skipping a record is far cheaper than converting it.
+So a large zip goes to several tasks, each of which converts its own share of the records.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tramlake.runtime import ship_with_tasks, spread
+from tramlake.runtime import is_small, ship_with_tasks, spread
 from tramlake.schemas import Schema, ddl
 
 ZIP_RECORDS: Schema = {
@@ -31,6 +31,10 @@ ZIP_RECORDS: Schema = {
     "unreadable": "boolean",
 }
 
+ZIP_BYTES_PER_TASK = 2 << 20
+
+# Beyond this, skipping takes longer than converting and more tasks no longer help.
+_MOST_SHARES = 16
 _BATCH_RECORDS = 10_000
 _LONGEST_FIELD = 2**31 - 1
 _ZIP_DAMAGE = (
@@ -54,24 +58,30 @@ def _open_intact(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
-def _csv_records(archive: zipfile.ZipFile, member: str) -> Iterator[dict[str, str | None]]:
+def _csv_records(
+    archive: zipfile.ZipFile, member: str, share: int, shares: int
+) -> Iterator[tuple[int, dict[str, str | None]]]:
     with io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace", newline="") as text:
         lines = filter(None, csv.reader(text))
         header = next(lines, [])
-        for fields in lines:
+        for record_no, fields in islice(enumerate(lines, start=1), share, None, shares):
             named = zip_longest(header, fields[: len(header)])
-            yield {name: field or None for name, field in named}
+            yield record_no, {name: field or None for name, field in named}
 
 
-def _zip_rows(zip_id: int, content: bytes, members: Collection[str] | None) -> Iterator[tuple]:
+def _zip_rows(
+    members: Collection[str] | None, zip_id: int, content: bytes, share: int, shares: int
+) -> Iterator[tuple]:
     archive = _open_intact(content)
     if archive is None:
-        yield zip_id, None, None, None, True
+        if share == 0:
+            yield zip_id, None, None, None, True
         return
     for member in dict.fromkeys(archive.namelist()):
         if member.endswith(".txt") and (members is None or member in members):
-            yield zip_id, member, 0, None, False
-            for record_no, record in enumerate(_csv_records(archive, member), start=1):
+            if share == 0:
+                yield zip_id, member, 0, None, False
+            for record_no, record in _csv_records(archive, member, share, shares):
                 yield zip_id, member, record_no, record, False
 
 
@@ -82,21 +92,30 @@ def _unpack(
     rows = (
         row
         for batch in batches
-        for zip_id, content in zip(*batch.columns)
-        for row in _zip_rows(zip_id.as_py(), content.as_py(), members)
+        for assignment in zip(*batch.columns)
+        for row in _zip_rows(members, *(value.as_py() for value in assignment))
     )
     while chunk := list(islice(rows, _BATCH_RECORDS)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def unpack_with_headers(zips: DataFrame, members: Collection[str] | None = None) -> DataFrame:
+def unpack_with_headers(
+    zips: DataFrame,
+    members: Collection[str] | None = None,
+    bytes_per_task: int = ZIP_BYTES_PER_TASK,
+) -> DataFrame:
     """Like ``unpack_schedules``, plus a row with ``record_no`` 0 for each member.
 
     That row tells a member without records from a missing one.
     """
+    shares = f"least(length(content) DIV {bytes_per_task} + 1, {_MOST_SHARES})"
+    assignments = zips.selectExpr(
+        "zip_id", "content", f"explode(sequence(0, {shares} - 1)) AS share", f"{shares} AS shares"
+    )
+    dealt = spread(assignments) if is_small(assignments) else assignments.hint("rebalance")
     schema = StructType.fromDDL(ddl(ZIP_RECORDS))
     unpack = partial(_unpack, to_arrow_schema(schema), members and set(members))
-    return spread(zips).select("zip_id", "content").mapInArrow(unpack, schema)
+    return dealt.mapInArrow(unpack, schema)
 
 
 def unpack_schedules(zips: DataFrame, members: Collection[str] | None = None) -> DataFrame:

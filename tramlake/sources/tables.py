@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 MOST_APPENDS_PER_WEEK = 60
 
+_MERGED = "merged-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -118,9 +119,9 @@ class StoredTable:
         present = set(rows.columns)
         return rows.selectExpr(*(f"`{name}`" for name in self.schema if name in present))
 
-    def _write(self, rows: DataFrame) -> Staged:
+    def _write(self, rows: DataFrame, prefix: str = "w") -> Staged:
         written = Observation()
-        folder = f"{self._data}/write=w{uuid.uuid4().hex}"
+        folder = f"{self._data}/write={prefix}{uuid.uuid4().hex}"
         self._sort(rows.observe(written, F.expr("count(*) AS row_count"))).write.save(
             self.root.path_of(folder),
             format=self.file_format,
@@ -186,11 +187,18 @@ class WeeklyTable(StoredTable):
         return self.scan_weeks(self.weeks()[-1:])
 
     def merge_appends(self, most_per_week: int = MOST_APPENDS_PER_WEEK) -> None:
-        """Rewrite the weeks that consist of too many appends, so that reading them stays cheap."""
-        appends = Counter(map(self.week_of, self.folders()))
-        if crowded := [week for week, count in appends.items() if count > most_per_week]:
-            folders = self.week_folders(crowded)
-            self.rewrite(folders, self.scan(folders))
+        """Merge a week's appends once there are too many, so that reading it stays cheap.
+
+        What has been merged is left alone afterwards, so each row is rewritten only once.
+        """
+        appends = defaultdict(list)
+        for folder in self.folders():
+            if f"/write={_MERGED}" not in folder:
+                appends[self.week_of(folder)].append(folder)
+        for folders in appends.values():
+            if len(folders) > most_per_week:
+                rows = self._distribute(self._own_columns(self.scan(folders)))
+                self.publish(self._write(rows, _MERGED).folders, folders)
 
     def stage_in_files(
         self, rows: DataFrame, files: Mapping[date, int], key: Sequence[str]
