@@ -129,6 +129,17 @@ def test_drifting_types_are_converted_or_become_null(spark, tmp_path):
     assert_same_rows(skipped, [(f"{FOLDER}/e.parquet", "unreadable")])
 
 
+def test_one_bad_value_does_not_blank_its_column_but_broken_text_is_damage(spark, tmp_path):
+    # Bytes that are not UTF-8, passed off as text on purpose.
+    garbled = pa.array([b"\xff"]).view(pa.string())
+    odd = parquet_of(stop_id=["007", "A1"], active=[0.0, math.nan], route_id=[math.nan, 40.0])
+    stored = objects(spark, a=odd, b=parquet_of(vehicle_id=garbled))
+    rows, skipped = union_archives(stored, f"{tmp_path}/rows", f"{tmp_path}/skipped")
+    expected = [(7, False, None), (None, None, "40")]
+    assert_same_rows(rows.select("stop_id", "active", "route_id"), expected)
+    assert_same_rows(skipped, [(f"{FOLDER}/b.parquet", "unreadable")])
+
+
 def test_preview_spans_row_groups_and_short_objects(spark):
     stored = objects(spark, a=parquet_of(id=[5, 6, 7]), b=parquet_of(id=[9]))
     previews = archive_file_samples(stored)

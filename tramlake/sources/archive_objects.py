@@ -43,7 +43,7 @@ def _is_text(kind: pa.DataType) -> bool:
 
 
 def _as_integer(values: pa.Array, target: pa.DataType) -> pa.Array:
-    """Null for what is NaN, fractional or too large."""
+    """Null for what is fractional or too large."""
     numbers = values.fill_null(0).to_numpy()
     limit = 2 ** (target.bit_width - 1)
     is_given = values.is_valid().to_numpy(zero_copy_only=False)
@@ -63,11 +63,17 @@ def _as_time(values: pa.Array, target: pa.DataType) -> pa.Array:
 def _convert(values: pa.Array, target: pa.DataType) -> pa.Array:
     """A stored column in the wanted type; all null if it holds nothing of that kind."""
     kind = values.type
-    is_number = pa.types.is_integer(kind) or pa.types.is_floating(kind)
+    if kind == target:
+        return values
+    if pa.types.is_floating(kind) and not pa.types.is_floating(target):
+        values = pc.if_else(pc.is_nan(values), None, values)
+    elif _is_text(kind) and pa.types.is_integer(target):
+        is_whole = pc.match_substring_regex(values, "^-?[0-9]{1,18}$")
+        values = pc.if_else(is_whole, values, None).cast(pa.int64())
+
+    is_number = pa.types.is_integer(values.type) or pa.types.is_floating(values.type)
     is_time = pa.types.is_timestamp(kind) or pa.types.is_date(kind)
     try:
-        if kind == target:
-            return values
         if pa.types.is_integer(target) and is_number:
             return _as_integer(values, target)
         if pa.types.is_timestamp(target):
@@ -90,8 +96,10 @@ def _conformed(columns: dict[str, pa.Array], rows: int, schema: pa.Schema) -> pa
 def _open_intact(content: pa.Buffer) -> pq.ParquetFile | None:
     """Decode every page first, so that an object gives either all its rows or none."""
     try:
-        file = pq.ParquetFile(pa.BufferReader(content))
-        rows = sum(len(batch) for batch in file.iter_batches(_BATCH_ROWS, use_threads=False))
+        file, rows = pq.ParquetFile(pa.BufferReader(content)), 0
+        for batch in file.iter_batches(_BATCH_ROWS, use_threads=False):
+            batch.validate(full=True)
+            rows += len(batch)
         return file if rows == file.metadata.num_rows else None
     except _PARQUET_DAMAGE:
         return None
