@@ -7,7 +7,8 @@ gathered. In between, each task contracts the edges it happens to hold, which sa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,19 +36,26 @@ def _contract(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes.take(children), "root": nodes.take(parent[children])})
 
 
-def _contract_in_tasks(edges: DataFrame, edges_at_once: int) -> DataFrame:
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            while sum(map(len, held)) >= edges_at_once:
-                table = pa.Table.from_batches(held)
-                yield from _contract(table.slice(0, edges_at_once)).to_batches()
-                held = table.slice(edges_at_once).to_batches()
-        if sum(map(len, held)):
-            yield from _contract(pa.Table.from_batches(held)).to_batches()
+def spanning_edges(
+    batches: Iterable[pa.RecordBatch], edges_at_once: int = EDGES_PER_CONTRACTION
+) -> Iterator[pa.RecordBatch]:
+    """Thin a task's stream of (``node``, ``root``) edges without changing what they connect."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        while size >= edges_at_once:
+            table = pa.Table.from_batches(held)
+            yield from _contract(table.slice(0, edges_at_once)).to_batches()
+            held, size = table.slice(edges_at_once).to_batches(), size - edges_at_once
+    if size:
+        yield from _contract(pa.Table.from_batches(held)).to_batches()
+
 
+def _contract_in_tasks(edges: DataFrame, edges_at_once: int) -> DataFrame:
     kind = edges.dtypes[0][1]
+    shrink = partial(spanning_edges, edges_at_once=edges_at_once)
     return edges.mapInArrow(shrink, f"node {kind}, root {kind}")
 
 
