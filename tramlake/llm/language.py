@@ -40,13 +40,13 @@ class _GramCounts:
         digit = {code: number for number, code in enumerate(letters, _EDGE + 1)}
         symbols = chunk.translate(lambda c: digit[lower_code(c)] if c.isalpha() else _EDGE, np.int64)
 
-        # An n-gram stays within one word: nothing follows its closing edge.
-        second = shifted(symbols, -1)
-        third = np.where(second > _EDGE, shifted(symbols, -2), 0)
+        # A text opens with the edge before it, and nothing follows the closing edge of a word.
+        first, second = np.roll(symbols, 1), symbols
+        third = np.where(second > _EDGE, shifted(symbols, -1), 0)
         keys = np.repeat(group_of_text.astype(np.int64), np.diff(chunk.ends, prepend=0))
-        for place in (symbols, second, third):
+        for place in (first, second, third):
             keys = keys << self._bits | place
-        keys = np.sort(keys[(symbols > _EDGE) | (second > _EDGE)])
+        keys = np.sort(keys[(first > _EDGE) | (second > _EDGE)])
         firsts = group_starts(keys)
         self.keys, self.counts = self._with_prefixes(keys[firsts], np.diff(firsts, append=len(keys)))
         self.groups = self.keys >> _LONGEST_GRAM * self._bits
