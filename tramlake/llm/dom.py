@@ -49,6 +49,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MODIFIER = re.compile(r"\b(?:has|is|no|with|without)[-_]\S*")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_TAGS = {tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE) for tag in TEXTLESS_TAGS}
 
@@ -191,6 +192,6 @@ class Page:
 def _naming(attributes: str) -> tuple[frozenset[str], bool]:
     """The words of an element's class, id and role, without numbers, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    named = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_hidden = "hidden" in values or bool(_UNSEEN.search(values.get("style", "")))
     return frozenset(map(str.lower, _NAME_PART.findall(named))), is_hidden
