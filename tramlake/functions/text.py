@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Spark's casts also take tabs, "NaN", "1d" and hexadecimal, so the spelling is checked first.
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
-_DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})? *\z"
+_DECIMAL = r"^ *[+-]?(0*[0-9]{1,200}(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})? *\z"
 _SPELLINGS = {"int": _INTEGER, "double": _DECIMAL}
 
 

@@ -1,4 +1,4 @@
-"""Extracted schedule files, read with Spark's CSV source and bound by header name."""
+"""Extracted schedule files, read by many tasks each and bound by header name."""
 
 from __future__ import annotations
 
@@ -8,14 +8,16 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tramlake.functions.text import parse_as
-from tramlake.runtime import SMALL_INPUT_BYTES
 from tramlake.schemas import SCHEDULE_FILES, Schema
+from tramlake.sources.csv_records import data_records, has_quoted_line_break
 from tramlake.sources.files import Folder
 
 _BYTE_ORDER_MARK = "\ufeff"
 _HEADER_READERS = 32
+_DIALECT = {"escape": '"'}
 
 
 def _files_by_header(folder: Folder) -> dict[tuple[str, ...], list[str]]:
@@ -30,47 +32,35 @@ def _files_by_header(folder: Folder) -> dict[tuple[str, ...], list[str]]:
     return groups
 
 
-def _has_quoted_line_break(spark: SparkSession, paths: list[str]) -> bool:
-    """A line that ends inside a quoted field has an odd number of quotes."""
-    quotes = """(octet_length(value) - octet_length(replace(value, '"')))"""
-    return not spark.read.text(paths).where(f"getbit({quotes}, 0) = 1").isEmpty()
-
-
 def _scan(
-    spark: SparkSession, paths: list[str], header: tuple[str, ...], schema: Schema, split: bool
+    spark: SparkSession, paths: list[str], header: tuple[str, ...], schema: Schema
 ) -> DataFrame:
+    """One parser reads all records. Lines are first joined to records only if any need it."""
     fields = [f"field_{position}" for position in range(len(header))]
-    records = spark.read.csv(
-        paths,
-        schema=", ".join(f"{field} string" for field in fields),
-        header=True,
-        escape='"',
-        multiLine=not split,
-    )
+    columns = ", ".join(f"{field} string" for field in fields)
+    if has_quoted_line_break(spark, paths):
+        parsed = F.from_csv("record", columns, _DIALECT).alias("parsed")
+        records = data_records(spark, paths).select(parsed).select("parsed.*")
+    else:
+        records = spark.read.csv(paths, columns, header=True, **_DIALECT)
     texts = {name: f"nullif({field}, '')" for name, field in zip(header, fields)}
     return records.select(
         *(parse_as(texts.get(name, "string(NULL)"), schema[name]).alias(name) for name in schema)
     )
 
 
-def read_schedule_csv(
-    spark: SparkSession, release_dir: str, table: str, split_above: int = SMALL_INPUT_BYTES
-) -> DataFrame | None:
+def read_schedule_csv(spark: SparkSession, release_dir: str, table: str) -> DataFrame | None:
     """Read ``TABLE.txt``, one CSV file or a folder of them, as typed columns.
 
     Columns may come in any order, in each file its own. A missing column is null, and a missing
-    file gives ``None``. Text stays as written, apart from empty fields, which are null.
-
-    Files of more than ``split_above`` bytes are each read by many tasks, unless a quoted line
-    break makes it unsafe to start in the middle.
+    file gives ``None``. Line ends may be mixed, and blank lines are skipped. Text stays as written,
+    quoted line breaks included, apart from empty fields, which are null.
     """
     folder = Folder(spark, f"{release_dir}/{table}.txt")
     if not folder.exists():
         return None
-    scans = []
-    for header, names in _files_by_header(folder).items():
-        paths = [folder.path_of(name) for name in names]
-        is_large = any(folder.size(name) > split_above for name in names)
-        split = is_large and not _has_quoted_line_break(spark, paths)
-        scans.append(_scan(spark, paths, header, SCHEDULE_FILES[table], split))
+    scans = [
+        _scan(spark, [folder.path_of(name) for name in names], header, SCHEDULE_FILES[table])
+        for header, names in _files_by_header(folder).items()
+    ]
     return reduce(DataFrame.unionByName, scans) if scans else None
