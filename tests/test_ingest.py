@@ -1,9 +1,11 @@
 """Decoding polls, checking positions and appending them to the hot table."""
 
+import os
 import re
 import struct
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -12,16 +14,18 @@ from tests.builders import POLLED_AT, POLLED_EPOCH, at, entity, frame, payload,
 from tests.compare import assert_same_rows, records, table_records
 from tramlake.jobs.ingest import (
     backfill_positions,
+    ingest_files,
     ingest_positions,
     publish_live_map,
     quarantine_table,
 )
-from tramlake.operators.feed_health import feed_freshness
+from tramlake.operators.feed_health import feed_freshness, position_quality_daily
 from tramlake.operators.positions import assign_position_ids, ingest_report, late_arrivals
 from tramlake.plans.ingestion import queries
 from tramlake.schemas import HOME_TIME_ZONE
 from tramlake.sources.feed import decode_feeds
-from tramlake.sources.tables import hot_table
+from tramlake.sources.inputs import read_table
+from tramlake.sources.tables import FOLDERS_PER_MERGE, hot_table
 
 # Damaged payloads, made up for these tests.
 ERROR_PAGE = b"<html><body>503 Service Unavailable</body></html>"
@@ -323,6 +327,53 @@ def test_live_map_reads_only_the_newest_week(spark, tmp_path):
     lookups = frame(spark, "stops", []), frame(spark, "routes", [])
     shown = publish_live_map(str(tmp_path / "hot"), *lookups, str(tmp_path / "map"))
     assert all("2026-01-12" in path for path in shown.inputFiles())
-    exported = "".join(path.read_text() for path in tmp_path.glob("map/data/*/*.json"))
+    exported = "".join(path.read_text() for path in tmp_path.glob("map/current/*.json"))
     assert '{"timestamp":"2026-01-12T10:00:00","vehicle_id":"new","route_id":null' in exported
     assert len(exported.splitlines()) == 1
+
+
+def test_whole_quarantine_holds_the_feeds_own_text(spark, sample_dir, tmp_path):
+    larger_dir, expected = str(Path(sample_dir).with_name("sf0.1")), []
+    for row in table_records(larger_dir, "feed_polls"):
+        try:
+            entities = read_wire(row["payload"], NESTED).get(2, [])
+        except (StopIteration, KeyError):
+            expected.append((row["poll_id"], None, "malformed_payload", None, None))
+            continue
+        for index, sent in ((index, e[4][-1]) for index, e in enumerate(entities) if 4 in e):
+            if isinstance(reason := expected_position(sent), str):
+                ids = sent.get(8, [{}])[-1].get(1), sent.get(7)
+                texts = (values and values[-1].decode() for values in ids)
+                expected.append((row["poll_id"], index, reason, *texts))
+    ingest_positions(read_table(spark, larger_dir, "feed_polls"), str(tmp_path), "all")
+    rejects = quarantine_table(spark, str(tmp_path)).read()
+    assert_same_rows(rejects.drop("source", "polled_at", "content"), expected)
+
+
+def test_raw_file_ids_rise_with_landing_time_and_survive_redelivery(spark, tmp_path):
+    def land_and_ingest(minutes):
+        for minute in minutes:
+            file, epoch = tmp_path / "feed" / f"{59 - minute}.pb", POLLED_EPOCH + 60 * minute
+            file.write_bytes(payload(entity("v", epoch)))
+            os.utime(file, (epoch, epoch))
+        files = spark.read.load(str(tmp_path / "feed"), "binaryFile")
+        return ingest_files(files, str(tmp_path / "hot"), str(minutes)).written
+
+    (tmp_path / "feed").mkdir()
+    assert [land_and_ingest(minutes) for minutes in (range(40), range(40, 60), [])] == [40, 20, 0]
+    positions = hot_table(spark, str(tmp_path / "hot")).read()
+    assert [row.poll_id for row in positions.orderBy("timestamp").collect()] == [*range(1, 61)]
+    days = position_quality_daily(positions, frame(spark, "stops", []), frame(spark, "trips", []))
+    assert_same_rows(days.select("row_count", "late_rows"), [(60, 0)])
+
+
+def test_both_tables_merge_their_appends_and_still_refuse_repeats(spark, tmp_path):
+    def ingest_one(poll_id, batch_id):
+        polls = frame(spark, "feed_polls", [poll(poll_id, payload(entity("v"), entity(None)))])
+        return ingest_positions(polls, str(tmp_path), batch_id)
+
+    for number in range(FOLDERS_PER_MERGE):
+        assert ingest_one(number, str(number)) == (1, 1)
+    assert ingest_one(3, "again") == (0, 0)
+    for table in (hot_table(spark, str(tmp_path)), quarantine_table(spark, str(tmp_path))):
+        assert (len(table.folders()), table.read().count()) == (1, FOLDERS_PER_MERGE)

@@ -82,12 +82,19 @@ def test_only_weeks_of_many_appends_are_merged(spark, tmp_path):
     for day in ["2026-01-05"] * 3 + ["2026-01-12"] * 2:
         table.append(frame(spark, "vehicles", [report("v", day)]))
     before = table.read()
-    table.merge_appends(most_per_week=2)
+    table.merge_appends(folders_per_merge=3)
     assert [len(table.week_folders([week])) for week in table.weeks()] == [1, 2]
     assert_same_rows(table.read(), before)
-    merged = table.week_folders([date(2026, 1, 5)])
-    table.merge_appends(most_per_week=0)
-    assert table.week_folders([date(2026, 1, 5)]) == merged
+
+
+def test_merged_folders_rise_in_tiers_and_remember_their_highest_key(spark, tmp_path):
+    table = hot_table(spark, str(tmp_path))
+    for key in range(1, 8):
+        table.append(frame(spark, "vehicles", [report("v", "2026-01-05", id=key)]))
+        table.merge_appends(folders_per_merge=2)
+    sizes = sorted(table.scan([folder]).count() for folder in table.folders())
+    assert sizes == [1, 2, 4]
+    assert [len(table.folders_reaching(key)) for key in (4, 5, 7, 8)] == [3, 2, 1, 0]
 
 
 def test_tables_of_a_set_are_published_together(spark, tmp_path):

@@ -38,6 +38,11 @@ def local_time(epoch_seconds: str, time_zone: str) -> Column:
     return F.expr(_EPOCH) + F.expr(_SECOND) * wall_seconds
 
 
+def utc_time(time: str) -> Column:
+    """An instant as wall time in UTC, to the microsecond."""
+    return F.expr(f"{_EPOCH} + {_MICROSECOND} * unix_micros({time})")
+
+
 def has_time(time: str = "timestamp") -> Column:
     """False for reports that came without a time, which are stored as the last day of 1969."""
     return F.expr(f"{time} >= {_EPOCH}")
@@ -81,6 +86,13 @@ def nearest_day_offset(seconds: str) -> Column:
     return F.expr(f"pmod(({seconds}) + {half_day}, {SECONDS_PER_DAY}) - {half_day}")
 
 
+def nearest_occurrence(seconds: str, time: str) -> Column:
+    """A timetable time on the day that puts it within [-12 hours, 12 hours) of ``time``."""
+    day = SECONDS_PER_DAY * 1_000_000
+    ahead = f"({seconds}) * 1000000L - {_microseconds(_EPOCH, time)}"
+    return F.expr(f"{time} + {_MICROSECOND} * (pmod({ahead} + {day // 2}, {day}) - {day // 2})")
+
+
 def timetable_seconds(text: str) -> Column:
     """``H:MM:SS`` or ``HH:MM:SS`` as seconds, else null. Hours pass 24 after midnight."""
     return F.expr(

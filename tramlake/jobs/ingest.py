@@ -3,33 +3,41 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramlake.functions.clock import utc_time, week_start
 from tramlake.operators import fleet
+from tramlake.operators.ordering import numbered
 from tramlake.operators.positions import (
+    REJECT_KEY,
     REJECTS,
     accepted_positions,
     check_entities,
-    malformed_polls,
+    check_feeds,
     refused_positions,
-    vehicle_entities,
 )
 from tramlake.runtime import run_together, spread
-from tramlake.schemas import HOME_TIME_ZONE, POSITION_KEY
+from tramlake.schemas import HOME_TIME_ZONE, POSITION_KEY, Schema
 from tramlake.sources.feed import decode_feeds
 from tramlake.sources.json_lines import export_json
-from tramlake.sources.tables import Staged, StoredTable, WeeklyTable, hot_table
-from tramlake.sources.versions import Batch
+from tramlake.sources.tables import Staged, StoredTable, WeeklyTable, hot_table, partition_of
+from tramlake.sources.versions import Batch, ConflictError, current_version
 
 log = logging.getLogger(__name__)
 
-# Live polls and backlog polls are numbered independently, so their ids are kept apart.
+# Live polls, backlog polls and raw files are numbered independently, so their ids are kept apart.
 LIVE_SOURCE = 0
 BACKLOG_SOURCE = 1
+FILE_SOURCE = 2
+
+_LANDED_FILES: Schema = {"landed_at": "timestamp_ntz", "path": "string", "poll_id": "bigint"}
+_FILE_KEY = ["landed_at", "path"]
+_POLL_COUNTER = "polls"
 
 
 class IngestResult(NamedTuple):
@@ -41,39 +49,49 @@ class IngestResult(NamedTuple):
 
 def quarantine_table(spark: SparkSession, table_path: str) -> StoredTable:
     """The polls and positions that the table at ``table_path`` refused, with the reasons."""
-    return StoredTable(spark, f"{table_path}/quarantine", REJECTS)
+    return StoredTable(spark, f"{table_path}/quarantine", REJECTS, rising_key="poll_id")
 
 
 def _as_batch(batch_id: Batch | str) -> Batch:
     return Batch(batch_id) if isinstance(batch_id, str) else batch_id
 
 
-def _without_stored_keys(staged: Staged, table: WeeklyTable) -> Staged:
+def _without_stored_keys(staged: Staged, table: StoredTable, key: Sequence[str]) -> Staged:
     """Stage the rows anew in the rare case that the table already holds some of them.
 
-    Ids rise with the polls, so the range of the new ids rules out nearly all stored row groups.
+    Keys rise with the polls, so the least new one rules out nearly all folders and row groups.
     """
-    same_weeks = table.week_folders(table.weeks_in(staged.folders))
-    if not same_weeks:
+    partitions = {partition_of(folder) for folder in staged.folders}
+    reaching = table.folders_reaching(staged.lowest)
+    folders = [folder for folder in reaching if partition_of(folder) in partitions]
+    if not folders:
         return staged
-    new = table.scan(staged.folders)
-    in_range = F.col("id") >= new.selectExpr("min(id)").scalar()
-    stored = table.scan(same_weeks).where(in_range).select(*POSITION_KEY)
-    if not stored.join(new, POSITION_KEY, "left_semi").count():
+    new = table.scan(staged.folders).alias("new")
+    stored = table.scan(folders).where(F.col(table.rising_key) >= staged.lowest).alias("stored")
+    same_key = F.expr(" AND ".join(f"new.{name} <=> stored.{name}" for name in key))
+    if not stored.join(new, same_key, "left_semi").count():
         return staged
-    return table.stage(new.join(stored, POSITION_KEY, "left_anti"))
+    return table.stage(new.join(stored, same_key, "left_anti"))
+
+
+def _append_unseen(rows: DataFrame, table: StoredTable, key: Sequence[str], batch: Batch) -> int:
+    if table.includes(batch):
+        return 0
+    staged = _without_stored_keys(table.stage(rows), table, key)
+    if not table.publish(staged.folders, (), batch):
+        return 0
+    table.merge_appends()
+    return staged.row_count
 
 
 def append_positions(positions: DataFrame, table_path: str, batch_id: Batch | str) -> int:
     """Append rows to the weeks of their own times, and return how many were new.
 
-    A replayed batch is skipped, and so is any row whose key another batch has delivered.
+    A replayed batch is skipped, and so is any row whose key another batch has delivered. Appends
+    are merged as they pile up, so a batch costs as much at the end of a week as at its start.
     """
-    table, batch = hot_table(positions.sparkSession, table_path), _as_batch(batch_id)
-    if table.includes(batch):
-        return 0
-    staged = _without_stored_keys(table.stage(positions), table)
-    return staged.row_count if table.publish(staged.folders, (), batch) else 0
+    table = hot_table(positions.sparkSession, table_path)
+    return _append_unseen(positions, table, POSITION_KEY, _as_batch(batch_id))
 
 
 def _is_replay(spark: SparkSession, table_path: str, batch: Batch) -> bool:
@@ -84,9 +102,10 @@ def _is_replay(spark: SparkSession, table_path: str, batch: Batch) -> bool:
 def _store(accepted: DataFrame, refused: DataFrame, table_path: str, batch: Batch) -> IngestResult:
     """Each table notes the batch itself, so a stop between the two writes heals on replay."""
     spark = accepted.sparkSession
+    quarantine = quarantine_table(spark, table_path)
     writes = [
         partial(append_positions, accepted, table_path, batch),
-        partial(quarantine_table(spark, table_path).append, refused.hint("rebalance"), batch),
+        partial(_append_unseen, refused.hint("rebalance"), quarantine, REJECT_KEY, batch),
     ]
     written, rejected = run_together(spark, writes)
     log.info("wrote %d positions to %s and quarantined %d", written, table_path, rejected)
@@ -100,19 +119,55 @@ def _each_poll_once(polls: DataFrame) -> DataFrame:
 
 
 def ingest_positions(
-    polls: DataFrame, table_path: str, batch_id: Batch | str, time_zone: str = HOME_TIME_ZONE
+    polls: DataFrame,
+    table_path: str,
+    batch_id: Batch | str,
+    time_zone: str = HOME_TIME_ZONE,
+    source: int = LIVE_SOURCE,
 ) -> IngestResult:
     """Decode polls, append their positions and quarantine what is malformed or does not fit."""
     batch = _as_batch(batch_id)
     if _is_replay(polls.sparkSession, table_path, batch):
         return IngestResult(0, 0)
-    feeds = decode_feeds(spread(_each_poll_once(polls))).persist()
+    feeds = decode_feeds(spread(_each_poll_once(polls)))
+    checked = check_feeds(feeds, time_zone, source).persist()
     try:
-        checked = check_entities(vehicle_entities(feeds), time_zone, LIVE_SOURCE)
-        refused = refused_positions(checked).unionByName(malformed_polls(feeds))
-        return _store(accepted_positions(checked), refused, table_path, batch)
+        return _store(accepted_positions(checked), refused_positions(checked), table_path, batch)
     finally:
-        feeds.unpersist()
+        checked.unpersist()
+
+
+def _poll_numbers(files: DataFrame, table_path: str) -> DataFrame:
+    """Count new files on in landing order, and look up the numbers of those seen before."""
+    register = WeeklyTable(files.sparkSession, f"{table_path}/landed", _LANDED_FILES, "landed_at")
+    last = current_version(register.root).batches.get(_POLL_COUNTER, 0)
+    weeks = files.agg(F.collect_set(week_start("landed_at"))).first()[0]
+    new = files.select(*_FILE_KEY).distinct().join(register.scan_weeks(weeks), _FILE_KEY, "anti")
+    counted = numbered(new, [], _FILE_KEY, "poll_id", bounded_by=files.select(*_FILE_KEY))
+    staged = register.stage(counted.withColumn("poll_id", F.col("poll_id") + last))
+    counter = Batch(_POLL_COUNTER, last + staged.row_count)
+    if staged.row_count and not register.publish(staged.folders, (), counter):
+        raise ConflictError(f"another job is numbering the files of {table_path}")
+    register.merge_appends()
+    return register.scan_weeks(weeks)
+
+
+def ingest_files(
+    files: DataFrame, table_path: str, batch_id: Batch | str, time_zone: str = HOME_TIME_ZONE
+) -> IngestResult:
+    """Ingest ``binaryFile`` rows of responses that were saved as ``FEED/NAME``.
+
+    A register beside the table numbers the files, so that position ids rise with landing time and
+    are the same whenever a file is delivered again. One job at a time may feed a table this way.
+    """
+    landed = files.withColumn("landed_at", utc_time("modificationTime"))
+    polls = landed.join(_poll_numbers(landed, table_path), _FILE_KEY).selectExpr(
+        "poll_id",
+        "split_part(path, '/', -2) AS feed",
+        "modificationTime AS polled_at",
+        "content AS payload",
+    )
+    return ingest_positions(polls, table_path, batch_id, time_zone, FILE_SOURCE)
 
 
 def backfill_positions(

@@ -16,6 +16,7 @@ LONGEST_ID = 50
 LATE_AFTER_SECONDS = 300
 
 REJECTS: Schema = {
+    "source": "int",
     "poll_id": "bigint",
     "entity_index": "int",
     "reason": "string",
@@ -24,6 +25,7 @@ REJECTS: Schema = {
     "polled_at": "timestamp",
     "content": "binary",
 }
+REJECT_KEY = ["source", "poll_id", "entity_index"]
 
 _NARROWED = ["direction_id", "current_stop_sequence", "current_status", "occupancy"]
 _SOURCE_BITS, _POLL_BITS, _ENTITY_BITS = 4, 38, 20
@@ -115,13 +117,39 @@ def assign_position_ids(flat: DataFrame, source: int = 0) -> DataFrame:
     return flat.withColumn("id", F.expr(position_id))
 
 
+def _checked(entities: DataFrame, time_zone: str, source: int) -> DataFrame:
+    conformed = conform_positions(entities.withColumns(_position_columns(time_zone)))
+    originals = {
+        "source": F.lit(source),
+        "raw_vehicle_id": F.expr("vehicle.vehicle.id"),
+        "content": F.expr("if(reject_reason IS NULL, NULL, binary(to_json(vehicle)))"),
+    }
+    return assign_position_ids(conformed, source).withColumns(originals).drop("vehicle")
+
+
 def check_entities(
     entities: DataFrame, time_zone: str = HOME_TIME_ZONE, source: int = 0
 ) -> DataFrame:
-    """Flatten, conform and number vehicle positions, keeping the original in ``vehicle``."""
+    """Flatten, conform and number vehicle positions. A refused one is kept as JSON ``content``."""
     origin = ["poll_id", "entity_index", "polled_at", "vehicle"]
-    conformed = conform_positions(flatten_positions(entities, time_zone, origin))
-    return assign_position_ids(conformed, source)
+    return _checked(entities.where("vehicle IS NOT NULL").select(*origin), time_zone, source)
+
+
+def check_feeds(feeds: DataFrame, time_zone: str = HOME_TIME_ZONE, source: int = 0) -> DataFrame:
+    """Like :func:`check_entities` for decoded polls, plus a refused row for each malformed one."""
+    entities = feeds.selectExpr(
+        "poll_id",
+        "polled_at",
+        "entities IS NULL AS is_malformed",
+        "malformed_payload",
+        "posexplode_outer(entities.vehicle) AS (entity_index, vehicle)",
+    ).where("is_malformed OR vehicle IS NOT NULL")
+    malformed = {
+        "reject_reason": F.expr("if(is_malformed, 'malformed_payload', reject_reason)"),
+        "content": F.expr("if(is_malformed, malformed_payload, content)"),
+    }
+    checked = _checked(entities, time_zone, source).withColumns(malformed)
+    return checked.drop("is_malformed", "malformed_payload")
 
 
 def accepted_positions(checked: DataFrame) -> DataFrame:
@@ -130,29 +158,9 @@ def accepted_positions(checked: DataFrame) -> DataFrame:
 
 
 def refused_positions(checked: DataFrame) -> DataFrame:
-    """Reject rows for the checked positions that the table refuses, with each as JSON."""
-    return checked.where("reject_reason IS NOT NULL").selectExpr(
-        "poll_id",
-        "entity_index",
-        "reject_reason AS reason",
-        "vehicle_id",
-        "raw_stop_id",
-        "polled_at",
-        "binary(to_json(vehicle)) AS content",
-    )
-
-
-def malformed_polls(feeds: DataFrame) -> DataFrame:
-    """Reject rows for the polls that could not be decoded, with their payloads."""
-    return feeds.where("entities IS NULL").selectExpr(
-        "poll_id",
-        "int(NULL) AS entity_index",
-        "'malformed_payload' AS reason",
-        "string(NULL) AS vehicle_id",
-        "string(NULL) AS raw_stop_id",
-        "polled_at",
-        "malformed_payload AS content",
-    )
+    """Reject rows for what the table refuses, with the feed's own vehicle and stop ids."""
+    renamed = {"reason": F.col("reject_reason"), "vehicle_id": F.col("raw_vehicle_id")}
+    return checked.where("reject_reason IS NOT NULL").withColumns(renamed).select(*REJECTS)
 
 
 def ingest_report(feeds: DataFrame, time_zone: str = HOME_TIME_ZONE) -> DataFrame:

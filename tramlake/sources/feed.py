@@ -137,14 +137,4 @@ def decode_feeds(polls: DataFrame) -> DataFrame:
     return polls.select(*FEED_POLLS).mapInArrow(partial(_decode, to_arrow_schema(schema)), schema)
 
 
-def polls_from_files(files: DataFrame) -> DataFrame:
-    """Turn ``binaryFile`` rows of responses saved as ``FEED/NAME`` into polls."""
-    return files.selectExpr(
-        "xxhash64(path) AS poll_id",
-        "split_part(path, '/', -2) AS feed",
-        "modificationTime AS polled_at",
-        "content AS payload",
-    )
-
-
 ship_with_tasks(__name__)

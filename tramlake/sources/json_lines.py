@@ -1,12 +1,20 @@
-"""Exports for map clients: one JSON object per line, with every key written out."""
+"""Exports for map clients: one JSON object per line, with every key written out.
+
+Clients read the files in ``PATH/current`` and need no library to find them. A new export is written
+beside that folder and then swapped in; the one that it replaces is kept under ``PATH/_replaced``.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.schemas import Schema, ddl
-from tramlake.sources.tables import StoredTable, schema_of
+from tramlake.sources.files import Folder
+
+CURRENT_EXPORT = "current"
 
 # JSON has no NaN or infinity, and clients expect ISO 8601 times with a fraction only if needed.
 _JSON_SPELLINGS = {
@@ -16,31 +24,24 @@ _JSON_SPELLINGS = {
 }
 
 
-class JsonExport(StoredTable):
-    """A folder of JSON lines that is replaced as a whole."""
-
-    file_format = "json"
-    write_options = {"ignoreNullFields": "false"}
-
-    def paths(self) -> list[str]:
-        """Where clients find the current export."""
-        return [self.root.path_of(folder) for folder in self.folders()]
-
-
-def export_json(rows: DataFrame, path: str) -> JsonExport:
-    """Publish ``rows`` as JSON lines under ``path``, in place of any earlier export."""
-    export = JsonExport(rows.sparkSession, path, schema_of(rows))
+def export_json(rows: DataFrame, path: str) -> str:
+    """Publish ``rows`` in place of any earlier export, and return the folder that clients read."""
+    folder, name = Folder(rows.sparkSession, path), uuid.uuid4().hex
     spelled = (
-        f"{_JSON_SPELLINGS.get(kind, '{0}').format(f'`{name}`')} AS `{name}`"
-        for name, kind in export.schema.items()
+        f"{_JSON_SPELLINGS.get(kind, '{0}').format(f'`{column}`')} AS `{column}`"
+        for column, kind in rows.dtypes
     )
-    export.replace(rows.selectExpr(*spelled))
-    return export
+    rows.selectExpr(*spelled).write.json(folder.path_of(f"_drafts/{name}"), ignoreNullFields=False)
+    if folder.exists(CURRENT_EXPORT):
+        folder.rename(CURRENT_EXPORT, f"_replaced/{name}")
+    if not folder.rename(f"_drafts/{name}", CURRENT_EXPORT):
+        raise OSError(f"could not publish {folder.path_of(CURRENT_EXPORT)}")
+    return folder.path_of(CURRENT_EXPORT)
 
 
 def audit_json_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Parse an export, adding each line's ``key_count`` and the ``null_count`` among its keys."""
-    lines = spark.read.text(JsonExport(spark, path, schema).paths())
+    lines = spark.read.text(Folder(spark, path).path_of(CURRENT_EXPORT))
     parsed = lines.select(
         F.from_json("value", ddl(schema)).alias("row"),
         F.expr("size(json_object_keys(value)) AS key_count"),

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from datetime import date
 from functools import partial
 from itertools import accumulate
@@ -18,44 +20,72 @@ from tramlake.functions import clock
 from tramlake.runtime import run_together
 from tramlake.schemas import ORPHANS, ROUTES, SCHEDULE_TABLES, STORED_POSITIONS, Schema, ddl
 from tramlake.sources.files import Folder
-from tramlake.sources.versions import DATA_FOLDER, Batch, Version, current_version, publish
+from tramlake.sources.versions import (
+    DATA_FOLDER,
+    Batch,
+    ConflictError,
+    Version,
+    current_version,
+    publish,
+)
 
 log = logging.getLogger(__name__)
 
-MOST_APPENDS_PER_WEEK = 60
+FOLDERS_PER_MERGE = 8
 
-_MERGED = "merged-"
+_TIER_AND_PARTITION = re.compile(r"/write=(?:tier(\d+)-)?[^/]*(.*)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Staged(NamedTuple):
-    """Rows that are written but not yet visible to readers."""
+    """Rows that are written but not yet visible to readers, and the least of their rising key."""
 
     folders: list[str]
     row_count: int
+    lowest: int | None = None
+
+
+def partition_of(folder: str) -> str:
+    """The part of a folder's name that says which partition it holds; empty if there are none."""
+    return _TIER_AND_PARTITION.search(folder)[2]
 
 
 class StoredTable:
     """A table with a declared schema. It reads as empty until something is published.
 
     Tables that are given a ``name`` can share one path, and with it one series of versions.
+    ``rising_key`` names an integer column whose highest value is noted for each folder, so that a
+    search for recent keys need not open old folders.
     """
 
-    file_format = "parquet"
-    write_options: Mapping[str, str] = {"compression": "snappy"}
     partition_schema: Schema = {}
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, name: str = "") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        name: str = "",
+        rising_key: str | None = None,
+    ) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = schema
+        self.rising_key = rising_key
         self._data = f"{DATA_FOLDER}/{name}" if name else DATA_FOLDER
+        self._highest_staged: dict[str, int] = {}
 
     def folders(self, version: Version | None = None) -> list[str]:
         """The table's folders in ``version``, by default the newest published one."""
         listed = (version or current_version(self.root)).folders
         return [folder for folder in listed if folder.startswith(f"{self._data}/write=")]
 
+    def folders_reaching(self, key: int | None) -> list[str]:
+        """The published folders that may hold a ``rising_key`` of ``key`` or more."""
+        version = current_version(self.root)
+        folders = self.folders(version)
+        return [name for name in folders if key is None or version.highest.get(name, key) >= key]
+
     def includes(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been published."""
         return batch is not None and current_version(self.root).includes(batch)
@@ -67,7 +97,7 @@ class StoredTable:
     def scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders, published or only staged."""
         columns = ddl({**self.schema, **self.partition_schema})
-        reader = self.spark.read.format(self.file_format).schema(columns)
+        reader = self.spark.read.format("parquet").schema(columns)
         return self._load(reader, folders).drop("write")
 
     def data_files(self, folders: Collection[str]) -> DataFrame:
@@ -92,7 +122,7 @@ class StoredTable:
         self, add: Collection[str] = (), drop: Collection[str] = (), batch: Batch | None = None
     ) -> bool:
         """Make staged folders visible and drop others, in one step."""
-        return publish(self.root, add, drop, batch)
+        return publish(self.root, add, drop, batch, self._highest_staged)
 
     def rewrite(self, folders: Collection[str], rows: DataFrame, batch: Batch | None = None) -> int:
         """Put ``rows`` in the place of ``folders``. Returns the rows written, 0 for a replay."""
@@ -109,6 +139,25 @@ class StoredTable:
         """Replace the whole table; ``rows`` may be derived from it. Returns their number."""
         return self.rewrite(self.folders(), rows, batch)
 
+    def merge_appends(self, folders_per_merge: int = FOLDERS_PER_MERGE) -> None:
+        """Merge a partition's folders of one tier into one of the next, once there are enough.
+
+        The folders to read, and the times a row is rewritten, so grow only with the logarithm of
+        the number of appends. A merge gives way to any job that changes the same folders first.
+        """
+        tiers = defaultdict(list)
+        for folder in self.folders():
+            tiers[_TIER_AND_PARTITION.search(folder).groups("0")].append(folder)
+        for (tier, _), folders in tiers.items():
+            if len(folders) >= folders_per_merge:
+                merged = self._write(self._merged(folders), f"tier{int(tier) + 1}-")
+                with suppress(ConflictError):
+                    self.publish(merged.folders, folders)
+
+    def _merged(self, folders: Collection[str]) -> DataFrame:
+        rows = self._own_columns(self.scan(folders))
+        return self._distribute(rows) if self.partition_schema else rows.hint("rebalance")
+
     def _load(self, reader: DataFrameReader, folders: Collection[str]) -> DataFrame:
         if not folders:
             return reader.load([]).limit(0)
@@ -122,14 +171,16 @@ class StoredTable:
     def _write(self, rows: DataFrame, prefix: str = "w") -> Staged:
         written = Observation()
         folder = f"{self._data}/write={prefix}{uuid.uuid4().hex}"
-        self._sort(rows.observe(written, F.expr("count(*) AS row_count"))).write.save(
-            self.root.path_of(folder),
-            format=self.file_format,
-            partitionBy=list(self.partition_schema),
-            **self.write_options,
+        key = self.rising_key or "int(NULL)"
+        measures = ["count(*) AS row_count", f"min({key}) AS lowest", f"max({key}) AS highest"]
+        self._sort(rows.observe(written, *map(F.expr, measures))).write.parquet(
+            self.root.path_of(folder), partitionBy=list(self.partition_schema), compression="snappy"
         )
-        row_count = written.get["row_count"]
-        return Staged(self._leaves(folder) if row_count else [], row_count)
+        seen = written.get
+        folders = self._leaves(folder) if seen["row_count"] else []
+        if seen["highest"] is not None:
+            self._highest_staged |= dict.fromkeys(folders, seen["highest"])
+        return Staged(folders, seen["row_count"], seen["lowest"])
 
     def _leaves(self, folder: str) -> list[str]:
         level = [folder]
@@ -156,8 +207,9 @@ class WeeklyTable(StoredTable):
         schema: Schema,
         time_column: str = "timestamp",
         name: str = "",
+        rising_key: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, name)
+        super().__init__(spark, path, schema, name, rising_key)
         self.time_column = time_column
 
     def weeks(self) -> list[date]:
@@ -186,20 +238,6 @@ class WeeklyTable(StoredTable):
         """The rows of the latest week, which is all that a query for "now" has to read."""
         return self.scan_weeks(self.weeks()[-1:])
 
-    def merge_appends(self, most_per_week: int = MOST_APPENDS_PER_WEEK) -> None:
-        """Merge a week's appends once there are too many, so that reading it stays cheap.
-
-        What has been merged is left alone afterwards, so each row is rewritten only once.
-        """
-        appends = defaultdict(list)
-        for folder in self.folders():
-            if f"/write={_MERGED}" not in folder:
-                appends[self.week_of(folder)].append(folder)
-        for folders in appends.values():
-            if len(folders) > most_per_week:
-                rows = self._distribute(self._own_columns(self.scan(folders)))
-                self.publish(self._write(rows, _MERGED).folders, folders)
-
     def stage_in_files(
         self, rows: DataFrame, files: Mapping[date, int], key: Sequence[str]
     ) -> Staged:
@@ -243,6 +281,35 @@ class IsoWeekTable(WeeklyTable):
         return date.fromisocalendar(int(values["iso_year"]), int(values["iso_week"]), 1)
 
 
+class FoldedTable(WeeklyTable):
+    """A weekly table that is changed by appending differences, so that writes stay small.
+
+    ``fold`` combines the stored rows of each key. It must give the same result if some of them
+    were folded before, because it runs on every read and whenever appends are merged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        time_column: str,
+        fold: Callable[[DataFrame], DataFrame],
+        name: str = "",
+    ) -> None:
+        super().__init__(spark, path, schema, time_column, name)
+        self.fold = fold
+
+    def differences(self, folders: Collection[str]) -> DataFrame:
+        """The rows of some folders as they are stored."""
+        return self._own_columns(super().scan(folders))
+
+    def scan(self, folders: Collection[str]) -> DataFrame:
+        """The folded rows of some folders."""
+        folded = self._own_columns(self.fold(self.differences(folders)))
+        return folded.withColumns(self._partition_values())
+
+
 class TableSet:
     """Tables that only make sense together, and are therefore published and read together."""
 
@@ -252,21 +319,22 @@ class TableSet:
         self._tables = {name: StoredTable(spark, path, schemas[name], name) for name in schemas}
         self._version = current_version(self.root)
 
-    def is_empty(self) -> bool:
-        """Whether no table has any rows."""
-        return not self._version.folders
+    def folders(self, name: str) -> list[str]:
+        """A table's folders, as of the version that this object was opened on or last published."""
+        return self._tables[name].folders(self._version)
 
     def read(self, name: str) -> DataFrame:
-        """One table, as of the version that this object was opened on or last published."""
-        table = self._tables[name]
-        return table.scan(table.folders(self._version))
+        """One table's rows."""
+        return self._tables[name].scan(self.folders(name))
 
-    def replace(self, frames: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace the named tables in one step and keep the others. Returns rows per table."""
+    def replace(
+        self, frames: Mapping[str, DataFrame], append_to: Collection[str] = ()
+    ) -> dict[str, int]:
+        """Replace or ``append_to`` the named tables in one step. Returns the rows written."""
         writes = (partial(self._tables[name].stage, rows) for name, rows in frames.items())
         staged = run_together(self.spark, writes)
         new = [folder for write in staged for folder in write.folders]
-        old = [folder for name in frames for folder in self._tables[name].folders(self._version)]
+        old = [folder for name in frames if name not in append_to for folder in self.folders(name)]
         publish(self.root, add=new, drop=old)
         self._version = current_version(self.root)
         row_counts = {name: write.row_count for name, write in zip(frames, staged)}
@@ -276,7 +344,7 @@ class TableSet:
 
 def hot_table(spark: SparkSession, path: str) -> WeeklyTable:
     """The recent position history, which ingestion appends to."""
-    return WeeklyTable(spark, path, STORED_POSITIONS)
+    return WeeklyTable(spark, path, STORED_POSITIONS, rising_key="id")
 
 
 def cold_archive(spark: SparkSession, path: str) -> IsoWeekTable:

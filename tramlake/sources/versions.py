@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from pathlib import PurePosixPath
 from typing import NamedTuple
@@ -41,11 +41,12 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that hold the data, and the last batch taken from each writer."""
+    """The folders that hold the data, their highest keys, and each writer's last batch."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    highest: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.name, -1) >= batch.number
@@ -74,7 +75,11 @@ def current_version(root: Folder) -> Version:
 
 
 def publish(
-    root: Folder, add: Collection[str] = (), drop: Collection[str] = (), batch: Batch | None = None
+    root: Folder,
+    add: Collection[str] = (),
+    drop: Collection[str] = (),
+    batch: Batch | None = None,
+    highest: Mapping[str, int] | None = None,
 ) -> bool:
     """Add and drop folders in one step; false if ``batch`` was already published.
 
@@ -86,10 +91,13 @@ def publish(
             return False
         if not set(drop) <= set(base.folders):
             raise ConflictError(f"{root.path} was rewritten by another job")
+        folders = sorted(set(base.folders).difference(drop).union(add))
+        known = {**base.highest, **(highest or {})}
         version = Version(
             number=base.number + 1,
-            folders=sorted(set(base.folders).difference(drop).union(add)),
+            folders=folders,
             batches=base.batches | ({batch.name: batch.number} if batch else {}),
+            highest={folder: known[folder] for folder in folders if folder in known},
         )
         draft = f"{VERSIONS_FOLDER}/_draft-{uuid.uuid4().hex}"
         root.create(draft, json.dumps(vars(version)))

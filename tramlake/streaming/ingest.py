@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tramlake.jobs.ingest import ingest_positions
+from tramlake.jobs.ingest import ingest_files, ingest_positions
 from tramlake.schemas import FEED_POLLS, HOME_TIME_ZONE, Schema
-from tramlake.sources.feed import polls_from_files
 from tramlake.sources.versions import Batch
 from tramlake.streaming.runner import landed, start_batches
 
@@ -20,9 +19,9 @@ _BINARY_FILES: Schema = {
 
 
 def landed_polls(spark: SparkSession, path: str, raw_files: bool = False) -> DataFrame:
-    """Stream polls from Parquet files of polls, or from ``raw_files`` of one response each."""
+    """Stream the rows of Parquet files of polls, or else ``raw_files`` of one response each."""
     if raw_files:
-        return polls_from_files(landed(spark, path, _BINARY_FILES, "binaryFile"))
+        return landed(spark, path, _BINARY_FILES, "binaryFile")
     return landed(spark, path, FEED_POLLS)
 
 
@@ -38,8 +37,9 @@ def stream_positions(
     Each batch runs the batch job, so the result is that of one load of the same polls. There is
     no watermark: a row goes to the week of its own time, however late it comes.
     """
+    job = ingest_positions if "poll_id" in polls.columns else ingest_files
 
     def ingest(batch_polls: DataFrame, batch: Batch) -> None:
-        ingest_positions(batch_polls, table_path, batch, time_zone)
+        job(batch_polls, table_path, batch, time_zone)
 
     return start_batches(polls, ingest, checkpoint_path, once)
