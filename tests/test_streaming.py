@@ -64,9 +64,11 @@ def test_streamed_sample_polls_equal_one_batch_load(spark, sample_dir, tmp_path)
 def test_ingestion_survives_a_crash_and_a_poll_that_lands_twice(spark, tmp_path):
     stream = Stream(spark, tmp_path, stream_positions, "feed_polls")
     good = poll(1, payload(entity("a")))
-    stream.deliver_with_crash(good, good, poll(2, payload(entity("b"), entity(None))))
     # The error page is made up for this test.
-    stream.deliver(good, poll(3, b"<html>"))
+    flawed, malformed = poll(2, payload(entity("b"), entity(None))), poll(3, b"<html>")
+    stream.deliver_with_crash(good, good, flawed)
+    stream.deliver(good, flawed, malformed)
+    stream.deliver(malformed)
     assert_same_rows(hot_table(spark, stream.output).read().select("vehicle_id"), [("a",), ("b",)])
     rejects = quarantine_table(spark, stream.output).read().select("poll_id", "reason")
     assert_same_rows(rejects, [(2, "missing_vehicle"), (3, "malformed_payload")])
@@ -138,3 +140,26 @@ def test_late_rows_join_and_extend_sessions_across_a_new_week(spark, tmp_path):
             ("a", at("2026-01-19 00:15:01"), at("2026-01-19 00:15:01"), 1, 0, 1),
         ],
     )
+
+
+@pytest.mark.parametrize(("kind", "most_rows"), [("visits", 1), ("windows", 4), ("sessions", 4)])
+def test_rows_written_follow_the_batch_and_not_the_week(spark, tmp_path, kind, most_rows):
+    jobs = {
+        "visits": partial(reports.stream_stop_visits, stops=frame(spark, "stops", [])),
+        "windows": partial(route_windows.stream_route_windows, routes=frame(spark, "routes", [])),
+        "sessions": sessions.stream_vehicle_sessions,
+    }
+
+    def standing(name, time):
+        call = dict(current_status=1, current_stop_sequence=1, stop_id=7)
+        return report(name, f"2026-01-20 {time}", route_id=name, trip_id="t", **call)
+
+    def rows_on_disk():
+        files = (tmp_path / "output").rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    stream = Stream(spark, tmp_path, jobs[kind])
+    stream.deliver(*(standing(str(vehicle), "08:00") for vehicle in range(200)))
+    before = rows_on_disk()
+    stream.deliver(standing("7", "08:01"))
+    assert before >= 200 and 0 < rows_on_disk() - before <= most_rows

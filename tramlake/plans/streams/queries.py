@@ -46,7 +46,7 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls and positions that continuous ingestion refuses, with the reasons."""
     rejects = quarantine_table(spark, _replay_polls(spark, data_dir))
-    return rejects.read().drop("polled_at", "content")
+    return rejects.read().drop("source", "polled_at", "content")
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,9 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's last known position, kept from reports that arrive out of order."""
-    table_path = _replay_reports(spark, data_dir, reports.stream_latest_positions)
+    cores = spark.sparkContext.defaultParallelism
+    job = partial(reports.stream_latest_positions, state_partitions=cores)
+    table_path = _replay_reports(spark, data_dir, job)
     return reports.latest_positions_table(spark, table_path).read()
 
 

@@ -2,11 +2,13 @@
 
 Reports can be weeks late and none may be dropped, which rules out watermarks. Spark's state
 store would then grow without end, so it is used only where the fleet bounds it. The other jobs
-merge each batch with the few weeks of their own table that the batch touches.
+append to their own tables only what a batch changes.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from tramlake.operators.joins import join_summary
 from tramlake.operators.runs import RUN, run_reports
 from tramlake.runtime import shuffle_partitions_at_most
 from tramlake.schemas import POSITIONS, REPORT_COLUMNS, Schema
-from tramlake.sources.tables import StoredTable, WeeklyTable
+from tramlake.sources.tables import FoldedTable, StoredTable, WeeklyTable
 from tramlake.sources.versions import Batch
 from tramlake.streaming.runner import start_batches, touched_folders
 
@@ -55,9 +57,17 @@ def upsert_latest_positions(changed: DataFrame, table_path: str, batch: Batch) -
 
 
 def stream_latest_positions(
-    reports: DataFrame, table_path: str, checkpoint_path: str, once: bool = False
+    reports: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    once: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep every vehicle's last known position current. The state is one row per vehicle."""
+    """Keep every vehicle's last known position current. The state is one row per vehicle.
+
+    Spark divides the state for good at the first start, by default into the session's shuffle
+    partitions. ``state_partitions`` lowers that, since each part is saved with every batch.
+    """
     newest = f"max_by(struct({', '.join(POSITIONS)}), (timestamp, id)) AS newest"
     changes = (
         reports.groupBy("vehicle_id")
@@ -68,11 +78,11 @@ def stream_latest_positions(
     def upsert(changed: DataFrame, batch: Batch) -> None:
         upsert_latest_positions(changed, table_path, batch)
 
-    # Each shuffle partition gets a state store that is saved with every batch, and the fleet is
-    # far smaller than the history for which the session's partitions are sized.
-    spark = reports.sparkSession
-    with shuffle_partitions_at_most(spark, spark.sparkContext.defaultParallelism):
-        return start_batches(changes, upsert, checkpoint_path, once, output_mode="update")
+    start = partial(start_batches, changes, upsert, checkpoint_path, once, output_mode="update")
+    if state_partitions is None:
+        return start()
+    with shuffle_partitions_at_most(reports.sparkSession, state_partitions):
+        return start()
 
 
 def distinct_reports_table(spark: SparkSession, path: str) -> WeeklyTable:
@@ -104,27 +114,29 @@ def stream_dedupe_reports(
     return start_batches(reports, append, checkpoint_path, once)
 
 
-def stop_visits_table(spark: SparkSession, path: str) -> WeeklyTable:
+def _widened(sightings: DataFrame) -> DataFrame:
+    """One row per visit, from its first sighting to its last."""
+    return sightings.groupBy(*_VISIT).agg(
+        F.expr("max_by(stop_name, last_seen) AS stop_name"),
+        F.expr("min(arrived_at) AS arrived_at"),
+        F.expr("max(last_seen) AS last_seen"),
+        whole_seconds_between("min(arrived_at)", "max(last_seen)").alias("dwell_seconds"),
+    )
+
+
+def stop_visits_table(spark: SparkSession, path: str) -> FoldedTable:
     """Stop visits, divided by the week of their service day."""
-    return WeeklyTable(spark, path, STOP_VISITS, "service_date")
+    return FoldedTable(spark, path, STOP_VISITS, "service_date", _widened)
 
 
 def upsert_stop_visits(
     sightings: DataFrame, stops: DataFrame, table_path: str, batch: Batch
 ) -> None:
-    """Widen stored visits by new sightings, and add the visits not seen before."""
+    """Widen stored visits and add new ones, by appending what the batch saw of each."""
     table = stop_visits_table(sightings.sparkSession, table_path)
-    folders = touched_folders(table, sightings, "service_date")
-    visits = (
-        sightings.unionByName(table.scan(folders).select(*sightings.columns))
-        .groupBy(*_VISIT)
-        .agg(F.expr("min(arrived_at) AS arrived_at"), F.expr("max(last_seen) AS last_seen"))
-    )
-    details = {
-        "stop_name": F.col("next_stop_name"),
-        "dwell_seconds": whole_seconds_between("arrived_at", "last_seen"),
-    }
-    table.rewrite(folders, with_next_stop(visits, stops).withColumns(details), batch)
+    named = with_next_stop(sightings, stops).withColumnRenamed("next_stop_name", "stop_name")
+    table.append(_widened(named), batch)
+    table.merge_appends()
 
 
 def stream_stop_visits(

@@ -14,8 +14,9 @@ from tramlake.functions.clock import floor_time, has_time
 from tramlake.functions.text import non_empty
 from tramlake.functions.transit import plausible_speed
 from tramlake.operators.joins import join_summary
+from tramlake.operators.ordering import last_per
 from tramlake.schemas import Schema
-from tramlake.sources.tables import WeeklyTable
+from tramlake.sources.tables import FoldedTable, WeeklyTable
 from tramlake.sources.versions import Batch
 from tramlake.streaming.runner import start_batches, weeks_of
 
@@ -43,9 +44,14 @@ _WINDOW = ["route_id", "window_start"]
 _OVERLAP = f"INTERVAL {WINDOW_SECONDS - SLIDE_SECONDS} SECONDS"
 
 
-def route_windows_table(spark: SparkSession, path: str) -> WeeklyTable:
+def _latest_revisions(windows: DataFrame) -> DataFrame:
+    """Every revision of a window has seen more reports than the one before."""
+    return last_per(windows, _WINDOW, ["reports"])
+
+
+def route_windows_table(spark: SparkSession, path: str) -> FoldedTable:
     """The window results, divided by the week in which a window starts."""
-    return WeeklyTable(spark, path, ROUTE_WINDOWS, "window_start")
+    return FoldedTable(spark, path, ROUTE_WINDOWS, "window_start", _latest_revisions)
 
 
 def _tally(reports: DataFrame) -> DataFrame:
@@ -77,7 +83,7 @@ def _summarize(windowed: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def revise_windows(reports: DataFrame, routes: DataFrame, table_path: str, batch: Batch) -> None:
-    """Add a batch to the tallies and replace the windows that it falls in, both in one step."""
+    """Add a batch to the tallies and revise the windows that it falls in, both in one step."""
     spark = reports.sparkSession
     results = route_windows_table(spark, table_path)
     tallies = WeeklyTable(spark, table_path, _TALLIES, "slot", name="tallies")
@@ -86,16 +92,15 @@ def revise_windows(reports: DataFrame, routes: DataFrame, table_path: str, batch
     new_tallies = tallies.stage(_tally(reports)).folders
     incoming = tallies.scan(new_tallies)
     weeks = weeks_of(incoming, f"slot - {_OVERLAP}", f"slot + {_OVERLAP}")
-    old_results = results.week_folders(weeks)
+    is_recent = F.col("slot") >= incoming.selectExpr(f"min(slot) - {_OVERLAP}").scalar()
 
     touched = _in_each_window(incoming).select(*_WINDOW).distinct()
-    stored = _in_each_window(tallies.scan_weeks(weeks))
+    stored = _in_each_window(tallies.scan_weeks(weeks).where(is_recent))
     earlier = join_summary(stored, touched, _WINDOW, "left_semi")
     revised = _summarize(_in_each_window(incoming).unionByName(earlier), routes)
-    unchanged = results.scan(old_results).drop("week_start").join(touched, _WINDOW, "left_anti")
-    new_results = results.stage(revised.unionByName(unchanged)).folders
-    results.publish(new_tallies + new_results, old_results, batch)
+    results.publish(new_tallies + results.stage(revised).folders, (), batch)
     tallies.merge_appends()
+    results.merge_appends()
 
 
 def stream_route_windows(

@@ -1,23 +1,25 @@
 """Periods on the road: each vehicle's reports, cut wherever it falls silent.
 
 A late row can extend a session or join two. Distinct trips cannot be added up when that happens,
-so beside the sessions the job keeps their spells: one row per session and trip.
+so beside the sessions the job keeps their spells: one row per session and trip. Both tables are
+ledgers, to which a batch appends negative entries for what it changes and positive ones for the
+result.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tramlake.functions.clock import floor_time, has_time, week_start
+from tramlake.functions.clock import floor_time, has_time
 from tramlake.functions.text import non_empty
+from tramlake.operators.joins import join_summary
+from tramlake.operators.tiers import monday_of
 from tramlake.schemas import Schema
-from tramlake.sources.tables import WeeklyTable
+from tramlake.sources.tables import FoldedTable
 from tramlake.sources.versions import Batch
-from tramlake.streaming.runner import start_batches, weeks_of
+from tramlake.streaming.runner import start_batches
 
 SILENCE_SECONDS = 600
 
@@ -30,13 +32,29 @@ _SPAN: Schema = {
 }
 SESSIONS: Schema = {**_SPAN, "trip_count": "bigint"}
 _SPELLS: Schema = {**_SPAN, "trip_id": "string"}
+_STORED_SPELLS: Schema = {**_SPELLS, "trip_count": "bigint"}
 _SILENCE = f"INTERVAL {SILENCE_SECONDS} SECONDS"
 _PERIOD = ["vehicle_id", "started_at", "ended_at"]
 
 
-def sessions_table(spark: SparkSession, path: str) -> WeeklyTable:
+def _counts_in(rows: DataFrame) -> list[str]:
+    return [name for name in ("reports", "active_reports", "trip_count") if name in rows.columns]
+
+
+def _netted(entries: DataFrame) -> DataFrame:
+    """Add up the entries of each session or spell. One that was taken back comes to nothing."""
+    counts = _counts_in(entries)
+    sums = (F.sum(name).alias(name) for name in counts)
+    return entries.groupBy(*entries.drop(*counts).columns).agg(*sums).where("reports <> 0")
+
+
+def _taken_back(spells: DataFrame) -> DataFrame:
+    return spells.withColumns({name: -F.col(name) for name in _counts_in(spells)})
+
+
+def sessions_table(spark: SparkSession, path: str) -> FoldedTable:
     """The sessions, divided by the week in which they end."""
-    return WeeklyTable(spark, path, SESSIONS, "ended_at")
+    return FoldedTable(spark, path, SESSIONS, "ended_at", _netted)
 
 
 def _short_spells(reports: DataFrame) -> DataFrame:
@@ -82,41 +100,37 @@ def _joined_spells(spells: DataFrame) -> DataFrame:
     )
 
 
-def _sessions_of(spells: DataFrame) -> DataFrame:
-    return spells.groupBy(*_PERIOD).agg(
-        F.expr("sum(reports) AS reports"),
-        F.expr("sum(active_reports) AS active_reports"),
-        F.expr("count(trip_id) AS trip_count"),
+def _spells_near(reports: DataFrame, spells: FoldedTable) -> DataFrame:
+    """The stored spells of the sessions that new reports could extend or join."""
+    folders = spells.folders()
+    since = reports.selectExpr(f"min(timestamp) - {_SILENCE}").first()[0] if folders else None
+    if since is None:
+        return spells.differences([])
+    recent = [folder for folder in folders if spells.week_of(folder) >= monday_of(since.date())]
+    stored = spells.differences(recent).where(f"ended_at >= TIMESTAMP_NTZ '{since}'")
+    heard = reports.groupBy(F.col("vehicle_id").alias("heard")).agg(
+        F.expr(f"min(timestamp) - {_SILENCE} AS since"),
+        F.expr(f"max(timestamp) + {_SILENCE} AS until"),
     )
-
-
-def _affected_weeks(sessions: WeeklyTable, reports: DataFrame) -> set[date]:
-    """The weeks near a new report, and later ones with a session that reaches back into those."""
-    stored = sessions.weeks()
-    if not stored:
-        return set()
-    near = weeks_of(reports, f"timestamp - {_SILENCE}", f"timestamp + {_SILENCE}")
-    later = [week for week in stored if week > min(near, default=date.max) and week not in near]
-    if not later:
-        return near
-    spans = sessions.scan_weeks(later).groupBy("week_start").agg(F.min(week_start("started_at")))
-    return near | {end for end, start in spans.collect() if any(start <= w <= end for w in near)}
+    within_reach = F.expr("vehicle_id = heard AND ended_at >= since AND started_at <= until")
+    return _netted(join_summary(stored, heard, within_reach, "left_semi"))
 
 
 def revise_sessions(reports: DataFrame, table_path: str, batch: Batch) -> None:
-    """Merge a batch into the spells and sessions of the weeks it can affect, both in one step."""
+    """Take back the spells and sessions that a batch changes and enter them anew, in one step."""
     spark = reports.sparkSession
     sessions = sessions_table(spark, table_path)
-    spells = WeeklyTable(spark, table_path, _SPELLS, "ended_at", name="spells")
+    spells = FoldedTable(spark, table_path, _STORED_SPELLS, "ended_at", _netted, name="spells")
     if sessions.includes(batch):
         return
-    weeks = _affected_weeks(sessions, reports)
-    old_spells, old_sessions = spells.week_folders(weeks), sessions.week_folders(weeks)
-
-    known = _short_spells(reports).unionByName(spells.scan(old_spells).select(*_SPELLS))
-    new_spells = spells.stage(_joined_spells(known)).folders
-    new_sessions = sessions.stage(_sessions_of(spells.scan(new_spells))).folders
-    sessions.publish(new_spells + new_sessions, old_spells + old_sessions, batch)
+    old = _spells_near(reports, spells)
+    new = _joined_spells(_short_spells(reports).unionByName(old.select(*_SPELLS)))
+    new = new.withColumn("trip_count", F.expr("bigint(trip_id IS NOT NULL)"))
+    spell_entries = spells.stage(_netted(new.unionByName(_taken_back(old)))).folders
+    session_entries = _netted(spells.differences(spell_entries).drop("trip_id"))
+    sessions.publish(spell_entries + sessions.stage(session_entries).folders, (), batch)
+    spells.merge_appends()
+    sessions.merge_appends()
 
 
 def stream_vehicle_sessions(
