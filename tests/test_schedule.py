@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 import zipfile
 from collections import defaultdict
 from itertools import pairwise
@@ -14,8 +15,11 @@ from tests.compare import assert_same_rows, records, table_records
 from tramlake.jobs import schedule as jobs
 from tramlake.operators import schedule
 from tramlake.operators.releases import CHANGE_KEYS, schedule_changes
+from tramlake.plans.live import queries as live
+from tramlake.plans.maps import queries as maps
 from tramlake.plans.schedule import queries
 from tramlake.schemas import SCHEDULE_FILES
+from tramlake.sources import schedules
 from tramlake.sources.schedule_csv import read_schedule_csv
 from tramlake.sources.schedule_zip import unpack_schedules, unpack_with_headers
 from tramlake.sources.tables import open_schedule
@@ -137,6 +141,66 @@ def test_sample_refresh_equals_applying_releases_one_by_one(
     assert_same_rows(queries.refresh_schedule(spark, sample_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def final_files(sample_releases, observed):
+    """Each publisher's files after applying its sound releases one by one."""
+    published = defaultdict(lambda: defaultdict(list))
+    for row in sample_releases:
+        files = {name[:-4]: rows for name, rows in (row["files"] or {}).items()}
+        tables = files.keys() & SCHEDULE_FILES
+        if all(are_sound(loaded_keys(table, files[table], observed)) for table in tables):
+            published[row["publisher"]].update(files)
+    return published
+
+
+def home_trips(files, route):
+    on_route = [trip for trip in files["trips"] if trip.get("route_id") == route["route_id"]]
+    return [trip for trip in on_route if (trip["trip_id"] or "").startswith("SF")]
+
+
+def test_sample_lookups_follow_each_publishers_own_files(spark, sample_dir, final_files, observed):
+    lists = defaultdict(set)
+    for publisher, files in final_files.items():
+        stops = {stop["stop_id"]: stop for stop in files["stops"] if stop["stop_id"] in observed}
+        for route in files["routes"]:
+            trips = {trip["trip_id"] for trip in home_trips(files, route)}
+            called = {call["stop_id"] for call in files["stop_times"] if call["trip_id"] in trips}
+            for term in {route["route_id"], route.get("route_short_name")} - {None}:
+                names = {(stops[key].get("stop_name"), key) for key in called & stops.keys()}
+                lists[publisher, term] |= {(name is None, name, key) for name, key in names}
+    expected = [
+        (*owner, key, name, position)
+        for owner, listed in lists.items()
+        for position, (_, name, key) in enumerate(sorted(listed), start=1)
+    ]
+    assert expected
+    assert_same_rows(queries.refresh_route_lookups(spark, sample_dir).drop("lat", "lon"), expected)
+
+
+def test_sample_lines_follow_each_publishers_own_files(spark, sample_dir, final_files):
+    def line(files, shape_id):
+        is_loaded = (shape_id or "").startswith("SF")
+        rows = [row for row in files["shapes"] if is_loaded and row["shape_id"] == shape_id]
+        kinds = {"shape_pt_sequence": int, "shape_pt_lon": float, "shape_pt_lat": float}
+        points = [[number(kind, row.get(name)) for name, kind in kinds.items()] for row in rows]
+        distances = {number(float, row.get("shape_dist_traveled")) for row in rows} - {None}
+        placed = sorted(point for point in points if None not in point)
+        return [point[1:] for point in placed], max(distances, default=None)
+
+    expected = []
+    for publisher, files in final_files.items():
+        for route in files["routes"]:
+            uses = defaultdict(list)
+            for trip in home_trips(files, route):
+                uses[trip.get("shape_id")].append(trip.get("service_id"))
+            for shape_id, services in uses.items():
+                usage = len(services), sorted(set(services) - {None})
+                key = publisher, route["route_id"], shape_id
+                expected.append((*key, *usage, *line(files, shape_id)))
+    assert expected
+    assert_same_rows(queries.refresh_route_lines(spark, sample_dir), expected)
+
+
 def test_sample_changes_equal_a_comparison_of_sets(spark, sample_dir, sample_releases):
     histories = defaultdict(list)
     for row in sample_releases:
@@ -208,14 +272,19 @@ def test_unpacking_keeps_text_as_written(spark):
     )
 
 
-def test_large_zips_are_shared_out_without_losing_or_repeating_rows(spark):
-    stops = "stop_id,stop_name\n" + "".join(f'{stop},"Bay\n{stop}"\n' for stop in range(100))
-    # The second zip is cut off on purpose.
-    contents = [zip_of(stops=stops, routes="route_id\n"), zip_of(stops=stops)[:-30]]
-    zips = frame(spark, "schedule_zips", [release(n, 1, data) for n, data in enumerate(contents)])
-    shared_out = unpack_with_headers(zips, bytes_per_task=300)
-    assert_same_rows(shared_out, unpack_with_headers(zips))
-    assert shared_out.where("zip_id = 0").selectExpr("spark_partition_id()").distinct().count() > 1
+@pytest.mark.parametrize("odd_row", [b"", b"short\n", b"1,2,3,long\n", b"\xff,not UTF-8\n"])
+def test_large_member_keeps_its_order_around_an_irregular_row(spark, odd_row):
+    rows = "".join(f'{stop},"Bay\n{stop}"\n' for stop in range(70_000)).encode()
+    # The irregular row is damaged on purpose.
+    text = b"stop_id,stop_name\n" + rows + odd_row + b"last,\n"
+    zips = frame(spark, "schedule_zips", [release(1, 1, zip_of(stops=text))])
+    found = unpack_schedules(zips).selectExpr("record_no", "map_values(record) AS fields")
+    expected = csv.reader(io.StringIO(text.decode(errors="replace"), newline=""))
+    padded = [[field or None for field in (row + [""])[:2]] for row in expected]
+    assert found.toArrow().sort_by("record_no").to_pydict() == {
+        "record_no": list(range(1, len(padded))),
+        "fields": padded[1:],
+    }
 
 
 def test_changes_ignore_layout_and_skip_releases_without_the_file(spark):
@@ -279,14 +348,13 @@ def test_refresh_builds_on_what_was_published_before(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("split_above", [0, 1 << 20])
-def test_csv_files_are_each_bound_by_their_own_header(spark, tmp_path, split_above):
+def test_csv_files_are_each_bound_by_their_own_header(spark, tmp_path):
     folder = tmp_path / "stop_times.txt"
     folder.mkdir()
     (folder / "a.csv").write_bytes('\ufeffstop_id,trip_id\r\n007," é,""x"" "\r\n,\r\n'.encode())
     (folder / "b.csv").write_text('trip_id,x,stop_sequence,stop_id\n#t\\,1, 5 ,""\nt,1,five,NA\n')
     (folder / "c.csv").write_text("")
-    stop_times = read_schedule_csv(spark, str(tmp_path), "stop_times", split_above)
+    stop_times = read_schedule_csv(spark, str(tmp_path), "stop_times")
     assert_same_rows(
         stop_times.drop("departure_time"),
         [
@@ -299,15 +367,21 @@ def test_csv_files_are_each_bound_by_their_own_header(spark, tmp_path, split_abo
     assert read_schedule_csv(spark, str(tmp_path), "shapes") is None
 
 
-@pytest.mark.parametrize(("name", "is_split"), [("A, B", True), ("A\nB", False)])
-def test_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
-    lines = "".join(f'{stop},"{name}"\n' for stop in range(500))
-    (tmp_path / "stops.txt").write_text(f"stop_id,stop_name\n{lines}")
+@pytest.mark.parametrize("block_bytes", [300, 1 << 27])
+@pytest.mark.parametrize("breaks", [[], ["a\nb", "\r\n", 'x"\n\n \n",y', "c\rd", "long\n" * 200]])
+def test_records_do_not_depend_on_line_ends_or_splits(spark, tmp_path, block_bytes, breaks):
+    dice, text, expected = random.Random(3), "\r\n \nstop_id,stop_name\r\n", []
+    for stop in range(150):
+        name = dice.choice(["A, B", '5" Street', "stop_name", " é ", *breaks])
+        is_bare = name in ('5" Street', " é ")
+        field = name if is_bare else '"' + name.replace('"', '""') + '"'
+        text += f"{stop},{field}" + dice.choice(["\n", "\r\n", "\r", "\n\n", "\n  \r\n"])
+        expected.append((str(stop), name, None, None))
+    (tmp_path / "stops.txt").write_bytes(f"{text}stop_id,stop_name".encode())
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    stops = read_schedule_csv(session, str(tmp_path), "stops", split_above=1000)
-    assert (stops.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(stops, [(str(stop), name, None, None) for stop in range(500)])
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    stops = read_schedule_csv(session, str(tmp_path), "stops")
+    assert_same_rows(stops, [*expected, ("stop_id", "stop_name", None, None)])
 
 
 def test_extracted_release_replaces_only_what_it_holds_and_only_if_sound(spark, tmp_path):
@@ -329,3 +403,27 @@ def test_extracted_release_replaces_only_what_it_holds_and_only_if_sound(spark,
     assert published.read("stops").first().name == "Two\nlines"
     assert published.read("routes").first().route_color == "005000"
     assert published.read("shapes").first().route_line == "LINESTRING(4.0 3.0, 2.0 1.0)"
+
+
+@pytest.mark.parametrize("refreshes_per_rewrite", [24, 1])
+def test_release_changes_only_its_publisher(spark, tmp_path, monkeypatch, refreshes_per_rewrite):
+    def refresh(*zips):
+        no_reports, target = frame(spark, "vehicles", []), f"{tmp_path}/schedule"
+        return jobs.refresh_schedule(frame(spark, "schedule_zips", zips), no_reports, target)
+
+    monkeypatch.setattr(schedules, "REFRESHES_PER_REWRITE", refreshes_per_rewrite)
+    other = zip_of(**FILES | {"stops": "stop_id,stop_name\n1,Uno\n"})
+    first = refresh(release(1, 1, zip_of(**FILES)), release(2, 1, other, publisher="q"))
+    second = refresh(release(3, 2, zip_of(stops="stop_id,stop_name\n2,Deux\n")))
+    assert second.folders("stop_times") == first.folders("stop_times") or refreshes_per_rewrite == 1
+    assert len(second.folders("stops")) == (1 if refreshes_per_rewrite == 1 else 2)
+    orphans = second.read("orphans").select("publisher", "missing_key")
+    assert_same_rows(orphans, [("p", "1"), ("q", "2")])
+
+    for publisher, name in [("p", "Deux"), ("q", "Uno")]:
+        stops = live.route_stops(spark, str(tmp_path), "R", publisher)
+        assert_same_rows(stops.select("name"), [(name,)])
+    lines = maps.simplify_shapes(spark, str(tmp_path), publisher="q")
+    assert_same_rows(lines, [("SF:s", 2, [(4.0, 3.0), (2.0, 1.0)])])
+    with pytest.raises(ValueError, match="choose one of the publishers"):
+        live.route_stops(spark, str(tmp_path))

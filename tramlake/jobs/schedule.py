@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tramlake.operators import coverage
 from tramlake.operators.integrity import PRIMARY_KEYS, key_violations, orphan_rows
-from tramlake.operators.releases import RELEASES, refresh_report, review_releases, table_sources
-from tramlake.operators.schedule import load_counts, load_schedule, member_of, typed_records
-from tramlake.runtime import materialize
-from tramlake.schemas import HOME_AGENCY, ORPHANS, SCHEDULE_TABLES
+from tramlake.operators.joins import join_summary
+from tramlake.operators.releases import refresh_report, review_releases, table_sources
+from tramlake.operators.schedule import (
+    file_records,
+    load_counts,
+    load_schedule,
+    member_of,
+    with_typed_fields,
+)
+from tramlake.runtime import materialize, run_together
+from tramlake.schemas import HOME_AGENCY, SCHEDULE_TABLES
 from tramlake.sources.schedule_csv import read_schedule_csv
 from tramlake.sources.schedule_zip import unpack_with_headers
-from tramlake.sources.tables import TableSet, open_schedule
+from tramlake.sources.schedules import PublishedSchedules, supplied_by
+from tramlake.sources.tables import open_schedule
 
 _KEYS_SHOWN = 5
 
@@ -21,14 +32,6 @@ class RefusedRelease(ValueError):
     """A release has null or repeated keys. The published schedule is unchanged."""
 
 
-def open_schedules(spark: SparkSession, path: str) -> TableSet:
-    """Many publishers' schedule tables, their ``orphans`` and the log of ``releases``."""
-    origin = {"publisher": "string", "zip_id": "bigint"}
-    tables = {name: {**origin, **schema} for name, schema in SCHEDULE_TABLES.items()}
-    orphans = {"publisher": "string", **ORPHANS}
-    return TableSet(spark, path, {**tables, "releases": RELEASES, "orphans": orphans})
-
-
 def load_release(
     release_dir: str, positions: DataFrame, target_path: str, prefix: str = HOME_AGENCY
 ) -> dict[str, int]:
@@ -53,47 +56,56 @@ def load_release(
 
 def refresh_schedule(
     zips: DataFrame, positions: DataFrame, target_path: str, prefix: str = HOME_AGENCY
-) -> TableSet:
+) -> PublishedSchedules:
     """Take in the releases not seen before and publish every publisher's resulting tables.
 
     A release is refused as a whole if it is unreadable or has a null or repeated key. Each table
     then comes from the publisher's newest accepted release that holds it. Broken foreign keys
     are reported but block nothing. All tables are published in one step, so a failed run keeps
-    the previous schedule, and a run without new releases changes nothing.
+    the previous schedule, and a run without new releases changes nothing. Only the tables that new
+    releases supply are written, and only their publishers are checked again.
     """
-    schedules = open_schedules(zips.sparkSession, target_path)
-    if not schedules.is_empty():
+    spark = zips.sparkSession
+    schedules = PublishedSchedules(spark, target_path)
+    is_first = schedules.is_empty()
+    if not is_first:
         zips = zips.join(schedules.read("releases"), "zip_id", "left_anti")
         if zips.isEmpty():
             return schedules
 
     unpacked = unpack_with_headers(zips, [member_of(name) for name in SCHEDULE_TABLES])
-    records = materialize(unpacked, "schedule-records", "member")
-    named_stops = materialize(positions.select("stop_id").distinct(), "named-stops")
-    files = {name: typed_records(records, name) for name in SCHEDULE_TABLES}
+    inputs = [
+        partial(materialize, with_typed_fields(unpacked), "schedule-records"),
+        partial(materialize, positions.select("stop_id").distinct(), "named-stops"),
+    ]
+    records, named_stops = run_together(spark, inputs)
+    files = {name: file_records(records, name) for name in SCHEDULE_TABLES}
     loaded = load_schedule(files, named_stops, prefix, scope=["zip_id"])
-
-    releases = review_releases(zips, records, loaded)
-    if not schedules.is_empty():
-        releases = releases.unionByName(schedules.read("releases"))
-        for name, rows in loaded.items():
-            loaded[name] = rows.unionByName(schedules.read(name).drop("publisher"))
-    releases = materialize(releases, "schedule-releases")
-
-    sources = materialize(table_sources(releases), "schedule-sources")
-    tables = {
-        name: rows.join(sources.where(f"table_name = '{name}'"), "zip_id")
-        for name, rows in loaded.items()
-    }
-    reports = {"releases": releases, "orphans": orphan_rows(tables, scope=["publisher"])}
-    schedules.replace(tables | reports)
+    releases = materialize(review_releases(zips, records, loaded), "schedule-releases")
+    known = releases if is_first else releases.unionByName(schedules.read("releases"))
+
+    # A publisher's orphans are filed under one of the releases that made them be looked for.
+    rechecked = releases.groupBy("publisher").agg(F.expr("max(zip_id) AS zip_id"))
+    sources = table_sources(known).unionByName(rechecked.selectExpr("*", "'orphans' AS table_name"))
+    if not is_first:
+        reports = schedules.read("sources").where("table_name = 'orphans'")
+        sources = sources.unionByName(reports.join(rechecked, "publisher", "left_anti"))
+    sources = materialize(sources, "schedule-sources")
+
+    new = {name: supplied_by(rows, sources, name) for name, rows in loaded.items()}
+    whole = dict(new)
+    for name in () if is_first else new:
+        kept = supplied_by(schedules.read(name), sources, name)
+        whole[name] = new[name].unionByName(kept.join(releases, "publisher", "left_semi"))
+    orphans = join_summary(orphan_rows(whole, scope=["publisher"]), rechecked, "publisher")
+    schedules.extend({**new, "releases": releases, "orphans": orphans}, sources)
     return schedules
 
 
-def schedule_status(schedule: TableSet) -> DataFrame:
+def schedule_status(schedules: PublishedSchedules) -> DataFrame:
     """Per publisher and table: the source release, the rows read back and the releases refused."""
-    counts = load_counts({name: schedule.read(name) for name in SCHEDULE_TABLES}, ["publisher"])
-    return refresh_report(schedule.read("releases"), counts)
+    counts = load_counts({name: schedules.read(name) for name in SCHEDULE_TABLES}, ["publisher"])
+    return refresh_report(schedules.read("releases"), schedules.read("sources"), counts)
 
 
 def update_route_stops(schedule_path: str, positions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,14 +94,18 @@ def stop_details(positions: DataFrame, stops: DataFrame, stop_id: str | None = N
     return stops_with_snapshot(found, latest_snapshot(positions))
 
 
-def route_stop_links(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """The distinct ``(route_id, trip_id, stop_id)`` that the timetable gives ``routes``.
+def route_stop_links(
+    routes: DataFrame, trips: DataFrame, stop_times: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The ``(route_id, trip_id, stop_id)`` of each call that the timetable gives ``routes``.
 
-    Both sides lose their repeats before they meet, so repeated records cannot multiply.
+    The calls of other routes are dropped before anything is shuffled. Ids match only within the
+    same ``scope``, such as a publisher.
     """
-    route_trips = trips.join(routes, "route_id", "left_semi").select("route_id", "trip_id")
-    calls = stop_times.where("stop_id IS NOT NULL").select("trip_id", "stop_id")
-    return route_trips.distinct().join(calls.distinct(), "trip_id")
+    route_trips = trips.join(routes, [*scope, "route_id"], "left_semi")
+    route_trips = route_trips.select(*scope, "route_id", "trip_id").distinct()
+    calls = stop_times.where("stop_id IS NOT NULL").select(*scope, "trip_id", "stop_id")
+    return calls.join(route_trips, [*scope, "trip_id"])
 
 
 def route_stops(
@@ -110,12 +114,44 @@ def route_stops(
     stop_times: DataFrame,
     stops: DataFrame,
     term: str | None = None,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """The scheduled stops of all routes behind an id or short name, listed by stop name."""
-    matches = route_terms(routes.select("route_id", "route_short_name"), term)
-    served = route_stop_links(matches, trips, stop_times).select("route_id", "stop_id").distinct()
-    term_stops = served.join(matches, "route_id").select("term", "stop_id").distinct()
-    return order_stops(term_stops.join(stops, "stop_id").select("term", *STOPS), stops, "term")
+    matches = route_terms(routes.select(*scope, "route_id", "route_short_name"), term)
+    listed = (
+        route_stop_links(matches, trips, stop_times, scope)
+        .select(*scope, "route_id", "stop_id")
+        .distinct()
+        .join(matches, [*scope, "route_id"])
+        .select(*scope, "term", "stop_id")
+        .distinct()
+        .join(stops, [*scope, "stop_id"])
+    )
+    return order_stops(listed.select(*scope, "term", *STOPS), stops, *scope, "term")
+
+
+def route_lines(
+    routes: DataFrame, trips: DataFrame, shapes: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Each route's shapes, a missing one included, with the trips and services that use them."""
+    return (
+        trips.groupBy(*scope, "route_id", "shape_id")
+        .agg(
+            F.expr("count(*) AS trip_count"),
+            F.expr("sort_array(collect_set(service_id)) AS service_ids"),
+        )
+        .join(routes, [*scope, "route_id"], "left_semi")
+        .join(shapes, [*scope, "shape_id"], "left")
+        .selectExpr(
+            *scope,
+            "route_id",
+            "shape_id",
+            "trip_count",
+            "service_ids",
+            "coalesce(points, array()) AS points",
+            "total_distance",
+        )
+    )
 
 
 def all_stops(stops: DataFrame) -> DataFrame:

@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 
 from tramlake.operators.integrity import key_violations
 from tramlake.operators.ordering import last_per, with_previous
-from tramlake.schemas import SCHEDULE_FILES, Schema
-
-RELEASES: Schema = {
-    "publisher": "string",
-    "zip_id": "bigint",
-    "fetched_at": "timestamp",
-    "table_names": "array<string>",
-    "refused_because": "array<string>",
-}
+from tramlake.schemas import SCHEDULE_FILES
 
 # The column by which a person would describe a change to each file.
 CHANGE_KEYS = {
@@ -68,7 +60,7 @@ def table_sources(releases: DataFrame) -> DataFrame:
     return last_per(offers, ["publisher", "table_name"], _RELEASE_ORDER).drop("fetched_at")
 
 
-def refresh_report(releases: DataFrame, counts: DataFrame) -> DataFrame:
+def refresh_report(releases: DataFrame, sources: DataFrame, counts: DataFrame) -> DataFrame:
     """Five rows per publisher: each table's source and size, and the releases refused."""
     table_names = F.explode(F.lit(list(SCHEDULE_FILES))).alias("table_name")
     publishers = releases.groupBy("publisher").agg(
@@ -76,7 +68,7 @@ def refresh_report(releases: DataFrame, counts: DataFrame) -> DataFrame:
     )
     return (
         publishers.select("publisher", "refused_zips", table_names)
-        .join(table_sources(releases), ["publisher", "table_name"], "left")
+        .join(sources, ["publisher", "table_name"], "left")
         .join(counts, ["publisher", "table_name"], "left")
         .fillna(0, "row_count")
         .select("publisher", "table_name", "zip_id", "row_count", "refused_zips")

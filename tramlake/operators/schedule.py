@@ -6,7 +6,7 @@ to. With it, one plan loads any number of releases side by side.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.geo import linestring_wkt
 from tramlake.functions.text import is_finite, parse_as
-from tramlake.schemas import HOME_AGENCY, SCHEDULE_FILES, SHAPES, STOP_TIMES, TRIPS
+from tramlake.schemas import HOME_AGENCY, SCHEDULE_FILES, SERVED_TRIPS, SHAPES, STOP_TIMES
 
 
 def member_of(table: str) -> str:
@@ -22,14 +22,20 @@ def member_of(table: str) -> str:
     return f"{table}.txt"
 
 
-def typed_records(records: DataFrame, table: str) -> DataFrame:
-    """The unpacked records of one table's file, bound by name; unparsable numbers are null."""
-    columns = [
-        parse_as(f"record['{name}']", kind).alias(name)
-        for name, kind in SCHEDULE_FILES[table].items()
-    ]
+def with_typed_fields(records: DataFrame, tables: Collection[str] = SCHEDULE_FILES) -> DataFrame:
+    """Replace each unpacked ``record`` by the columns of the tables' files, bound by name.
+
+    Unparsable numbers are null, and so are the columns of other files.
+    """
+    fields = {name: kind for table in tables for name, kind in SCHEDULE_FILES[table].items()}
+    typed = {name: parse_as(f"record['{name}']", kind) for name, kind in fields.items()}
+    return records.withColumns(typed).drop("record")
+
+
+def file_records(typed: DataFrame, table: str) -> DataFrame:
+    """One table's records, with their ``zip_id``, out of :func:`with_typed_fields`."""
     in_file = f"member = '{member_of(table)}' AND record_no > 0"
-    return records.where(in_file).select("zip_id", *columns)
+    return typed.where(in_file).select("zip_id", *SCHEDULE_FILES[table])
 
 
 def observed_stop_ids(positions: DataFrame) -> DataFrame:
@@ -57,8 +63,8 @@ def load_stops(raw: DataFrame, positions: DataFrame, scope: Sequence[str] = ())
 
 
 def load_trips(raw: DataFrame, prefix: str = HOME_AGENCY, scope: Sequence[str] = ()) -> DataFrame:
-    """The trips whose id starts with ``prefix``, case-sensitively."""
-    return raw.where(F.col("trip_id").startswith(prefix)).select(*scope, *TRIPS)
+    """The trips whose id starts with ``prefix``, case-sensitively, with their services."""
+    return raw.where(F.col("trip_id").startswith(prefix)).select(*scope, *SERVED_TRIPS)
 
 
 def load_stop_times(
@@ -92,6 +98,18 @@ def load_shapes(raw: DataFrame, prefix: str = HOME_AGENCY, scope: Sequence[str]
     )
 
 
+def shape_points_of(shapes: DataFrame) -> DataFrame:
+    """Loaded shapes as one record per point again. The last point carries the total distance."""
+    is_last = "place IS NULL OR place = size(points) - 1"
+    return shapes.selectExpr("*", "posexplode_outer(points) AS (place, point)").selectExpr(
+        "shape_id",
+        "point.lat AS shape_pt_lat",
+        "point.lon AS shape_pt_lon",
+        "place + 1 AS shape_pt_sequence",
+        f"if({is_last}, total_distance, NULL) AS shape_dist_traveled",
+    )
+
+
 def load_schedule(
     files: Mapping[str, DataFrame],
     positions: DataFrame,

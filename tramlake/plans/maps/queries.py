@@ -33,14 +33,20 @@ def layover_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.layover_zones(read_table(spark, data_dir, "vehicles"))
 
 
-def off_route_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_route_positions(
+    spark: SparkSession, data_dir: str, publisher: str | None = None
+) -> DataFrame:
     """How far each position lies from its trip's scheduled path."""
-    positions, trips, points = read_tables(spark, data_dir, "vehicles", "trips", "shape_points")
-    return shapes.off_route_positions(positions, trips, points)
+    tables = read_tables(spark, data_dir, "vehicles", "trips", "shape_points", publisher=publisher)
+    return shapes.off_route_positions(*tables)
 
 
 def simplify_shapes(
-    spark: SparkSession, data_dir: str, tolerance_m: float = shapes.DISPLAY_TOLERANCE_M
+    spark: SparkSession,
+    data_dir: str,
+    tolerance_m: float = shapes.DISPLAY_TOLERANCE_M,
+    publisher: str | None = None,
 ) -> DataFrame:
     """Route lines thinned for map display."""
-    return shapes.simplify_shapes(read_table(spark, data_dir, "shape_points"), tolerance_m)
+    points = read_table(spark, data_dir, "shape_points", publisher)
+    return shapes.simplify_shapes(points, tolerance_m)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tramlake.jobs import schedule as schedule_jobs
-from tramlake.operators import integrity, journeys, releases, schedule, timetable
+from tramlake.operators import integrity, journeys, network, releases, schedule, timetable
 from tramlake.runtime import materialize, scratch_path
-from tramlake.schemas import HOME_AGENCY
+from tramlake.schemas import HOME_AGENCY, TRIPS
 from tramlake.sources import schedule_zip
 from tramlake.sources.inputs import read_table, read_tables
+from tramlake.sources.schedules import PublishedSchedules
 from tramlake.sources.tables import open_schedule, replace_table
 
 EXAMPLE_ORIGIN = "10001"
@@ -19,7 +20,7 @@ EXAMPLE_START_SECONDS = 7 * 3600
 def _from_releases(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     zips = read_table(spark, data_dir, "schedule_zips")
     records = schedule_zip.unpack_schedules(zips, [schedule.member_of(table)])
-    return schedule.typed_records(records, table)
+    return schedule.file_records(schedule.with_typed_fields(records, [table]), table)
 
 
 def _stored(rows: DataFrame, target_path: str | None) -> DataFrame:
@@ -30,6 +31,11 @@ def _by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataF
     return dict(zip(names, read_tables(spark, data_dir, *names)))
 
 
+def _refreshed(spark: SparkSession, data_dir: str, prefix: str) -> PublishedSchedules:
+    zips, positions = read_tables(spark, data_dir, "schedule_zips", "vehicles")
+    return schedule_jobs.refresh_schedule(zips, positions, scratch_path(spark, "schedule"), prefix)
+
+
 def unpack_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records of all releases, with unreadable zips flagged."""
     return schedule_zip.unpack_schedules(read_table(spark, data_dir, "schedule_zips"))
@@ -53,7 +59,7 @@ def load_trips(
 ) -> DataFrame:
     """Replace a stored table by one agency's trips from the regional file, and read it back."""
     raw = read_table(spark, data_dir, "trips")
-    return _stored(schedule.load_trips(raw, prefix), target_path)
+    return _stored(schedule.load_trips(raw, prefix).select(*TRIPS), target_path)
 
 
 def load_stop_times(
@@ -74,10 +80,22 @@ def load_shapes(
 
 def refresh_schedule(spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY) -> DataFrame:
     """Build every publisher's schedule from its releases, and report on the tables."""
-    zips, positions = read_tables(spark, data_dir, "schedule_zips", "vehicles")
-    target_path = scratch_path(spark, "schedule")
-    published = schedule_jobs.refresh_schedule(zips, positions, target_path, prefix)
-    return schedule_jobs.schedule_status(published)
+    return schedule_jobs.schedule_status(_refreshed(spark, data_dir, prefix))
+
+
+def refresh_route_lookups(
+    spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY
+) -> DataFrame:
+    """Refresh every publisher's schedule, and list each route's stops from the stored tables."""
+    published = _refreshed(spark, data_dir, prefix)
+    tables = map(published.read, ["routes", "trips", "stop_times", "stops"])
+    return network.route_stops(*tables, scope=["publisher"])
+
+
+def refresh_route_lines(spark: SparkSession, data_dir: str, prefix: str = HOME_AGENCY) -> DataFrame:
+    """Refresh every publisher's schedule, and give each route's lines from the stored tables."""
+    tables = map(_refreshed(spark, data_dir, prefix).read, ["routes", "trips", "shapes"])
+    return network.route_lines(*tables, scope=["publisher"])
 
 
 def update_route_stops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +120,22 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [future.result() for future in [pool.submit(task) for task in tasks]]
 
 
+def in_batches_of(rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather a task's small results, since sending each alone costs more than making it."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's task functions along with the job, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_with_tasks(__name__)

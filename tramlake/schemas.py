@@ -97,6 +97,8 @@ TRIPS: Schema = {
     "direction_id": "int",
 }
 
+SERVED_TRIPS: Schema = {**TRIPS, "service_id": "string"}
+
 STOP_TIMES: Schema = {
     "trip_id": "string",
     "stop_id": "string",
@@ -120,10 +122,19 @@ SHAPES: Schema = {
     "total_distance": "double",
 }
 
+WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+CALENDAR: Schema = {
+    "service_id": "string",
+    **dict.fromkeys(WEEKDAYS, "int"),
+    "start_date": "date",
+    "end_date": "date",
+}
+CALENDAR_DATES: Schema = {"service_id": "string", "date": "date", "exception_type": "int"}
+
 SCHEDULE_TABLES: Mapping[str, Schema] = {
     "routes": ROUTES,
     "stops": STOPS,
-    "trips": TRIPS,
+    "trips": SERVED_TRIPS,
     "stop_times": STOP_TIMES,
     "shapes": SHAPES,
 }
@@ -136,6 +147,15 @@ ORPHANS: Schema = {
     "stop_sequence": "int",
 }
 
+# A downloaded release: the tables it holds, and the reasons, if any, why it was refused.
+RELEASES: Schema = {
+    "publisher": "string",
+    "zip_id": "bigint",
+    "fetched_at": "timestamp",
+    "table_names": "array<string>",
+    "refused_because": "array<string>",
+}
+
 # The GTFS file behind each schedule table, with the columns taken from it.
 SCHEDULE_FILES: Mapping[str, Schema] = {
     "routes": {name: kind for name, kind in ROUTES.items() if name != "stops"},
@@ -145,7 +165,7 @@ SCHEDULE_FILES: Mapping[str, Schema] = {
         "stop_lat": "double",
         "stop_lon": "double",
     },
-    "trips": TRIPS,
+    "trips": SERVED_TRIPS,
     "stop_times": STOP_TIMES,
     "shapes": SHAPE_POINTS,
 }
@@ -160,9 +180,12 @@ INPUT_TABLES: Mapping[str, Schema] = {
     "schedule_zips": SCHEDULE_ZIPS,
     "routes": ROUTES,
     "stops": STOPS,
-    "trips": {**TRIPS, "service_id": "string", "trip_headsign": "string"},
+    "trips": {**SERVED_TRIPS, "trip_headsign": "string"},
     "stop_times": {**STOP_TIMES, "timepoint": "int"},
     "shape_points": SHAPE_POINTS,
+    "old_shape_points": SHAPE_POINTS,
+    "calendar": CALENDAR,
+    "calendar_dates": CALENDAR_DATES,
 }
 
 

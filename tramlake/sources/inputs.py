@@ -3,6 +3,7 @@
 A table is read from ``NAME.parquet``, a file or a folder. The data folder may also hold the tables
 that the jobs maintain. Stored ``vehicles`` and ``vehicle_archive`` tables take the place of the
 files they were imported from, and a stored ``schedule`` stands in for missing schedule files.
+If that holds the schedules of many publishers, whose ids are unrelated, one must be chosen.
 """
 
 from __future__ import annotations
@@ -13,12 +14,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tramlake.schemas import INPUT_TABLES, POSITIONS, SCHEDULE_TABLES, ddl
+from tramlake.operators.schedule import shape_points_of
+from tramlake.schemas import INPUT_TABLES, POSITIONS, ddl
 from tramlake.sources.files import Folder
+from tramlake.sources.schedules import PublishedSchedules
 from tramlake.sources.tables import WeeklyTable, cold_archive, hot_table, open_schedule
 from tramlake.sources.versions import VERSIONS_FOLDER
 
 _HISTORY_TABLES = {"vehicles": hot_table, "vehicle_archive": cold_archive}
+_STORED_AS = {
+    "routes": "routes",
+    "stops": "stops",
+    "trips": "trips",
+    "stop_times": "stop_times",
+    "shape_points": "shapes",
+}
 
 
 def _is_stored(folder: Folder, name: str) -> bool:
@@ -34,32 +44,49 @@ def _stored_history(spark: SparkSession, data_dir: str, name: str) -> WeeklyTabl
     return None
 
 
-def _stored_schedule_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    folder = Folder(spark, data_dir)
-    if _is_stored(folder, "schedule") and not folder.exists(f"{name}.parquet"):
-        return open_schedule(spark, folder.path_of("schedule")).read(name)
-    return None
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+def _stored_schedule_table(
+    spark: SparkSession, data_dir: str, name: str, publisher: str | None
+) -> DataFrame | None:
+    folder, stored_name = Folder(spark, data_dir), _STORED_AS[name]
+    stands_in = not folder.exists(f"{name}.parquet") and _is_stored(folder, "schedule")
+    if publisher is None and not stands_in:
+        return None
+    schedules = PublishedSchedules(spark, folder.path_of("schedule"))
+    if schedules.is_empty() and publisher is not None:
+        raise ValueError(f"no publishers' schedules are stored in {schedules.root.path}")
+    if publisher is not None:
+        rows = schedules.of_publisher(stored_name, publisher)
+    elif schedules.is_empty():
+        rows = open_schedule(spark, schedules.root.path).read(stored_name)
+    else:
+        raise ValueError(f"choose one of the publishers in {schedules.root.path}")
+    return shape_points_of(rows) if name == "shape_points" else rows
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, publisher: str | None = None
+) -> DataFrame:
+    """Read an input table with its declared schema, a schedule table optionally of a publisher."""
     columns = ddl(INPUT_TABLES[name])
     if name in _HISTORY_TABLES and (history := _stored_history(spark, data_dir, name)):
         return history.read().select(*POSITIONS)
-    if name in SCHEDULE_TABLES and (loaded := _stored_schedule_table(spark, data_dir, name)):
+    if name in _STORED_AS and (loaded := _stored_schedule_table(spark, data_dir, name, publisher)):
         return loaded.to(StructType.fromDDL(columns))
     return spark.read.schema(columns).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, data_dir: str, *names: str, publisher: str | None = None
+) -> list[DataFrame]:
     """Read several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return [read_table(spark, data_dir, name, publisher) for name in names]
 
 
-def read_recent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least part of ``vehicles`` that is known to hold its newest snapshot."""
-    history = _stored_history(spark, data_dir, "vehicles")
-    return history.newest_week() if history else read_table(spark, data_dir, "vehicles")
+def read_recent_positions(spark: SparkSession, data_dir: str, weeks: int = 1) -> DataFrame:
+    """The least part of ``vehicles`` that is known to hold its newest ``weeks``."""
+    if history := _stored_history(spark, data_dir, "vehicles"):
+        return history.scan_weeks(history.weeks()[-weeks:])
+    return read_table(spark, data_dir, "vehicles")
 
 
 def read_weeks(spark: SparkSession, data_dir: str, name: str, weeks: Collection[date]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Zipped schedule releases, unpacked on the executors into one row per CSV record.
 
-A zip cannot be entered in the middle, but skipping a record is far cheaper than converting it.
-So a large zip goes to several tasks, each of which converts its own share of the records.
+A zip cannot be entered in the middle, so each goes to one task. Its members stream through Arrow's
+CSV reader once, and become records without passing through Python objects.
 """
 
 from __future__ import annotations
@@ -13,14 +13,18 @@ import zipfile
 import zlib
 from collections.abc import Collection, Iterator
 from functools import partial
-from itertools import islice, zip_longest
+from itertools import batched, chain, islice, zip_longest
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tramlake.runtime import is_small, ship_with_tasks, spread
+from tramlake.runtime import in_batches_of, ship_with_tasks, spread
 from tramlake.schemas import Schema, ddl
 
 ZIP_RECORDS: Schema = {
@@ -31,10 +35,6 @@ ZIP_RECORDS: Schema = {
     "unreadable": "boolean",
 }
 
-ZIP_BYTES_PER_TASK = 2 << 20
-
-# Beyond this, skipping takes longer than converting and more tasks no longer help.
-_MOST_SHARES = 16
 _BATCH_RECORDS = 10_000
 _LONGEST_FIELD = 2**31 - 1
 _ZIP_DAMAGE = (
@@ -58,64 +58,95 @@ def _open_intact(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
-def _csv_records(
-    archive: zipfile.ZipFile, member: str, share: int, shares: int
-) -> Iterator[tuple[int, dict[str, str | None]]]:
-    with io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace", newline="") as text:
-        lines = filter(None, csv.reader(text))
-        header = next(lines, [])
-        for record_no, fields in islice(enumerate(lines, start=1), share, None, shares):
-            named = zip_longest(header, fields[: len(header)])
-            yield record_no, {name: field or None for name, field in named}
+def _regular_columns(file: BinaryIO, width: int) -> Iterator[list[pa.Array]]:
+    """A file's rows, the header included. Fails at one that is ragged, huge or not UTF-8."""
+    names = [str(position) for position in range(width)]
+    options = (
+        arrow_csv.ReadOptions(column_names=names, use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+    )
+    with arrow_csv.open_csv(file, *options) as reader:
+        yield from (batch.columns for batch in reader)
 
 
-def _zip_rows(
-    members: Collection[str] | None, zip_id: int, content: bytes, share: int, shares: int
-) -> Iterator[tuple]:
+def _columns(archive: zipfile.ZipFile, member: str) -> Iterator[list[pa.Array]]:
+    """A member's rows in batches of columns. Ragged rows are cut or padded to fit the header."""
+    with io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace", newline="") as text:
+        rows = filter(None, csv.reader(text))
+        header, done = next(rows, None), 0
+        if header is None:
+            return
+        with archive.open(member) as file:
+            try:
+                for columns in _regular_columns(file, len(header)):
+                    yield columns
+                    done += len(columns[0])
+                return
+            except pa.ArrowInvalid:
+                remaining = islice(chain([header], rows), done, None)
+        for batch in batched(remaining, _BATCH_RECORDS):
+            fields = islice(zip_longest(header, *batch), len(header))
+            yield [pa.array(column[1:], pa.string()) for column in fields]
+
+
+def _records(archive: zipfile.ZipFile, member: str) -> Iterator[pa.MapArray]:
+    """Maps from header names to fields. Of two columns with one name, the later counts."""
+    positions = None
+    for columns in _columns(archive, member):
+        if positions is None and len(columns[0]):
+            positions = {column[0].as_py(): place for place, column in enumerate(columns)}
+            columns = [column[1:] for column in columns]
+        if size := len(columns[0]):
+            by_row = np.arange(size)[:, None] + size * np.array(list(positions.values()))
+            fields = pa.concat_arrays(columns).take(by_row.ravel())
+            names = pa.array(list(positions)).take(np.tile(np.arange(len(positions)), size))
+            offsets = np.arange(size + 1, dtype=np.int32) * len(positions)
+            values = pc.if_else(pc.equal(fields, ""), None, fields)
+            yield pa.MapArray.from_arrays(offsets, names, values)
+
+
+def _zip_batches(
+    schema: pa.Schema, members: Collection[str] | None, zip_id: int, content: bytes
+) -> Iterator[pa.RecordBatch]:
     archive = _open_intact(content)
     if archive is None:
-        if share == 0:
-            yield zip_id, None, None, None, True
+        yield pa.RecordBatch.from_pylist([{"zip_id": zip_id, "unreadable": True}], schema)
         return
-    for member in dict.fromkeys(archive.namelist()):
-        if member.endswith(".txt") and (members is None or member in members):
-            if share == 0:
-                yield zip_id, member, 0, None, False
-            for record_no, record in _csv_records(archive, member, share, shares):
-                yield zip_id, member, record_no, record, False
+    names = [name for name in dict.fromkeys(archive.namelist()) if name.endswith(".txt")]
+    names = [name for name in names if members is None or name in members]
+    present = {"zip_id": zip_id, "record_no": 0, "unreadable": False}
+    yield pa.RecordBatch.from_pylist([present | {"member": name} for name in names], schema)
+    for member in names:
+        done = 0
+        for records in _records(archive, member):
+            size = len(records)
+            origin = [np.full(size, zip_id), pa.repeat(member, size), done + 1 + np.arange(size)]
+            yield pa.record_batch([*origin, records, np.zeros(size, bool)], schema=schema)
+            done += size
 
 
 def _unpack(
     schema: pa.Schema, members: Collection[str] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(_LONGEST_FIELD)
-    rows = (
-        row
+    unpacked = (
+        records
         for batch in batches
-        for assignment in zip(*batch.columns)
-        for row in _zip_rows(members, *(value.as_py() for value in assignment))
+        for zip_id, content in zip(*batch.columns)
+        for records in _zip_batches(schema, members, zip_id.as_py(), content.as_py())
     )
-    while chunk := list(islice(rows, _BATCH_RECORDS)):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+    return in_batches_of(_BATCH_RECORDS, unpacked)
 
 
-def unpack_with_headers(
-    zips: DataFrame,
-    members: Collection[str] | None = None,
-    bytes_per_task: int = ZIP_BYTES_PER_TASK,
-) -> DataFrame:
+def unpack_with_headers(zips: DataFrame, members: Collection[str] | None = None) -> DataFrame:
     """Like ``unpack_schedules``, plus a row with ``record_no`` 0 for each member.
 
     That row tells a member without records from a missing one.
     """
-    shares = f"least(length(content) DIV {bytes_per_task} + 1, {_MOST_SHARES})"
-    assignments = zips.selectExpr(
-        "zip_id", "content", f"explode(sequence(0, {shares} - 1)) AS share", f"{shares} AS shares"
-    )
-    dealt = spread(assignments) if is_small(assignments) else assignments.hint("rebalance")
     schema = StructType.fromDDL(ddl(ZIP_RECORDS))
     unpack = partial(_unpack, to_arrow_schema(schema), members and set(members))
-    return dealt.mapInArrow(unpack, schema)
+    return spread(zips.select("zip_id", "content")).mapInArrow(unpack, schema)
 
 
 def unpack_schedules(zips: DataFrame, members: Collection[str] | None = None) -> DataFrame:
