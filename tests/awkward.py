@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 from tests.builders import POLLED_AT, at
 
@@ -130,4 +130,6 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "trips": [trip() for _ in range(24)] * 2,
         "stop_times": calls + calls[:10],
         "shape_points": [shape_point() for _ in range(500)] + [("SF:lone", 1e-5, 2.0, 1, None)],
+        "calendar": [("daily", 1, 1, 1, 0, 1, 1, 1, date(2025, 10, 1), date(2026, 1, 20))],
+        "calendar_dates": [("daily", date(2026, 1, 21), 1), ("daily", date(2026, 1, 5), 2)],
     }

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramlake.operators import fleet, network
+from tramlake.operators import boards, fleet, network
 from tramlake.sources.inputs import read_recent_positions, read_table, read_tables
 
 EXAMPLE_ROUTE = "40"
 EXAMPLE_ROUTE_LIST = " 40,\t7 ,,SF:12,2R,none,40"
 
+_NETWORK_TABLES = ["routes", "trips", "stop_times", "stops"]
+
 
 def current_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles of the newest snapshot, with their next stop and route."""
@@ -47,32 +49,47 @@ def active_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.active_routes(read_recent_positions(spark, data_dir), routes)
 
 
-def route_details(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+def route_details(
+    spark: SparkSession, data_dir: str, route: str | None = None, publisher: str | None = None
+) -> DataFrame:
     """The route behind each id and short name, or behind one, with its vehicle count."""
-    routes = read_table(spark, data_dir, "routes")
+    routes = read_table(spark, data_dir, "routes", publisher)
     return network.route_details(read_recent_positions(spark, data_dir), routes, route)
 
 
-def route_stops(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+def route_stops(
+    spark: SparkSession, data_dir: str, route: str | None = None, publisher: str | None = None
+) -> DataFrame:
     """The scheduled stops for each route id and short name, or for one."""
-    schedule = read_tables(spark, data_dir, "routes", "trips", "stop_times", "stops")
+    schedule = read_tables(spark, data_dir, *_NETWORK_TABLES, publisher=publisher)
     return network.route_stops(*schedule, route)
 
 
 def stops_for_routes(
-    spark: SparkSession, data_dir: str, route_list: str = EXAMPLE_ROUTE_LIST
+    spark: SparkSession,
+    data_dir: str,
+    route_list: str = EXAMPLE_ROUTE_LIST,
+    publisher: str | None = None,
 ) -> DataFrame:
     """The stops served by any route in a comma-separated list of ids or short names."""
-    schedule = read_tables(spark, data_dir, "routes", "trips", "stop_times", "stops")
+    schedule = read_tables(spark, data_dir, *_NETWORK_TABLES, publisher=publisher)
     return network.stops_for_routes(*schedule, route_list)
 
 
-def stop_details(spark: SparkSession, data_dir: str, stop_id: str | None = None) -> DataFrame:
+def stop_details(
+    spark: SparkSession, data_dir: str, stop_id: str | None = None, publisher: str | None = None
+) -> DataFrame:
     """Each stop, or one, with the number of vehicles now approaching it."""
-    stops = read_table(spark, data_dir, "stops")
+    stops = read_table(spark, data_dir, "stops", publisher)
     return network.stop_details(read_recent_positions(spark, data_dir), stops, stop_id)
 
 
-def all_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_stops(spark: SparkSession, data_dir: str, publisher: str | None = None) -> DataFrame:
     """Every stop by name, served or not."""
-    return network.all_stops(read_table(spark, data_dir, "stops"))
+    return network.all_stops(read_table(spark, data_dir, "stops", publisher))
+
+
+def arrival_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stop's board of coming vehicles, with the times at which their delays put them."""
+    positions = read_recent_positions(spark, data_dir, weeks=2)
+    return boards.arrival_boards(positions, read_table(spark, data_dir, "stop_times"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tramlake.jobs.summaries import store_fleet_sketches
-from tramlake.operators import activity, estimates, movement, runs
+from tramlake.operators import activity, delivery, estimates, movement, runs
 from tramlake.operators.tiers import whole_history
 from tramlake.runtime import scratch_path
 from tramlake.sources.inputs import read_table, read_tables
@@ -76,3 +76,11 @@ def approx_busiest_stops(
 ) -> DataFrame:
     """The stops that vehicles name most often."""
     return estimates.busiest_stops(*read_tables(spark, data_dir, "vehicles", "stops"), least_share)
+
+
+def service_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and calendar day, the scheduled trips that ran, were missed or went unobserved."""
+    trips, stop_times = read_tables(spark, data_dir, "trips", "stop_times")
+    days = delivery.service_days(*read_tables(spark, data_dir, "calendar", "calendar_dates"))
+    hot, archive = read_tables(spark, data_dir, "vehicles", "vehicle_archive")
+    return delivery.service_delivery(trips, stop_times, days, hot.unionByName(archive))
