@@ -80,3 +80,11 @@ def test_depot_full_of_vehicles_is_bunched_without_comparing_all_pairs(spark):
     depot = [fix(vehicle, -vehicle / 1000) for vehicle in range(60_000)]
     fixes = frame(spark, "vehicles", [*depot, fix("near", 199.9), fix("apart", 400.1)])
     assert vehicle_bunching(fixes).first()[3:] == (60_002, 60_001, 60_001)
+
+
+def test_long_shapes_keep_the_same_points_as_if_one_task_had_thinned_them(spark):
+    straight = [(10 + n * 1e-6, 60.0) for n in range(100_000)]
+    (line,) = records(simplify_shapes(shape_rows(spark, straight=straight)))
+    assert (line["point_count"], len(line["points"])) == (100_000, 2)
+    spiral = shape_rows(spark, spiral=SPIRAL)
+    assert_same_rows(simplify_shapes(spiral, segments_per_chunk=150), simplify_shapes(spiral))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tramlake.functions.geo import METRES_PER_DEGREE, valid_coordinates
 from tramlake.functions.transit import scheduled_trip_id
 from tramlake.operators.joins import join_summary
 from tramlake.operators.ordering import numbered
-from tramlake.runtime import materialize, materialize_counting, ship_with_tasks, spread
+from tramlake.runtime import materialize, materialize_counting, ship_with_tasks
 from tramlake.schemas import HOME_AGENCY
 
 OFF_ROUTE_M = 100
@@ -30,6 +31,7 @@ POSITIONS_PER_SEARCH = 50_000
 SEGMENTS_PER_THINNING = 16_384
 
 _DISTANCES_AT_ONCE = 16_384
+_EXACT_SPLITTING_STEPS = 32
 
 
 def ordered_points(shape_points: DataFrame) -> DataFrame:
@@ -202,6 +204,65 @@ def _thin(tolerance_m: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield batch.set_column(batch.schema.get_field_index("points"), "points", thinned)
 
 
+def _within(points: DataFrame, spans: DataFrame, block: int) -> DataFrame:
+    """Each ``point`` beside the spans that hold it, meeting only the spans of its own block."""
+    covered = f"explode(sequence(start.ordinal DIV {block}, end.ordinal DIV {block})) AS block"
+    return (
+        points.selectExpr("*", f"point.ordinal DIV {block} AS block")
+        .join(spans.selectExpr("*", covered), ["shape_id", "block"])
+        .where("point.ordinal BETWEEN start.ordinal AND end.ordinal")
+    )
+
+
+def _split_spans(
+    points: DataFrame, spans: DataFrame, tolerance_m: float, block: int, halve: bool
+) -> DataFrame:
+    """One step of Douglas-Peucker as an aggregate: split at the farthest point, or mark as flat."""
+    x, y, chord_x, chord_y = (
+        f"(({end}.{axis} - start.{axis}){squeeze})"
+        for end in ("point", "end")
+        for axis, squeeze in (("lon", " * cos(radians(first_lat))"), ("lat", ""))
+    )
+    reach = f"greatest({chord_x} * {chord_x} + {chord_y} * {chord_y}, 1e-30)"
+    along = f"least(greatest(({x} * {chord_x} + {y} * {chord_y}) / {reach}, 0), 1)"
+    distance = f"{METRES_PER_DEGREE} * hypot({x} - {along} * {chord_x}, {y} - {along} * {chord_y})"
+    centrality = "-abs(2 * point.ordinal - start.ordinal - end.ordinal), point.ordinal"
+    preference = centrality if halve else f"{distance}, {centrality}"
+    halves = "array(struct(start, cut AS end), struct(cut AS start, end))"
+    return (
+        _within(points, spans, block)
+        .groupBy("shape_id", "first_lat", "start", "end")
+        .agg(
+            (F.expr(f"max({distance})") <= tolerance_m).alias("is_flat"),
+            F.expr(f"max_by(point, ({preference})) AS cut"),
+        )
+        .selectExpr(
+            "shape_id",
+            "first_lat",
+            "is_flat",
+            f"inline(if(is_flat, array((start, end)), {halves}))",
+        )
+    )
+
+
+def _spans_for_tasks(points: DataFrame, tolerance_m: float, segments: int) -> DataFrame:
+    """Split shapes where Douglas-Peucker would, until each span is flat or fits one task."""
+    too_long = f"NOT is_flat AND end.ordinal - start.ordinal > {segments}"
+    spans = points.groupBy("shape_id").agg(
+        F.expr("min(point).lat AS first_lat"),
+        F.expr("false AS is_flat"),
+        F.expr("min(point) AS start"),
+        F.expr("max(point) AS end"),
+    )
+    for step in count():
+        spans, waiting = materialize_counting(spans, too_long, "shape-spans")
+        if not waiting:
+            return spans
+        halve = step >= _EXACT_SPLITTING_STEPS
+        split = _split_spans(points, spans.where(too_long), tolerance_m, segments, halve)
+        spans = spans.where(f"NOT ({too_long})").unionByName(split)
+
+
 def simplify_shapes(
     shape_points: DataFrame,
     tolerance_m: float = DISPLAY_TOLERANCE_M,
@@ -209,20 +270,25 @@ def simplify_shapes(
 ) -> DataFrame:
     """Thin every shape by Douglas-Peucker; no dropped point is beyond ``tolerance_m``.
 
-    An exceptionally long shape is thinned in chunks, by different tasks.
+    The first splits of an exceptionally long shape are found by many tasks together. Only a span
+    that is still too long after dozens of them, such as a tight spiral, is halved instead.
     """
-    chunks = materialize(shape_pieces(shape_points, segments_per_chunk), "shape-chunks")
-    origins = chunks.where("piece = 0").selectExpr("shape_id", "points[0].lat AS first_lat")
-    work = spread(chunks).join(origins, "shape_id").selectExpr("*", "size(points) - 1 AS segments")
-    unshared = "if(piece = 0, points, slice(points, 2, size(points)))"
-    in_order = f"sort_array(collect_list(struct(piece, {unshared} AS points)))"
+    points = ordered_points(shape_points).selectExpr("shape_id", "(ordinal, lon, lat) AS point")
+    points = materialize(points, "shape-points")
+    spans = _spans_for_tasks(points, tolerance_m, segments_per_chunk)
+    line = "transform(sort_array(collect_list(point)), p -> struct(p.lon AS lon, p.lat AS lat))"
+    work = (
+        _within(points, spans, segments_per_chunk)
+        .where("NOT is_flat OR point.ordinal IN (start.ordinal, end.ordinal)")
+        .groupBy("shape_id", "first_lat", F.expr("start.ordinal AS first"))
+        .agg(F.expr("max(end.ordinal) AS last"), F.expr(f"{line} AS points"))
+    )
+    unshared = "if(first = 1, points, slice(points, 2, size(points)))"
+    in_order = f"sort_array(collect_list(struct(first, {unshared} AS points)))"
     return (
         work.mapInArrow(partial(_thin, tolerance_m), work.schema)
         .groupBy("shape_id")
-        .agg(
-            F.expr("sum(segments) + 1 AS point_count"),
-            F.expr(f"flatten({in_order}.points) AS points"),
-        )
+        .agg(F.expr("max(last) AS point_count"), F.expr(f"flatten({in_order}.points) AS points"))
     )
 
 
