@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 from statistics import fmean, median
 
@@ -18,38 +18,42 @@ from tramlake.models.route_shapes import infer_route_shapes
 from tramlake.models.stop_types import PROFILE, cluster_stop_profiles
 from tramlake.models.travel_times import predict_travel_times
 from tramlake.models.trip_matching import match_runs_to_trips
+from tramlake.operators.delivery import service_days
 from tramlake.plans.catalog import sql_beside
 from tramlake.plans.learning import queries
 from tramlake.sources.inputs import read_table, read_tables
 
 CUTOFF = at("2026-01-12")
+SERVICE_DAYS = {"service_id": "string", "service_date": "date"}
 
 HOPS = sql_beside(queries, "arrival_hops")
 LABELLED_RUNS = sql_beside(queries, "labelled_runs")
 STOP_PROFILES = sql_beside(queries, "stop_profiles")
 
 
-def test_travel_times_beat_the_training_median(spark, data_dir):
+def test_travel_times_beat_the_training_median(spark, data_dir, sample_dir):
     hops = [hop for hop in run_sql(HOPS, data_dir).to_pylist() if 1 <= hop["seconds"] <= 3600]
     training = [hop["seconds"] for hop in hops if hop["ends"] < CUTOFF]
     held_out = [[*hop.values()][:4] for hop in hops if hop["timestamp"] >= CUTOFF]
     rows = records(queries.predict_travel_times(spark, data_dir))
     assert_same_rows([[*row.values()][:4] for row in rows], held_out)
     assert all(0 <= row["predicted_seconds"] <= 3600 for row in rows)
-    if len(training) >= 2000:
+    if data_dir == sample_dir:
+        assert len(training) >= 2000
         error = fmean(abs(row["predicted_seconds"] - row["actual_seconds"]) for row in rows)
         guess = median(training)
         assert error <= 0.6 * fmean(abs(guess - row["actual_seconds"]) for row in rows)
 
 
-def test_crowding_beats_the_training_share(spark, data_dir):
+def test_crowding_beats_the_training_share(spark, data_dir, sample_dir):
     hops = [hop for hop in run_sql(HOPS, data_dir).to_pylist() if hop["load"] in range(6)]
     training = [hop["load"] > 2 for hop in hops if hop["ends"] < CUTOFF]
     held_out = [(h["id"], h["timestamp"], h["load"] > 2) for h in hops if h["timestamp"] >= CUTOFF]
     rows = records(queries.predict_crowding(spark, data_dir))
     assert_same_rows([[*row.values()][:3] for row in rows], held_out)
     assert all(0 <= row["probability"] <= 1 for row in rows)
-    if len(training) >= 2000:
+    if data_dir == sample_dir:
+        assert len(training) >= 2000
         error = fmean((row["probability"] - row["crowded"]) ** 2 for row in rows)
         guess = fmean(training)
         assert error <= 0.5 * fmean((guess - row["crowded"]) ** 2 for row in rows)
@@ -73,7 +77,7 @@ def test_predictions_come_from_training_hops_alone(spark, days, seconds, chance)
     assert loaded["probability"] == chance
 
 
-def test_routes_are_recognised_from_coordinates(spark, data_dir):
+def test_routes_are_recognised_from_coordinates(spark, data_dir, sample_dir):
     runs = run_sql(LABELLED_RUNS, data_dir).to_pylist()
     trained = Counter(run["label"] for run in runs if run["service_date"] < CUTOFF.date())
     rows = records(queries.classify_run_routes(spark, data_dir))
@@ -81,7 +85,8 @@ def test_routes_are_recognised_from_coordinates(spark, data_dir):
     assert_same_rows([[*row.values()][:4] for row in rows], held_out)
     assert all(row["predicted_route_id"] in trained for row in rows)
     hits = [r["predicted_route_id"] == r["route_id"] for r in rows if trained[r["route_id"]] >= 5]
-    assert len(hits) < 50 or fmean(hits) >= 0.9
+    if data_dir == sample_dir:
+        assert len(hits) >= 50 and fmean(hits) >= 0.9
 
 
 def spread_around_means(points, clusters):
@@ -119,11 +124,12 @@ def test_few_distinct_profiles_each_get_their_own_type(spark, speeds):
 
 def test_hidden_trip_ids_are_recovered(spark, sample_dir):
     positions = read_table(spark, sample_dir, "vehicles")
-    schedule = read_tables(spark, sample_dir, "trips", "stop_times", "stops")
+    schedule = read_tables(spark, sample_dir, "trips", "stop_times", "stops", "routes")
+    days = service_days(*read_tables(spark, sample_dir, "calendar", "calendar_dates"))
     hidden = F.expr("trip_id <> '' AND pmod(hash(vehicle_id, CAST(timestamp AS date)), 4) = 0")
     masked = positions.withColumn("trip_id", F.when(hidden, "?").otherwise(F.col("trip_id")))
     scored = (
-        match_runs_to_trips(masked, *schedule)
+        match_runs_to_trips(masked, *schedule, days)
         .where("reported_trip_id = '?' OR method = 'parked'")
         .join(positions, "vehicle_id")
         .where("timestamp BETWEEN started_at AND ended_at")
@@ -153,6 +159,8 @@ def test_stretches_are_matched_by_continuity_by_coordinates_or_not_at_all(spark)
         frame(spark, "trips", [(trip, "7", None, 0, services[trip]) for trip in services]),
         frame(spark, "stop_times", calls),
         frame(spark, "stops", [("1", "South", 37.0, -122.0), ("2", "North", 37.02, -122.0)]),
+        frame(spark, "routes", []),
+        frame(spark, SERVICE_DAYS, [("weekend", date(2026, 1, 11)), ("weekday", CUTOFF.date())]),
     )
     assert_same_rows(
         matched.select("vehicle_id", "reports", "matched_trip_id", "method"),
@@ -165,9 +173,50 @@ def test_stretches_are_matched_by_continuity_by_coordinates_or_not_at_all(spark)
     )
 
 
+def matched_trips(spark, reports, trips, calls, **options):
+    matched = match_runs_to_trips(
+        frame(spark, "vehicles", reports),
+        frame(spark, "trips", [(trip, route, None, 0, "daily") for trip, route in trips.items()]),
+        frame(spark, "stop_times", calls),
+        frame(spark, "stops", []),
+        frame(spark, "routes", [("SF:1207", "SF", "7")]),
+        frame(spark, SERVICE_DAYS, [("daily", date(2026, 1, 13))]),
+        **options,
+    )
+    return [row.matched_trip_id for row in matched.orderBy("vehicle_id", "started_at").collect()]
+
+
+def test_route_and_agency_decide_between_equal_timetables_within_the_delay_band(spark):
+    trips = {"AC:other": "AC:7", "SF:a": "SF:99", "SF:seven": "SF:1207"}
+    calls = [(trip, "1", 1, "08:00:00") for trip in trips]
+    reports = [
+        report("labelled", "2026-01-13 08:00", route_id="7", stop_id=1),
+        report("late", "2026-01-13 08:50", route_id="7", stop_id=1),
+        report("later", "2026-01-13 09:01", route_id="7", stop_id=1),
+        report("unlabelled", "2026-01-13 08:00", stop_id=1),
+    ]
+    found = matched_trips(spark, reports, trips, calls, delay_band=(-60, 3600))
+    assert found == ["SF:seven", "SF:seven", None, "SF:a"]
+
+
+def test_lateness_is_followed_along_a_whole_duty(spark):
+    """The vehicle runs five minutes late, exactly when each trip's follower is due."""
+    start, reports, calls = at("2026-01-13 06:00"), [], []
+    for number in range(8):
+        for stop in (1, 4):
+            due = start + timedelta(minutes=10 * number + 8 * (stop == 4))
+            seen = due + timedelta(minutes=5 * (number > 1 or (number, stop) == (1, 4)))
+            named = dict(trip_id=f"t{number}" if number < 2 else "?", current_stop_sequence=stop)
+            reports.append(report("v", str(seen), stop_id=10 * number + stop, **named))
+            calls.append((f"SF:t{number}", str(10 * number + stop), stop, f"{due:%T}"))
+            calls.append((f"SF:next{number}", str(10 * number + stop), stop, f"{seen:%T}"))
+    trips = {call[0]: "SF:1207" for call in calls}
+    assert matched_trips(spark, reports, trips, calls) == [f"SF:t{n}" for n in range(2, 8)]
+
+
 def test_sample_paths_lie_on_the_shapes_that_were_not_used_to_find_them(spark, sample_dir):
     paths = records(queries.infer_route_shapes(spark, sample_dir).where("runs >= 5"))
-    compared = [path for path in paths if path["shape_status"] != "missing"]
+    compared = [path for path in paths if path["shape_status"] in ("current", "outdated")]
     assert len(compared) >= 40
     assert median(path["mean_offset_m"] for path in compared) <= 10
     assert fmean(path["shape_status"] == "current" for path in compared) >= 0.8
@@ -193,3 +242,39 @@ def test_path_is_recovered_from_sparse_noisy_runs_and_exposes_a_wrong_shape(spar
     assert all(min(to_segment(point, *side) for side in pairwise(truth)) < 40 for point in found)
     assert abs(found[0] - truth[0]) < 150 and abs(found[-1] - truth[-1]) < 150
     assert paths[0]["length_m"] == pytest.approx(3 * 0.02 * 111195, rel=0.06)
+
+
+def test_each_branch_is_judged_by_its_own_shape_and_short_or_rare_routes_get_a_row(spark):
+    def runs(route, trip, days, east, north):
+        return [
+            report(
+                trip,
+                str(at("2026-01-01 08:00") + timedelta(day, minutes=step)),
+                trip_id=trip,
+                route_id=route,
+                direction_id=0,
+                lon=10 + east * (step + day / days) / 10,
+                lat=1 + north * (step + day / days) / 10,
+            )
+            for day in range(days)
+            for step in range(10)
+        ]
+
+    rows = runs("a", "trunk", 20, 0.03, 0) + runs("a", "branch", 10, 0, 0.03)
+    rows += runs("b", "shuttle", 28, 0.008, 0) + runs("c", "rare", 1, 0.03, 0)[:1]
+    ends = {"trunk": (1.0, 10.03), "branch": (1.03, 10.03), "shuttle": (1.0, 10.008)}
+    shapes = [row for name, end in ends.items() for row in [(name, 1.0, 10.0, 1), (name, *end, 2)]]
+    paths = infer_route_shapes(
+        frame(spark, "vehicles", rows),
+        frame(spark, "trips", [(f"SF:{name}", None, name) for name in ends]),
+        frame(spark, "shape_points", shapes),
+    )
+    assert_same_rows(
+        paths.select("scheduled_shape_id", "runs", "shape_status"),
+        [
+            ("trunk", 20, "current"),
+            ("branch", 10, "outdated"),
+            ("shuttle", 28, "current"),
+            (None, 1, "thin_evidence"),
+        ],
+    )

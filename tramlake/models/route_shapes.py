@@ -1,4 +1,4 @@
-"""Reconstruct the path that each route and direction really drives.
+"""Reconstruct the path that each variant of a route and direction really drives.
 
 One typical run gives the path's order and a rough outline. The fixes of all runs, reduced to a
 fine grid of weighted cells, then pull that outline onto the streets: a principal curve.
@@ -29,21 +29,22 @@ from tramlake.schemas import HOME_AGENCY, SHAPES, Schema, ddl
 
 # A scheduled shape is outdated if more than this share of the driven path lies off it.
 OUTDATED_SHARE = 0.05
-# A run must cross this many map blocks to outline a path. A mislabelled report does not.
-LEAST_BLOCKS = 4
+# A path drawn from fewer runs says nothing about its shape.
+LEAST_RUNS = 3
+DETOUR_SHARE = 0.15
 
-_DIRECTION = ["route_id", "direction_id"]
-_BLOCK = [*_DIRECTION, "cell_x", "cell_y"]
+# Trips without a shape form a variant of their own, under an empty id.
+_VARIANT = ["route_id", "direction_id", "shape_id"]
+_BLOCK = [*_VARIANT, "cell_x", "cell_y"]
 _PATHS: Schema = {
     "route_id": "string",
     "direction_id": "smallint",
+    "shape_id": "string",
     "points": SHAPES["points"],
     "length_m": "double",
 }
 _BLOCK_CELLS_PER_DEGREE = 256
 _FINE_CELLS_PER_DEGREE = 8192
-# Ground that fewer of a route's runs touch is a detour or a position jump.
-_USUAL_GROUND_SHARE = 0.15
 _VERTEX_SPACING_M = 50.0
 # How far from the outline a cell may be, in each pass, and still pull on it.
 _REACH_M = (400.0, 200.0, 100.0, 60.0)
@@ -106,22 +107,22 @@ def _fit_path(outline: pa.Table, cells: pa.Table) -> pa.Table:
     degrees = line / METRES_PER_DEGREE
     points = [{"lon": point.real / squeeze, "lat": point.imag} for point in degrees]
     return (
-        outline.select(_DIRECTION)
+        outline.select(_VARIANT)
         .slice(0, 1)
         .append_column("points", pa.array([points], _POINTS))
         .append_column("length_m", pa.array([float(np.abs(np.diff(line)).sum())]))
     )
 
 
-def _block_merits(visits: DataFrame, directions: DataFrame) -> DataFrame:
-    """Each map block's ``merit``: the share of a direction's runs that touch it, less a margin."""
-    touches = visits.groupBy(*_BLOCK).count().join(directions, _DIRECTION)
-    return touches.selectExpr(*_BLOCK, f"count / runs - {_USUAL_GROUND_SHARE}D AS merit")
+def _block_merits(visits: DataFrame, variants: DataFrame, detour_share: float) -> DataFrame:
+    """Each map block's ``merit``: the share of a variant's runs that touch it, less a margin."""
+    touches = visits.groupBy(*_BLOCK).count().join(variants, _VARIANT)
+    return touches.select(*_BLOCK, (F.expr("count / runs") - detour_share).alias("merit"))
 
 
 def _without_jumps(outline: DataFrame) -> DataFrame:
     """Drop each fix that is implausibly far from both of its neighbours."""
-    in_order = f"OVER (PARTITION BY {', '.join(_DIRECTION)} ORDER BY timestamp)"
+    in_order = f"OVER (PARTITION BY {', '.join(_VARIANT)} ORDER BY timestamp)"
     fix = "struct(timestamp, lat, lon)"
     flanked = outline.selectExpr(
         "*", f"lag({fix}) {in_order} AS before", f"lead({fix}) {in_order} AS after"
@@ -135,64 +136,44 @@ def _without_jumps(outline: DataFrame) -> DataFrame:
 
 
 def _typical_runs(visits: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Per direction, the run that covers the most usual ground and the least other."""
+    """Per variant, the run that covers the most usual ground and the least other, most densely."""
     runs = (
         visits.join(blocks, _BLOCK)
-        .groupBy(*_DIRECTION, *RUN)
-        .agg(F.expr("count(*) AS blocks"), F.expr("bround(sum(merit), 6) AS merit"))
-        .where(f"blocks >= {LEAST_BLOCKS}")
+        .groupBy(*_VARIANT, *RUN)
+        .agg(F.expr("sum(fixes) AS fixes"), F.expr("bround(sum(merit), 6) AS merit"))
     )
-    return first_per(runs, _DIRECTION, ["-merit", *RUN]).select(*_DIRECTION, *RUN)
+    return first_per(runs, _VARIANT, ["-merit", "-fixes", *RUN]).select(*_VARIANT, *RUN)
 
 
 def _driven_paths(fixes: DataFrame, blocks: DataFrame, typical_runs: DataFrame) -> DataFrame:
-    """``points`` and ``length_m`` of the path of each route and direction.
+    """``points`` and ``length_m`` of the path of each variant.
 
     A task fits one path from a single run and from grid cells on usual ground, so its input
     depends on the route's length and not on how often the route was driven.
     """
     usual = fixes.join(blocks.where("merit > 0"), _BLOCK, "left_semi")
     outlines = (
-        usual.join(typical_runs, [*_DIRECTION, *RUN], "left_semi")
-        .groupBy(*_DIRECTION, "timestamp")
+        usual.join(typical_runs, [*_VARIANT, *RUN], "left_semi")
+        .groupBy(*_VARIANT, "timestamp")
         .agg(F.expr("max(struct(id, lat, lon)) AS fix"))
-        .select(*_DIRECTION, "timestamp", "fix.lat", "fix.lon")
+        .select(*_VARIANT, "timestamp", "fix.lat", "fix.lon")
     )
     outlines = materialize(_without_jumps(outlines), "route-outlines")
     cells = (
-        usual.groupBy(*_DIRECTION, *map_cell(_FINE_CELLS_PER_DEGREE))
+        usual.groupBy(*_VARIANT, *map_cell(_FINE_CELLS_PER_DEGREE))
         .agg(F.expr("count(*) AS fixes"), F.expr("avg(lat) AS lat"), F.expr("avg(lon) AS lon"))
-        .join(outlines, _DIRECTION, "left_semi")
+        .join(outlines, _VARIANT, "left_semi")
     )
-    both = outlines.groupBy(*_DIRECTION).cogroup(cells.groupBy(*_DIRECTION))
+    both = outlines.groupBy(*_VARIANT).cogroup(cells.groupBy(*_VARIANT))
     return both.applyInArrow(_fit_path, ddl(_PATHS))
 
 
-def _with_shape(runs: DataFrame, trips: DataFrame, agency: str) -> DataFrame:
-    scheduled = runs.withColumn("trip_id", scheduled_trip_id(agency))
-    return join_summary(scheduled, trip_shapes(trips), "trip_id", "left")
-
-
-def _describe_directions(shaped_runs: DataFrame) -> DataFrame:
-    """Per direction, its runs, those whose trips name no shape, and the shape named most often."""
-    return (
-        shaped_runs.groupBy(*_DIRECTION, "shape_id")
-        .count()
-        .groupBy(*_DIRECTION)
-        .agg(
-            F.expr("sum(count) AS runs"),
-            F.expr("sum(if(shape_id IS NULL, count, 0)) AS runs_without_shape"),
-            F.expr("min_by(shape_id, (shape_id IS NULL, -count, shape_id)) AS usual_shape_id"),
-        )
-    )
-
-
 def _agreement(paths: DataFrame, shape_points: DataFrame) -> DataFrame:
     """How closely each path follows the shape named by its ``shape_id``."""
-    vertices = paths.selectExpr(*_DIRECTION, "shape_id", "posexplode(points) AS (vertex, point)")
+    vertices = paths.selectExpr(*_VARIANT, "posexplode(points) AS (vertex, point)")
     return (
         offsets_from_shapes(vertices.select("*", "point.*").drop("point"), shape_points)
-        .groupBy(*_DIRECTION)
+        .groupBy(*_VARIANT)
         .agg(
             F.expr("avg(offset_m) AS mean_offset_m"),
             F.expr(f"avg(int(offset_m > {OFF_ROUTE_M})) AS off_shape_share"),
@@ -201,45 +182,55 @@ def _agreement(paths: DataFrame, shape_points: DataFrame) -> DataFrame:
 
 
 def infer_route_shapes(
-    positions: DataFrame, trips: DataFrame, shape_points: DataFrame, agency: str = HOME_AGENCY
+    positions: DataFrame,
+    trips: DataFrame,
+    shape_points: DataFrame,
+    agency: str = HOME_AGENCY,
+    detour_share: float = DETOUR_SHARE,
 ) -> DataFrame:
-    """The driven path of each reported route and direction, held against its scheduled shape.
+    """The driven path of every reported route, direction and scheduled shape, or lack of one.
 
-    That is the shape of the run that outlined the path, so short turns raise no false alarm.
-    ``off_shape_share`` is the share of the path's points that lie off the shape, and
-    ``shape_status`` says whether the shape is ``missing``, ``outdated`` or ``current``.
+    So each branch and short turn has its own row. Ground that less than ``detour_share`` of its
+    runs touch does not bend a path. ``off_shape_share`` is the share of the path's points that lie
+    off the shape. ``shape_status`` is ``thin_evidence`` if too few runs or fixes draw the path, and
+    otherwise says whether the shape is ``missing``, ``outdated`` or ``current``.
     """
     directed = F.expr("route_id <> '' AND direction_id IS NOT NULL")
-    fixes = run_reports(positions.where(directed & valid_coordinates())).select(
-        *_DIRECTION, *RUN, "id", "timestamp", "lat", "lon", *map_cell(_BLOCK_CELLS_PER_DEGREE)
-    )
-    visits = materialize(fixes.select(*_DIRECTION, *RUN, "cell_x", "cell_y").distinct(), "visits")
-    runs = _with_shape(visits.select(*_DIRECTION, *RUN).distinct(), trips, agency)
-    directions = materialize(_describe_directions(runs), "route-directions")
-    blocks = materialize(_block_merits(visits, directions), "route-blocks")
-    typical_runs = materialize(_typical_runs(visits, blocks), "typical-runs")
-
-    paths = materialize(
-        _driven_paths(fixes, blocks, typical_runs)
-        .join(_with_shape(typical_runs, trips, agency), _DIRECTION)
-        .join(directions, _DIRECTION)
-        .withColumn("shape_id", F.expr("coalesce(shape_id, usual_shape_id)")),
-        "driven-paths",
+    fixes = (
+        run_reports(positions.where(directed & valid_coordinates()))
+        .withColumn("trip_id", scheduled_trip_id(agency))
+        .transform(join_summary, trip_shapes(trips), "trip_id", "left")
+        .fillna("", "shape_id")
+        .select(*_VARIANT, *RUN, "id", "timestamp", "lat", "lon")
+        .select("*", *map_cell(_BLOCK_CELLS_PER_DEGREE))
     )
-    status = f"""CASE WHEN off_shape_share IS NULL THEN 'missing'
+    fixes = materialize(fixes, "route-fixes")
+    visits = materialize(fixes.groupBy(*_BLOCK, *RUN).agg(F.expr("count(*) AS fixes")), "visits")
+    variants = visits.groupBy(*_VARIANT).agg(F.count_distinct(*RUN).alias("runs"))
+    variants = materialize(variants, "route-variants")
+    blocks = materialize(_block_merits(visits, variants, detour_share), "route-blocks")
+    paths = materialize(_driven_paths(fixes, blocks, _typical_runs(visits, blocks)), "driven-paths")
+
+    status = f"""CASE WHEN runs < {LEAST_RUNS} OR size(points) < 2 THEN 'thin_evidence'
+                      WHEN off_shape_share IS NULL THEN 'missing'
                       WHEN off_shape_share > {OUTDATED_SHARE}D THEN 'outdated'
                       ELSE 'current' END"""
-    return paths.join(_agreement(paths, shape_points), _DIRECTION, "left").select(
-        *_DIRECTION,
-        "runs",
-        "runs_without_shape",
-        "points",
-        linestring_wkt("points").alias("route_line"),
-        "length_m",
-        F.expr("shape_id AS scheduled_shape_id"),
-        "mean_offset_m",
-        "off_shape_share",
-        F.expr(f"{status} AS shape_status"),
+    return (
+        variants.join(paths, _VARIANT, "left")
+        .join(_agreement(paths, shape_points), _VARIANT, "left")
+        .withColumn("points", F.expr("coalesce(points, array())"))
+        .select(
+            "route_id",
+            "direction_id",
+            F.expr("nullif(shape_id, '') AS scheduled_shape_id"),
+            "runs",
+            "points",
+            linestring_wkt("points").alias("route_line"),
+            "length_m",
+            "mean_offset_m",
+            "off_shape_share",
+            F.expr(f"{status} AS shape_status"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ the runs whose trips are known.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,14 +21,12 @@ from tramlake.operators.movement import one_per_instant
 from tramlake.operators.ordering import first_per
 from tramlake.operators.proximity import with_nearest_stop
 from tramlake.operators.timetable import timed_calls
-from tramlake.runtime import materialize
+from tramlake.runtime import materialize, materialize_counting
 from tramlake.schemas import HOME_AGENCY
 
 SILENCE_SECONDS = 600
-EARLIEST_DELAY_SECONDS = -600
-LATEST_DELAY_SECONDS = 1800
-# Services that run on some days only, with those days (Monday is 0). Any other runs daily.
-SERVICE_DAYS = {"weekday": (0, 1, 2, 3, 4), "weekend": (5, 6)}
+# Reports this early or this late, in seconds, can still belong to a trip.
+DELAY_BAND = (-600, 1800)
 
 # After a shorter break a vehicle is probably still late; after a longer one, on other duties.
 _RESTED_SECONDS = 180
@@ -39,10 +38,16 @@ _PUNCTUAL_SCALE_SECONDS = 60
 _LATE_SCALE_SECONDS = 300
 _PENALTY = 4
 
-_CHAINED_PASSES = 3
 _SLOT_SECONDS = 1200
 _MOVING = f"speed_mph BETWEEN 1 AND {TOP_SPEED}"
 _STRETCH = ["vehicle_id", "service_date", "stretch"]
+# What a sighting and a call must share, from the strictest match to the loosest.
+_PLACES = [
+    ["term", "stop_id", "stop_sequence"],
+    ["term", "stop_id"],
+    ["stop_id", "stop_sequence"],
+    ["stop_id"],
+]
 
 
 class _Habits(NamedTuple):
@@ -71,7 +76,7 @@ def _stretched_reports(positions: DataFrame, trips: DataFrame, agency: str) -> D
     known_trips = trips.selectExpr("trip_id AS known_trip")
     usable = positions.where(clock.has_time() & non_empty("vehicle_id"))
     return (
-        one_per_instant(usable, *fields, "lat", "lon")
+        one_per_instant(usable, *fields, "route_id", "lat", "lon")
         .withColumns({"service_date": clock.service_date(), "named": scheduled_trip_id(agency)})
         .transform(join_summary, known_trips, F.expr("named = known_trip"), "left")
         .selectExpr(
@@ -112,6 +117,7 @@ def _describe_stretches(reports: DataFrame) -> DataFrame:
         F.expr("min(timestamp) AS started_at"),
         F.expr("max(timestamp) AS ended_at"),
         F.expr("nullif(max(trip_id), '') AS reported_trip_id"),
+        F.expr("nullif(max(route_id), '') AS reported_route"),
         F.expr("count(*) AS reports"),
         F.expr("max(direction_id) AS reported_direction"),
         F.expr("max(trip_before) AS trip_before"),
@@ -127,7 +133,7 @@ def _describe_stretches(reports: DataFrame) -> DataFrame:
 
 def _sightings(reports: DataFrame, stops: DataFrame) -> DataFrame:
     """Where and when each report was: at the stop it names, or else at the nearest one."""
-    fields = [*_STRETCH, "timestamp", "current_stop_sequence"]
+    fields = [*_STRETCH, "timestamp", "route_id", "current_stop_sequence"]
     named = reports.where("stop_id IS NOT NULL").selectExpr(*fields, "string(stop_id) AS stop_id")
     located = (
         with_nearest_stop(reports.where("stop_id IS NULL").select(*fields, "lat", "lon"), stops)
@@ -137,21 +143,20 @@ def _sightings(reports: DataFrame, stops: DataFrame) -> DataFrame:
     day_start = "CAST(service_date AS timestamp_ntz)"
     return (
         named.unionByName(located)
-        .withColumnRenamed("current_stop_sequence", "stop_sequence")
+        .withColumnsRenamed({"current_stop_sequence": "stop_sequence", "route_id": "term"})
         .withColumn("second", clock.whole_seconds_between(day_start, "timestamp"))
     )
 
 
-def _explaining_trips(sightings: DataFrame, calls: DataFrame, place: list[str]) -> DataFrame:
+def _explaining_trips(
+    sightings: DataFrame, calls: DataFrame, place: list[str], band: tuple[int, int]
+) -> DataFrame:
     """Per stretch, the trips that explain at least half of its sightings.
 
     A sighting meets only the calls at its own ``place`` in the few time slots around it.
     """
     slots = clock.SECONDS_PER_DAY // _SLOT_SECONDS
-    first, last = (
-        f"floor((second - ({delay})) / {_SLOT_SECONDS})"
-        for delay in (LATEST_DELAY_SECONDS, EARLIEST_DELAY_SECONDS)
-    )
+    last, first = (f"floor((second - ({delay})) / {_SLOT_SECONDS})" for delay in band)
     slotted_calls = calls.selectExpr("*", f"pmod(due DIV {_SLOT_SECONDS}, {slots}) AS slot")
     # The first sighting; on a loop, with the call that is closest to it in time.
     earliness = f"second + abs(delay + 0.25) / {clock.SECONDS_PER_DAY}D"
@@ -160,7 +165,7 @@ def _explaining_trips(sightings: DataFrame, calls: DataFrame, place: list[str])
         .selectExpr("*", f"pmod(unwrapped, {slots}) AS slot")
         .join(slotted_calls, [*place, "slot"])
         .withColumn("delay", clock.nearest_day_offset("second - due"))
-        .where(f"delay BETWEEN {EARLIEST_DELAY_SECONDS} AND {LATEST_DELAY_SECONDS}")
+        .where(F.col("delay").between(*band))
         .groupBy(*_STRETCH, "trip_id")
         .agg(
             F.expr("count(*) AS hits"),
@@ -174,30 +179,29 @@ def _explaining_trips(sightings: DataFrame, calls: DataFrame, place: list[str])
     )
 
 
-def _candidates(sightings: DataFrame, calls: DataFrame) -> DataFrame:
-    """The trips that fit a stretch's stops and their numbering, or failing that its stops."""
-    numbered_alike = materialize(
-        _explaining_trips(sightings, calls, ["stop_id", "stop_sequence"]), "candidates"
-    )
-    others = sightings.join(numbered_alike.select(*_STRETCH).distinct(), _STRETCH, "left_anti")
-    return numbered_alike.unionByName(_explaining_trips(others, calls, ["stop_id"]))
+def _candidates(sightings: DataFrame, calls: DataFrame, band: tuple[int, int]) -> DataFrame:
+    """The trips that fit a stretch, by the strictest of ``_PLACES`` under which any do."""
+    found = []
+    for place in _PLACES:
+        named = calls.selectExpr("*", "explode(terms) AS term") if "term" in place else calls
+        found.append(materialize(_explaining_trips(sightings, named, place, band), "candidates"))
+        sightings = sightings.join(found[-1].select(*_STRETCH).distinct(), _STRETCH, "left_anti")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _with_own_score(candidates: DataFrame, habits: _Habits) -> DataFrame:
-    """Score candidates by what their own stretch shows, and drop those not running that day."""
-    runs_that_day = " ".join(
-        f"WHEN '{service}' THEN weekday(service_date) IN {days}"
-        for service, days in SERVICE_DAYS.items()
-    )
+    """Score candidates by what their own stretch shows."""
     surprise = f"(first_delay - ({habits.start_delay}))"
     if_punctual = f"abs({surprise}) / {_PUNCTUAL_SCALE_SECONDS}"
     hurried = f"started_at - worked_until < INTERVAL {_RESTED_SECONDS} SECONDS"
     if_late = f"abs({surprise}) / {_LATE_SCALE_SECONDS} + if({hurried}, 0, {_PENALTY})"
     doubts = """2 * (1 - explained)
         + int((direction_id <> reported_direction) IS TRUE)
+        + int(array_contains(terms, reported_route) IS FALSE)
+        + 3 * int(runs_that_day IS NULL)
         + CASE WHEN trip_id IN (trip_before, trip_after) THEN -1 WHEN taken THEN 1 ELSE 0 END"""
     timing = f"if({surprise} < 0, {if_punctual}, least({if_punctual}, {if_late}))"
-    return candidates.where(f"CASE service_id {runs_that_day} ELSE true END").selectExpr(
+    return candidates.selectExpr(
         *_STRETCH,
         "trip_id",
         "started_at",
@@ -230,13 +234,28 @@ def _chained_winners(candidates: DataFrame, habits: _Habits) -> DataFrame:
     layover = "first_due - coalesce(due_before, matched_due)"
     oddness = f"coalesce(abs({layover} - ({habits.layover})) / {_PUNCTUAL_SCALE_SECONDS}, 0)"
     score = F.expr(f"score - if({on_duty}, least({oddness}, {_PENALTY}), 0)")
-    for _ in range(_CHAINED_PASSES):
+    changes = 1
+    while changes:
         ends = winners.selectExpr(
             "vehicle_id", "ended_at AS worked_until", "best.last_due AS matched_due"
         )
         chained = candidates.join(ends, ["vehicle_id", "worked_until"], "left")
-        winners = _winners(chained.withColumn("score", score))
-    return winners
+        revised = _winners(chained.withColumn("score", score))
+        compared = revised.join(winners.selectExpr(*_STRETCH, "best AS former"), _STRETCH)
+        winners, changes = materialize_counting(compared, "best <> former", "winners")
+    return winners.drop("former")
+
+
+def _own_trips(trips: DataFrame, routes: DataFrame, agency: str) -> DataFrame:
+    """One row per trip of the agency, with the ``terms`` by which a feed may name its route."""
+    listing = ["route_id", "direction_id", "service_id"]
+    own = trips.where(F.col("trip_id").startswith(f"{agency}:")).select("trip_id", *listing)
+    terms = "array(route_id, substring_index(route_id, ':', -1), route_short_name)"
+    return (
+        first_per(own, ["trip_id"], ["route_id IS NULL", *listing])
+        .join(routes, "route_id", "left")
+        .selectExpr("trip_id", *listing, f"array_compact(array_distinct({terms})) AS terms")
+    )
 
 
 def match_runs_to_trips(
@@ -244,19 +263,25 @@ def match_runs_to_trips(
     trips: DataFrame,
     stop_times: DataFrame,
     stops: DataFrame,
+    routes: DataFrame,
+    service_days: DataFrame,
     agency: str = HOME_AGENCY,
+    delay_band: tuple[int, int] = DELAY_BAND,
 ) -> DataFrame:
     """One row per stretch of reports without a known trip, with the trip it most likely ran.
 
     ``method`` is ``continuity`` if the vehicle named the same trip just before and after,
     ``timetable`` if the stretch's stops and times picked a trip, ``parked`` if the vehicle stood
     still, and otherwise ``unmatched``. ``confidence`` is the winner's share of the likelihood of
-    all candidates. A trip that some vehicle reported that day is a less likely candidate.
+    all candidates.
+
+    Candidates are the agency's trips, on the reported route if any there fits, on which the
+    vehicle would be within ``delay_band`` seconds of the timetable. One is less likely if some
+    vehicle reported it that day, or if ``service_days`` does not have it run then.
     """
-    listing = ["route_id", "direction_id", "service_id"]
-    preference = ["route_id IS NULL", *listing]
-    listed = first_per(trips.select("trip_id", *listing), ["trip_id"], preference)
-    calls = materialize(timed_calls(stop_times), "timed-calls")
+    listed = materialize(_own_trips(trips, routes, agency), "own-trips")
+    calls = timed_calls(stop_times.where(F.col("trip_id").startswith(f"{agency}:")))
+    calls = materialize(calls.join(listed.select("trip_id", "terms"), "trip_id"), "timed-calls")
     # Of a stretch on a known trip, only the first report is needed.
     reports = _stretched_reports(positions, listed, agency).where("known_trip IS NULL OR opens")
     reports = materialize(_with_due(reports, calls, "last_work.", "due_before"), "stretches")
@@ -267,11 +292,13 @@ def match_runs_to_trips(
     stretches = _describe_stretches(unknown)
     unsettled = stretches.where("settled_by IS NULL")
     sightings = _sightings(unknown.join(unsettled, _STRETCH, "left_semi"), stops)
+    running = service_days.withColumn("runs_that_day", F.lit(True))
     candidates = (
-        _candidates(materialize(sightings, "sightings"), calls)
+        _candidates(materialize(sightings, "sightings"), calls, delay_band)
         .join(unsettled, _STRETCH)
         .join(listed, "trip_id")
         .join(taken, ["trip_id", "service_date"], "left")
+        .transform(join_summary, running, ["service_id", "service_date"], "left")
     )
     winners = _chained_winners(materialize(_with_own_score(candidates, habits), "scores"), habits)
     return (

@@ -14,6 +14,7 @@ from tramlake.models import (
     travel_times,
     trip_matching,
 )
+from tramlake.operators.delivery import service_days
 from tramlake.sources.inputs import read_table, read_tables
 
 EXAMPLE_CUTOFF = date(2026, 1, 12)
@@ -48,15 +49,24 @@ def cluster_stop_profiles(
     return stop_types.cluster_stop_profiles(read_table(spark, data_dir, "vehicles"), clusters)
 
 
-def match_runs_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_runs_to_trips(
+    spark: SparkSession,
+    data_dir: str,
+    earliest_delay: int = trip_matching.DELAY_BAND[0],
+    latest_delay: int = trip_matching.DELAY_BAND[1],
+) -> DataFrame:
     """The likeliest scheduled trip for each stretch of reports without a known one."""
-    tables = read_tables(spark, data_dir, "vehicles", "trips", "stop_times", "stops")
-    return trip_matching.match_runs_to_trips(*tables)
+    tables = read_tables(spark, data_dir, "vehicles", "trips", "stop_times", "stops", "routes")
+    days = service_days(*read_tables(spark, data_dir, "calendar", "calendar_dates"))
+    band = earliest_delay, latest_delay
+    return trip_matching.match_runs_to_trips(*tables, days, delay_band=band)
 
 
-def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path that each route and direction drives, and whether its shape is still right."""
+def infer_route_shapes(
+    spark: SparkSession, data_dir: str, shapes: str = "shape_points", publisher: str | None = None
+) -> DataFrame:
+    """The path that each variant of a route drives, and whether table ``shapes`` has it right."""
     hot, archive, trips, points = read_tables(
-        spark, data_dir, "vehicles", "vehicle_archive", "trips", "shape_points"
+        spark, data_dir, "vehicles", "vehicle_archive", "trips", shapes, publisher=publisher
     )
     return route_shapes.infer_route_shapes(hot.unionByName(archive), trips, points)
