@@ -63,7 +63,7 @@ def test_map_is_served_from_a_streamed_feed_and_a_loaded_release(run, tmp_path):
     assert run(f"update-route-stops {hot} {schedule}") == {"routes_updated": 0}
     assert run(f"publish-map {hot} --data-dir {tmp_path} --target {tmp_path}/map") == {"rows": 1}
     assert "inserted" in run(f"merge-latest {hot} --target {tmp_path}/latest")
-    assert run(f"export-history {hot} --target {tmp_path}/json")["paths"]
+    assert run(f"export-history {hot} --target {tmp_path}/json")["path"].endswith("/current")
     shown = run(f"query --name current_vehicles --data-dir {tmp_path}")
     assert "Pier" in shown and "Harbour Line" in shown
     assert "coverage" in run(f"query --name trip_coverage --data-dir {tmp_path}")

@@ -15,7 +15,12 @@ from tramlake.jobs.exports import profile_archive, union_archives
 from tramlake.operators.exports import archive_file_samples, archive_file_stats
 from tramlake.plans.archive import queries
 from tramlake.schemas import POSITIONS
-from tramlake.sources.archive_objects import read_archive
+from tramlake.sources.archive_objects import (
+    object_rows,
+    object_summaries,
+    open_objects,
+    read_archive,
+)
 
 FOLDER = "store/vehicle_records/2025"
 
@@ -174,3 +179,16 @@ def test_objects_are_found_in_a_folder_tree(spark, tmp_path):
     stats = archive_file_stats(read_archive(spark, str(tmp_path), 2025))
     expected = [(2025, 7, 1), (None, None, 1)]
     assert_same_rows(stats.select("key_year", "key_week", "row_count"), expected)
+
+
+def test_an_object_is_read_by_several_tasks_and_dropped_whole_if_any_fails(spark, tmp_path):
+    content = parquet_of(id=list(range(20)))
+    (tmp_path / "sound 100%.parquet").write_bytes(content)
+    (tmp_path / "damaged.parquet").write_bytes(with_damaged_page(content))
+    (tmp_path / "cut off.parquet").write_bytes(content[:-9])
+    opened = open_objects(read_archive(spark, str(tmp_path)), ["id"], piece_bytes=1)
+    assert_same_rows(object_rows(opened).select("row_index", "id"), [(n, n) for n in range(20)])
+    statuses = object_summaries(opened).select("status", "row_count")
+    assert_same_rows(statuses, [("ok", 20), ("unreadable", None), ("unreadable", None)])
+    tasks = opened.selectExpr("path", "spark_partition_id()").where("path LIKE '%sound%'")
+    assert tasks.distinct().count() > 1

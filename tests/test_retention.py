@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from tests.builders import frame, report
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_matches_sql, assert_same_rows, records
 from tramlake.jobs import retention
 from tramlake.operators.tiers import mondays_between, week_catalog
+from tramlake.plans.archive import queries
+from tramlake.plans.catalog import sql_beside
 from tramlake.sources.tables import IsoWeekTable, StoredTable, WeeklyTable, cold_archive, hot_table
 
 AS_OF = date(2026, 1, 21)
@@ -148,3 +150,25 @@ def test_interrupted_compaction_changes_nothing(spark, fragmented, monkeypatch):
         retention.compact_closed_weeks(spark, fragmented.root.path, AS_OF)
     assert files_per_week(fragmented) == [4, 4]
     assert fragmented.read().count() == 200
+
+
+def test_archiving_starts_over_if_its_folders_are_merged_meanwhile(spark, tmp_path, monkeypatch):
+    hot, archive = hot_table(spark, f"{tmp_path}/hot"), cold_archive(spark, f"{tmp_path}/cold")
+    for vehicle in "ab":
+        hot.append(frame(spark, "vehicles", [report(vehicle, "2025-12-30")]))
+
+    def merge_and_publish(table, **changes):
+        hot.merge_appends(folders_per_merge=2)
+        return StoredTable.publish(table, **changes)
+
+    monkeypatch.setattr(IsoWeekTable, "publish", merge_and_publish)
+    assert retention.archive_expired_weeks(spark, hot.root.path, archive.root.path, AS_OF) == (1, 2)
+    assert not hot.folders()
+    profile = retention.profile_stored_archive(spark, archive.root.path, 2026)
+    assert_same_rows(profile.select("iso_year", "weeks", "files", "total_rows"), [(2026, 1, 1, 2)])
+    assert retention.profile_stored_archive(spark, archive.root.path, 2025).isEmpty()
+
+
+def test_profile_of_the_written_archive_counts_each_row_once(spark, data_dir):
+    profile = queries.archive_and_profile(spark, data_dir).where("files >= weeks").drop("files")
+    assert_matches_sql(profile, sql_beside(queries, "archived_years"), data_dir)

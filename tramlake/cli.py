@@ -17,7 +17,6 @@ from tramlake.plans.catalog import named_queries
 from tramlake.runtime import build_session
 from tramlake.schemas import HOME_AGENCY, HOME_TIME_ZONE, INPUT_TABLES, POSITIONS, ddl
 from tramlake.sources.archive_objects import read_archive
-from tramlake.sources.feed import polls_from_files
 from tramlake.sources.inputs import read_table, read_tables
 from tramlake.sources.jdbc import URL_SETTING, Database, write_positions
 from tramlake.sources.json_lines import export_json
@@ -63,9 +62,9 @@ def _ingest(
 ) -> Summary:
     """Ingest landed polls: Parquet files of polls, or one raw response per file."""
     if raw_files:
-        polls = polls_from_files(spark.read.load(source, "binaryFile", recursiveFileLookup=True))
-    else:
-        polls = _parquet(spark, source, "feed_polls")
+        files = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
+        return ingest.ingest_files(files, table, batch_id, time_zone)._asdict()
+    polls = _parquet(spark, source, "feed_polls")
     return ingest.ingest_positions(polls, table, batch_id, time_zone)._asdict()
 
 
@@ -185,6 +184,12 @@ def _archive(
     return retention.archive_expired_weeks(spark, table, archive, as_of, weeks)._asdict()
 
 
+@_command
+def _profile_archive(spark: SparkSession, archive: str, year: int | None = None) -> DataFrame:
+    """Profile one ISO year of the archive that the archive command writes, or each year."""
+    return retention.profile_stored_archive(spark, archive, year)
+
+
 @_command
 def _restore(
     spark: SparkSession, table: str, archive: str, first_week: date, last_week: date, target: str
@@ -220,7 +225,7 @@ def _unify_exports(spark: SparkSession, source: str, target: str, report: str) -
 @_command
 def _export_history(spark: SparkSession, table: str, target: str) -> Summary:
     """Export the hot table as JSON lines."""
-    return {"paths": export_json(hot_table(spark, table).read().select(*POSITIONS), target).paths()}
+    return {"path": export_json(hot_table(spark, table).read().select(*POSITIONS), target)}
 
 
 @_command
@@ -243,7 +248,7 @@ def _query(
     expected = inspect.signature(queries[name]).parameters
     given = {key: _converter(expected[key])(value) for key, value in json.loads(parameters).items()}
     result = queries[name](spark, data_dir, **given)
-    return {"paths": export_json(result, output).paths()} if output else result
+    return {"path": export_json(result, output)} if output else result
 
 
 def _converter(parameter: inspect.Parameter) -> Callable:

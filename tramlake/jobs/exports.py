@@ -32,7 +32,7 @@ def profile_archive(objects: DataFrame, year: int | None, report_path: str) -> E
     """Profile one year of exports; empty and unreadable objects are listed at ``report_path``."""
     tallies = materialize(tally_objects(objects, year), "archive-tallies")
     report = StoredTable(objects.sparkSession, report_path, SKIPPED_OBJECTS)
-    report.replace(tallies.where("status <> 'ok'"))
+    report.replace(object_summaries(tallies).where("status <> 'ok'"))
     return ExportResult(profile_tallies(tallies), report.read())
 
 

@@ -4,23 +4,31 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.functions.clock import week_start
+from tramlake.functions import clock
+from tramlake.operators.feed_health import (
+    SIZE_STATISTICS,
+    TIME_COVERAGE,
+    describe_snapshots,
+    rows_per_timestamp,
+)
 from tramlake.operators.tiers import RETENTION_WEEKS, first_kept_week, history_between, monday_of
-from tramlake.runtime import run_together
 from tramlake.schemas import POSITION_KEY, POSITIONS, STORED_POSITIONS
-from tramlake.sources.tables import WeeklyTable, cold_archive, hot_table
+from tramlake.sources.tables import Staged, WeeklyTable, cold_archive, hot_table
+from tramlake.sources.versions import ConflictError
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
+_RETRIES_AFTER_CONFLICT = 2
 
 
 class VerificationError(RuntimeError):
@@ -34,22 +42,33 @@ class ArchiveResult(NamedTuple):
     rows_exported: int
 
 
-def week_checksums(positions: DataFrame) -> dict[date, tuple[int, int]]:
-    """Per week, the row count and a checksum of all values that ignores row order."""
+def _checksum() -> list[Column]:
+    """The row count, and a digest of all values that ignores row order."""
     values = ", ".join(f"{name}, {name} IS NULL" for name in STORED_POSITIONS)
-    weeks = positions.groupBy(week_start()).agg(
-        F.count("*"), F.expr(f"bit_xor(xxhash64({values}))")
-    )
-    return {week: (rows, checksum) for week, rows, checksum in weeks.collect()}
+    return [F.expr("count(*) AS row_count"), F.expr(f"bit_xor(xxhash64({values})) AS digest")]
 
 
-def _verify(written: DataFrame, expected: DataFrame) -> None:
-    found, wanted = run_together(
-        written.sparkSession, [partial(week_checksums, rows) for rows in (written, expected)]
-    )
-    if found != wanted:
-        weeks = sorted(str(week) for week in found | wanted if found.get(week) != wanted.get(week))
+def _week_checksums(positions: DataFrame) -> set[tuple[date, int, int]]:
+    return set(map(tuple, positions.groupBy(clock.week_start()).agg(*_checksum()).collect()))
+
+
+def _stage_verified(
+    rows: DataFrame, table: WeeklyTable, stage: Callable[[DataFrame], Staged], *measures: Column
+) -> tuple[Staged, dict[str, int]]:
+    """Stage ``rows``, read them back against their checksum, and return further ``measures``.
+
+    The checksum is taken on the way to storage. A task that is repeated after a lost executor
+    counts its rows twice, so a mismatch is first settled by measuring each week afresh.
+    """
+    observation = Observation()
+    staged = stage(rows.observe(observation, *_checksum(), *measures))
+    found = table.scan(staged.folders).agg(*_checksum()).first().asDict()
+    if found.items() <= observation.get.items():
+        return staged, observation.get
+    written, wanted = _week_checksums(table.scan(staged.folders)), _week_checksums(rows)
+    if weeks := sorted({str(week) for week, *_ in written ^ wanted}):
         raise VerificationError(f"rows changed on the way in the weeks of {', '.join(weeks)}")
+    return staged, rows.agg(*_checksum(), *measures).first().asDict()
 
 
 def expired_weeks(
@@ -59,6 +78,22 @@ def expired_weeks(
     return [week for week in hot.weeks() if week < first_kept_week(as_of, retention_weeks)]
 
 
+def _move_weeks(hot: WeeklyTable, archive: WeeklyTable, weeks: Sequence[date]) -> ArchiveResult:
+    if not weeks:
+        return ArchiveResult(0, 0)
+    hot_folders, archive_folders = hot.week_folders(weeks), archive.week_folders(weeks)
+    exported = hot.scan(hot_folders).selectExpr(*STORED_POSITIONS, "true AS is_hot")
+    archived = archive.scan(archive_folders).selectExpr(*STORED_POSITIONS, "false AS is_hot")
+    merged = exported.unionByName(archived.join(exported, POSITION_KEY, "left_anti"))
+
+    moved = F.expr("count_if(is_hot) AS moved")
+    staged, sent = _stage_verified(merged, archive, archive.stage, moved)
+    archive.publish(add=staged.folders, drop=archive_folders)
+    hot.publish(drop=hot_folders)
+    log.info("archived %d weeks with %d rows of %s", len(weeks), sent["moved"], hot.root.path)
+    return ArchiveResult(len(weeks), sent["moved"])
+
+
 def archive_expired_weeks(
     spark: SparkSession,
     hot_path: str,
@@ -71,27 +106,44 @@ def archive_expired_weeks(
     Hot rows are merged with those already archived and win on equal ``(id, timestamp)``. The
     merged weeks are read back and verified, then published, and only then do the exported
     folders leave the hot table. Rows that land meanwhile wait for the next run, and a run that
-    stops at any step can simply be repeated.
+    stops at any step can simply be repeated. It repeats itself if ingestion merges the very
+    folders that it is moving.
     """
     hot, archive = hot_table(spark, hot_path), cold_archive(spark, archive_path)
-    expired = expired_weeks(hot, as_of, retention_weeks)
-    if not expired:
-        return ArchiveResult(0, 0)
-    hot_folders, archive_folders = hot.week_folders(expired), archive.week_folders(expired)
+    for _ in range(_RETRIES_AFTER_CONFLICT):
+        with suppress(ConflictError):
+            return _move_weeks(hot, archive, expired_weeks(hot, as_of, retention_weeks))
+    return _move_weeks(hot, archive, expired_weeks(hot, as_of, retention_weeks))
 
-    exported = hot.scan(hot_folders).drop(*hot.partition_schema)
-    archived = archive.scan(archive_folders).drop(*archive.partition_schema)
-    merged = exported.unionByName(
-        archived.join(exported.select(*POSITION_KEY), POSITION_KEY, "left_anti")
-    )
-    staged = archive.stage(merged)
-    _verify(archive.scan(staged.folders), merged)
-    rows_exported = exported.count()
 
-    archive.publish(add=staged.folders, drop=archive_folders)
-    hot.publish(drop=hot_folders)
-    log.info("archived %d weeks with %d rows of %s", len(expired), rows_exported, hot_path)
-    return ArchiveResult(len(expired), rows_exported)
+def profile_stored_archive(
+    spark: SparkSession, archive_path: str, iso_year: int | None = None
+) -> DataFrame:
+    """Volume, time coverage and snapshot sizes of one ISO year of the archive, or of each.
+
+    Only published folders count, and only those of the year are opened. A year without files has
+    no row.
+    """
+    archive = cold_archive(spark, archive_path)
+    weeks = [week for week in archive.weeks() if iso_year in (None, week.isocalendar().year)]
+    folders = archive.week_folders(weeks)
+    volume = [F.expr("count(DISTINCT iso_week) AS weeks"), F.expr("count(*) AS files")]
+    sizes = rows_per_timestamp(archive.scan(folders)).withColumn("iso_year", clock.iso_year())
+    return (
+        archive.data_files(folders)
+        .groupBy("iso_year")
+        .agg(*volume)
+        .join(describe_snapshots(sizes, "iso_year"), "iso_year")
+        .selectExpr(
+            "iso_year",
+            "weeks",
+            "files",
+            "total_rows",
+            *TIME_COVERAGE,
+            "snapshots AS unique_timestamps",
+            *SIZE_STATISTICS,
+        )
+    )
 
 
 def week_files(table: WeeklyTable, folders: list[str]) -> DataFrame:
@@ -118,9 +170,8 @@ def compact_closed_weeks(
     if not targets:
         return []
     folders = [folder for folder in closed if hot.week_of(folder) in targets]
-    rows = hot.scan(folders)
-    staged = hot.stage_in_files(rows, targets, POSITION_KEY)
-    _verify(hot.scan(staged.folders), rows)
+    stage = partial(hot.stage_in_files, files=targets, key=POSITION_KEY)
+    staged, _ = _stage_verified(hot.scan(folders), hot, stage)
     hot.publish(add=staged.folders, drop=folders)
     return sorted(targets)
 

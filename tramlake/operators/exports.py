@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.transit import parse_archive_key
 from tramlake.operators.feed_health import SIZE_STATISTICS, TIME_COVERAGE, describe_snapshots
+from tramlake.runtime import materialize
 from tramlake.schemas import POSITIONS
 from tramlake.sources.archive_objects import (
+    OBJECT_SUMMARY,
     object_rows,
     object_summaries,
     open_objects,
@@ -36,31 +38,27 @@ def archive_file_stats(objects: DataFrame) -> DataFrame:
 def archive_file_samples(objects: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``rows`` rows of every readable object."""
     opened = open_objects(parquet_objects(objects), PREVIEW_COLUMNS, head=rows)
-    return object_rows(opened).withColumn("row_index", F.expr("int(row_index)"))
+    previews = object_rows(materialize(opened, "previews"))
+    return previews.withColumn("row_index", F.expr("int(row_index)"))
 
 
 def tally_objects(objects: DataFrame, year: int | None = None) -> DataFrame:
-    """Reduce objects, in one pass, to all that a profile needs.
-
-    A row has either a ``path`` and ``status`` or a ``timestamp``; ``row_count`` is the number
-    of rows in that object or at that time.
-    """
+    """Reduce objects, in one pass, to their summaries and the ``count`` of rows at each time."""
     opened = open_objects(parquet_objects(objects, year), ["timestamp"], any_time_column=True)
-    return opened.groupBy(
-        F.expr("if(status IS NULL, NULL, path) AS path"), "status", "timestamp"
-    ).agg(F.expr("sum(if(status IS NULL, 1, row_count)) AS row_count"))
+    return opened.groupBy(*OBJECT_SUMMARY, "timestamp").count()
 
 
 def profile_tallies(tallies: DataFrame) -> DataFrame:
     """One row on volume, time coverage and snapshot sizes, even if there is nothing to count."""
-    volume = tallies.where("status IS NOT NULL").selectExpr(
+    timed = object_rows(tallies).where("timestamp IS NOT NULL")
+    volume = object_summaries(tallies).selectExpr(
         """struct(count(*) AS files,
                   count_if(status = 'unreadable') AS unreadable_files,
                   count_if(status = 'empty') AS empty_files,
                   coalesce(sum(row_count), 0) AS total_rows)"""
     )
     return (
-        describe_snapshots(tallies.where("timestamp IS NOT NULL"))
+        describe_snapshots(timed.groupBy("timestamp").agg(F.expr("sum(count) AS row_count")))
         .withColumn("volume", volume.scalar())
         .selectExpr("volume.*", *TIME_COVERAGE, "snapshots AS unique_timestamps", *SIZE_STATISTICS)
     )

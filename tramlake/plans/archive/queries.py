@@ -12,7 +12,7 @@ from tramlake.jobs import retention
 from tramlake.operators import exports, tiers
 from tramlake.runtime import run_together, scratch_path
 from tramlake.sources.inputs import read_table, read_tables, read_weeks
-from tramlake.sources.tables import cold_archive, hot_table
+from tramlake.sources.tables import WeeklyTable, cold_archive, hot_table
 
 EXAMPLE_AS_OF = date(2026, 1, 21)
 EXAMPLE_FIRST_WEEK = date.fromisocalendar(2025, 50, 1)
@@ -20,6 +20,14 @@ EXAMPLE_LAST_WEEK = date.fromisocalendar(2026, 1, 1)
 EXAMPLE_YEAR = 2025
 
 
+def _stored_tiers(spark: SparkSession, data_dir: str) -> tuple[WeeklyTable, WeeklyTable]:
+    hot_rows, archived_rows = read_tables(spark, data_dir, "vehicles", "vehicle_archive")
+    hot = hot_table(spark, scratch_path(spark, "positions"))
+    archive = cold_archive(spark, scratch_path(spark, "archive"))
+    run_together(spark, [partial(hot.append, hot_rows), partial(archive.append, archived_rows)])
+    return hot, archive
+
+
 def week_catalog(
     spark: SparkSession,
     data_dir: str,
@@ -37,16 +45,25 @@ def archive_expired_weeks(
     retention_weeks: int = tiers.RETENTION_WEEKS,
 ) -> DataFrame:
     """Archive the expired weeks in stored copies of both tiers, and count each week's rows."""
-    hot_rows, archived_rows = read_tables(spark, data_dir, "vehicles", "vehicle_archive")
-    hot = hot_table(spark, scratch_path(spark, "positions"))
-    archive = cold_archive(spark, scratch_path(spark, "archive"))
-    run_together(spark, [partial(hot.append, hot_rows), partial(archive.append, archived_rows)])
-
+    hot, archive = _stored_tiers(spark, data_dir)
     hot_before = hot.read()
     retention.archive_expired_weeks(spark, hot.root.path, archive.root.path, as_of, retention_weeks)
     return tiers.archiving_report(hot_before, hot.read(), archive.read(), as_of, retention_weeks)
 
 
+def archive_and_profile(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = EXAMPLE_AS_OF,
+    retention_weeks: int = tiers.RETENTION_WEEKS,
+    iso_year: int | None = None,
+) -> DataFrame:
+    """Archive the expired weeks in stored copies of both tiers, and profile each archived year."""
+    hot, archive = _stored_tiers(spark, data_dir)
+    retention.archive_expired_weeks(spark, hot.root.path, archive.root.path, as_of, retention_weeks)
+    return retention.profile_stored_archive(spark, archive.root.path, iso_year)
+
+
 def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the archive holds every hot row unchanged, week by week."""
     return tiers.reconcile_archive(*read_tables(spark, data_dir, "vehicles", "vehicle_archive"))

@@ -7,20 +7,27 @@ and cannot say which files it skipped. So each object is opened with Arrow on th
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tramlake.functions.transit import ARCHIVE_YEAR_FORMAT
-from tramlake.runtime import ship_with_tasks, spread
+from tramlake.operators.ordering import last_per
+from tramlake.runtime import SHUFFLE_PARTITIONS, in_batches_of, ship_with_tasks, spread
 from tramlake.schemas import POSITIONS, Schema, ddl
+from tramlake.sources.files import Folder
 
 OBJECT_SUMMARY: Schema = {
     "path": "string",
@@ -30,6 +37,11 @@ OBJECT_SUMMARY: Schema = {
     "column_names": "array<string>",
 }
 
+BYTES_PER_PIECE = 128 << 20
+
+# Hadoop's names of the file systems that Arrow can open, and Arrow's.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+_ALL_GROUPS = 2**31
 _BATCH_ROWS = 65_536
 _PARQUET_DAMAGE = (pa.ArrowException, OSError, ValueError)
 # Spark's cast alone would also take a bare year such as "2025".
@@ -93,28 +105,43 @@ def _conformed(columns: dict[str, pa.Array], rows: int, schema: pa.Schema) -> pa
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def _open_intact(content: pa.Buffer) -> pq.ParquetFile | None:
-    """Decode every page first, so that an object gives either all its rows or none."""
-    try:
-        file, rows = pq.ParquetFile(pa.BufferReader(content)), 0
-        for batch in file.iter_batches(_BATCH_ROWS, use_threads=False):
-            batch.validate(full=True)
-            rows += len(batch)
-        return file if rows == file.metadata.num_rows else None
-    except _PARQUET_DAMAGE:
-        return None
+def _source(path: str) -> pa.NativeFile:
+    scheme, _, location = path.partition(":")
+    file_system, name = FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{quote(location, '/:@')}")
+    return file_system.open_input_file(name)
+
+
+def _piece_starts(path: str, piece_bytes: int) -> list[int]:
+    """The row groups at which pieces of about ``piece_bytes`` begin, from the footer alone."""
+    with _source(path) as source, suppress(*_PARQUET_DAMAGE):
+        footer = pq.read_metadata(source)
+        sizes = [footer.row_group(group).total_byte_size for group in range(footer.num_row_groups)]
+        bytes_before = np.cumsum([0, *sizes[:-1]])
+        return np.unique(bytes_before // piece_bytes, return_index=True)[1].tolist()
+    return [0]
 
 
-def _summary(path: str, size: int, file: pq.ParquetFile | None) -> dict:
-    if file is None:
-        return {"path": path, "size_bytes": size, "status": "unreadable"}
-    return {
-        "path": path,
-        "size_bytes": size,
-        "status": "ok" if file.metadata.num_rows else "empty",
-        "row_count": file.metadata.num_rows,
-        "column_names": file.schema_arrow.names,
-    }
+def _cut(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield pa.RecordBatch.from_pylist(
+            [
+                listed | {"first_group": first, "end_group": end}
+                for listed in batch.to_pylist()
+                for first, end in pairwise(
+                    [*_piece_starts(listed["path"], piece_bytes), _ALL_GROUPS]
+                )
+            ]
+        )
+
+
+def _pieces(objects: DataFrame, piece_bytes: int) -> DataFrame:
+    """Deal out an object that is given as bytes whole, and one given by path in row groups."""
+    if "content" in objects.columns:
+        whole = ["bigint(length(content)) AS size_bytes", "0 AS first_group"]
+        return spread(objects).selectExpr("path", *whole, f"{_ALL_GROUPS} AS end_group", "content")
+    columns = "path string, size_bytes bigint, first_group bigint, end_group bigint"
+    pieces = objects.select("path", "size_bytes").mapInArrow(partial(_cut, piece_bytes), columns)
+    return pieces.repartition(int(objects.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def time_column_of(names: Sequence[str]) -> str | None:
@@ -122,50 +149,59 @@ def time_column_of(names: Sequence[str]) -> str | None:
     return next((name for name in names if "time" in name.lower()), None)
 
 
-def _stored_rows(
-    path: str, file: pq.ParquetFile, schema: pa.Schema, any_time_column: bool, head: int | None
-) -> Iterator[pa.RecordBatch]:
-    stored = file.schema_arrow.names
-    sources = {name: name for name in schema.names if name in POSITIONS and name in stored}
-    if any_time_column and time_column_of(stored):
-        sources["timestamp"] = time_column_of(stored)
-    done = 0
-    for batch in file.iter_batches(
-        head or _BATCH_ROWS, columns=list(sources.values()), use_threads=False
-    ):
-        batch = batch.slice(0, head - done) if head else batch
-        columns = {}
-        for name, source in sources.items():
-            values = batch.column(batch.schema.names.index(source))
-            columns[name] = pc.dictionary_decode(values)
+@dataclass(frozen=True)
+class _Reader:
+    """Decodes each piece once: its rows, then a summary that says whether they can be trusted."""
+
+    schema: pa.Schema
+    any_time_column: bool
+    head: int | None
+
+    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches_of(_BATCH_ROWS, chain.from_iterable(map(self._read_pieces, batches)))
+
+    def _read_pieces(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        summaries = batch.select(["path", "size_bytes"]).to_pylist()
+        ranges = map(slice, batch["first_group"].to_pylist(), batch["end_group"].to_pylist())
+        if "content" in batch.column_names:
+            sources = (pa.BufferReader(content.as_buffer()) for content in batch["content"])
+        else:
+            sources = (_source(summary["path"]) for summary in summaries)
+        for summary, groups, source in zip(summaries, ranges, sources):
+            summary["status"] = "unreadable"
+            with source, suppress(*_PARQUET_DAMAGE):
+                file = pq.ParquetFile(source)
+                yield from self._rows(summary["path"], file, range(file.num_row_groups)[groups])
+                rows, names = file.metadata.num_rows, file.schema_arrow.names
+                summary.update(status="ok" if rows else "empty", row_count=rows, column_names=names)
+        yield pa.RecordBatch.from_pylist(summaries, self.schema)
+
+    def _rows(self, path: str, file: pq.ParquetFile, groups: range) -> Iterator[pa.RecordBatch]:
+        sizes = [file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)]
+        done = sum(sizes[: groups.start])
+        for batch in file.iter_batches(_BATCH_ROWS, groups, use_threads=False):
+            batch.validate(full=True)
+            wanted = batch if self.head is None else batch.slice(0, max(self.head - done, 0))
+            if len(wanted):
+                yield self._converted(path, wanted, done)
+            done += len(batch)
+        if (done, sum(sizes)) != (sum(sizes[: groups.stop]), file.metadata.num_rows):
+            raise ValueError(f"{path} does not hold the rows that its footer promises")
+
+    def _converted(self, path: str, batch: pa.RecordBatch, first_row: int) -> pa.RecordBatch:
+        stored = batch.column_names
+        sources = {name: name for name in self.schema.names if name in POSITIONS and name in stored}
+        if self.any_time_column and time_column_of(stored):
+            sources["timestamp"] = time_column_of(stored)
+        columns = {
+            name: pc.dictionary_decode(batch.column(stored.index(source)))
+            for name, source in sources.items()
+        }
         if "timestamp" in columns and _is_text(columns["timestamp"].type):
             columns["time_text"] = columns.pop("timestamp")
         columns["path"] = pa.repeat(path, len(batch))
-        columns["row_index"] = pa.array(np.arange(done, done + len(batch)))
-        yield _conformed(columns, len(batch), schema)
-        done += len(batch)
-        if done == head:
-            return
-
-
-def _read(
-    schema: pa.Schema, any_time_column: bool, head: int | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        summaries, waiting, waiting_rows = [], [], 0
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            file = _open_intact(content.as_buffer())
-            summaries.append(_summary(path, content.as_buffer().size, file))
-            if file is None or head == 0:
-                continue
-            # Most objects are small; sending each by itself would cost more than reading it.
-            for rows in _stored_rows(path, file, schema, any_time_column, head):
-                waiting.append(rows)
-                waiting_rows += len(rows)
-                if waiting_rows >= _BATCH_ROWS:
-                    yield pa.concat_batches(waiting)
-                    waiting, waiting_rows = [], 0
-        yield pa.concat_batches([*waiting, pa.RecordBatch.from_pylist(summaries, schema)])
+        columns["row_index"] = pa.array(np.arange(first_row, first_row + len(batch)))
+        return _conformed(columns, len(batch), self.schema)
 
 
 def parquet_objects(objects: DataFrame, year: int | None = None) -> DataFrame:
@@ -181,8 +217,9 @@ def open_objects(
     columns: Sequence[str] = tuple(POSITIONS),
     any_time_column: bool = False,
     head: int | None = None,
+    piece_bytes: int = BYTES_PER_PIECE,
 ) -> DataFrame:
-    """Read objects once, for both ``object_summaries`` and ``object_rows``.
+    """Read objects for ``object_summaries`` and ``object_rows``; store the result to read once.
 
     ``columns`` are position columns, bound by name and converted to the position table's types.
     ``any_time_column`` takes ``timestamp`` from each object's ``time_column_of``. ``head``
@@ -191,28 +228,33 @@ def open_objects(
     wanted = {name: POSITIONS[name] for name in dict.fromkeys([*columns, "timestamp"])}
     fields = {**OBJECT_SUMMARY, "row_index": "bigint", **wanted, "time_text": "string"}
     schema = StructType.fromDDL(ddl(fields))
-    read = partial(_read, to_arrow_schema(schema), any_time_column, head)
-    opened = spread(objects).select("path", "content").mapInArrow(read, schema)
+    reader = _Reader(to_arrow_schema(schema), any_time_column, head)
+    opened = _pieces(objects, piece_bytes).mapInArrow(reader.read, schema)
     return opened.withColumn("timestamp", F.expr(_PARSED_TIME)).drop("time_text")
 
 
 def object_summaries(opened: DataFrame) -> DataFrame:
-    """One row per object; its ``status`` is ``ok``, ``empty`` or ``unreadable``."""
-    return opened.where("row_index IS NULL").select(*OBJECT_SUMMARY)
+    """One row per object; its ``status`` is ``ok``, ``empty``, or ``unreadable`` if any part is."""
+    pieces = opened.where("status IS NOT NULL").select(*OBJECT_SUMMARY)
+    return last_per(pieces, ["path"], ["status = 'unreadable'"])
 
 
 def object_rows(opened: DataFrame) -> DataFrame:
-    """One row per stored row, with its object's ``path`` and its ``row_index`` there."""
-    return opened.where("row_index IS NOT NULL").drop(*(set(OBJECT_SUMMARY) - {"path"}))
+    """The rows of the wholly readable objects, each with its ``path`` and ``row_index``."""
+    rows = opened.where("status IS NULL").drop(*(set(OBJECT_SUMMARY) - {"path"}))
+    return rows.join(opened.where("status = 'unreadable'").select("path"), "path", "left_anti")
 
 
 def read_archive(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
-    """The exported objects under a folder or bucket, as ``path, modified_at, content``."""
+    """List the exported objects under a folder or bucket, for tasks to read by row group.
+
+    From a file system that Arrow cannot reach, Spark fetches each object's ``content`` instead.
+    """
     files = spark.read.load(
         path, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True
     )
-    objects = files.selectExpr("path", "modificationTime AS modified_at", "content")
-    return parquet_objects(objects, year)
+    body = "length AS size_bytes" if Folder(spark, path).scheme() in _ARROW_SCHEMES else "content"
+    return parquet_objects(files.selectExpr("path", "modificationTime AS modified_at", body), year)
 
 
 ship_with_tasks(__name__)

@@ -29,9 +29,9 @@ class Folder:
         """Whether an existing name is that of a folder."""
         return self._file_system.getFileStatus(self._resolve(name)).isDirectory()
 
-    def size(self, name: str = "") -> int:
-        """A file's length in bytes."""
-        return self._file_system.getFileStatus(self._resolve(name)).getLen()
+    def scheme(self) -> str:
+        """The kind of file system, such as ``file``, ``hdfs`` or ``s3a``."""
+        return self._file_system.getUri().getScheme()
 
     def children(self, name: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it does not exist."""
