@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.builders import frame, report
 from tests.compare import assert_same_rows
@@ -17,7 +18,9 @@ from tramlake.sources.json_lines import export_json
 def test_json_lines_spell_out_every_key(spark, tmp_path):
     export_json(frame(spark, "vehicles", [report("earlier", "2026-01-01")]), str(tmp_path))
     row = report("01003", "2026-01-21 08:30", id=1, lat=math.nan, lon=1.5, trip_id="", active=False)
-    (folder,) = export_json(frame(spark, "vehicles", [row]), str(tmp_path)).paths()
+    folder = export_json(frame(spark, "vehicles", [row]), str(tmp_path))
+    assert folder == f"{tmp_path}/current"
+    assert spark.read.text(str(tmp_path), recursiveFileLookup=True).count() == 1
     (line,) = "".join(file.read_text() for file in Path(folder).glob("*.json")).splitlines()
     expected = dict.fromkeys(POSITIONS) | row | {"timestamp": "2026-01-21T08:30:00", "lat": None}
     assert list(json.loads(line).items()) == list(expected.items())
@@ -33,6 +36,23 @@ def test_transfer_replaces_the_table_unless_it_fails(spark):
     assert_same_rows(jdbc.read_positions(spark, database), rows)
 
 
+def test_special_doubles_survive_without_changing_the_column_types(spark):
+    database = jdbc.Database.from_settings(spark)
+    values = [math.nan, -math.inf, -0.0, 0.0, 1.5, None]
+    rows = [report("v", "2026-01-01", id=n, lat=value) for n, value in enumerate(values)]
+    stored = jdbc.jdbc_transfer(frame(spark, "vehicles", rows), database)
+    assert [repr(row.lat) for row in stored.orderBy("id").collect()] == [*map(repr, values)]
+    assert dict(spark.read.jdbc(database.url, '"vehicles"').dtypes)["lat"] == "double"
+
+
+def test_imported_and_ingested_ids_are_read_back_in_even_parts(spark):
+    database = jdbc.Database.from_settings(spark)
+    ids = [first + n for first in (0, 2**62) for n in range(2 * database.connections)]
+    rows = frame(spark, "vehicles", [report("v", "2026-01-01", id=key) for key in ids])
+    parts = jdbc.jdbc_transfer(rows, database).groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in parts.collect()] == [4] * database.connections
+
+
 def test_connection_details_come_from_settings_and_are_not_printed(spark):
     # The address and the credentials are made up for this test; nothing connects to them.
     session = spark.newSession()

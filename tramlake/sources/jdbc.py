@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tramlake.runtime import runs_in_one_process, scratch_path
 from tramlake.schemas import POSITION_KEY, POSITIONS
@@ -32,6 +33,8 @@ _SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
     "string": "TEXT",
 }
+_DOUBLES = [name for name, kind in POSITIONS.items() if kind == "double"]
+_SPECIAL_DOUBLES = "array('NaN', 'Infinity', '-Infinity', '-0.0')"
 
 
 @dataclass(frozen=True)
@@ -98,16 +101,22 @@ def _is_derby(database: Database) -> bool:
 
 
 def _storable(positions: DataFrame, database: Database) -> DataFrame:
-    """Derby's doubles lack NaN, infinity and -0, so a column holding one is kept as exact text."""
+    """Derby's doubles lack NaN, infinity and -0, so each gets a column that codes for those."""
     if not _is_derby(database):
         return positions.select(*POSITIONS)
-    doubles = [name for name, kind in POSITIONS.items() if kind == "double"]
-    is_special = "NOT abs({0}) < double('inf') OR ({0} = 0 AND string({0}) = '-0.0')"
-    special = positions.selectExpr(*(f"bool_or({is_special.format(name)})" for name in doubles))
-    as_text = {name for name, found in zip(doubles, special.first()) if found}
-    return positions.selectExpr(
-        *(f"string({name}) AS {name}" if name in as_text else name for name in POSITIONS)
-    )
+    is_special = "NOT abs({0}) < double('inf') OR {0} = 0".format
+    code = f"smallint(nullif(array_position({_SPECIAL_DOUBLES}, string({{}})), 0))".format
+    codes = {f"{name}_code": f"if({is_special(name)}, {code(name)}, NULL)" for name in _DOUBLES}
+    plain = {name: f"if({name}_code IS NULL, {name}, NULL)" for name in _DOUBLES}
+    coded = positions.selectExpr(*POSITIONS, *(f"{sql} AS {name}" for name, sql in codes.items()))
+    return coded.withColumns({name: F.expr(sql) for name, sql in plain.items()})
+
+
+def _restored(rows: DataFrame, database: Database) -> DataFrame:
+    special = f"coalesce({{0}}, double(get({_SPECIAL_DOUBLES}, {{0}}_code - 1)))".format
+    if _is_derby(database):
+        rows = rows.withColumns({name: F.expr(special(name)) for name in _DOUBLES})
+    return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in POSITIONS.items()))
 
 
 def _create_table(table: str, rows: DataFrame, database: Database) -> str:
@@ -165,22 +174,29 @@ def write_positions(positions: DataFrame, database: Database, table: str = "vehi
                 raise
 
 
+def _id_ranges(statement, table: str, parts: int) -> list[str]:
+    """Conditions that cut a table into equal ``parts``, however its ids are spaced."""
+    counted = statement.executeQuery(f"SELECT COUNT(*) FROM {_quoted(table)}")
+    counted.next()
+    skip = f"OFFSET {max(counted.getLong(1) // parts, 1)} ROWS FETCH FIRST 1 ROWS ONLY"
+    ranges, rest = [], "1 = 1"
+    for _ in range(parts - 1):
+        remaining = f'SELECT "id" FROM {_quoted(table)} WHERE {rest}'
+        cut = statement.executeQuery(f"{remaining} ORDER BY 1 {skip}")
+        if cut.next():
+            ranges.append(f'{rest} AND "id" < {cut.getLong(1)}')
+            rest = f'"id" >= {cut.getLong(1)}'
+    return [*ranges, rest]
+
+
 def read_positions(spark: SparkSession, database: Database, table: str = "vehicles") -> DataFrame:
     """Read the whole relational table, each connection fetching one range of ids."""
     with _transaction(spark, database) as statement:
-        bounds = statement.executeQuery(f'SELECT MIN("id"), MAX("id") FROM {_quoted(table)}')
-        bounds.next()
-        least, greatest = bounds.getLong(1), bounds.getLong(2)
+        ranges = _id_ranges(statement, table, database.connections)
     rows = spark.read.options(preferTimestampNTZ=True, fetchsize=_BATCH_ROWS).jdbc(
-        database.url,
-        _quoted(table),
-        column="id",
-        lowerBound=least,
-        upperBound=greatest,
-        numPartitions=database.connections,
-        properties=dict(database.credentials),
+        database.url, _quoted(table), predicates=ranges, properties=dict(database.credentials)
     )
-    return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in POSITIONS.items()))
+    return _restored(rows, database)
 
 
 def jdbc_transfer(positions: DataFrame, database: Database, table: str = "vehicles") -> DataFrame:
