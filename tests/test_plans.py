@@ -1,5 +1,7 @@
 """Properties of every named query's plan, and its behaviour on empty tables."""
 
+import re
+
 import pytest
 
 from tests.builders import write_folder
@@ -42,9 +44,43 @@ def test_query_has_a_scalable_plan_and_copes_with_empty_tables(empty_runs, capsy
     [
         ("current_vehicles_on_route", "EqualTo(route_id,40)"),
         ("observed_headways", "EqualTo(current_status,1)"),
+        ("feed_outages", "LessThan(timestamp,"),
         ("week_catalog", "ReadSchema: struct<timestamp:timestamp_ntz>"),
     ],
 )
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys, name, pushed_down):
     named_queries()[name](spark, sample_dir).explain("formatted")
     assert pushed_down in capsys.readouterr().out
+
+
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_quality_scans_the_history_three_times(spark, sample_dir):
+    plan = plan_of(named_queries()["position_quality_daily"](spark, sample_dir))
+    assert len(re.findall(r"FileScan parquet \[[^]]*vehicle_id", plan)) == 3
+
+
+def test_vehicle_lookup_reads_only_the_columns_it_shows(spark, sample_dir):
+    assert "current_status" not in plan_of(named_queries()["vehicle_details"](spark, sample_dir))
+
+
+def test_one_routes_stops_are_found_without_shuffling_all_calls(spark, sample_dir):
+    plan = plan_of(named_queries()["route_stops"](spark, sample_dir, "40"))
+    assert not re.search(r"hashpartitioning\(trip_id#\d+, stop_id", plan)
+
+
+def test_no_step_of_any_job_pairs_all_rows_or_calls_python_per_row(spark, sample_dir):
+    """Spark's own record of executed plans also holds those of the writes inside a job."""
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList
+    for name in ("ingest_positions", "refresh_schedule", "archive_expired_weeks", "union_archives"):
+        spark.sparkContext.setJobDescription("job under test")
+        named_queries()[name](spark, sample_dir)
+    spark.sparkContext.setJobDescription(None)
+    listed = executions()
+    steps = [listed.apply(index) for index in range(listed.size())]
+    own = [step for step in steps if step.description() == "job under test"]
+    plans = [step.physicalPlanDescription() for step in own]
+    assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in plans) >= 15
+    assert not [operator for plan in plans for operator in FORBIDDEN if operator in plan]

@@ -4,18 +4,24 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.concurrency import started_for_each_name
+from tramlake import runtime
 from tramlake.plans.catalog import named_queries, sql_statement
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_statement(query)}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir):
+def comparisons(request, spark, data_dir, awkward_dir):
+    """The awkward rows are run with the plans that large inputs get."""
+
     def compare(name):
         query = QUERIES[name]
         assert_matches_sql(query(spark, data_dir), sql_statement(query), data_dir)
 
-    yield from started_for_each_name(request, compare)
+    with pytest.MonkeyPatch.context() as patch:
+        if data_dir == awkward_dir:
+            patch.setattr(runtime, "SMALL_INPUT_BYTES", -1)
+        yield from started_for_each_name(request, compare)
 
 
 @pytest.mark.parametrize("name", QUERIES)

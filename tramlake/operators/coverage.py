@@ -98,7 +98,7 @@ def scheduled_vs_observed_stops(
     scheduled = (
         route_stop_links(own, trips, stop_times)
         .groupBy("route_id", "stop_id")
-        .agg(F.expr("count(*) AS scheduled_trips"))
+        .agg(F.expr("count(DISTINCT trip_id) AS scheduled_trips"))
     )
     observed = (
         positions.where("stop_id IS NOT NULL")
@@ -148,7 +148,9 @@ def stop_location_audit(positions: DataFrame, stops: DataFrame) -> DataFrame:
     """Where vehicles stand at each stop, and how far that is from its published coordinates.
 
     The observed place is the median of each coordinate, which position jumps do not disturb.
-    ``verdict`` is ``confirmed``, ``misplaced``, ``unlocated`` or ``unknown_stop``.
+    Every published and every reported stop has a row. Its ``verdict`` is the first that applies of
+    ``unknown_stop``, ``unobserved``, ``unlocated``, ``thin_evidence``, ``misplaced`` and
+    ``confirmed``.
     """
     standing = positions.where(
         F.expr(f"current_status = {STOPPED_AT} AND stop_id IS NOT NULL") & valid_coordinates()
@@ -157,7 +159,6 @@ def stop_location_audit(positions: DataFrame, stops: DataFrame) -> DataFrame:
     histogram = readings.groupBy("stop_id", "axis", "degrees").count()
     observed = (
         summarize_histogram(histogram, ["stop_id", "axis"], "degrees", 1e-5, {"median": 0.5})
-        .where(f"total > {THIN_EVIDENCE_REPORTS}")
         .groupBy(F.expr("string(stop_id) AS stop_id"))
         .agg(
             F.expr("max(total) AS reports"),
@@ -167,11 +168,14 @@ def stop_location_audit(positions: DataFrame, stops: DataFrame) -> DataFrame:
     )
     offset = great_circle_m("observed_lat", "observed_lon", "lat", "lon")
     verdict = f"""CASE WHEN listed IS NULL THEN 'unknown_stop'
+                       WHEN reports = 0 THEN 'unobserved'
                        WHEN offset_m IS NULL THEN 'unlocated'
+                       WHEN reports <= {THIN_EVIDENCE_REPORTS} THEN 'thin_evidence'
                        WHEN offset_m > {MISPLACED_M} THEN 'misplaced'
                        ELSE 'confirmed' END"""
     return (
-        observed.join(stops.withColumn("listed", F.lit(True)), "stop_id", "left")
-        .withColumn("offset_m", F.when(valid_coordinates(), offset))
+        observed.join(stops.withColumn("listed", F.lit(True)), "stop_id", "full")
+        .fillna(0, "reports")
+        .withColumn("offset_m", F.when(valid_coordinates() & (F.col("reports") > 0), offset))
         .selectExpr(*observed.columns, "name", "offset_m", f"{verdict} AS verdict")
     )

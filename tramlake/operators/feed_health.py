@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tramlake.functions.clock import floor_time, has_time, week_start, whole_seconds_between
 from tramlake.functions.geo import valid_coordinates
 from tramlake.functions.transit import scheduled_trip_id
+from tramlake.operators.joins import join_summary
 from tramlake.operators.ordering import with_greatest_before, with_previous
 from tramlake.operators.positions import LATE_AFTER_SECONDS
 from tramlake.schemas import HOME_AGENCY, REPORT_COLUMNS
@@ -131,47 +132,42 @@ def _late_rows_daily(positions: DataFrame) -> DataFrame:
     return late.groupBy(F.expr(_REPORT_DATE)).agg(F.expr("count(*) AS late_rows"))
 
 
-def _unknown_daily(named: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows whose ``key`` is not in ``known``. Counting first keeps busy keys out of the join."""
-    return (
-        named.where(f"{key} IS NOT NULL")
-        .groupBy(F.expr(_REPORT_DATE), key)
-        .count()
-        .join(known.select(key).distinct(), key, "left_anti")
-        .groupBy("report_date")
-        .agg(F.sum("count").alias(name))
-    )
+def _with_unknown(rows: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``, which says that a row's ``key`` is neither null nor in ``known``."""
+    listed = known.selectExpr(key, f"false AS {name}").distinct()
+    is_unknown = F.expr(f"coalesce({name}, {key} IS NOT NULL)")
+    return join_summary(rows, listed, key, "left").withColumn(name, is_unknown)
 
 
 def position_quality_daily(
     positions: DataFrame, stops: DataFrame, trips: DataFrame, agency: str = HOME_AGENCY
 ) -> DataFrame:
-    """Per day: repeated and late rows, missing and impossible coordinates, unknown ids."""
+    """Per day: repeated and late rows, missing and impossible coordinates, unknown ids.
+
+    All but lateness come from one scan, reduced to a row per day, stop and trip before any join.
+    """
     unplaced = F.expr("lat IS NULL OR lon IS NULL")
-    copies = F.col("count")
-    reports = (
+    faults = ["no_position", "bad_position", "unknown_stop", "unknown_trip"]
+    return (
         positions.groupBy(*REPORT_COLUMNS)
         .count()
-        .groupBy(F.expr(_REPORT_DATE))
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count - 1) AS repeated_rows"),
-            F.sum(F.when(unplaced, copies)).alias("no_position"),
-            F.sum(F.when(~unplaced & ~valid_coordinates(), copies)).alias("bad_position"),
+        .groupBy(
+            F.expr(_REPORT_DATE),
+            F.expr("string(stop_id) AS stop_id"),
+            scheduled_trip_id(agency).alias("trip_id"),
+            unplaced.alias("no_position"),
+            (~unplaced & ~valid_coordinates()).alias("bad_position"),
         )
-    )
-    named = positions.withColumns(
-        {"stop_id": F.expr("string(stop_id)"), "trip_id": scheduled_trip_id(agency)}
-    )
-    faults = ["late_rows", "no_position", "bad_position", "unknown_stop", "unknown_trip"]
-    return (
-        reports.join(_late_rows_daily(positions), "report_date", "left")
-        .join(_unknown_daily(named, stops, "stop_id", "unknown_stop"), "report_date", "left")
-        .join(_unknown_daily(named, trips, "trip_id", "unknown_trip"), "report_date", "left")
-        .selectExpr(
-            "report_date",
-            "row_count",
-            "repeated_rows",
-            *(f"coalesce({fault}, 0) AS {fault}" for fault in faults),
+        .agg(F.expr("sum(count) AS rows"), F.expr("sum(count - 1) AS repeats"))
+        .transform(_with_unknown, stops, "stop_id", "unknown_stop")
+        .transform(_with_unknown, trips, "trip_id", "unknown_trip")
+        .groupBy("report_date")
+        .agg(
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(repeats) AS repeated_rows"),
+            *(F.expr(f"sum(if({fault}, rows, 0)) AS {fault}") for fault in faults),
         )
+        .join(_late_rows_daily(positions), "report_date", "left")
+        .fillna(0, "late_rows")
+        .select("report_date", "row_count", "repeated_rows", "late_rows", *faults)
     )

@@ -101,7 +101,8 @@ def vehicle_details(
     route_key: RouteKey = "route_id",
 ) -> DataFrame:
     """The newest report of one vehicle or of each, with stop coordinates and route."""
-    newest = latest_position(positions, vehicle_id)
+    shown = positions.drop("direction_id", "current_stop_sequence", "current_status")
+    newest = latest_position(shown, vehicle_id)
     described = with_route(with_next_stop(newest, stops), routes, route_key)
     return described.selectExpr(*_REPORT_FIELDS, "next_stop_lat", "next_stop_lon", *_ROUTE_FIELDS)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tramlake.schemas import POSITION_KEY, POSITIONS
 
 RETENTION_WEEKS = 2
 
+_MOST_DAY_RANGES = 16
 _VALUES = ", ".join(name for name in POSITIONS if name not in POSITION_KEY)
 
 
@@ -81,11 +83,20 @@ def archiving_report(
     )
 
 
+def _day_ranges(days: list[int]) -> list[tuple[int, int]]:
+    """A few half-open ranges that cover ascending day numbers, parted at the widest gaps."""
+    gaps = [(before + 1, after) for before, after in pairwise(days) if after > before + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_DAY_RANGES - 1])
+    edges = [days[0], *chain(*widest), days[-1] + 1] if days else []
+    return list(batched(edges, 2))
+
+
 def on_shared_days(hot: DataFrame, archive: DataFrame) -> Column:
     """A test for the dates on which both tiers have rows; only there can a key be in both.
 
     Years of archive overlap the hot table on a few days, so finding these first keeps almost all
-    rows out of the join. The list of dates is bounded by the calendar, not by the data.
+    rows out of the join, and as ranges of time the test reaches the scan. The list of dates is
+    bounded by the calendar, not by the data.
     """
     day = "CAST(timestamp AS date) AS day"
     shared = (
@@ -96,8 +107,10 @@ def on_shared_days(hot: DataFrame, archive: DataFrame) -> Column:
         .where("in_both")
         .selectExpr("unix_date(day) AS number")
     )
-    numbers = ", ".join(str(row.number) for row in shared.collect())
-    return F.expr(f"unix_date(CAST(timestamp AS date)) IN ({numbers})" if numbers else "false")
+    midnight = "CAST(date_from_unix_date({}) AS timestamp_ntz)".format
+    ranges = _day_ranges(sorted(row.number for row in shared.collect()))
+    tests = [f"timestamp >= {midnight(a)} AND timestamp < {midnight(b)}" for a, b in ranges]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def whole_history(hot: DataFrame, archive: DataFrame) -> DataFrame:

@@ -12,18 +12,25 @@ from tramlake.operators.ordering import numbered
 def timed_calls(stop_times: DataFrame) -> DataFrame:
     """One row per trip and stop sequence, ``due`` at a second of the service day.
 
-    Timetables often give times only at some stops; the calls between those are spaced evenly.
+    Timetables often give times only at some stops. The calls between two of those are spaced
+    evenly, whatever their sequence numbers, from the departure at one to the arrival at the other.
+    A call that states only one of its two times has that for both.
     """
     along = "OVER (PARTITION BY trip_id ORDER BY stop_sequence)"
-    timepoint = "if(due IS NULL, NULL, struct(due, double(stop_sequence) AS place))"
-    share = "(stop_sequence - before.place) / (after.place - before.place)"
+    arrival = F.min(timetable_seconds("arrival_time"))
+    departure = F.min(timetable_seconds("departure_time"))
+    timepoint = "if(due IS NULL, NULL, struct(due, leaves, place))"
+    hops = "(after.place - before.place)"
+    elapsed = f"(after.due - before.leaves) * (place - before.place) DIV {hops}"
     return (
         stop_times.dropna(subset=["trip_id", "stop_sequence"])
         .groupBy("stop_sequence", "trip_id")
         .agg(
             F.min("stop_id").alias("stop_id"),
-            F.min(timetable_seconds("arrival_time")).alias("due"),
+            F.coalesce(arrival, departure).alias("due"),
+            F.coalesce(departure, arrival).alias("leaves"),
         )
+        .selectExpr("*", f"bigint(row_number() {along}) AS place")
         .selectExpr(
             "*",
             f"lag({timepoint}) IGNORE NULLS {along} AS before",
@@ -33,7 +40,7 @@ def timed_calls(stop_times: DataFrame) -> DataFrame:
             "trip_id",
             "stop_sequence",
             "stop_id",
-            f"coalesce(due, int(before.due + (after.due - before.due) * {share})) AS due",
+            f"coalesce(due, int(before.leaves + {elapsed})) AS due",
             "due IS NOT NULL AS published",
         )
     )
