@@ -13,8 +13,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tramlake.schemas import INPUT_TABLES
-
 
 def records(frame: DataFrame) -> list[dict]:
     """A small result as dictionaries."""
@@ -30,9 +28,8 @@ def run_sql(statement: str, data_dir: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder and any further ``tables``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            if (path := Path(data_dir) / f"{name}.parquet").exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         for name, table in tables.items():
             connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
