@@ -47,6 +47,7 @@ SPACERS = " .-_~/"
 # Costs of the channel, as negative natural logarithms of odds.
 _LOOK_ALIKE_COST = 1.5
 _SIGN_IN_WORD_COST = 3.0
+_SIGN_AFTER_WORD_COST = 1.5
 _DROP_STRETCHED_COST = 0.2
 _DROP_DOUBLED_COST = 5.0
 _KEEP_SPACING_COST = 1.5
@@ -54,7 +55,7 @@ _DROP_INNER_SPACER_COST = 3.0
 
 _SYMBOLS, _HISTORY = 32, 3
 _CONTEXTS = _SYMBOLS**_HISTORY
-_SHORTER_HISTORY_SHARE = 0.1
+_SHORTER_HISTORY_SHARE = 0.02
 _STEPS_PER_STRETCH = 256
 _NOTHING = -1
 _LETTER, _SIGN, _CLOSING, _SPACER, _INVISIBLE, _DIGIT = (1 << bit for bit in range(6))
@@ -148,8 +149,10 @@ class _Lattice:
         self.symbols = np.zeros((len(at), width), np.int16)
         self.costs = np.full((len(at), width), np.inf, np.float32)
         self.codes[:, 0], self.symbols[:, 0] = chunk.codes[at], written[at]
-        out_of_place = sign[at] & (goes_on[at] | (traits[at] & _DIGIT > 0))
-        self.costs[:, 0] = _SIGN_IN_WORD_COST * out_of_place + _KEEP_SPACING_COST * spacing[at]
+        self.costs[:, 0] = np.select(
+            [spacing[at], sign[at] & (goes_on[at] | (traits[at] & _DIGIT > 0)), sign[at]],
+            [_KEEP_SPACING_COST, _SIGN_IN_WORD_COST, _SIGN_AFTER_WORD_COST],
+        )
         self.costs[:, 1] = np.select(
             [spacing[at], stretched[at], inner[at], repeat[at]],
             [0, _DROP_STRETCHED_COST, _DROP_INNER_SPACER_COST, _DROP_DOUBLED_COST],

@@ -1,7 +1,7 @@
 """The block structure of one web page, tolerant of unclosed and stray tags.
 
 Only what shapes a page becomes a node. Inline markup and plain paragraphs melt into the element
-around them, whose own text is held by one content node.
+around them, whose own text is held by content nodes: one for prose and one for mere links.
 """
 
 from __future__ import annotations
@@ -39,8 +39,9 @@ FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-CONTENT = "#text"
+ARTICLE_WORDS = frozenset("article entry main post story".split())
 
+_MOSTLY = 0.7
 _BLOCK_TAGS = LAYOUT_TAGS | FLOW_TAGS | FURNITURE_TAGS
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -49,7 +50,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MODIFIER = re.compile(r"\b(?:has|is|no|with|without)[-_]\S*")
+_MODIFIER = re.compile(r"\b(?:category|has|is|no|tag|with|without)[-_]\S*")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_TAGS = {tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE) for tag in TEXTLESS_TAGS}
 
@@ -74,7 +75,7 @@ class Node:
     style: list[str] = field(default_factory=list)
     namesakes: dict[str, int] = field(default_factory=dict)
     landmarks: set[str] = field(default_factory=set)
-    content: Node | None = None
+    contents: dict[str, Node] = field(default_factory=dict)
     characters: int = 0
 
 
@@ -126,10 +127,7 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         self._in_link |= tag == "a"
         words, is_hidden = _naming(attributes) if attributes else (frozenset(), False)
-        names = words | {tag}
-        if self._open[-1][1].in_article:
-            names -= {"header"}
-        is_furniture = is_hidden or bool(names & FURNITURE_WORDS or tag in names & FURNITURE_TAGS)
+        is_furniture = is_hidden or _is_furniture(tag, words, self._open[-1][1])
         if tag in _BLOCK_TAGS:
             while self._open[-1][0] in IMPLIED_ENDS.get(tag, ("p",)):
                 self._end(self._open[-1][0])
@@ -162,10 +160,13 @@ class Page:
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            around = self._open[-1][1]
-            around.content = around.content or self._add_node(around, CONTENT, CONTENT)
-            around.content.characters += len(text)
-            self.blocks.append(Block(around.content, text, min(self._linked, len(text))))
+            (tag, around), linked = self._open[-1], min(self._linked, len(text))
+            is_prose = around.in_article or tag == "h1" or linked < _MOSTLY * len(text)
+            kind = "#prose" if is_prose else "#links"
+            if kind not in around.contents:
+                around.contents[kind] = self._add_node(around, kind, kind)
+            around.contents[kind].characters += len(text)
+            self.blocks.append(Block(around.contents[kind], text, linked))
         self._pieces, self._linked = [], 0
 
     def _add_node(self, parent: Node, tag: str, label: str) -> Node:
@@ -189,6 +190,14 @@ class Page:
                 node.parent.landmarks |= node.landmarks
 
 
+def _is_furniture(tag: str, words: frozenset[str], around: Node) -> bool:
+    """Whether an element is named as furniture. The header of an article holds its title."""
+    names = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
+    if names == {"header"}:
+        return not (around.in_article or ARTICLE_WORDS & {*words, *around.label.split(".")})
+    return bool(names)
+
+
 def _naming(attributes: str) -> tuple[frozenset[str], bool]:
     """The words of an element's class, id and role, without numbers, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

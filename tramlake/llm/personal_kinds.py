@@ -104,12 +104,12 @@ KINDS = (
     ),
     Kind(
         "card",
-        r"[0-9](?:[\x20-]?[0-9])++",
+        r"[0-9](?<![0-9][\x20-]?[0-9])(?:[\x20-]?[0-9]){12,}+",
         "amex|card|carte|karte|mastercard|tarjeta|visa",
         check=_is_card_number,
         typical=r"^[0-9]{4}([ -]?[0-9]{4}){3}$",
         known=r"^(4|5[1-5]|3[47]|6011)[0-9 -]{12}",
-        harmless=r"^(.{1,8}|[0 -]+)$",
+        harmless="^[0 -]+$",
         certain=True,
     ),
     Kind(
@@ -160,7 +160,8 @@ KINDS = (
     ),
     Kind(
         "address",
-        r"\b[0-9]{1,5}(?: \p{Lu}\p{Ll}++){1,3} (?:Avenue|Ave|Boulevard|Drive|Lane|Road|Street|St)\b",
+        r"\b[0-9]{1,5}(?: \p{Lu}\p{Ll}++){1,3} "
+        r"(?:Avenue|Ave|Boulevard|Drive|Lane|Road|Street|St)\b",
         "address|at|deliver|lives?|ship",
         known="(Avenue|Boulevard|Lane|Road|Street)$",
     ),
