@@ -34,7 +34,8 @@ NUMBER_WORDS = (
 ).split()
 UNIT_WORDS = (
     "mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre "
-    "inch inches foot feet ft yard mile mg g kg milligram gram kilogram ounce oz pound lb ton tonne "
+    "inch inches foot feet ft yard mile "
+    "mg g kg milligram gram kilogram ounce oz pound lb ton tonne "
     "ml liter litre milliliter gallon pint quart cup second minute hour day week month year "
     "cent dollar euro yen rupee percent degree celsius fahrenheit watt volt joule mph kph"
 ).split()
@@ -109,7 +110,9 @@ class _Templates:
         template = np.where(self.kinds == _LITERAL, self.words, self.kinds.astype(np.uint64))
         yield starts, span_hashes(template, starts, starts + length), False
 
-    def describe(self, keys: pa.RecordBatch, starts: np.ndarray, length: int) -> dict[str, pa.Array]:
+    def describe(
+        self, keys: pa.RecordBatch, starts: np.ndarray, length: int
+    ) -> dict[str, pa.Array]:
         """The keys of the texts that hold some windows, and the windows' places and tokens."""
         owners, covered = self.owners[starts], (starts[:, None] + np.arange(length)).ravel()
         offsets = np.arange(len(starts) + 1, dtype=np.int32) * length
@@ -138,7 +141,10 @@ def _cut_windows(
             for length in lengths:
                 fits = np.minimum(templates.sizes, max(lengths)) == length
                 for starts, hashes, verbatim in templates.windows(length):
-                    wanted = _passes(hashes, sieve.value) if sieve else fits[templates.owners[starts]]
+                    if sieve:
+                        wanted = _passes(hashes, sieve.value)
+                    else:
+                        wanted = fits[templates.owners[starts]]
                     if wanted.any():
                         columns = templates.describe(keys, starts[wanted], length)
                         columns["window"] = pa.array(hashes[wanted].view(np.int64))

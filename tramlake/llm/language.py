@@ -38,7 +38,7 @@ class _GramCounts:
         self._codes = np.array([0, ord(" "), *letters])
         self._bits = len(self._codes).bit_length()
         digit = {code: number for number, code in enumerate(letters, _EDGE + 1)}
-        symbols = chunk.translate(lambda c: digit[lower_code(c)] if c.isalpha() else _EDGE, np.int64)
+        symbols = chunk.translate(lambda c: digit[lower_code(c)] if c.isalpha() else _EDGE, int)
 
         # A text opens with the edge before it, and nothing follows the closing edge of a word.
         first, second = np.roll(symbols, 1), symbols
@@ -48,7 +48,8 @@ class _GramCounts:
             keys = keys << self._bits | place
         keys = np.sort(keys[(first > _EDGE) | (second > _EDGE)])
         firsts = group_starts(keys)
-        self.keys, self.counts = self._with_prefixes(keys[firsts], np.diff(firsts, append=len(keys)))
+        counts = np.diff(firsts, append=len(keys))
+        self.keys, self.counts = self._with_prefixes(keys[firsts], counts)
         self.groups = self.keys >> _LONGEST_GRAM * self._bits
 
     def _with_prefixes(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

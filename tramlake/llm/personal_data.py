@@ -81,7 +81,8 @@ def _votes() -> dict[str, Column]:
     value, before = F.col("value"), F.lower("before")
 
     def mentions(cues: str, words_between: int) -> Column:
-        return before.rlike(rf"(?<!\p{{L}})({cues})(\P{{L}}+\p{{L}}+){{0,{words_between}}}\P{{L}}*$")
+        between = rf"(\P{{L}}+\p{{L}}+){{0,{words_between}}}"
+        return before.rlike(rf"(?<!\p{{L}})({cues}){between}\P{{L}}*$")
 
     is_sound = _by_kind(lambda kind: kind.check and kind.check(value))
     return {
@@ -172,6 +173,6 @@ def personal_spans(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     certain = F.col("kind").isin([kind.name for kind in KINDS if kind.certain])
     return (
         candidates.withColumns({"probability": probability, "certain": certain})
-        .where(F.when(certain, F.col("structure") >= 0).otherwise(F.col("probability") >= threshold))
+        .where(F.when(certain, F.col("structure") >= 0).otherwise(probability >= threshold))
         .select("doc_id", "kind", "start", "end", "value", "probability", "certain")
     )

@@ -39,7 +39,9 @@ _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1e6
 _NEARLY_CERTAIN = 1e-3
 
 
-def _repeated_share(chunk: Chunk, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _repeated_share(
+    chunk: Chunk, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
     """For each text, the share of the given spans that repeat an earlier one."""
     owners = chunk.owners(starts)
     inside = ends < chunk.ends[owners]
@@ -134,7 +136,7 @@ def learn_text_classifier(
 
 
 def _prior_strength(noise: float, between: float, surplus_groups: int, weight: float) -> float:
-    """How many documents a parent's mean is worth, by the moments of a one-way analysis of variance."""
+    """How many documents a parent's mean is worth, by a one-way analysis of variance."""
     true_variance = (between - surplus_groups * noise) / weight if weight > 0 else 0
     if true_variance <= 0:
         return _STRONGEST_PRIOR

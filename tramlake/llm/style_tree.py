@@ -171,7 +171,8 @@ def _main_text(page: Page, template: Mapping[int, list[float]], threshold: float
     for parent in filter(kept.__contains__, page.nodes):
         main = _main_branch(parent, ratings)
         for child in parent.children:
-            is_aside = child.is_furniture or main and _is_marginal(child, main, main in kept, ratings)
+            is_marginal = main is not None and _is_marginal(child, main, main in kept, ratings)
+            is_aside = child.is_furniture or is_marginal
             importance = ratings[child].importance * (_FURNITURE_WEIGHT if is_aside else 1)
             if child is main or importance >= threshold:
                 kept.add(child)

@@ -70,14 +70,17 @@ class ToxicityModel:
         return logistic(self.bias + np.bincount(rows, values * self.weights[columns], len(chunk)))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch], spelling: SpellingModel) -> Iterator[pa.RecordBatch]:
+def _count_terms(
+    batches: Iterator[pa.RecordBatch], spelling: SpellingModel
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["label"].to_numpy()
         for chunk in chunks(batch["text"]):
             owners, hashes, _ = _terms(spelling.restore(chunk))
             uses = pa.table([hashes, owners, labels[chunk.first_row + owners]], ["term", "t", "y"])
             once = uses.group_by(uses.column_names, use_threads=False).aggregate([])
-            sums = once.group_by("term", use_threads=False).aggregate([("y", "sum"), ("y", "count")])
+            by_term = once.group_by("term", use_threads=False)
+            sums = by_term.aggregate([("y", "sum"), ("y", "count")])
             yield from sums.rename_columns({"y_sum": "toxic", "y_count": "texts"}).to_batches()
 
 
@@ -119,7 +122,8 @@ def _fit(examples: pa.Table, terms: int) -> tuple[np.ndarray, float]:
     columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "amounts"))
     # The bias is one more column, which every row has.
     rows = np.r_[rows, np.arange(len(labels))]
-    columns, values = np.r_[columns, np.full(len(labels), terms)], np.r_[values, np.ones(len(labels))]
+    columns = np.r_[columns, np.full(len(labels), terms)]
+    values = np.r_[values, np.ones(len(labels))]
     curvature = np.bincount(columns, values * np.bincount(rows, values)[rows], terms + 1) / 4 + 1
     penalty, floor = np.r_[np.full(terms, _SPARSITY), 0], np.r_[np.zeros(terms), -np.inf]
 
