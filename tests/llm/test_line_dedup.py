@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from statistics import median
 
 from tests.builders import frame
 from tests.compare import assert_same_rows, records
@@ -56,7 +57,7 @@ def test_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below(spa
     similarities = [jaccard(shingles(a), shingles(b)) for a, b in zip(originals, variants)]
     similar = {number for number, similarity in enumerate(similarities) if similarity >= 0.8}
     removed = records(repeated_lines(documents(spark, map("\n".join, zip(originals, variants)))))
-    assert 300 < len(similar) < 1400 and max(similarities) < 0.95
+    assert 300 < len(similar) < 1400 and 0.8 < median(similarities) < 0.83
     assert all(row["kept_doc_id"] == row["doc_id"] in similar for row in removed)
     assert len(removed) >= 0.98 * len(similar)
 

@@ -189,8 +189,9 @@ def extract_main_text(
     page whose ``url`` is null or has no host is judged alone. Repeated pages keep their heaviest
     branch, and neither length nor depth of a page is limited.
     """
+    # Written first, so that a huge site's rare nodes are gone before its rows meet in one task.
     templates = (
-        merge_style_trees(pages, min_support)
+        materialize(merge_style_trees(pages, min_support), "style-trees")
         .groupBy("site")
         .applyInArrow(_rate_site, "site long, ratings map<long, array<float>>")
     )
