@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramlake.operators.joins import join_summary
 from tramlake.runtime import materialize_counting
 
 # A key's own history counts fully only once it has many more examples than this.
@@ -53,7 +54,8 @@ def with_effects(
         history = training.groupBy(F.expr(f"struct({', '.join(keys)}) AS {name}_key")).agg(
             F.expr(f"sum({excess}) AS {name}_sum"), F.expr(f"count({target}) AS {name}_count")
         )
-        joined = joined.join(history, F.expr(f"struct({', '.join(keys)}) = {name}_key"), "left")
+        same_keys = F.expr(f"struct({', '.join(keys)}) = {name}_key")
+        joined = join_summary(joined, history, same_keys, "left")
         counted = f"training AND {target} IS NOT NULL"
         others_sum = f"{name}_sum - if({counted}, {excess}, 0)"
         others_count = f"{name}_count - int({counted}) + {_PRIOR_EXAMPLES}"

@@ -217,6 +217,7 @@ def _with_own_score(candidates: DataFrame, habits: _Habits) -> DataFrame:
 def _winners(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy(*_STRETCH, "ended_at").agg(
         F.expr("min_by(struct(trip_id, last_due), (-score, trip_id)) AS best"),
+        F.expr("max(score) AS top_score"),
         F.expr("try_divide(exp(max(score)), sum(exp(score))) AS confidence"),
     )
 
@@ -225,25 +226,31 @@ def _chained_winners(candidates: DataFrame, habits: _Habits) -> DataFrame:
     """Prefer trips that follow the vehicle's previous one after a usual layover.
 
     That tells a late vehicle from a punctual one on a later trip. The previous trip may itself
-    be a match, so each pass carries the evidence one trip further.
+    be a match, so each pass carries the evidence one trip further, until no match changes.
     """
-    winners = _winners(candidates)
     if habits.layover is None:
-        return winners
+        return _winners(candidates)
     on_duty = f"started_at - worked_until <= INTERVAL {_OFF_DUTY_SECONDS} SECONDS"
     layover = "first_due - coalesce(due_before, matched_due)"
     oddness = f"coalesce(abs({layover} - ({habits.layover})) / {_PUNCTUAL_SCALE_SECONDS}, 0)"
     score = F.expr(f"score - if({on_duty}, least({oddness}, {_PENALTY}), 0)")
-    changes = 1
-    while changes:
+
+    def following(winners: DataFrame, rows: DataFrame) -> DataFrame:
         ends = winners.selectExpr(
             "vehicle_id", "ended_at AS worked_until", "best.last_due AS matched_due"
         )
-        chained = candidates.join(ends, ["vehicle_id", "worked_until"], "left")
-        revised = _winners(chained.withColumn("score", score))
-        compared = revised.join(winners.selectExpr(*_STRETCH, "best AS former"), _STRETCH)
+        chained = rows.join(ends, ["vehicle_id", "worked_until"], "left")
+        return _winners(chained.withColumn("score", score))
+
+    winners, changes = materialize(_winners(candidates), "winners"), 1
+    # Of the many candidates at a busy stop, only those within one penalty of the best can win.
+    rated = candidates.join(winners.select(*_STRETCH, "top_score"), _STRETCH)
+    contenders = materialize(rated.where(f"score >= top_score - {_PENALTY}"), "contenders")
+    while changes:
+        former = winners.selectExpr(*_STRETCH, "best AS former")
+        compared = following(winners, contenders).join(former, _STRETCH)
         winners, changes = materialize_counting(compared, "best <> former", "winners")
-    return winners.drop("former")
+    return following(winners, candidates)
 
 
 def _own_trips(trips: DataFrame, routes: DataFrame, agency: str) -> DataFrame:
