@@ -28,8 +28,8 @@ def named_queries() -> dict[str, Query]:
 
 
 def sql_beside(module: ModuleType, name: str) -> str | None:
-    """The text of ``NAME.sql`` in a module's package, if there is such a file."""
-    file = resources.files(module.__package__) / f"{name}.sql"
+    """The text of ``NAME.sql`` beside a module, if there is such a file."""
+    file = resources.files(module) / f"{name}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
