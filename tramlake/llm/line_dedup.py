@@ -48,6 +48,11 @@ class LineSimilarity:
         """SQL for one shingle's hash. A fixed-width encoding makes this take constant time."""
         return f"xxhash64(substring({encoded}, {start}, {2 * self.shingle_length}))"
 
+    def shingles(self, line: str) -> str:
+        """SQL for the array of a line's shingle hashes."""
+        hashes = f"transform({self.shingle_starts('bytes')}, i -> {self.shingle('bytes', 'i')})"
+        return f"transform(array(encode({line}, 'UTF-16BE')), bytes -> {hashes})[0]"
+
 
 def _document_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("edition")]
@@ -64,17 +69,12 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _shingles(lines: DataFrame, similarity: LineSimilarity, bins: int) -> DataFrame:
-    """Every shingle of every line, as a ``bin`` and an independent ``draw`` from its hash."""
-    return (
-        lines.selectExpr("line_id", "encode(line, 'UTF-16BE') AS encoded")
-        .selectExpr("*", f"explode({similarity.shingle_starts('encoded')}) AS start")
-        .selectExpr("line_id", f"{similarity.shingle('encoded', 'start')} AS shingle")
-        .selectExpr(
-            "line_id",
-            f"shiftright(shiftrightunsigned(shingle, 32) * {bins}, 32) AS bin",
-            "int(shingle & 2147483647) AS draw",
-        )
+def _binned(shingles: DataFrame, bins: int) -> DataFrame:
+    """Split each shingle's hash into a ``bin`` and an independent ``draw``."""
+    return shingles.selectExpr(
+        "line_id",
+        f"shiftright(shiftrightunsigned(shingle, 32) * {bins}, 32) AS bin",
+        "int(shingle & 2147483647) AS draw",
     )
 
 
@@ -85,8 +85,13 @@ def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     own = f"slice(signature, start, {rows})"
     filled = f"slice(array_remove(slice(signature || signature, start, {bins}), -1), 1, {rows})"
     band = f"if(array_contains({own}, -1), {filled}, {own})"
+    shingles = (
+        lines.selectExpr("line_id", "encode(line, 'UTF-16BE') AS encoded")
+        .selectExpr("*", f"explode({similarity.shingle_starts('encoded')}) AS start")
+        .selectExpr("line_id", f"{similarity.shingle('encoded', 'start')} AS shingle")
+    )
     return (
-        _shingles(lines, similarity, bins)
+        _binned(shingles, bins)
         .groupBy("line_id")
         .agg(F.expr(f"array({', '.join(least)}) AS signature"))
         .selectExpr("*", f"explode(sequence(1, {bins}, {rows})) AS start")
@@ -103,7 +108,7 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _candidates(lines: DataFrame, members: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The text, copies, shingle count and shingle bitmap of each line that shares a bucket."""
+    """The text, copies, distinct shingles and parity sketch of each line that shares a bucket."""
     wanted = materialize(members.select("line_id").distinct(), "candidate-ids")
     texts = (
         sifted(lines, wanted, "line_id")
@@ -112,18 +117,17 @@ def _candidates(lines: DataFrame, members: DataFrame, similarity: LineSimilarity
         .join(wanted, "line_id")
     )
     texts = materialize(texts, "candidate-texts")
+    shingles = f"explode(array_distinct({similarity.shingles('line')})) AS shingle"
     words = (
-        f"coalesce(bit_or(shiftleft(1L, draw)) FILTER (WHERE bin = {number}), 0)"
+        f"coalesce(bit_xor(shiftleft(1L, draw)) FILTER (WHERE bin = {number}), 0)"
         for number in range(_SKETCH_WORDS)
     )
     sketches = (
-        _shingles(texts, similarity, _SKETCH_WORDS)
+        _binned(texts.selectExpr("line_id", shingles), _SKETCH_WORDS)
         .groupBy("line_id")
-        .agg(F.expr(f"array({', '.join(words)}) AS sketch"))
+        .agg(F.expr("count(*) AS shingles"), F.expr(f"array({', '.join(words)}) AS sketch"))
     )
-    shingles = F.size(F.expr(similarity.shingle_starts("encode(line, 'UTF-16BE')")))
-    described = texts.withColumn("shingles", shingles).join(sketches, "line_id")
-    return materialize(described, "candidate-lines")
+    return materialize(texts.join(sketches, "line_id"), "candidate-lines")
 
 
 def _with_turns(members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -141,7 +145,8 @@ def _with_turns(members: DataFrame, candidates: DataFrame) -> DataFrame:
 def _may_be_similar(threshold: float) -> Column:
     """A test of lines ``a`` and ``b`` that no similar pair fails.
 
-    Every bit in which the bitmaps differ stands for a shingle that only one of the lines has.
+    Each distinct shingle flips one bit of a sketch. Shared shingles cancel, so every bit in which
+    two sketches differ stands for a shingle that only one of the lines has.
     """
     differing = " + ".join(
         f"bit_count(get(a.sketch, {word}) ^ get(b.sketch, {word}))" for word in range(_SKETCH_WORDS)
@@ -152,10 +157,9 @@ def _may_be_similar(threshold: float) -> Column:
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Those of the distinct ``pairs`` of line ids whose Jaccard similarity reaches the threshold."""
-    hashes = f"transform({similarity.shingle_starts('t')}, i -> {similarity.shingle('t', 'i')})"
-    sets = f"transform(array(encode(a.line, 'UTF-16BE'), encode(b.line, 'UTF-16BE')), t -> {hashes})"
-    jaccard = "size(array_intersect(s[0], s[1])) / size(array_union(s[0], s[1]))"
-    similar = F.expr(f"exists(array({sets}), s -> {jaccard} >= {similarity.threshold}D)")
+    shared = f"size(array_intersect({', '.join(map(similarity.shingles, ['a.line', 'b.line']))}))"
+    jaccard = "shared / (a.shingles + b.shingles - shared)"
+    similar = F.expr(f"exists(array({shared}), shared -> {jaccard} >= {similarity.threshold}D)")
     return (
         pairs.toDF("x", "y")
         .selectExpr("least(x, y) AS one", "greatest(x, y) AS other")
