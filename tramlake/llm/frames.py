@@ -64,14 +64,15 @@ def sieve_of(hashes: DataFrame, key: str, words: int) -> DataFrame:
 
 
 def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose hash ``key`` is wanted and a few others, found without shuffling them.
+    """Without a shuffle, add ``passes``: true where hash ``key`` is wanted, and for a few others.
 
     Only the sieve is broadcast. Once it is full it lets more rows through, and never fewer.
     """
     words = sieve_size(wanted.count())
-    passes = F.expr(f"getbit(bits, int({key} & 63)) = 1")
+    passes = F.expr(f"getbit(bits, int({key} & 63)) <=> 1 AS passes")
     sieve = F.broadcast(sieve_of(wanted, key, words))
-    return rows.join(sieve, (_sieve_word(key, words) == F.col("word")) & passes, "semi")
+    same_word = _sieve_word(key, words) == F.col("word")
+    return rows.join(sieve, same_word, "left").select(*rows.columns, passes)
 
 
 @contextmanager

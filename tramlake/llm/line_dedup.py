@@ -60,10 +60,13 @@ def _document_key() -> list[Column]:
 
 def _lines(documents: DataFrame) -> DataFrame:
     numbered = F.posexplode(F.split("text", "\n")).alias("position", "line")
+    # Trimming a set of characters walks the whole line, which trimming spaces alone does not.
+    has_other_blanks = F.col("line").contains("\t") | F.col("line").contains("\r")
+    trimmed = F.when(has_other_blanks, F.btrim("line", F.lit(" \t\r"))).otherwise(F.trim("line"))
     return (
         documents.select(*_document_key(), "text")
         .select("doc_id", "edition", numbered)
-        .withColumn("line", F.btrim("line", F.lit(" \t\r")))
+        .withColumn("line", trimmed)
         .where("line <> ''")
         .withColumn("line_id", F.xxhash64("line"))
     )
@@ -104,14 +107,20 @@ def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     buckets = materialize(_buckets(lines, similarity), "line-buckets")
     sizes = buckets.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
     sizes = materialize(sizes, "bucket-sizes")
-    return materialize(sifted(buckets, sizes, "bucket").join(sizes, "bucket"), "shared-buckets")
+    members = sifted(buckets, sizes, "bucket").where("passes").drop("passes").join(sizes, "bucket")
+    return materialize(members, "shared-buckets")
 
 
-def _candidates(lines: DataFrame, members: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The text, copies, distinct shingles and parity sketch of each line that shares a bucket."""
-    wanted = materialize(members.select("line_id").distinct(), "candidate-ids")
+def _places(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Where every line stands, keeping the text of little more than the ``wanted`` ones."""
+    marked = sifted(lines, wanted, "line_id").withColumn("line", F.expr("if(passes, line, NULL)"))
+    return materialize(marked.drop("passes"), "line-places")
+
+
+def _candidates(places: DataFrame, wanted: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The text, copies, distinct shingles and parity sketch of each ``wanted`` line."""
     texts = (
-        sifted(lines, wanted, "line_id")
+        places.where("line IS NOT NULL")
         .groupBy("line_id")
         .agg(F.expr("any_value(line) AS line"), F.expr("count(*) AS copies"))
         .join(wanted, "line_id")
@@ -156,7 +165,7 @@ def _may_be_similar(threshold: float) -> Column:
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Those of the distinct ``pairs`` of line ids whose Jaccard similarity reaches the threshold."""
+    """The distinct ``pairs`` of line ids whose Jaccard similarity reaches the threshold."""
     shared = f"size(array_intersect({', '.join(map(similarity.shingles, ['a.line', 'b.line']))}))"
     jaccard = "shared / (a.shingles + b.shingles - shared)"
     similar = F.expr(f"exists(array({shared}), shared -> {jaccard} >= {similarity.threshold}D)")
@@ -191,9 +200,9 @@ def _unsettled(followers: DataFrame, forest: DataFrame, first_turn: int) -> Data
     return waiting.join(mixed.where("is_mixed").hint("rebalance"), "bucket", "semi")
 
 
-def _near_copy_forest(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    members = _shared_buckets(lines, similarity)
-    candidates = _candidates(lines, members, similarity)
+def _near_copy_forest(
+    members: DataFrame, candidates: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
     followers = _with_turns(members, candidates)
     links = _verified(followers.select("line_id", "leader"), candidates, similarity)
     forest = unite(materialize(links, "line-links"))
@@ -224,9 +233,11 @@ def repeated_lines(
     """
     lines = _lines(documents)
     with shuffles_released(documents.sparkSession):
-        forest = _near_copy_forest(lines, similarity)
-        places = find(lines.drop("line"), forest, "line_id", "component").drop("line_id")
-        places = materialize(places, "line-places")
+        members = _shared_buckets(lines, similarity)
+        wanted = materialize(members.select("line_id").distinct(), "candidate-ids")
+        places = _places(lines, wanted)
+        forest = _near_copy_forest(members, _candidates(places, wanted, similarity), similarity)
+    places = find(places.drop("line"), forest, "line_id", "component")
     place = "struct(doc_id, edition, position)"
     keepers = (
         places.groupBy("component")
