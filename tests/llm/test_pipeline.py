@@ -40,7 +40,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         106: None,
         107: "",
     }
-    rows = [(key, text, None, [None, "a"][key % 2], len(text or "")) for key, text in texts.items()]
+    # Source "a" is the smaller, so even when it is taken twice the other is taken whole.
+    rows = [(key, text, None, ["a", None][key % 2], len(text or "")) for key, text in texts.items()]
     labels = [(n, None, int(n < 20)) for n in range(100)]
     folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, question)])
     leaving = [{*range(20), 100}, {101}, {104, 107}, {105}, {106}]
