@@ -234,7 +234,7 @@ def test_bad_polls_and_entities_are_quarantined_without_harming_the_rest(spark,
     assert [row["entity_index"] for row in stored(spark, tmp_path)] == [5]
     rejects = quarantine_table(spark, str(tmp_path)).read()
     assert_same_rows(
-        rejects.drop("polled_at", "content"),
+        rejects.drop("source", "polled_at", "content"),
         [
             (0, 1, "missing_vehicle", None, "A12"),
             (0, 2, "too_long", "x" * 51, "A12"),
