@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from tramlake.operators import coverage
 from tramlake.operators.integrity import PRIMARY_KEYS, key_violations, orphan_rows
-from tramlake.operators.joins import join_summary
 from tramlake.operators.releases import refresh_report, review_releases, table_sources
-from tramlake.operators.schedule import (
-    file_records,
-    load_counts,
-    load_schedule,
-    member_of,
-    with_typed_fields,
-)
+from tramlake.operators.schedule import file_records, load_schedule, member_of, with_typed_fields
 from tramlake.runtime import materialize, run_together
 from tramlake.schemas import HOME_AGENCY, SCHEDULE_TABLES
 from tramlake.sources.schedule_csv import read_schedule_csv
@@ -97,15 +90,16 @@ def refresh_schedule(
     for name in () if is_first else new:
         kept = supplied_by(schedules.read(name), sources, name)
         whole[name] = new[name].unionByName(kept.join(releases, "publisher", "left_semi"))
-    orphans = join_summary(orphan_rows(whole, scope=["publisher"]), rechecked, "publisher")
+    orphans = orphan_rows(whole, scope=["publisher"], unique_keys=True)
+    orphans = orphans.join(sources.where("table_name = 'orphans'"), "publisher")
     schedules.extend({**new, "releases": releases, "orphans": orphans}, sources)
     return schedules
 
 
 def schedule_status(schedules: PublishedSchedules) -> DataFrame:
     """Per publisher and table: the source release, the rows read back and the releases refused."""
-    counts = load_counts({name: schedules.read(name) for name in SCHEDULE_TABLES}, ["publisher"])
-    return refresh_report(schedules.read("releases"), schedules.read("sources"), counts)
+    tables = {name: schedules.read(name) for name in SCHEDULE_TABLES}
+    return refresh_report(schedules.read("releases"), schedules.read("sources"), tables)
 
 
 def update_route_stops(schedule_path: str, positions: DataFrame) -> DataFrame:

@@ -40,11 +40,11 @@ def _faulty_keys(name: str, per_key: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def key_violations(tables: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> DataFrame:
-    """The null and repeated primary keys within each scope. Only key columns are shuffled."""
+def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The null and repeated primary keys. Only key columns are shuffled."""
     size = F.expr("count(*) AS row_count")
     reports = (
-        _faulty_keys(name, rows.groupBy(*scope, *PRIMARY_KEYS[name]).agg(size), *scope)
+        _faulty_keys(name, rows.groupBy(*PRIMARY_KEYS[name]).agg(size))
         for name, rows in tables.items()
         if name in PRIMARY_KEYS
     )
@@ -65,15 +65,21 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def orphan_rows(tables: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> DataFrame:
-    """One row per record and foreign key that it breaks. A null value breaks none."""
+def orphan_rows(
+    tables: Mapping[str, DataFrame], scope: Sequence[str] = (), unique_keys: bool = False
+) -> DataFrame:
+    """One row per record and foreign key that it breaks. A null value breaks none.
+
+    ``unique_keys`` saves a shuffle where the primary keys have already been checked.
+    """
+    join = DataFrame.join if unique_keys else join_summary
     reports = []
     for name, column, parent in FOREIGN_KEYS:
-        known = tables[parent].select(*scope, column).distinct()
+        known = tables[parent].select(*scope, column)
         orphans = (
             tables[name]
             .where(f"{column} IS NOT NULL")
-            .transform(join_summary, known, [*scope, column], "left_anti")
+            .transform(join, known if unique_keys else known.distinct(), [*scope, column], "left_anti")
             .selectExpr(
                 *scope,
                 f"'{name}.{column}' AS relation",

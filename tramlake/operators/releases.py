@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.operators.integrity import key_violations
+from tramlake.operators.integrity import PRIMARY_KEYS
 from tramlake.operators.ordering import last_per, with_previous
-from tramlake.schemas import SCHEDULE_FILES
 
 # The column by which a person would describe a change to each file.
 CHANGE_KEYS = {
@@ -23,6 +23,26 @@ CHANGE_KEYS = {
 _RELEASE_ORDER = ["fetched_at", "zip_id"]
 
 
+def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def _key_faults(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A ``fault`` for each null or repeated primary key of a zip, from one shuffle of all keys."""
+    keys = (
+        rows.selectExpr(
+            "zip_id",
+            f"'{name}' AS table_name",
+            f"array({', '.join(f'string({column})' for column in PRIMARY_KEYS[name])}) AS key",
+            f"{' OR '.join(f'{column} IS NULL' for column in PRIMARY_KEYS[name])} AS has_null",
+        )
+        for name, rows in tables.items()
+    )
+    fault = "table_name || if(has_null, ': null_key', ': repeated_key') AS fault"
+    counted = _stacked(keys).groupBy("zip_id", "table_name", "key", "has_null").count()
+    return counted.where("count > 1 OR has_null").selectExpr("zip_id", fault)
+
+
 def review_releases(
     zips: DataFrame, records: DataFrame, tables: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -35,20 +55,20 @@ def review_releases(
         "substring_index(member, '.', 1) AS present",
         "if(unreadable, 'unreadable', NULL) AS fault",
     )
-    key_faults = key_violations(tables, ["zip_id"]).selectExpr(
-        "zip_id", "string(NULL) AS present", "concat(table_name, ': ', problem) AS fault"
-    )
-    findings = (
-        contents.unionByName(key_faults)
+    evidence = [
+        zips.select("publisher", *_RELEASE_ORDER),
+        contents,
+        _key_faults({name: tables[name] for name in PRIMARY_KEYS if name in tables}),
+    ]
+    return (
+        _stacked(evidence)
         .groupBy("zip_id")
-        .agg(F.expr("collect_set(present) AS present"), F.expr("collect_set(fault) AS faults"))
-    )
-    return zips.join(findings, "zip_id", "left").selectExpr(
-        "publisher",
-        "zip_id",
-        "fetched_at",
-        "sort_array(coalesce(present, array())) AS table_names",
-        "sort_array(coalesce(faults, array())) AS refused_because",
+        .agg(
+            F.expr("max(publisher) AS publisher"),
+            F.expr("max(fetched_at) AS fetched_at"),
+            F.expr("sort_array(collect_set(present)) AS table_names"),
+            F.expr("sort_array(collect_set(fault)) AS refused_because"),
+        )
     )
 
 
@@ -60,18 +80,27 @@ def table_sources(releases: DataFrame) -> DataFrame:
     return last_per(offers, ["publisher", "table_name"], _RELEASE_ORDER).drop("fetched_at")
 
 
-def refresh_report(releases: DataFrame, sources: DataFrame, counts: DataFrame) -> DataFrame:
-    """Five rows per publisher: each table's source and size, and the releases refused."""
-    table_names = F.explode(F.lit(list(SCHEDULE_FILES))).alias("table_name")
-    publishers = releases.groupBy("publisher").agg(
-        F.expr("count_if(size(refused_because) > 0) AS refused_zips")
-    )
+def refresh_report(
+    releases: DataFrame, sources: DataFrame, tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """A row per publisher and table: its source and size, and the publisher's refused releases."""
+    table_names = F.explode(F.lit(list(tables))).alias("table_name")
+    evidence = [
+        releases.select("publisher", table_names, F.expr("size(refused_because) > 0 AS refused")),
+        sources.where(F.col("table_name").isin(*tables)),
+        *(
+            rows.selectExpr("publisher", f"'{name}' AS table_name", "true AS stored")
+            for name, rows in tables.items()
+        ),
+    ]
     return (
-        publishers.select("publisher", "refused_zips", table_names)
-        .join(sources, ["publisher", "table_name"], "left")
-        .join(counts, ["publisher", "table_name"], "left")
-        .fillna(0, "row_count")
-        .select("publisher", "table_name", "zip_id", "row_count", "refused_zips")
+        _stacked(evidence)
+        .groupBy("publisher", "table_name")
+        .agg(
+            F.expr("max(zip_id) AS zip_id"),
+            F.expr("count(stored) AS row_count"),
+            F.expr("count_if(refused) AS refused_zips"),
+        )
     )
 
 

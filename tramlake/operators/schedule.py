@@ -127,10 +127,10 @@ def load_schedule(
     return {table: loaders[table](raw, scope=scope) for table, raw in files.items()}
 
 
-def load_counts(tables: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> DataFrame:
-    """``row_count`` per ``table_name``, within each scope if one is given."""
+def load_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``row_count`` per ``table_name``."""
     counts = (
-        rows.groupBy(*scope).agg(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"))
+        rows.agg(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"))
         for name, rows in tables.items()
     )
     return reduce(DataFrame.unionByName, counts)

@@ -24,7 +24,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tramlake.functions.transit import ARCHIVE_YEAR_FORMAT
-from tramlake.operators.ordering import last_per
 from tramlake.runtime import SHUFFLE_PARTITIONS, in_batches_of, ship_with_tasks, spread
 from tramlake.schemas import POSITIONS, Schema, ddl
 from tramlake.sources.files import Folder
@@ -235,8 +234,16 @@ def open_objects(
 
 def object_summaries(opened: DataFrame) -> DataFrame:
     """One row per object; its ``status`` is ``ok``, ``empty``, or ``unreadable`` if any part is."""
-    pieces = opened.where("status IS NOT NULL").select(*OBJECT_SUMMARY)
-    return last_per(pieces, ["path"], ["status = 'unreadable'"])
+    is_whole = "bool_and(status <> 'unreadable')"
+    return (
+        opened.where("status IS NOT NULL")
+        .groupBy("path", "size_bytes")
+        .agg(
+            F.expr(f"if({is_whole}, if(max(row_count) = 0, 'empty', 'ok'), 'unreadable') status"),
+            F.expr(f"if({is_whole}, max(row_count), NULL) AS row_count"),
+            F.expr(f"if({is_whole}, max(column_names), NULL) AS column_names"),
+        )
+    )
 
 
 def object_rows(opened: DataFrame) -> DataFrame:
