@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
-data folder with the ``documents``, ``labels`` and ``benchmark`` tables.
+data folder with the ``documents``, ``labels`` and ``benchmark`` tables. In every stage, texts count
+whole, further columns pass through untouched and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,31 +16,43 @@ from tramlake.runtime import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents. A fifth of the labels stays unused, to measure the stage by."""
+    """Drop toxic rows, each judged alone; null and empty texts score as holding no insult.
+
+    A fifth of the labels stays unused, to measure the stage by.
+    """
     labelled_corpus = read_corpus_table(spark, sf_dir, "documents")
     labels = read_corpus_table(spark, sf_dir, "labels").where(~in_fold(0, 5))
     return toxicity.drop_toxic(docs, toxicity.learn_toxicity(labelled_corpus, labels))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one line of each family of near copies, and drop the documents that this empties."""
+    """Keep one line of each family of near copies, and drop the documents that this empties.
+
+    The least ``doc_id`` keeps a line. Null and empty texts stay, and so do repeated rows.
+    """
     shortened = line_dedup.remove_repeated_lines(docs, count_column=None, drop_emptied=True)
     lengths = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
     return shortened.withColumns(lengths)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes link at four bits or fewer."""
+    """Keep the first document of each group whose SimHashes link at four bits or fewer.
+
+    Null and empty texts form one group. All rows of the least ``doc_id`` stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item; null and empty texts contain none."""
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document as often as its source's weight asks, with the number of the ``copy``."""
+    """Emit each document as often as its source's weight asks, with the number of the ``copy``.
+
+    Null is a source, texts without words are not taken, and repeated rows are taken together.
+    """
     return mixing.apply_mix(docs, mixing.plan_standard_mix(docs))
 
 
@@ -53,11 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet to shared storage.
-
-    Further columns travel along, and an empty table stays empty. Null and empty texts form one
-    group of duplicates, which the mix does not take. Rows of one ``doc_id`` share their fate.
-    """
+    """Apply the stages to ``documents``, writing each result as Parquet to shared storage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
