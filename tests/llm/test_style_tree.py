@@ -67,6 +67,7 @@ def blocks(html):
         ("<p>a<b>b</b>\n c<br>d<p>e", ["ab c d", "e"]),
         ("<script>x = '</p>'</script><style>p{}</style><!-- <p>no --><title>no</title>a", ["a"]),
         ('<a title="1 > 0">x &lt; y &amp;amp; &#233;</a> 1 < 2', ["x < y &amp; é 1 < 2"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless character number"),
         ("</div></p>a</span>b<UL><LI>c<li>d</ul><p class='", ["ab", "c", "d"]),
     ],
 )

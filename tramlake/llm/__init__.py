@@ -2,6 +2,7 @@
 
 Operators find their input columns by name and ignore all others. A ``doc_id`` names a document:
 where an operator decides across rows, the rows that share an id, null included, share a verdict.
+Further columns never clash with working ones, and an empty table gives an empty result.
 Nothing else in the library depends on this package.
 """
 

@@ -224,7 +224,8 @@ def flag_contamination(
 
     ``item_id`` names the longest match, the greatest id among equals. Case and punctuation play no
     part, and texts of any length are searched whole. Null and empty texts match nothing, on either
-    side, and repeated rows count once. An empty benchmark leaves every document clean.
+    side, and repeated rows count once. An empty benchmark leaves every document clean, no
+    documents give no rows, and other columns are ignored.
     """
     overlaps = benchmark_overlaps(documents, benchmark, rule)
     return (

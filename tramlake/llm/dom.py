@@ -50,6 +50,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
 _MODIFIER = re.compile(r"\b(?:category|has|is|no|tag|with|without)[-_]\S*")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_TAGS = {tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE) for tag in TEXTLESS_TAGS}
@@ -121,7 +122,7 @@ class Page:
         self._end_block()
 
     def _add_text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
         self._linked += self._in_link * len(self._pieces[-1])
 
     def _start(self, tag: str, attributes: str) -> None:

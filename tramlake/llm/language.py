@@ -156,7 +156,7 @@ def identify_languages(
 
     Ties go to the first language in code-point order. A null text or one without a letter is
     ``und`` with score 0, as is every text if no language was learned. Every row is returned, and
-    existing columns of the two names are replaced.
+    existing columns of the two names are replaced. No documents give no rows.
     """
 
     @F.arrow_udf("lang_pred string, score double")

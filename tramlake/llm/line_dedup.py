@@ -269,7 +269,7 @@ def remove_repeated_lines(
     ``drop_emptied`` is set. An existing ``count_column`` is replaced. Lines are compared whole,
     however long, with their case and without surrounding blanks. Blank lines stay, and null and
     empty texts are unchanged. A null ``doc_id`` comes first, and rows equal in ``doc_id`` and
-    ``text`` are one document, so each gets the same result.
+    ``text`` are one document, so each gets the same result. No documents give no rows.
     """
     removals = (
         repeated_lines(documents, similarity)

@@ -167,6 +167,7 @@ def personal_spans(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     ``probability`` and ``certain``. Sound emails, IP addresses, card numbers and international
     phone numbers are certain and always reported; the classifier adds spans of other kinds. Spans
     of different kinds may overlap. Null and empty texts have none, and repeated rows count once.
+    No documents give no rows, and other columns are ignored.
     """
     candidates = materialize(candidate_spans(documents), "candidate-spans")
     probability = learn_span_classifier(candidates).probability()

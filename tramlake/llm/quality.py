@@ -237,7 +237,8 @@ def score_quality(
     is fitted on at most ``max_examples`` documents that ``labels.quality`` marks; the priors come
     from its verdicts on all documents. A null text counts as empty, a null path as the top of its
     host, and a null host gets the corpus prior. Repeated rows are each scored and counted. Without
-    labels every score is one half.
+    labels every score is one half. Texts count whole, other columns are ignored, and no documents
+    give no rows.
     """
     host = host_of("url") if host is None else host
     path = section_of("url") if path is None else path

@@ -187,7 +187,7 @@ def extract_main_text(
     Character references are decoded and white space is collapsed. Every row is returned with its
     other columns, and an existing ``text`` is replaced. Null or empty ``html`` gives empty text. A
     page whose ``url`` is null or has no host is judged alone. Repeated pages keep their heaviest
-    branch, and neither length nor depth of a page is limited.
+    branch, and neither length nor depth of a page is limited. No pages give no rows.
     """
     # Written first, so that a huge site's rare nodes are gone before its rows meet in one task.
     templates = (

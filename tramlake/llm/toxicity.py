@@ -165,7 +165,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace ``score``, the probability that the whole ``text`` is toxic.
 
     Every row is scored on its text alone, so repeated rows score alike. Null and empty texts get
-    the score of a text without any toxic term.
+    the score of a text without any toxic term. Other columns stay, and no rows give no rows.
     """
 
     @F.arrow_udf("double")
