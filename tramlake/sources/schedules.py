@@ -40,7 +40,7 @@ class PublishedSchedules(TableSet):
         return not self.folders("releases")
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of one table, for all publishers."""
+        """The current rows of one table. Nothing is superseded until a second version."""
         stored = super().read(name)
         if name not in _SOURCED or self._version.number == 1:
             return stored
