@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tramlake.llm.frames import BETWEEN_WORDS, without_documents
 from tramlake.llm.union_find import find
 from tramlake.operators.components import component_roots, spanning_edges
-from tramlake.runtime import materialize
+from tramlake.runtime import SHUFFLE_PARTITIONS, materialize
 
 FINGERPRINTS_PER_BLOCK = 2048
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -65,25 +65,35 @@ def _segments(distinct: DataFrame, segments: int) -> DataFrame:
     return distinct.selectExpr("*", f"posexplode(array({', '.join(parts)})) AS (segment, bits)")
 
 
-def _filed(rows: DataFrame, segments: int, max_distance: int) -> DataFrame:
-    """Repeat each segment under every table ``entry`` of its Hamming ball."""
+def _ball(segments: int, max_distance: int) -> list[int]:
+    """The bit flips that lead from a segment to every value under which it is filed."""
     width, radius = -(-64 // segments), (max_distance // segments + 1) // 2
-    flips = [
+    return [
         sum(1 << bit for bit in chosen)
         for flipped in range(radius + 1)
         for chosen in combinations(range(width), flipped)
     ]
-    ball = f"explode(array({', '.join(f'{flip}L' for flip in flips)})) AS flip"
-    return rows.selectExpr("*", ball).withColumn("entry", F.expr("xxhash64(segment, bits ^ flip)"))
 
 
-def _tiles(distinct: DataFrame, segments: int, max_distance: int, block_size: int) -> DataFrame:
-    """Deal fingerprints to tiles of bounded size, so that any two of one entry share a tile."""
-    entries = _filed(_segments(distinct, segments), segments, max_distance)
-    blocks = F.expr(f"ceil(count(*) / {block_size}) AS blocks")
-    crowded = materialize(entries.groupBy("entry").agg(blocks).where("blocks > 1"), "crowded")
+def _filed(segments: DataFrame, ball: list[int]) -> DataFrame:
+    """Repeat each segment under every table ``entry`` of its Hamming ball."""
+    flips = f"explode(array({', '.join(f'{flip}L' for flip in ball)})) AS flip"
+    entry = F.expr("xxhash64(segment, bits ^ flip)")
+    return segments.selectExpr("*", flips).withColumn("entry", entry)
+
+
+def _tiles(segments: DataFrame, ball: list[int], block_size: int) -> DataFrame:
+    """Deal fingerprints to tiles of bounded size, so that any two of one entry share a tile.
+
+    Only frequent segment values are counted; all rare ones together add under a block to an entry.
+    """
+    counts = segments.groupBy("segment", "bits").count()
+    frequent = counts.where(F.col("count") * len(ball) > block_size)
+    blocks = F.expr(f"ceil(sum(count) / {block_size}) AS blocks")
+    crowded = _filed(frequent, ball).groupBy("entry").agg(blocks).where("blocks > 1")
     return (
-        entries.join(crowded, "entry", "left")
+        _filed(segments, ball)
+        .join(materialize(crowded, "crowded-entries"), "entry", "left")
         .fillna({"blocks": 1})
         .selectExpr("*", "pmod(xxhash64(fingerprint), blocks) AS own")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
@@ -129,7 +139,10 @@ def fingerprint_components(
     if segments < 2:
         raise ValueError("multi-index hashing needs at least two segments")
     prints = materialize(prints.select("doc_id", "fingerprint"), "fingerprints")
-    tiles = _tiles(prints.select("fingerprint").distinct(), segments, max_distance, block_size)
+    # Each fingerprint becomes dozens of rows, so its few bytes must not decide the number of tasks.
+    tasks = int(prints.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    distinct = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    tiles = _tiles(_segments(distinct, segments), _ball(segments, max_distance), block_size)
     links = (
         tiles.repartition("tile")
         .sortWithinPartitions("tile")
