@@ -11,7 +11,13 @@ from tests.builders import frame
 from tests.compare import assert_same_rows, records, table_records
 from tests.llm.corpus import documents, keeps_clashing_columns, least_connected, prose, table
 from tramlake.llm import queries
-from tramlake.llm.simhash import drop_near_duplicates, fingerprint_components, fingerprints
+from tramlake.llm.simhash import (
+    distinct_fingerprints,
+    drop_near_duplicates,
+    fingerprint_components,
+    fingerprints,
+)
+from tramlake.runtime import SHUFFLE_PARTITIONS
 
 
 def plain_fingerprint(text):
@@ -52,6 +58,13 @@ def test_components_are_exact_however_the_tables_are_cut(spark, distance, segmen
     assert_same_rows(found, plain_components(dict(enumerate(values)), distance).items())
 
 
+def test_few_fingerprints_are_still_searched_by_all_tasks(spark):
+    distinct = distinct_fingerprints(spark.range(3000).selectExpr("id % 1000 AS fingerprint"))
+    shares = distinct.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(shares) == int(spark.conf.get(SHUFFLE_PARTITIONS))
+    assert sum(share["count"] for share in shares) == 1000
+
+
 def test_the_least_id_of_each_group_stays_with_its_rows_and_columns(spark):
     text = prose(1, 2000)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, None), (9, "")]

@@ -56,6 +56,16 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     return counted.selectExpr("doc_id", f"{combined} AS fingerprint")
 
 
+def distinct_fingerprints(prints: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` once, dealt over all shuffle partitions however few bytes they are.
+
+    The search turns each into dozens of rows. They are dealt by a hash of their own, because Spark
+    drops a shuffle by the key of the preceding one and then merges that one's small partitions.
+    """
+    tasks = int(prints.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
+
+
 def _segments(distinct: DataFrame, segments: int) -> DataFrame:
     cuts = pairwise(64 * number // segments for number in range(segments + 1))
     parts = (
@@ -139,9 +149,7 @@ def fingerprint_components(
     if segments < 2:
         raise ValueError("multi-index hashing needs at least two segments")
     prints = materialize(prints.select("doc_id", "fingerprint"), "fingerprints")
-    # Each fingerprint becomes dozens of rows, so its few bytes must not decide the number of tasks.
-    tasks = int(prints.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    distinct = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    distinct = distinct_fingerprints(prints)
     tiles = _tiles(_segments(distinct, segments), _ball(segments, max_distance), block_size)
     links = (
         tiles.repartition("tile")
