@@ -3,6 +3,7 @@
 Passes alternate the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), written as aggregates and joins so that no node's neighbours are
 gathered. In between, each task contracts the edges it happens to hold, which saves most passes.
+The centre of a star is a hot key, so aggregates are rebalanced to let Spark split their joins.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.operators.joins import join_summary
 from tramlake.runtime import materialize, ship_with_tasks
 
 EDGES_PER_CONTRACTION = 1_000_000
@@ -62,14 +62,14 @@ def _contract_in_tasks(edges: DataFrame, edges_at_once: int) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour."""
     least = edges.groupBy(F.expr("node AS root")).agg(F.expr("min(root) AS least"))
-    linked = join_summary(edges, least, "root", "left")
+    linked = edges.join(least.hint("rebalance"), "root", "left")
     return linked.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.expr("min(root) AS least"))
-    linked = join_summary(edges, least, "node")
+    linked = edges.join(least.hint("rebalance"), "node")
     return linked.selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 
