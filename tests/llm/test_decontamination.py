@@ -46,6 +46,34 @@ def test_only_consistent_instances_of_an_item_are_flagged(spark, monkeypatch, si
     )
 
 
+def test_items_dense_in_slots_are_found_with_other_values_but_not_in_any_table(spark):
+    def numbers(first, count=20):
+        return ", ".join(map(str, range(first, first + count)))
+
+    race = "{} ran {} {} in {} minutes and {} ran {} {} in {} minutes. Who was faster?".format
+    items = [
+        race("Tom", 5, "km", 30, "Anna", 8, "km", 50),
+        f"find the mean of {numbers(1)}",
+        f"{numbers(1)} have which sum?",
+        "Tom: 5 km, 30 minutes; Anna: 8 km, 50 minutes",
+        numbers(1, 6),
+    ]
+    matched_tokens = {
+        race("Omar", 7, "miles", 45, "Lena", 9, "miles", 70): 18,
+        race("Omar", 7, "miles", 45, "Omar", 9, "yards", 70): 0,
+        f"{prose(1)} find the mean of {numbers(40)} {prose(2)}": 24,
+        f"{prose(3)} {numbers(40, 30)} have which sum? {prose(4)}": 23,
+        f"{prose(5)} Quiz 3. Omar: 7 miles, 2 hours; Lena: 9 miles, 3 hours. Next": 10,
+        f"{prose(6)} {numbers(1, 6)}": 6,
+        f"{prose(7)} {numbers(40, 500)} {prose(8)}": 0,
+        numbers(40): 0,
+    }
+    benchmark = table(spark, "benchmark", enumerate(items))
+    flags = flag_contamination(documents(spark, matched_tokens), benchmark)
+    found = [row["matched_tokens"] for row in records(flags.orderBy("doc_id"))]
+    assert found == list(matched_tokens.values())
+
+
 def test_dropping_keeps_clean_rows_whole_and_treats_null_as_an_id(spark):
     rows = table(spark, "documents", [(None, ITEM), *[(1, ITEM), (2, "clean")] * 2])
     kept = records(drop_contaminated(rows, table(spark, "benchmark", [(None, ITEM)])))

@@ -5,15 +5,19 @@ are hash-joined, and the windows that line up at one offset form an alignment. I
 its slots are filled consistently: what is one value in the item is one value in the document, and
 different names stay different. Windows that match word for word always count.
 
+A window of slots alone would match any table, so it is lengthened to the nearest literal word on
+either side. An item without any literal word is matched by its whole template.
+
 Document windows pass a Bloom filter of the benchmark before they leave their task, so the join
 shuffles little more than true matches. The filter has at most 8 MB and loses no match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +94,18 @@ def _slot_words() -> tuple[pa.Array, np.ndarray]:
     return pa.array(_tokens(Chunk.of(list(kinds)))[1]), np.array(list(kinds.values()))
 
 
+class _Windows(NamedTuple):
+    """Stretches of ``length`` tokens, and the hashes by which they are joined."""
+
+    starts: np.ndarray
+    hashes: np.ndarray
+    length: int
+    verbatim: bool = False
+
+    def only(self, wanted: np.ndarray) -> _Windows:
+        return self._replace(starts=self.starts[wanted], hashes=self.hashes[wanted])
+
+
 class _Templates:
     """The tokens of a chunk's texts, with the kind of slot that each fills."""
 
@@ -99,16 +115,44 @@ class _Templates:
         self.kinds[listed >= 0] = slot_words[1][listed[listed >= 0]]
         self.owners, self.first_row = chunk.owners(starts), chunk.first_row
         self.sizes = np.bincount(self.owners, minlength=len(chunk))
+        is_literal = self.kinds == _LITERAL
+        self.template = np.where(is_literal, self.words, self.kinds.astype(np.uint64))
+        self.literals, self.slots = np.flatnonzero(is_literal), np.flatnonzero(~is_literal)
+        self.literals_before = np.r_[0, np.cumsum(is_literal)]
 
-    def windows(self, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-        """Starts and hashes of the windows as written, then as templates if half is literal."""
+    def windows(self, length: int) -> Iterator[_Windows]:
+        """Every window as written, and as a template if it has any slot."""
         starts = np.flatnonzero(self.owners[length - 1 :] == self.owners[: 1 - length or None])
-        yield starts, span_hashes(self.words, starts, starts + length), True
-        slots_so_far = np.r_[0, np.cumsum(self.kinds != _LITERAL)]
-        slots = slots_so_far[starts + length] - slots_so_far[starts]
-        starts = starts[(slots > 0) & (slots <= length // 2)]
-        template = np.where(self.kinds == _LITERAL, self.words, self.kinds.astype(np.uint64))
-        yield starts, span_hashes(template, starts, starts + length), False
+        yield _Windows(starts, span_hashes(self.words, starts, starts + length), length, True)
+        literals = self.literals_before[starts + length] - self.literals_before[starts]
+        mixed, bare = starts[(literals > 0) & (literals < length)], starts[literals == 0]
+        yield _Windows(mixed, span_hashes(self.template, mixed, mixed + length), length)
+        if len(bare) and len(self.literals):
+            following = self.literals_before[bare]
+            yield self._anchored(bare, following - 1, length)
+            yield self._anchored(bare, following, length)
+
+    def _anchored(self, starts: np.ndarray, numbers: np.ndarray, length: int) -> _Windows:
+        """Hash windows with all up to the literals of these ``numbers``, if in the same text."""
+        anchors = self.literals.take(numbers, mode="clip")
+        exists = (numbers >= 0) & (numbers < len(self.literals))
+        reached = exists & (self.owners[anchors] == self.owners[starts])
+        span = np.minimum(starts, anchors), np.maximum(starts + length, anchors + 1)
+        # Windows of different lengths can reach over the same span, and must not be paired.
+        hashes = span_hashes(self.template, *span) ^ np.uint64(length)
+        return _Windows(starts, hashes, length).only(reached)
+
+    def slot_stretches(self, length: int) -> Iterator[_Windows]:
+        """The templates of ``length`` slots in a row.
+
+        Slots of a single kind are a mere list, which nothing but its values tells from any other.
+        """
+        starts, lasts = self.slots[: 1 - length or None], self.slots[length - 1 :]
+        starts = starts[(lasts - starts < length) & (self.owners[starts] == self.owners[lasts])]
+        if len(starts):
+            changes = np.cumsum(self.kinds != shifted(self.kinds, 1))
+            starts = starts[changes[starts] < changes[starts + length - 1]]
+            yield _Windows(starts, span_hashes(self.template, starts, starts + length), length)
 
     def describe(
         self, keys: pa.RecordBatch, starts: np.ndarray, length: int
@@ -130,44 +174,64 @@ def _passes(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
     return (bits >> (hashes & 63)) & 1 > 0
 
 
+def _item_windows(templates: _Templates, rule: OverlapRule) -> Iterator[_Windows]:
+    """Each text's longest windows that fit, and its whole template if that has no literal."""
+    sizes, owners = templates.sizes, templates.owners
+    shortest = min(rule.shortest_item, rule.window)
+    for length in range(shortest, rule.window + 1):
+        for found in templates.windows(length):
+            yield found.only(np.minimum(sizes[owners[found.starts]], rule.window) == length)
+    is_bare = np.bincount(owners[templates.slots], minlength=len(sizes)) == sizes
+    for length in np.unique(sizes[is_bare & (sizes >= shortest)]).tolist():
+        for found in templates.slot_stretches(length):
+            yield found.only(sizes[owners[found.starts]] == length)
+
+
+def _document_windows(
+    templates: _Templates, lengths: Sequence[int], bare_lengths: Sequence[int], sieve: Broadcast
+) -> Iterator[_Windows]:
+    """The windows, and the stretches as long as some item without literals, that pass the sieve."""
+    for cut, wanted in (templates.windows, lengths), (templates.slot_stretches, bare_lengths):
+        for length in wanted:
+            for found in cut(length):
+                yield found.only(_passes(found.hashes, sieve.value))
+
+
 def _cut_windows(
-    batches: Iterator[pa.RecordBatch], lengths: Sequence[int], sieve: Broadcast | None
+    batches: Iterator[pa.RecordBatch], choose: Callable[[_Templates], Iterator[_Windows]]
 ) -> Iterator[pa.RecordBatch]:
-    """Emit the windows that pass the sieve, or else a text's longest windows that fit."""
     slot_words = _slot_words()
     for batch in batches:
         keys = batch.drop_columns("text")
         for templates in (_Templates(chunk, slot_words) for chunk in chunks(batch["text"])):
-            for length in lengths:
-                fits = np.minimum(templates.sizes, max(lengths)) == length
-                for starts, hashes, verbatim in templates.windows(length):
-                    if sieve:
-                        wanted = _passes(hashes, sieve.value)
-                    else:
-                        wanted = fits[templates.owners[starts]]
-                    if wanted.any():
-                        columns = templates.describe(keys, starts[wanted], length)
-                        columns["window"] = pa.array(hashes[wanted].view(np.int64))
-                        columns["verbatim"] = pa.repeat(verbatim, len(columns["window"]))
-                        yield pa.record_batch(columns)
-
-
-def _windows(texts: DataFrame, lengths: Sequence[int], sieve: Broadcast | None = None) -> DataFrame:
+            for starts, hashes, length, verbatim in choose(templates):
+                if len(starts):
+                    columns = templates.describe(keys, starts, length)
+                    columns["window"] = pa.array(hashes.view(np.int64))
+                    columns["verbatim"] = pa.repeat(verbatim, len(starts))
+                    yield pa.record_batch(columns)
+
+
+def _windows(texts: DataFrame, choose: Callable[[_Templates], Iterator[_Windows]]) -> DataFrame:
     keys = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
-    cut = partial(_cut_windows, lengths=lengths, sieve=sieve)
-    return texts.mapInArrow(cut, f"{keys}, {_WINDOW_COLUMNS}")
+    return texts.mapInArrow(partial(_cut_windows, choose=choose), f"{keys}, {_WINDOW_COLUMNS}")
 
 
 def _shared_windows(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     items = benchmark.select("item_id", F.xxhash64("text").alias("edition"), "text").distinct()
-    lengths = range(min(rule.shortest_item, rule.window), rule.window + 1)
-    asked = materialize(_windows(items, lengths), "benchmark-windows")
-    count, lengths = asked.selectExpr("count(*)", "collect_set(size(words))").first()
+    asked = materialize(_windows(items, partial(_item_windows, rule=rule)), "benchmark-windows")
+    is_bare_item = f"NOT verbatim AND size(words) = tokens AND array_min(kinds) > {_LITERAL}"
+    count, lengths, bare_lengths = asked.selectExpr(
+        "count(*)",
+        "collect_set(size(words)) FILTER (WHERE verbatim)",
+        f"collect_set(tokens) FILTER (WHERE {is_bare_item})",
+    ).first()
     sieve = np.zeros(sieve_size(count * _SIEVE_ROOM), np.uint64)
     filled = sieve_of(asked, "window", len(sieve)).toArrow()
     sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     shared = documents.sparkSession.sparkContext.broadcast(sieve)
-    given = _windows(documents.select("doc_id", "text"), lengths, shared)
+    choose = partial(_document_windows, lengths=lengths, bare_lengths=bare_lengths, sieve=shared)
+    given = _windows(documents.select("doc_id", "text"), choose)
     return given.alias("given").join(asked.alias("asked"), "window")
 
 
