@@ -88,6 +88,17 @@ def test_articles_are_found_in_every_layout(spark):
     assert keeps_clashing_columns(rows)
 
 
+def test_a_small_section_and_single_pages_of_a_large_host_are_pruned_too(spark):
+    made = [page("nameless", number)[1:] for number in range(12)]
+    made += [(f"<div class=xa>{MENU}</div><div class=xb>{prose(7)}</div>", prose(7))]
+    made += [(f"<h1 class=xc>Copied</h1><div class=xd>{prose(8)}</div>", f"Copied {prose(8)}")] * 2
+    made += [(f"<article>{prose(seed)}</article>", prose(seed)) for seed in range(9000, 10_300)]
+    rows = [(number, "https://large.example/", html) for number, (html, _) in enumerate(made)]
+    extracted = records(extract_main_text(table(spark, "pages", rows)))
+    wrong = sorted(row["page_id"] for row in extracted if row["text"] != made[row["page_id"]][1])
+    assert len(extracted) == len(made) and wrong == []
+
+
 def test_entropies_tell_the_template_from_the_content(spark):
     bodies = [f"<div>same</div><div>{prose(n)}{'<p>' * n}" for n in range(3)]
     rows = [(None, "http://A.example:80/", html) for html in bodies]

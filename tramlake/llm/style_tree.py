@@ -3,7 +3,7 @@
 Spark merges the DOMs of a host by grouping on node keys, and computes two entropies per node:
 
 - presentation: how much the arrangement of an element's children varies between pages;
-- content: how evenly the blocks of a content node are spread over the site's pages.
+- content: how evenly the blocks of a content node are spread over the pages that have it.
 
 Templates are arranged alike and say the same everywhere, so their branches come out unimportant
 and are removed from each page. Reader comments are as novel as articles, which entropy cannot
@@ -13,8 +13,7 @@ see; so importance is also lowered where markup names furniture, or beside the h
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -33,7 +32,8 @@ _ARTICLE_WEIGHT = 4.0
 _LONGEST_DATED_BLOCK = 200
 _NUMBER = re.compile(r"\d+")
 _PLACE = ["site", "node", "parent", "depth"]
-_TALLY = [*_PLACE, "feature", "pages", "characters", "unlinked"]
+_NODE = ["site", "node"]
+_FEATURE = ["node", "parent", "depth", "feature", "characters", "unlinked"]
 
 
 class Rating(NamedTuple):
@@ -48,6 +48,10 @@ def _site_key() -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.coalesce(host_of("url"), "html")), 1).alias("site")
 
 
+def _page_key() -> list[Column]:
+    return [_site_key(), F.xxhash64("html").alias("page")]
+
+
 def _parsed(html: pa.Array, sites: pa.Array) -> Iterator[Page]:
     for raw, site in zip(html.cast(pa.large_binary()), sites.to_pylist()):
         yield Page((raw.as_py() or b"").decode("utf-8-sig", errors="replace"), site)
@@ -70,29 +74,38 @@ def _features(page: Page) -> Iterator[tuple[Node, int, int, int]]:
         yield block.node, feature, len(block.text), len(block.text) - block.linked_characters
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([(name, pa.int64()) for name in _FEATURE]))
     for batch in filter(len, batches):
-        rows = [
-            (page.nodes[0].key, node.key, (node.parent or node).key, node.depth, feature, 1, *sizes)
-            for page in _parsed(batch["html"], batch["site"])
-            for node, feature, *sizes in _features(page)
+        features = [
+            [(node.key, (node.parent or node).key, node.depth, *rest) for node, *rest in found]
+            for found in map(_features, _parsed(batch["html"], batch["site"]))
         ]
-        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], _TALLY)
+        yield batch.drop_columns("html").append_column("features", pa.array(features, kind))
 
 
-def merge_style_trees(pages: DataFrame, min_support: float = 0.01) -> DataFrame:
-    """One row per ``site`` and ``node``, with its ``presentation`` and ``content`` importance.
+def _outlines(pages: DataFrame) -> DataFrame:
+    """Each page's ``features``. Pages with the same nodes have the same ``layout``."""
+    fields = ", ".join(f"{name}: long" for name in _FEATURE)
+    outlines = (
+        pages.select(*_page_key(), "html")
+        .mapInArrow(_list_features, f"site long, page long, features array<struct<{fields}>>")
+        .withColumn("layout", F.xxhash64(F.sort_array(F.array_distinct("features.node"))))
+    )
+    return materialize(outlines, "page-outlines")
 
-    A node on less than ``min_support`` of a site's pages is no part of a template and gets no row.
-    So a site has at most ``1 / min_support`` times the nodes of its average page, however large.
-    """
+
+def _merged(outlines: DataFrame) -> DataFrame:
     is_style = F.col("characters") == 0
     style_pages = F.when(is_style, F.col("pages"))
     nodes = (
-        pages.select(_site_key(), "html")
-        .mapInArrow(_tally, ", ".join(f"{name} long" for name in _TALLY))
+        outlines.selectExpr("site", "page", "1L AS pages", "inline(features)")
         .groupBy(*_PLACE, "feature")
-        .agg(*(F.sum(name).alias(name) for name in ("pages", "characters", "unlinked")))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("pages", "characters", "unlinked")),
+            F.min(F.when(is_style, F.col("page"))).alias("first_page"),
+            F.max(F.when(is_style, F.col("page"))).alias("last_page"),
+        )
         .groupBy(*_PLACE)
         .agg(
             F.sum(style_pages).alias("pages"),
@@ -101,45 +114,91 @@ def merge_style_trees(pages: DataFrame, min_support: float = 0.01) -> DataFrame:
             F.sum("characters").alias("characters"),
             F.sum("unlinked").alias("unlinked"),
             F.sum(F.col("unlinked") * F.log("pages")).alias("text_spread"),
+            F.expr("min(first_page) < max(last_page) AS is_shared"),
         )
     )
     nodes = materialize(nodes, "style-nodes")
     sites = nodes.where("depth = 0").selectExpr("site", "pages AS site_pages")
-    return (
-        nodes.join(sites, "site")
-        .where(F.col("pages") >= F.col("site_pages") * min_support)
-        .selectExpr(
-            *_PLACE,
-            "pages",
-            "styles",
-            "characters",
-            "if(pages = 1, 1, 1 - style_spread / pages / ln(pages)) AS presentation",
-            "(unlinked - text_spread / ln(site_pages + 1)) / greatest(characters, 1) AS content",
-        )
+    widest_spread = "ln(if(is_shared, pages, site_pages) + 1)"
+    return nodes.join(sites, "site").selectExpr(
+        *_PLACE,
+        "pages",
+        "styles",
+        "characters",
+        "if(pages = 1, 1, 1 - style_spread / pages / ln(pages)) AS presentation",
+        f"(unlinked - text_spread / {widest_spread}) / greatest(characters, 1) AS content",
     )
 
 
-def _rate_site(tree: pa.Table) -> pa.Table:
-    """Combine importance from the leaves up, for the bounded template of one site.
+def merge_style_trees(pages: DataFrame) -> DataFrame:
+    """One row per ``site`` and ``node``, with its ``presentation`` and ``content`` importance.
+
+    A node is measured against the pages that have it, so a section's template shows on a site of
+    any size. Copies of one page prove no template: their own nodes are measured against the site.
+    """
+    return _merged(_outlines(pages))
+
+
+def _jumps(tree: DataFrame) -> list[DataFrame]:
+    """Links to the ``ancestor`` 1, 2, 4, ... levels up, with the ``sameness`` of the whole way."""
+    depth = tree.agg(F.max("depth")).first()[0] or 0
+    jumps = [tree.where("depth > 0").selectExpr(*_NODE, "parent AS ancestor", "sameness")]
+    while len(jumps) < depth.bit_length():
+        onward = jumps[-1].toDF("site", "ancestor", "further", "factor")
+        joined = jumps[-1].join(onward, ["site", "ancestor"])
+        doubled = joined.selectExpr(*_NODE, "further AS ancestor", "sameness * factor AS sameness")
+        jumps.append(materialize(doubled, "style-jumps"))
+    return jumps
+
+
+def _passed_up(values: DataFrame, jumps: Sequence[DataFrame], *totals: str) -> DataFrame:
+    """Add rows of ``totals`` until each node's rows take in every node of its branch once."""
+    for jump in jumps:
+        arriving = values.join(jump, _NODE).groupBy("site", "ancestor").agg(*map(F.expr, totals))
+        values = values.union(materialize(arriving.toDF(*values.columns), "style-totals"))
+    return values
+
+
+def _rate_nodes(tree: DataFrame) -> DataFrame:
+    """Combine importance from the leaves up, into one ``rating`` per ``site`` and ``node``.
 
     A branch starts from the text-weighted mean of its children. Varied presentation raises that,
     the more so the more styles were seen. It counts as important if any part of it does.
+
+    Put otherwise, each node scales the ``noise``, the unimportant characters, under it by its
+    ``sameness``. That is a weighted sum, which takes steps logarithmic in the depth.
     """
-    characters, weighted, peaks = Counter(), Counter(), defaultdict(float)
-    ratings = []
-    for row in tree.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist():
-        node, parent = row["node"], row["parent"]
-        size = characters[node] + row["characters"]
-        below = (weighted[node] + row["characters"] * row["content"]) / max(size, 1)
-        variety = (1 - _ATTENUATION ** row["styles"]) * row["presentation"]
-        composite = 1 - (1 - variety) * (1 - below)
-        importance = max(composite, peaks[node])
-        ratings.append((node, Rating(importance, composite * size / row["pages"])))
-        characters[parent] += size
-        weighted[parent] += size * composite
-        peaks[parent] = max(peaks[parent], importance)
-    rated = pa.array([ratings], pa.map_(pa.int64(), pa.list_(pa.float32())))
-    return pa.table({"site": tree["site"][:1], "ratings": rated})
+    sameness = f"1 - (1 - pow({_ATTENUATION}D, styles)) * presentation AS sameness"
+    noise = "characters * (1 - content) AS noise"
+    tree = tree.selectExpr(*_PLACE, "pages", "characters", noise, sameness)
+    tree = materialize(tree, "style-trees")
+    jumps, own = _jumps(tree), tree.select(*_NODE, "characters", "noise")
+    branches = (
+        _passed_up(own, jumps, "sum(characters)", "sum(noise * sameness)")
+        .groupBy(*_NODE)
+        .agg(F.expr("sum(characters) AS size"), F.expr("sum(noise) AS noise"))
+        .join(tree.select(*_NODE, "pages", "sameness"), _NODE)
+        .withColumn("importance", F.expr("1 - sameness * if(size = 0, 1, noise / size)"))
+        .selectExpr(*_NODE, "importance", "importance * size / pages AS mass")
+    )
+    branches = materialize(branches, "style-branches")
+    return (
+        _passed_up(branches.drop("mass"), jumps, "max(importance)")
+        .unionByName(branches.drop("importance"), allowMissingColumns=True)
+        .groupBy(*_NODE)
+        .agg(F.expr("array(float(max(importance)), float(max(mass))) AS rating"))
+    )
+
+
+def _rate_layouts(outlines: DataFrame) -> DataFrame:
+    """Each layout's map of ``ratings``, which holds the nodes of one page and no others."""
+    return (
+        outlines.selectExpr("site", "layout", "explode(features.node) AS node")
+        .distinct()
+        .join(materialize(_rate_nodes(_merged(outlines)), "node-ratings"), _NODE)
+        .groupBy("site", "layout")
+        .agg(F.expr("map_from_entries(collect_list(struct(node, rating))) AS ratings"))
+    )
 
 
 def _main_branch(parent: Node, ratings: Mapping[Node, Rating]) -> Node | None:
@@ -165,8 +224,8 @@ def _is_marginal(node: Node, main: Node, follows: bool, ratings: Mapping[Node, R
 
 
 def _main_text(page: Page, template: Mapping[int, list[float]], threshold: float) -> str:
-    """Prune a page from the top down. What the site's template lacks is fully important."""
-    ratings = {node: Rating(*template.get(node.key, (1, node.characters))) for node in page.nodes}
+    """Prune a page from the top down."""
+    ratings = {node: Rating(*template[node.key]) for node in page.nodes}
     kept = {page.nodes[0]}
     for parent in filter(kept.__contains__, page.nodes):
         main = _main_branch(parent, ratings)
@@ -179,9 +238,7 @@ def _main_text(page: Page, template: Mapping[int, list[float]], threshold: float
     return " ".join(block.text for block in page.blocks if block.node in kept)
 
 
-def extract_main_text(
-    pages: DataFrame, threshold: float = 0.5, min_support: float = 0.01
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Replace ``html`` by ``text``: the blocks of the important branches, joined by one space.
 
     Character references are decoded and white space is collapsed. Every row is returned with its
@@ -189,23 +246,25 @@ def extract_main_text(
     page whose ``url`` is null or has no host is judged alone. Repeated pages keep their heaviest
     branch, and neither length nor depth of a page is limited. No pages give no rows.
     """
-    # Written first, so that a huge site's rare nodes are gone before its rows meet in one task.
-    templates = (
-        materialize(merge_style_trees(pages, min_support), "style-trees")
-        .groupBy("site")
-        .applyInArrow(_rate_site, "site long, ratings map<long, array<float>>")
-    )
+    outlines = _outlines(pages)
+    page_layouts = materialize(outlines.select("site", "page", "layout").distinct(), "page-layouts")
+    templates = materialize(_rate_layouts(outlines), "layout-ratings")
     prune = partial(_main_text, threshold=threshold)
 
     @F.arrow_udf("string")
-    def extract(html: pa.Array, sites: pa.Array, ratings: pa.Array) -> pa.Array:
-        rows = {site: row for row, site in enumerate(sites.to_pylist())}
-        known = {site: dict(ratings[row].as_py() or ()) for site, row in rows.items()}
-        texts = [prune(page, known[page.nodes[0].key]) for page in _parsed(html, sites)]
+    def extract(html: pa.Array, sites: pa.Array, layouts: pa.Array, ratings: pa.Array) -> pa.Array:
+        keys = list(zip(sites.to_pylist(), layouts.to_pylist()))
+        rows = {key: row for row, key in enumerate(keys)}
+        known = {key: dict(ratings[row].as_py()) for key, row in rows.items()}
+        texts = [prune(page, known[key]) for page, key in zip(_parsed(html, sites), keys)]
         return pa.array(texts, pa.string())
 
     blanked = F.col("row").withField("text", F.lit("")).dropFields("html")
-    sited = packed(pages, _site_key(), "html").withColumn("row", blanked)
-    joined = sited.join(materialize(templates, "site-templates"), "site", "left")
-    extracted = joined.select("row", extract("html", "site", "ratings").alias("text"))
+    extracted = (
+        packed(pages, *_page_key(), "html")
+        .withColumn("row", blanked)
+        .join(page_layouts, ["site", "page"], "left")
+        .join(templates, ["site", "layout"], "left")
+        .select("row", extract("html", "site", "layout", "ratings").alias("text"))
+    )
     return unpacked(extracted, {"text": F.col("text")})
