@@ -1,8 +1,10 @@
 """One line of each component stays, as comparing all pairs of lines would have it."""
 
 import random
+from collections import Counter
 from itertools import combinations
 from statistics import median
+from string import ascii_letters
 
 from tests.builders import frame
 from tests.compare import assert_same_rows, records
@@ -62,6 +64,20 @@ def test_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below(spa
     assert len(removed) >= 0.98 * len(similar)
 
 
+def test_short_lines_at_the_threshold_are_found_as_often_as_long_ones(spark):
+    dice, lengths, pairs = random.Random(4), (11, 15, 19, 23), 1000
+    lines = ["".join(dice.choices(ascii_letters, k=n)) for n in lengths for _ in range(pairs)]
+    lines.append("Back to top")
+    variants = [line + "." * (len(shingles(line)) // 4) for line in lines]
+    assert {jaccard(shingles(a), shingles(b)) for a, b in zip(lines, variants)} == {0.8}
+    removed = records(repeated_lines(documents(spark, map("\n".join, zip(lines, variants)))))
+    assert all(row["kept_doc_id"] == row["doc_id"] for row in removed)
+    found = {lines[row["doc_id"]] for row in removed}
+    by_length = Counter(map(len, found - {"Back to top"}))
+    assert all(by_length[length] >= 0.98 * pairs for length in lengths), by_length
+    assert "Back to top" in found
+
+
 def test_odd_rows_have_a_defined_text(spark):
     long = prose(1, 40_000)
     cases = [

@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks.
 
-1. Each distinct line gets a one-permutation MinHash signature over all its character shingles
-   (Li, Owen and Zhang, 2012), and each band of the signature names a bucket.
+1. Each distinct line gets a MinHash signature over all its character shingles, with a permutation
+   of its own for every row, and each band of the signature names a bucket.
 2. Every line of a bucket is compared with the bucket's leader, its most copied line.
 3. Lines still outside their leader's set take turns, in growing numbers, to meet the bucket's
    lines of other sets. Lines that are already connected are never paired, so a large family of
@@ -14,6 +14,7 @@ Lines and shingles are identified by 64-bit hashes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tramlake.runtime import materialize, materialize_counting
 _TURN_GROWTH = 256
 _SKETCH_WORDS = 24
 _ROUNDING = 1e-9
+_DRAW_MASK = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -77,28 +79,28 @@ def _binned(shingles: DataFrame, bins: int) -> DataFrame:
     return shingles.selectExpr(
         "line_id",
         f"shiftright(shiftrightunsigned(shingle, 32) * {bins}, 32) AS bin",
-        "int(shingle & 2147483647) AS draw",
+        f"int(shingle & {_DRAW_MASK}) AS draw",
     )
 
 
+def _permuted(draw: str, number: int) -> str:
+    """SQL for a permutation of the 31-bit draws: an odd multiple, which cannot overflow a long."""
+    factor = int.from_bytes(sha256(str(number).encode()).digest()) & _DRAW_MASK | 1
+    return f"({draw} * {factor}L) & {_DRAW_MASK}L"
+
+
 def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One row per distinct line and band. A band with empty bins borrows from the next ones."""
-    bins, rows = similarity.bands * similarity.rows, similarity.rows
-    least = (f"coalesce(min(draw) FILTER (WHERE bin = {number}), -1)" for number in range(bins))
-    own = f"slice(signature, start, {rows})"
-    filled = f"slice(array_remove(slice(signature || signature, start, {bins}), -1), 1, {rows})"
-    band = f"if(array_contains({own}, -1), {filled}, {own})"
-    shingles = (
+    """One row per distinct line and band. Bands are independent however few the shingles are."""
+    size, rows = similarity.bands * similarity.rows, similarity.rows
+    least = (f"min({_permuted('draw', number)})" for number in range(size))
+    return (
         lines.selectExpr("line_id", "encode(line, 'UTF-16BE') AS encoded")
         .selectExpr("*", f"explode({similarity.shingle_starts('encoded')}) AS start")
-        .selectExpr("line_id", f"{similarity.shingle('encoded', 'start')} AS shingle")
-    )
-    return (
-        _binned(shingles, bins)
+        .selectExpr("line_id", f"{similarity.shingle('encoded', 'start')} & {_DRAW_MASK}L AS draw")
         .groupBy("line_id")
         .agg(F.expr(f"array({', '.join(least)}) AS signature"))
-        .selectExpr("*", f"explode(sequence(1, {bins}, {rows})) AS start")
-        .selectExpr("line_id", f"xxhash64(start, {band}) AS bucket")
+        .selectExpr("*", f"explode(sequence(1, {size}, {rows})) AS start")
+        .selectExpr("line_id", f"xxhash64(start, slice(signature, start, {rows})) AS bucket")
     )
 
 
