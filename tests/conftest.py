@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import write_folder
+from tramlake import runtime
 from tramlake.runtime import build_session
 
 # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
@@ -52,3 +54,16 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample data, then the awkward rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def rows_stored(tmp_path_factory: pytest.TempPathFactory, monkeypatch) -> Callable[[], int]:
+    """Counts the rows of all intermediate results that the test has stored so far."""
+    folders = []
+
+    def recorded_path(spark: SparkSession, purpose: str) -> str:
+        folders.append(str(tmp_path_factory.mktemp(purpose) / "rows"))
+        return folders[-1]
+
+    monkeypatch.setattr(runtime, "scratch_path", recorded_path)
+    return lambda: sum(ds.dataset(folder).count_rows() for folder in folders)

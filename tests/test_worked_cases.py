@@ -172,3 +172,19 @@ def test_a_trip_is_missed_only_if_the_feed_was_alive_while_it_lasted(run):
     )
     silent_day = ("7", date(2026, 1, 14), 3, 0, 0, 3, 1800, 0)
     assert_same_rows(days, [("7", DAY, 3, 1, 1, 1, 1800, 1200), silent_day])
+
+
+def test_a_year_of_service_is_counted_without_storing_its_dated_trips(run, rows_stored):
+    names, year = [f"SF:{number}" for number in range(200)], (date(2026, 1, 1), date(2026, 12, 31))
+    days = run(
+        "service_delivery",
+        trips=[(name, None, None, 0, service) for name in names for service in ("daily", "tue")],
+        stop_times=[(name, "1", 1, "7:50:00", "8:00:00") for name in names],
+        calendar=[("daily", 1, 1, 1, 1, 1, 1, 1, *year), ("tue", 0, 1, 0, 0, 0, 0, 0, *year)],
+        vehicles=[seen(vehicle, "08:00", trip_id="7") for vehicle in "ab"],
+    ).collect()
+    assert len(days) == 365
+    for route_id, day, *totals in days:
+        outcome = [1, 199, 0, 120_000, 119_400] if day == DAY else [0, 0, 200, 120_000, 0]
+        assert route_id is None and totals == [200, *outcome]
+    assert rows_stored() <= 2 * (len(names) + len(days))

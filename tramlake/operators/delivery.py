@@ -13,7 +13,8 @@ from tramlake.schemas import HOME_AGENCY, WEEKDAYS
 _DATE_ADDED, _DATE_REMOVED = 1, 2
 # Timetable hours have two digits, so a trip ends within this many days after its service date.
 _MOST_DAYS_LATER = 4
-_DATED_TRIP = ["route_id", "service_date", "trip_id"]
+# Trips that share these run on the same dates and set out at the same second.
+_DEPARTURE = ["services", "starts"]
 
 
 def service_days(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
@@ -59,11 +60,37 @@ def _next_reports(starts: DataFrame, reports: DataFrame) -> DataFrame:
     latest_first = "OVER (PARTITION BY service_date ORDER BY coalesce(heard, starts) DESC)"
     return (
         starts.unionByName(heard, allowMissingColumns=True)
-        .selectExpr("service_date", "starts", f"min(heard) {latest_first} AS next_heard")
+        .selectExpr(*starts.columns, f"min(heard) {latest_first} AS next_heard")
         .where("starts IS NOT NULL")
     )
 
 
+def _dated_departures(timetable: DataFrame, days: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each departure on every date on which any of its ``services`` runs, with ``next_heard``."""
+    dates = (
+        timetable.select("services")
+        .distinct()
+        .withColumn("service_id", F.explode("services"))
+        .join(days, "service_id")
+        .select("services", "service_date")
+        .distinct()
+    )
+    starts = timetable.select(*_DEPARTURE).distinct().join(dates, "services")
+    # These rows compress too well for their size on disk to say whether they can be broadcast.
+    return materialize(_next_reports(starts, reports), "departures").hint("merge")
+
+
+def _daily_totals(dated: DataFrame) -> DataFrame:
+    """Sum ``trips`` and their seconds: all, and those during which the feed was alive."""
+    alive, seconds = "next_heard <= ends", "trips * (ends - starts)"
+    return dated.groupBy("route_id", "service_date").agg(
+        F.expr("sum(trips) AS trips"),
+        F.expr(f"sum({seconds}) AS seconds"),
+        F.expr(f"sum(if({alive}, trips, 0)) AS alive_trips"),
+        F.expr(f"sum(if({alive}, {seconds}, 0)) AS alive_seconds"),
+    )
+
+
 def service_delivery(
     trips: DataFrame,
     stop_times: DataFrame,
@@ -75,35 +102,47 @@ def service_delivery(
 
     A trip was ``operated`` if a report of that service day names it. Otherwise it was ``missed``
     if the feed was alive at some moment while it should have run, and is ``unknown`` if not.
+
+    Dated trips are summed as they arise and never stored or shuffled. The operated ones are
+    found from the reports, and taken off those during which the feed was alive.
     """
     is_home = F.col("trip_id").startswith(f"{agency}:")
-    dated = (
+    timetable = (
         trips.where(is_home)
-        .select("route_id", "trip_id", "service_id")
-        .distinct()
+        .groupBy("trip_id", "route_id")
+        .agg(F.expr("sort_array(collect_set(service_id)) AS services"))
         .join(_trip_spans(stop_times.where(is_home)), "trip_id")
-        .join(days, "service_id")
-        .select(*_DATED_TRIP, "starts", "ends")
-        .distinct()
     )
-    dated = materialize(dated, "dated-trips")
+    timetable = materialize(timetable, "trip-spans")
+    departures = _dated_departures(timetable, days, reports)
     named = reports.select(
         F.concat(F.lit(f"{agency}:"), "trip_id").alias("trip_id"),
         clock.service_date().alias("service_date"),
-        F.lit(True).alias("operated"),
     )
-    next_reports = _next_reports(dated.select("service_date", "starts").distinct(), reports)
-    missed = "operated IS NULL AND next_heard <= ends"
+    scheduled = (
+        timetable.groupBy("route_id", *_DEPARTURE, "ends")
+        .agg(F.expr("count(*) AS trips"))
+        .join(departures, _DEPARTURE)
+    )
+    operated = (
+        join_summary(timetable, named.distinct(), "trip_id")
+        .join(departures, [*_DEPARTURE, "service_date"])
+        .withColumn("trips", F.lit(1))
+    )
+    same_day = F.expr("due.route_id <=> ran.route_id AND due.service_date = ran.service_date")
+    ran, missed = "coalesce(ran.trips, 0)", "(due.alive_trips - coalesce(ran.alive_trips, 0))"
     return (
-        dated.transform(join_summary, named.distinct(), ["trip_id", "service_date"], "left")
-        .join(next_reports, ["service_date", "starts"])
-        .groupBy("route_id", "service_date")
-        .agg(
-            F.expr("count(*) AS scheduled_trips"),
-            F.expr("count(operated) AS operated_trips"),
-            F.expr(f"count_if({missed}) AS missed_trips"),
-            F.expr(f"count(*) - count(operated) - count_if({missed}) AS unknown_trips"),
-            F.expr("sum(ends - starts) AS scheduled_seconds"),
-            F.expr(f"sum(if({missed}, ends - starts, 0)) AS missed_seconds"),
+        _daily_totals(scheduled)
+        .alias("due")
+        .join(_daily_totals(operated).alias("ran"), same_day, "left")
+        .selectExpr(
+            "due.route_id",
+            "due.service_date",
+            "due.trips AS scheduled_trips",
+            f"{ran} AS operated_trips",
+            f"{missed} AS missed_trips",
+            f"due.trips - {ran} - {missed} AS unknown_trips",
+            "due.seconds AS scheduled_seconds",
+            "due.alive_seconds - coalesce(ran.alive_seconds, 0) AS missed_seconds",
         )
     )
