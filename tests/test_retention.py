@@ -144,6 +144,18 @@ def test_large_week_is_compacted_into_several_files(spark, fragmented):
     assert files_per_week(fragmented) == [2, 4]
 
 
+def test_rows_that_compress_well_are_not_all_sorted_by_one_task(spark, fragmented):
+    before = records(fragmented.read())
+    retention.compact_closed_weeks(spark, fragmented.root.path, AS_OF, file_rows=50)
+    assert files_per_week(fragmented) == [2, 4]
+    assert_same_rows(fragmented.read(), before)
+
+
+def test_small_week_loses_a_file_however_many_rows_it_holds(spark, fragmented):
+    retention.compact_closed_weeks(spark, fragmented.root.path, AS_OF, file_rows=1)
+    assert files_per_week(fragmented) == [3, 4]
+
+
 def test_interrupted_compaction_changes_nothing(spark, fragmented, monkeypatch):
     monkeypatch.setattr(WeeklyTable, "publish", stop_job)
     with pytest.raises(InterruptedError):

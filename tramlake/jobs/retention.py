@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.functions import clock
@@ -28,6 +28,8 @@ from tramlake.sources.versions import ConflictError
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
+# One task sorts each file, and rows take about ten times their stored size in memory.
+TARGET_FILE_ROWS = 2_000_000
 _RETRIES_AFTER_CONFLICT = 2
 
 
@@ -152,20 +154,32 @@ def week_files(table: WeeklyTable, folders: list[str]) -> DataFrame:
     return table.data_files(folders).groupBy("week_start").agg(*sizes)
 
 
+def _files_wanted(week: Row, file_bytes: int, file_rows: int) -> int:
+    """Enough files for both limits, except that a week under half a file always loses one."""
+    wanted = max(math.ceil(week.bytes / file_bytes), math.ceil(week.rows / file_rows))
+    return min(wanted, week.files - 1) if 2 * week.bytes < file_bytes else wanted
+
+
 def compact_closed_weeks(
-    spark: SparkSession, hot_path: str, as_of: date, file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    hot_path: str,
+    as_of: date,
+    file_bytes: int = TARGET_FILE_BYTES,
+    file_rows: int = TARGET_FILE_ROWS,
 ) -> list[date]:
-    """Rewrite fragmented weeks before that of ``as_of`` into files of about ``file_bytes``.
+    """Rewrite fragmented weeks before that of ``as_of`` into fewer files, each in time order.
 
-    The new files are verified before they take the place of the old ones, in one step. Returns
-    the weeks that were rewritten.
+    A file holds about ``file_bytes`` or ``file_rows``, whichever is less. The new files are
+    verified before they take the place of the old ones, in one step. Returns the weeks that were
+    rewritten.
     """
     hot = hot_table(spark, hot_path)
     closed = hot.week_folders([week for week in hot.weeks() if week < monday_of(as_of)])
+    counts = hot.scan(closed).groupBy("week_start").agg(F.expr("count(*) AS rows"))
     targets = {
-        week: math.ceil(size / file_bytes)
-        for week, files, size in week_files(hot, closed).collect()
-        if math.ceil(size / file_bytes) < files
+        week.week_start: wanted
+        for week in week_files(hot, closed).where("files > 1").join(counts, "week_start").collect()
+        if (wanted := _files_wanted(week, file_bytes, file_rows)) < week.files
     }
     if not targets:
         return []
