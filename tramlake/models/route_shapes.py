@@ -24,7 +24,7 @@ from tramlake.operators.joins import join_summary
 from tramlake.operators.ordering import first_per
 from tramlake.operators.runs import RUN, run_reports
 from tramlake.operators.shapes import OFF_ROUTE_M, offsets_from_shapes, trip_shapes
-from tramlake.runtime import materialize, ship_with_tasks
+from tramlake.runtime import materialize, materialize_counting, ship_with_tasks
 from tramlake.schemas import HOME_AGENCY, SHAPES, Schema, ddl
 
 # A scheduled shape is outdated if more than this share of the driven path lies off it.
@@ -33,13 +33,14 @@ OUTDATED_SHARE = 0.05
 LEAST_RUNS = 3
 DETOUR_SHARE = 0.15
 
-# Trips without a shape form a variant of their own, under an empty id.
-_VARIANT = ["route_id", "direction_id", "shape_id"]
+# Trips without a shape form a variant of their own, under an empty id. The most varied column
+# comes first, because that makes sorting on these keys much cheaper.
+_VARIANT = ["shape_id", "route_id", "direction_id"]
 _BLOCK = [*_VARIANT, "cell_x", "cell_y"]
 _PATHS: Schema = {
+    "shape_id": "string",
     "route_id": "string",
     "direction_id": "smallint",
-    "shape_id": "string",
     "points": SHAPES["points"],
     "length_m": "double",
 }
@@ -50,27 +51,36 @@ _VERTEX_SPACING_M = 50.0
 _REACH_M = (400.0, 200.0, 100.0, 60.0)
 # A part of the line with less than this share of the usual support rests on stray fixes.
 _LEAST_SUPPORT = 0.1
-_POINTS = pa.list_(pa.struct([("lon", pa.float64()), ("lat", pa.float64())]))
+_DISTANCES_AT_ONCE = 8000
+_PATHS_AT_ONCE = 64
 
 
 def _project(places: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each place's distance from a line and its distance along it; points are complex metres."""
-    offset, along = np.abs(places - line[0]), np.zeros(len(places))
-    driven = 0.0
-    for start, chord in zip(line, np.diff(line)):
-        share = (((places - start) * chord.conj()).real / max(abs(chord) ** 2, 1e-9)).clip(0, 1)
-        distance = np.abs(places - start - share * chord)
-        along = np.where(distance < offset, driven + share * abs(chord), along)
-        offset = np.minimum(distance, offset)
-        driven += abs(chord)
+    if len(line) < 2:
+        return np.abs(places - line[0]), np.zeros(len(places))
+    chords = line[1:] - line[:-1]
+    lengths = np.hypot(chords.real, chords.imag)
+    driven = np.concatenate([[0.0], lengths.cumsum()])
+    turned, squares = chords.conj(), np.maximum(lengths**2, 1e-9)
+    offset, along = np.empty((2, len(places)))
+    step = max(_DISTANCES_AT_ONCE // len(chords), 1)
+    for first in range(0, len(places), step):
+        some = slice(first, first + step)
+        gaps = places[some, None] - line[:-1]
+        shares = ((gaps * turned).real / squares).clip(0, 1)
+        distances = np.abs(gaps - shares * chords)
+        each, nearest = np.arange(len(gaps)), distances.argmin(axis=1)
+        offset[some] = distances[each, nearest]
+        along[some] = driven[nearest] + shares[each, nearest] * lengths[nearest]
     return offset, along
 
 
 def _without_spikes(line: np.ndarray) -> np.ndarray:
     """A running median, which flattens a vertex that strays but keeps a corner."""
-    windows = np.lib.stride_tricks.sliding_window_view(np.pad(line, 2, "edge"), 5)
-    medians = np.median(windows.real, axis=1) + 1j * np.median(windows.imag, axis=1)
-    return medians[np.append(True, np.diff(medians) != 0)]
+    windows = line.take(np.arange(len(line))[:, None] + np.arange(-2, 3), mode="clip")
+    medians = np.sort(windows.real)[:, 2] + 1j * np.sort(windows.imag)[:, 2]
+    return medians[np.concatenate([[True], medians[1:] != medians[:-1]])]
 
 
 def _extended(line: np.ndarray, metres: float) -> np.ndarray:
@@ -95,34 +105,44 @@ def _refined(line: np.ndarray, places: np.ndarray, weights: np.ndarray, reach: f
     return (sums / support)[support >= _LEAST_SUPPORT * np.median(support)]
 
 
-def _fit_path(outline: pa.Table, cells: pa.Table) -> pa.Table:
-    outline = outline.sort_by("timestamp")
-    squeeze = np.cos(np.radians(outline["lat"][0].as_py()))
-    line, places = (
-        METRES_PER_DEGREE * (table["lon"].to_numpy() * squeeze + 1j * table["lat"].to_numpy())
-        for table in (outline, cells)
-    )
+def _fit_path(outline: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """A path's longitudes, latitudes and length, from rows of longitude, latitude and weight."""
+    squeeze = np.cos(np.radians(outline[1, 0]))
+    line, places = (METRES_PER_DEGREE * (at[0] * squeeze + 1j * at[1]) for at in (outline, cells))
     for reach in _REACH_M:
-        line = _refined(line, places, cells["fixes"].to_numpy(), reach)
+        line = _refined(line, places, cells[2], reach)
     degrees = line / METRES_PER_DEGREE
-    points = [{"lon": point.real / squeeze, "lat": point.imag} for point in degrees]
-    return (
-        outline.select(_VARIANT)
-        .slice(0, 1)
-        .append_column("points", pa.array([points], _POINTS))
-        .append_column("length_m", pa.array([float(np.abs(np.diff(line)).sum())]))
-    )
+    return degrees.real / squeeze, degrees.imag, float(np.abs(np.diff(line)).sum())
+
+
+def _fit_paths(outlines: pa.Table, cells: pa.Table) -> pa.Table:
+    """Fit a batch of paths, since handing over each alone costs about as much as fitting it."""
+    if not len(outlines):
+        return pa.table({})
+    outlines = outlines.sort_by([("variant", "ascending"), ("timestamp", "ascending")])
+    cells = cells.sort_by("variant")
+    variants, firsts = np.unique(outlines["variant"].to_numpy(), return_index=True)
+    fixes = np.array([outlines[name].to_numpy() for name in ("lon", "lat")])
+    places = np.array([cells[name].to_numpy() for name in ("lon", "lat", "fixes")])
+    bounds = cells["variant"].to_numpy().searchsorted([variants, variants + 1])
+    inputs = zip(np.hsplit(fixes, firsts[1:]), *bounds)
+    lon, lat, lengths = zip(*(_fit_path(run, places[:, start:stop]) for run, start, stop in inputs))
+    points = pa.StructArray.from_arrays([np.concatenate(lon), np.concatenate(lat)], ["lon", "lat"])
+    paths = pa.ListArray.from_arrays(np.cumsum([0, *map(len, lon)], dtype=np.int32), points)
+    names = outlines.select(_VARIANT).take(firsts).columns
+    return pa.table([*names, paths, pa.array(lengths)], names=list(_PATHS))
 
 
 def _block_merits(visits: DataFrame, variants: DataFrame, detour_share: float) -> DataFrame:
     """Each map block's ``merit``: the share of a variant's runs that touch it, less a margin."""
     touches = visits.groupBy(*_BLOCK).count().join(variants, _VARIANT)
-    return touches.select(*_BLOCK, (F.expr("count / runs") - detour_share).alias("merit"))
+    merit = F.expr("count / runs") - detour_share
+    return touches.select(*_BLOCK, "variant", merit.alias("merit"))
 
 
 def _without_jumps(outline: DataFrame) -> DataFrame:
     """Drop each fix that is implausibly far from both of its neighbours."""
-    in_order = f"OVER (PARTITION BY {', '.join(_VARIANT)} ORDER BY timestamp)"
+    in_order = "OVER (PARTITION BY variant ORDER BY timestamp)"
     fix = "struct(timestamp, lat, lon)"
     flanked = outline.selectExpr(
         "*", f"lag({fix}) {in_order} AS before", f"lead({fix}) {in_order} AS after"
@@ -145,27 +165,34 @@ def _typical_runs(visits: DataFrame, blocks: DataFrame) -> DataFrame:
     return first_per(runs, _VARIANT, ["-merit", "-fixes", *RUN]).select(*_VARIANT, *RUN)
 
 
-def _driven_paths(fixes: DataFrame, blocks: DataFrame, typical_runs: DataFrame) -> DataFrame:
+def _driven_paths(
+    fixes: DataFrame, blocks: DataFrame, typical_runs: DataFrame, batches: int
+) -> DataFrame:
     """``points`` and ``length_m`` of the path of each variant.
 
-    A task fits one path from a single run and from grid cells on usual ground, so its input
-    depends on the route's length and not on how often the route was driven.
+    A path is fitted from a single run and from grid cells on usual ground, so its input depends
+    on the route's length and not on how often the route was driven.
     """
-    usual = fixes.join(blocks.where("merit > 0"), _BLOCK, "left_semi")
+    usual = blocks.where("merit > 0").drop("merit")
     outlines = (
-        usual.join(typical_runs, [*_VARIANT, *RUN], "left_semi")
-        .groupBy(*_VARIANT, "timestamp")
+        fixes.join(typical_runs, [*_VARIANT, *RUN], "left_semi")
+        .join(usual, _BLOCK)
+        .groupBy("variant", *_VARIANT, "timestamp")
         .agg(F.expr("max(struct(id, lat, lon)) AS fix"))
-        .select(*_VARIANT, "timestamp", "fix.lat", "fix.lon")
+        .select("variant", *_VARIANT, "timestamp", "fix.lat", "fix.lon")
     )
     outlines = materialize(_without_jumps(outlines), "route-outlines")
+    fine_x, fine_y = map_cell(_FINE_CELLS_PER_DEGREE)
+    # Fine cells nest in blocks, so they are summed where the join has put their fixes.
     cells = (
-        usual.groupBy(*_VARIANT, *map_cell(_FINE_CELLS_PER_DEGREE))
+        fixes.join(usual, _BLOCK)
+        .groupBy("variant", *_BLOCK, fine_x.alias("fine_x"), fine_y.alias("fine_y"))
         .agg(F.expr("count(*) AS fixes"), F.expr("avg(lat) AS lat"), F.expr("avg(lon) AS lon"))
-        .join(outlines, _VARIANT, "left_semi")
+        .select("variant", "fixes", "lat", "lon")
     )
-    both = outlines.groupBy(*_VARIANT).cogroup(cells.groupBy(*_VARIANT))
-    return both.applyInArrow(_fit_path, ddl(_PATHS))
+    batch = f"pmod(xxhash64(variant), {batches}) AS batch"
+    outlines, cells = (rows.selectExpr("*", batch).groupBy("batch") for rows in (outlines, cells))
+    return outlines.cogroup(cells).applyInArrow(_fit_paths, ddl(_PATHS))
 
 
 def _agreement(paths: DataFrame, shape_points: DataFrame) -> DataFrame:
@@ -207,9 +234,11 @@ def infer_route_shapes(
     fixes = materialize(fixes, "route-fixes")
     visits = materialize(fixes.groupBy(*_BLOCK, *RUN).agg(F.expr("count(*) AS fixes")), "visits")
     variants = visits.groupBy(*_VARIANT).agg(F.count_distinct(*RUN).alias("runs"))
-    variants = materialize(variants, "route-variants")
+    variants = variants.withColumn("variant", F.monotonically_increasing_id())
+    variants, count = materialize_counting(variants, "true", "route-variants")
     blocks = materialize(_block_merits(visits, variants, detour_share), "route-blocks")
-    paths = materialize(_driven_paths(fixes, blocks, _typical_runs(visits, blocks)), "driven-paths")
+    paths = _driven_paths(fixes, blocks, _typical_runs(visits, blocks), 1 + count // _PATHS_AT_ONCE)
+    paths = materialize(paths, "driven-paths")
 
     status = f"""CASE WHEN runs < {LEAST_RUNS} OR size(points) < 2 THEN 'thin_evidence'
                       WHEN off_shape_share IS NULL THEN 'missing'
