@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, report
 from tests.compare import assert_same_rows, records, run_sql
 from tests.geometry import in_plane, to_segment
+from tramlake.models import trip_matching
 from tramlake.models.crowding import predict_crowding
 from tramlake.models.route_shapes import infer_route_shapes
 from tramlake.models.stop_types import PROFILE, cluster_stop_profiles
@@ -214,6 +215,32 @@ def test_lateness_is_followed_along_a_whole_duty(spark):
     assert matched_trips(spark, reports, trips, calls) == [f"SF:t{n}" for n in range(2, 8)]
 
 
+@pytest.mark.parametrize("search_size", [60, 1000])
+def test_all_trips_at_a_busy_stop_count_but_no_pairs_are_stored(
+    spark, monkeypatch, rows_stored, search_size
+):
+    monkeypatch.setattr(trip_matching, "TRIPS_PER_SEARCH", search_size, raising=False)
+    monkeypatch.setattr(trip_matching, "SIGHTINGS_PER_SEARCH", search_size, raising=False)
+    times = [at("2026-01-13 08:00") + timedelta(seconds=3 * number) for number in range(150)]
+    calls = [(f"SF:{number}", "1", 1, f"{time:%T}") for number, time in enumerate(times)]
+    reports = [report(str(number), str(time), stop_id=1) for number, time in enumerate(times)]
+    matched = match_runs_to_trips(
+        frame(spark, "vehicles", reports),
+        frame(spark, "trips", [(call[0], "7", None, 0, "daily") for call in calls]),
+        frame(spark, "stop_times", calls),
+        frame(spark, "stops", []),
+        frame(spark, "routes", []),
+        frame(spark, SERVICE_DAYS, [("daily", date(2026, 1, 13))]),
+    ).collect()
+    assert len(matched) == len(times)
+    for row in matched:
+        delays = 3 * (int(row.vehicle_id) - np.arange(len(times)))
+        scores = -np.where(delays < 0, -delays / 60, np.minimum(delays / 60, delays / 300 + 4))
+        assert row.matched_trip_id == f"SF:{row.vehicle_id}"
+        assert row.confidence == pytest.approx(1 / np.exp(scores).sum())
+    assert rows_stored() < len(reports) * len(calls) / 5
+
+
 def test_sample_paths_lie_on_the_shapes_that_were_not_used_to_find_them(spark, sample_dir):
     paths = records(queries.infer_route_shapes(spark, sample_dir).where("runs >= 5"))
     compared = [path for path in paths if path["shape_status"] in ("current", "outdated")]

@@ -3,6 +3,9 @@
 Reports are cut into stretches. Each stretch's candidates are the trips that call at its stops at
 about its times. They are scored by how usual a start they imply, where "usual" is measured on
 the runs whose trips are known.
+
+The timetable is dealt into bounded searches by line and time of day. A stretch is sent to the
+searches that have a call near it, and each answers with its best trip and a summed likelihood.
 """
 
 from __future__ import annotations
@@ -16,13 +19,20 @@ from pyspark.sql import functions as F
 from tramlake.functions import clock
 from tramlake.functions.text import non_empty
 from tramlake.functions.transit import TOP_SPEED, scheduled_trip_id
+from tramlake.models.trip_search import (
+    OPTIONS,
+    PENALTY,
+    PUNCTUAL_SCALE_SECONDS,
+    STRETCH,
+    search_trips,
+)
 from tramlake.operators.joins import join_summary
 from tramlake.operators.movement import one_per_instant
-from tramlake.operators.ordering import first_per
+from tramlake.operators.ordering import first_per, numbered
 from tramlake.operators.proximity import with_nearest_stop
 from tramlake.operators.timetable import timed_calls
 from tramlake.runtime import materialize, materialize_counting
-from tramlake.schemas import HOME_AGENCY
+from tramlake.schemas import HOME_AGENCY, ddl
 
 SILENCE_SECONDS = 600
 # Reports this early or this late, in seconds, can still belong to a trip.
@@ -32,15 +42,11 @@ DELAY_BAND = (-600, 1800)
 _RESTED_SECONDS = 180
 _OFF_DUTY_SECONDS = 1800
 
-# A score is a log-likelihood. It falls by 1 for each scale's worth of unexpected seconds, and
-# by the penalty for each thing that speaks clearly against a trip.
-_PUNCTUAL_SCALE_SECONDS = 60
-_LATE_SCALE_SECONDS = 300
-_PENALTY = 4
+TRIPS_PER_SEARCH = 8192
+SIGHTINGS_PER_SEARCH = 100_000
 
 _SLOT_SECONDS = 1200
 _MOVING = f"speed_mph BETWEEN 1 AND {TOP_SPEED}"
-_STRETCH = ["vehicle_id", "service_date", "stretch"]
 # What a sighting and a call must share, from the strictest match to the loosest.
 _PLACES = [
     ["term", "stop_id", "stop_sequence"],
@@ -73,12 +79,23 @@ def _stretched_reports(positions: DataFrame, trips: DataFrame, agency: str) -> D
         OR current_stop_sequence < lag(current_stop_sequence) IGNORE NULLS {in_day} / 3"""
     at_work = f"""if(coalesce(trip_id, string(stop_id)) IS NOT NULL OR {_MOVING},
                      struct(timestamp, known_trip, current_stop_sequence), NULL)"""
-    known_trips = trips.selectExpr("trip_id AS known_trip")
+    day = ["vehicle_id", "service_date"]
     usable = positions.where(clock.has_time() & non_empty("vehicle_id"))
+    usable = usable.withColumn("service_date", clock.service_date())
+    # Trip ids are looked up once per vehicle and day, so that the reports are shuffled only once.
+    known_trips = (
+        usable.select(*day, scheduled_trip_id(agency).alias("trip_id"))
+        .distinct()
+        .join(trips, "trip_id", "left_semi")
+        .groupBy(*day)
+        .agg(F.expr("collect_list(trip_id) AS known_trips"))
+    )
     return (
-        one_per_instant(usable, *fields, "route_id", "lat", "lon")
-        .withColumns({"service_date": clock.service_date(), "named": scheduled_trip_id(agency)})
-        .transform(join_summary, known_trips, F.expr("named = known_trip"), "left")
+        one_per_instant(usable.repartition(*day), *fields, "route_id", "lat", "lon", day=day[1])
+        .join(known_trips.hint("shuffle_hash"), day, "left")
+        .withColumn("named", scheduled_trip_id(agency))
+        .withColumn("known_trip", F.expr("if(array_contains(known_trips, named), named, NULL)"))
+        .drop("known_trips")
         .selectExpr(
             "*",
             f"({opens}) IS TRUE AS opens",
@@ -113,7 +130,7 @@ def _learn_habits(openings: DataFrame, calls: DataFrame) -> _Habits:
 
 def _describe_stretches(reports: DataFrame) -> DataFrame:
     parked = f"count(stop_id) = 0 AND count(speed_mph) > 0 AND count_if({_MOVING}) = 0"
-    return reports.groupBy(*_STRETCH).agg(
+    return reports.groupBy(*STRETCH).agg(
         F.expr("min(timestamp) AS started_at"),
         F.expr("max(timestamp) AS ended_at"),
         F.expr("nullif(max(trip_id), '') AS reported_trip_id"),
@@ -133,7 +150,7 @@ def _describe_stretches(reports: DataFrame) -> DataFrame:
 
 def _sightings(reports: DataFrame, stops: DataFrame) -> DataFrame:
     """Where and when each report was: at the stop it names, or else at the nearest one."""
-    fields = [*_STRETCH, "timestamp", "route_id", "current_stop_sequence"]
+    fields = [*STRETCH, "timestamp", "route_id", "current_stop_sequence"]
     named = reports.where("stop_id IS NOT NULL").selectExpr(*fields, "string(stop_id) AS stop_id")
     located = (
         with_nearest_stop(reports.where("stop_id IS NULL").select(*fields, "lat", "lon"), stops)
@@ -148,109 +165,196 @@ def _sightings(reports: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def _explaining_trips(
-    sightings: DataFrame, calls: DataFrame, place: list[str], band: tuple[int, int]
-) -> DataFrame:
-    """Per stretch, the trips that explain at least half of its sightings.
+def _timetable(calls: DataFrame, listed: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per trip: its calls, the days on which a vehicle reported it, and its ``search``.
+
+    A search holds consecutive trips of one ``line``: a route, direction and service.
+    """
+    taken = known.groupBy(F.col("known_trip").alias("trip_id")).agg(
+        F.expr("collect_set(unix_date(service_date)) AS taken_days")
+    )
+    trips = (
+        calls.dropna(subset=["stop_id", "due"])
+        .groupBy("trip_id")
+        .agg(F.expr("collect_list(struct(stop_id, stop_sequence, int(due) AS due)) AS calls"))
+        .join(listed, "trip_id")
+        .join(taken, "trip_id", "left")
+        .selectExpr(
+            "trip_id",
+            "struct(terms, direction_id, service_id) AS line",
+            "coalesce(taken_days, array()) AS taken_days",
+            "array_min(calls.due) AS starts",
+            *(f"calls.{name} AS {name}" for name in ("stop_id", "stop_sequence", "due")),
+        )
+    )
+    trips = materialize(trips, "trip-calls")
+    starts = trips.selectExpr("to_json(line) AS line", "starts", "trip_id")
+    searches = numbered(starts, ["line"], ["starts", "trip_id"], "number", bounded_by=listed)
+    search = f"xxhash64(line, (number - 1) DIV {TRIPS_PER_SEARCH}) AS search"
+    return materialize(trips.join(searches.selectExpr("trip_id", search), "trip_id"), "timetable")
+
+
+def _directory(timetable: DataFrame, lines: DataFrame) -> DataFrame:
+    """The places and time slots in which each search has calls, and its route's ``terms``."""
+    slots = clock.SECONDS_PER_DAY // _SLOT_SECONDS
+    slot = f"pmod(due DIV {_SLOT_SECONDS}, {slots}) AS slot"
+    entries = (
+        timetable.selectExpr("search", "inline(arrays_zip(stop_id, stop_sequence, due))")
+        .selectExpr("search", "stop_id", "stop_sequence", slot)
+        .distinct()
+        .join(lines.select("search", "terms"), "search")
+    )
+    return materialize(entries, "search-directory")
+
 
-    A sighting meets only the calls at its own ``place`` in the few time slots around it.
+def _circumstances(unsettled: DataFrame, sightings: DataFrame, habits: _Habits) -> DataFrame:
+    """What is known of each stretch before any trip is tried.
+
+    ``usual_due`` is when a trip would be due that follows the vehicle's last known one after a
+    usual layover. A stretch ``follows_match`` if that last trip has yet to be found itself.
     """
+    rest, layover = F.expr("started_at - worked_until"), F.lit(habits.layover).cast("bigint")
+    on_duty = (rest <= F.expr(f"INTERVAL {_OFF_DUTY_SECONDS} SECONDS")) & layover.isNotNull()
+    ends = unsettled.selectExpr("vehicle_id", "ended_at AS worked_until", "true AS is_open")
+    circumstances = (
+        unsettled.join(sightings.groupBy(*STRETCH).agg(F.expr("count(*) AS sightings")), STRETCH)
+        .join(ends, ["vehicle_id", "worked_until"], "left")
+        .select(
+            *STRETCH,
+            "ended_at",
+            "worked_until",
+            "reported_direction",
+            "reported_route",
+            "sightings",
+            F.expr("array(trip_before, trip_after) AS adjoining"),
+            (rest < F.expr(f"INTERVAL {_RESTED_SECONDS} SECONDS")).alias("hurried"),
+            F.when(on_duty, F.col("due_before") + layover).alias("usual_due"),
+            (on_duty & F.expr("is_open AND due_before IS NULL")).alias("follows_match"),
+        )
+        .fillna(False, "follows_match")
+    )
+    return materialize(circumstances, "circumstances")
+
+
+def _requests(
+    sightings: DataFrame, directory: DataFrame, place: list[str], band: tuple[int, int]
+) -> DataFrame:
+    """Per search and stretch, the sightings at whose ``place`` the search has calls about then."""
     slots = clock.SECONDS_PER_DAY // _SLOT_SECONDS
     last, first = (f"floor((second - ({delay})) / {_SLOT_SECONDS})" for delay in band)
-    slotted_calls = calls.selectExpr("*", f"pmod(due DIV {_SLOT_SECONDS}, {slots}) AS slot")
-    # The first sighting; on a loop, with the call that is closest to it in time.
-    earliness = f"second + abs(delay + 0.25) / {clock.SECONDS_PER_DAY}D"
+    named = directory.selectExpr("*", "explode(terms) AS term") if "term" in place else directory
+    stop = ", ".join(name for name in place if name != "term")
+    seen = f"collect_set(struct(timestamp, second, xxhash64({stop}) AS place)) AS seen"
     return (
         sightings.selectExpr("*", f"explode(sequence({first}, {last})) AS unwrapped")
         .selectExpr("*", f"pmod(unwrapped, {slots}) AS slot")
-        .join(slotted_calls, [*place, "slot"])
-        .withColumn("delay", clock.nearest_day_offset("second - due"))
-        .where(F.col("delay").between(*band))
-        .groupBy(*_STRETCH, "trip_id")
-        .agg(
-            F.expr("count(*) AS hits"),
-            F.expr(f"min_by(delay, {earliness}) AS first_delay"),
-            F.expr(f"min_by(due, {earliness}) AS first_due"),
-            F.expr("max(due) AS last_due"),
-        )
-        .join(sightings.groupBy(*_STRETCH).count(), _STRETCH)
-        .withColumn("explained", F.expr("least(hits / count, 1)"))
-        .where("explained >= 0.5")
+        .join(named, [*place, "slot"])
+        .groupBy(*STRETCH, "search")
+        .agg(F.expr(seen))
+        .selectExpr(*STRETCH, "search", "seen.place AS places", "seen.second AS seconds")
     )
 
 
-def _candidates(sightings: DataFrame, calls: DataFrame, band: tuple[int, int]) -> DataFrame:
-    """The trips that fit a stretch, by the strictest of ``_PLACES`` under which any do."""
-    found = []
-    for place in _PLACES:
-        named = calls.selectExpr("*", "explode(terms) AS term") if "term" in place else calls
-        found.append(materialize(_explaining_trips(sightings, named, place, band), "candidates"))
-        sightings = sightings.join(found[-1].select(*_STRETCH).distinct(), _STRETCH, "left_anti")
-    return reduce(DataFrame.unionByName, found)
-
-
-def _with_own_score(candidates: DataFrame, habits: _Habits) -> DataFrame:
-    """Score candidates by what their own stretch shows."""
-    surprise = f"(first_delay - ({habits.start_delay}))"
-    if_punctual = f"abs({surprise}) / {_PUNCTUAL_SCALE_SECONDS}"
-    hurried = f"started_at - worked_until < INTERVAL {_RESTED_SECONDS} SECONDS"
-    if_late = f"abs({surprise}) / {_LATE_SCALE_SECONDS} + if({hurried}, 0, {_PENALTY})"
-    doubts = """2 * (1 - explained)
-        + int((direction_id <> reported_direction) IS TRUE)
-        + int(array_contains(terms, reported_route) IS FALSE)
-        + 3 * int(runs_that_day IS NULL)
-        + CASE WHEN trip_id IN (trip_before, trip_after) THEN -1 WHEN taken THEN 1 ELSE 0 END"""
-    timing = f"if({surprise} < 0, {if_punctual}, least({if_punctual}, {if_late}))"
-    return candidates.selectExpr(
-        *_STRETCH,
+def _answers(
+    requests: DataFrame, timetable: DataFrame, place: list[str], band: tuple[int, int], delay: int
+) -> DataFrame:
+    """Run the searches. One with very many requests is shared out over several tasks."""
+    shares = requests.groupBy("search").agg(
+        F.expr(f"ceil(sum(size(seconds)) / {SIGHTINGS_PER_SEARCH}) AS shares")
+    )
+    stop = "stop, number" if "stop_sequence" in place else "stop"
+    trips = timetable.join(shares, "search").selectExpr(
+        "search",
         "trip_id",
-        "started_at",
-        "ended_at",
-        "worked_until",
-        "due_before",
-        "first_due",
-        "last_due",
-        f"-{timing} - {_PENALTY} * ({doubts}) AS score",
+        "taken_days",
+        f"zip_with(stop_id, stop_sequence, (stop, number) -> xxhash64({stop})) AS places",
+        "due AS dues",
+        "explode(sequence(0, shares - 1)) AS share",
+    )
+    share = F.pmod(F.xxhash64(*STRETCH), "shares")
+    dealt = requests.join(shares, "search").withColumn("share", share).drop("shares")
+    both = dealt.groupBy("search", "share").cogroup(trips.groupBy("search", "share"))
+    return both.applyInArrow(
+        lambda asking, offered: search_trips(asking, offered, band, delay), ddl(OPTIONS)
     )
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy(*_STRETCH, "ended_at").agg(
+def _options(
+    sightings: DataFrame,
+    stretches: DataFrame,
+    timetable: DataFrame,
+    service_days: DataFrame,
+    habits: _Habits,
+    band: tuple[int, int],
+) -> DataFrame:
+    """The trips that fit a stretch, by the strictest of ``_PLACES`` under which any do."""
+    doubts = """array(int((direction_id <> reported_direction) IS TRUE),
+                      int(array_contains(terms, reported_route) IS FALSE),
+                      3 * int(runs_that_day IS NULL)) AS doubts"""
+    shown = ["places", "seconds", "sightings", "adjoining", "hurried", "usual_due", "follows_match"]
+    running = service_days.withColumn("runs_that_day", F.lit(True))
+    lines = materialize(timetable.select("search", "line.*").distinct(), "search-lines")
+    directory, found = _directory(timetable, lines), []
+    for place in _PLACES:
+        requests = (
+            _requests(sightings, directory, place, band)
+            .join(stretches, STRETCH)
+            .join(lines, "search")
+            .transform(join_summary, running, ["service_id", "service_date"], "left")
+            .selectExpr("search", *STRETCH, "unix_date(service_date) AS day", *shown, doubts)
+        )
+        requests = materialize(requests, "search-requests")
+        answers = _answers(requests, timetable, place, band, habits.start_delay)
+        found.append(materialize(answers, "options"))
+        sightings = sightings.join(found[-1].select(*STRETCH).distinct(), STRETCH, "left_anti")
+    return reduce(DataFrame.unionByName, found).join(stretches, STRETCH)
+
+
+def _winners(options: DataFrame) -> DataFrame:
+    return options.groupBy(*STRETCH, "ended_at").agg(
         F.expr("min_by(struct(trip_id, last_due), (-score, trip_id)) AS best"),
-        F.expr("max(score) AS top_score"),
-        F.expr("try_divide(exp(max(score)), sum(exp(score))) AS confidence"),
+        F.expr("try_divide(exp(max(score)), sum(exp(score) * weight)) AS confidence"),
     )
 
 
-def _chained_winners(candidates: DataFrame, habits: _Habits) -> DataFrame:
+def _chained_winners(options: DataFrame, habits: _Habits) -> DataFrame:
     """Prefer trips that follow the vehicle's previous one after a usual layover.
 
     That tells a late vehicle from a punctual one on a later trip. The previous trip may itself
     be a match, so each pass carries the evidence one trip further, until no match changes.
     """
     if habits.layover is None:
-        return _winners(candidates)
-    on_duty = f"started_at - worked_until <= INTERVAL {_OFF_DUTY_SECONDS} SECONDS"
-    layover = "first_due - coalesce(due_before, matched_due)"
-    oddness = f"coalesce(abs({layover} - ({habits.layover})) / {_PUNCTUAL_SCALE_SECONDS}, 0)"
-    score = F.expr(f"score - if({on_duty}, least({oddness}, {_PENALTY}), 0)")
-
-    def following(winners: DataFrame, rows: DataFrame) -> DataFrame:
-        ends = winners.selectExpr(
-            "vehicle_id", "ended_at AS worked_until", "best.last_due AS matched_due"
+        return _winners(options)
+    waiting = (
+        options.where("follows_match")
+        .groupBy(*STRETCH, "ended_at", "worked_until", "first_due")
+        .agg(
+            F.expr("min_by(trip_id, (-score, trip_id)) AS trip_id"),
+            F.expr("min_by(last_due, (-score, trip_id)) AS last_due"),
+            F.expr("max(score) AS score"),
+            F.expr("try_divide(sum(exp(score) * weight), exp(max(score))) AS weight"),
         )
-        chained = rows.join(ends, ["vehicle_id", "worked_until"], "left")
-        return _winners(chained.withColumn("score", score))
-
-    winners, changes = materialize(_winners(candidates), "winners"), 1
-    # Of the many candidates at a busy stop, only those within one penalty of the best can win.
-    rated = candidates.join(winners.select(*_STRETCH, "top_score"), _STRETCH)
-    contenders = materialize(rated.where(f"score >= top_score - {_PENALTY}"), "contenders")
+    )
+    waiting = materialize(waiting, "waiting-options")
+    oddness = f"abs(first_due - matched_due - ({habits.layover})) / {PUNCTUAL_SCALE_SECONDS}"
+    score = F.expr(f"score - least({oddness}, {PENALTY})")
+    winners = _winners(options).withColumn("changed", F.lit(True))
+    winners, changes = materialize_counting(winners, "changed", "winners")
     while changes:
-        former = winners.selectExpr(*_STRETCH, "best AS former")
-        compared = following(winners, contenders).join(former, _STRETCH)
-        winners, changes = materialize_counting(compared, "best <> former", "winners")
-    return following(winners, candidates)
+        ends = winners.where("changed").selectExpr(
+            "vehicle_id", "ended_at AS worked_until", "best.last_due AS matched_due"
+        )
+        chained = waiting.join(ends, ["vehicle_id", "worked_until"]).withColumn("score", score)
+        revised = _winners(chained).selectExpr(*STRETCH, "struct(best, confidence) AS revised")
+        compared = winners.join(revised, STRETCH, "left").selectExpr(
+            *STRETCH,
+            "ended_at",
+            "(revised.best <> best) IS TRUE AS changed",
+            "if(revised IS NULL, best, revised.best) AS best",
+            "if(revised IS NULL, confidence, revised.confidence) AS confidence",
+        )
+        winners, changes = materialize_counting(compared, "changed", "winners")
+    return winners
 
 
 def _own_trips(trips: DataFrame, routes: DataFrame, agency: str) -> DataFrame:
@@ -288,28 +392,23 @@ def match_runs_to_trips(
     """
     listed = materialize(_own_trips(trips, routes, agency), "own-trips")
     calls = timed_calls(stop_times.where(F.col("trip_id").startswith(f"{agency}:")))
-    calls = materialize(calls.join(listed.select("trip_id", "terms"), "trip_id"), "timed-calls")
+    calls = materialize(calls.select("trip_id", "stop_sequence", "stop_id", "due"), "timed-calls")
     # Of a stretch on a known trip, only the first report is needed.
     reports = _stretched_reports(positions, listed, agency).where("known_trip IS NULL OR opens")
     reports = materialize(_with_due(reports, calls, "last_work.", "due_before"), "stretches")
     known, unknown = reports.where("known_trip IS NOT NULL"), reports.where("known_trip IS NULL")
     habits = _learn_habits(known, calls)
-    taken = known.selectExpr("known_trip AS trip_id", "service_date", "true AS taken").distinct()
 
-    stretches = _describe_stretches(unknown)
+    stretches = materialize(_describe_stretches(unknown), "stretch-summaries")
     unsettled = stretches.where("settled_by IS NULL")
-    sightings = _sightings(unknown.join(unsettled, _STRETCH, "left_semi"), stops)
-    running = service_days.withColumn("runs_that_day", F.lit(True))
-    candidates = (
-        _candidates(materialize(sightings, "sightings"), calls, delay_band)
-        .join(unsettled, _STRETCH)
-        .join(listed, "trip_id")
-        .join(taken, ["trip_id", "service_date"], "left")
-        .transform(join_summary, running, ["service_id", "service_date"], "left")
-    )
-    winners = _chained_winners(materialize(_with_own_score(candidates, habits), "scores"), habits)
+    sightings = _sightings(unknown.join(unsettled, STRETCH, "left_semi"), stops)
+    sightings = materialize(sightings, "sightings")
+    circumstances = _circumstances(unsettled, sightings, habits)
+    timetable = _timetable(calls, listed, known)
+    options = _options(sightings, circumstances, timetable, service_days, habits, delay_band)
+    winners = _chained_winners(options, habits)
     return (
-        stretches.join(winners.drop("ended_at"), _STRETCH, "left")
+        stretches.join(winners.drop("ended_at"), STRETCH, "left")
         .withColumn("trip_id", F.expr("if(settled_by = 'continuity', trip_before, best.trip_id)"))
         .join(listed, "trip_id", "left")
         .selectExpr(

@@ -21,10 +21,14 @@ FRAMES_SHOWN = 2
 LONGEST_STEP_SECONDS = 300
 
 
-def one_per_instant(positions: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` from the row with the greatest id of each vehicle and timestamp."""
+def one_per_instant(positions: DataFrame, *columns: str, day: str | None = None) -> DataFrame:
+    """``columns`` from the row with the greatest id of each vehicle and timestamp.
+
+    Positions that are partitioned by vehicle and a column ``day`` are not shuffled again.
+    """
     newest = (F.expr(f"max_by({name}, id) AS {name}") for name in columns)
-    return positions.groupBy("timestamp", "vehicle_id").agg(*newest)
+    instant = ["vehicle_id", day, "timestamp"] if day else ["timestamp", "vehicle_id"]
+    return positions.groupBy(*instant).agg(*newest)
 
 
 def _stretches_by_day(positions: DataFrame) -> DataFrame:
