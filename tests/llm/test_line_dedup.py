@@ -78,6 +78,17 @@ def test_short_lines_at_the_threshold_are_found_as_often_as_long_ones(spark):
     assert "Back to top" in found
 
 
+def test_low_values_settle_most_signatures_and_the_rest_are_completed(spark):
+    texts = [prose(seed, 5 + seed % 60) for seed in range(300)] + ["x", "=" * 900, "ab " * 400]
+    lines, similarity = line_dedup._lines(documents(spark, texts)), LineSimilarity()
+    quick, full = (line_dedup._signatures(lines, similarity, low) for low in (True, False))
+    assert 2 <= quick.where("array_contains(signature, -1)").count() <= 30
+    expected = records(line_dedup._banded(full, similarity))
+    assert len(expected) == similarity.bands * len(texts)
+    assert_same_rows(line_dedup._buckets(lines, similarity), expected)
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_odd_rows_have_a_defined_text(spark):
     long = prose(1, 40_000)
     cases = [

@@ -19,14 +19,25 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.llm.frames import WORD, packed, shuffles_released, sifted, unpacked
+from tramlake.llm.frames import (
+    WORD,
+    packed,
+    shuffles_released,
+    sifted,
+    unchecked_arithmetic,
+    unpacked,
+)
 from tramlake.llm.union_find import find, unite
 from tramlake.runtime import materialize, materialize_counting
 
 _TURN_GROWTH = 256
 _SKETCH_WORDS = 24
 _ROUNDING = 1e-9
+_SHARE_ROUNDING = 1e-15
 _DRAW_MASK = (1 << 31) - 1
+# A row's minimum is first sought among about this many low values, and this share of the others.
+_LOW_VALUES = 8
+_LOW_SHARE = 1 / 64
 
 
 @dataclass(frozen=True)
@@ -89,24 +100,53 @@ def _permuted(draw: str, number: int) -> str:
     return f"({draw} * {factor}L) & {_DRAW_MASK}L"
 
 
-def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One row per distinct line and band. Bands are independent however few the shingles are."""
+def _signatures(lines: DataFrame, similarity: LineSimilarity, low_only: bool) -> DataFrame:
+    """Each distinct line's MinHash ``signature``, with independent rows however short it is.
+
+    With ``low_only``, values too high to be a likely minimum skip the aggregate, which saves most
+    of its work. A row is then either its true minimum, or -1 if no value was low enough.
+    """
+    values = [_permuted("draw", number) for number in range(similarity.bands * similarity.rows)]
+    least = "coalesce(min({0}) FILTER (WHERE ({0}) < low), -1)" if low_only else "min({0})"
+    shingles = f"greatest(length(encoded) / 2 - {similarity.shingle_length - 1}, 1)"
+    low = f"bigint({_DRAW_MASK} * ({_LOW_VALUES} / {shingles} + {_LOW_SHARE}D))"
+    draw = f"{similarity.shingle('encoded', 'start')} & {_DRAW_MASK}L AS draw"
+    with unchecked_arithmetic(lines.sparkSession):
+        return (
+            lines.selectExpr("line_id", "encode(line, 'UTF-16BE') AS encoded")
+            .selectExpr("*", f"coalesce({low}, 0) AS low")
+            .selectExpr("*", f"explode({similarity.shingle_starts('encoded')}) AS start")
+            .selectExpr("line_id", "low", draw)
+            .groupBy("line_id")
+            .agg(F.expr(f"array({', '.join(map(least.format, values))}) AS signature"))
+        )
+
+
+def _banded(signatures: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """One row per line and band; a single one without a ``bucket`` if the signature has gaps."""
     size, rows = similarity.bands * similarity.rows, similarity.rows
-    least = (f"min({_permuted('draw', number)})" for number in range(size))
-    return (
-        lines.selectExpr("line_id", "encode(line, 'UTF-16BE') AS encoded")
-        .selectExpr("*", f"explode({similarity.shingle_starts('encoded')}) AS start")
-        .selectExpr("line_id", f"{similarity.shingle('encoded', 'start')} & {_DRAW_MASK}L AS draw")
-        .groupBy("line_id")
-        .agg(F.expr(f"array({', '.join(least)}) AS signature"))
-        .selectExpr("*", f"explode(sequence(1, {size}, {rows})) AS start")
-        .selectExpr("line_id", f"xxhash64(start, slice(signature, start, {rows})) AS bucket")
-    )
+    starts = f"if(array_contains(signature, -1), NULL, sequence(1, {size}, {rows}))"
+    bucket = f"if(start IS NULL, NULL, xxhash64(start, slice(signature, start, {rows})))"
+    bands = signatures.selectExpr("*", f"explode_outer({starts}) AS start")
+    return bands.selectExpr("line_id", f"{bucket} AS bucket")
+
+
+def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """One row per distinct line and band. Lines that low values leave open get a full pass."""
+    buckets = _banded(_signatures(lines, similarity, low_only=True), similarity)
+    buckets = materialize(buckets, "line-buckets")
+    pending = buckets.where("bucket IS NULL").select("line_id")
+    pending, gaps = materialize_counting(pending, "true", "pending-lines")
+    if not gaps:
+        return buckets
+    rest = sifted(lines, pending, "line_id").where("passes").join(pending, "line_id", "semi")
+    completed = _banded(_signatures(rest, similarity, low_only=False), similarity)
+    return buckets.where("bucket IS NOT NULL").union(materialize(completed, "line-buckets"))
 
 
 def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The lines of the buckets that hold several, with the bucket's ``size``."""
-    buckets = materialize(_buckets(lines, similarity), "line-buckets")
+    buckets = _buckets(lines, similarity)
     sizes = buckets.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
     sizes = materialize(sizes, "bucket-sizes")
     members = sifted(buckets, sizes, "bucket").where("passes").drop("passes").join(sizes, "bucket")
@@ -128,13 +168,15 @@ def _candidates(places: DataFrame, wanted: DataFrame, similarity: LineSimilarity
         .join(wanted, "line_id")
     )
     texts = materialize(texts, "candidate-texts")
-    shingles = f"explode(array_distinct({similarity.shingles('line')})) AS shingle"
+    # Spark cannot compile a step that holds a lambda, so the hashing is kept apart from the rest.
+    hashed = texts.selectExpr("line_id", f"{similarity.shingles('line')} AS hashes")
+    shingles = hashed.selectExpr("line_id", "explode(array_distinct(hashes)) AS shingle")
     words = (
         f"coalesce(bit_xor(shiftleft(1L, draw)) FILTER (WHERE bin = {number}), 0)"
         for number in range(_SKETCH_WORDS)
     )
     sketches = (
-        _binned(texts.selectExpr("line_id", shingles), _SKETCH_WORDS)
+        _binned(shingles, _SKETCH_WORDS)
         .groupBy("line_id")
         .agg(F.expr("count(*) AS shingles"), F.expr(f"array({', '.join(words)}) AS sketch"))
     )
@@ -169,8 +211,9 @@ def _may_be_similar(threshold: float) -> Column:
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The distinct ``pairs`` of line ids whose Jaccard similarity reaches the threshold."""
     shared = f"size(array_intersect({', '.join(map(similarity.shingles, ['a.line', 'b.line']))}))"
-    jaccard = "shared / (a.shingles + b.shingles - shared)"
-    similar = F.expr(f"exists(array({shared}), shared -> {jaccard} >= {similarity.threshold}D)")
+    # Solving shared / (a + b - shared) >= threshold for shared names the intersection only once.
+    least_share = similarity.threshold / (1 + similarity.threshold) - _SHARE_ROUNDING
+    similar = F.expr(shared) >= F.expr("a.shingles + b.shingles") * least_share
     return (
         pairs.toDF("x", "y")
         .selectExpr("least(x, y) AS one", "greatest(x, y) AS other")
