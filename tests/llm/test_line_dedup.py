@@ -1,11 +1,14 @@
 """One line of each component stays, as comparing all pairs of lines would have it."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 from statistics import median
 from string import ascii_letters
 
+from xxhash import xxh64_intdigest
+
 from tests.builders import frame
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import documents, keeps_clashing_columns, least_connected, prose, table
@@ -38,6 +41,13 @@ def brute_force(texts):
     return [(n, "\n".join(lines[at] for at in kept if at[0] == n)) for n in range(len(texts))]
 
 
+def plain_bands(line):
+    draws = [xxh64_intdigest(shingle.encode("utf-16-be"), 42) for shingle in shingles(line)]
+    factors = (int.from_bytes(sha256(str(row).encode()).digest()) % 2**31 | 1 for row in range(60))
+    minima = [min(draw * factor % 2**31 for draw in draws) for factor in factors]
+    return [(start, *minima[start : start + 5]) for start in range(0, 60, 5)]
+
+
 def test_families_and_chains_lose_no_link_even_in_crowded_buckets(spark, monkeypatch):
     dice, lines = random.Random(1), []
     for family in range(6):
@@ -89,6 +99,27 @@ def test_low_values_settle_most_signatures_and_the_rest_are_completed(spark):
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
+def test_buckets_equal_plain_minhash_and_are_stored_once_a_line(spark, rows_stored):
+    letters = "".join(random.Random(5).choices(ascii_letters + "éß", k=140))
+    texts = [letters[:length] for length in range(1, 141)] + ["=" * 900, "=" * 901]
+    lines = line_dedup._lines(documents(spark, texts))
+    found, expected = defaultdict(set), defaultdict(set)
+    for row in records(line_dedup._buckets(lines, LineSimilarity()).join(lines, "line_id")):
+        found[row["bucket"]].add(row["line"])
+    for text in texts:
+        for band in plain_bands(text):
+            expected[band].add(text)
+    assert Counter(map(frozenset, found.values())) == Counter(map(frozenset, expected.values()))
+    assert rows_stored() < 2 * len(texts)
+
+
+def test_only_the_blanks_around_a_line_are_trimmed(spark):
+    blanks = ["", " ", "\t", "\r", " \t ", "\r "]
+    texts = [a + core + b for a in blanks for core in ("", "x y", "x\t\ry") for b in blanks]
+    expected = [(number, text.strip()) for number, text in enumerate(texts) if text.strip()]
+    assert_same_rows(line_dedup._lines(documents(spark, texts)).select("doc_id", "line"), expected)
+
+
 def test_odd_rows_have_a_defined_text(spark):
     long = prose(1, 40_000)
     cases = [

@@ -91,5 +91,5 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def unchecked_arithmetic(spark: SparkSession) -> AbstractContextManager[None]:
-    """Build expressions that cannot overflow without Spark's costly checks for that."""
+    """Build expressions whose integers wrap around, without Spark's costly overflow checks."""
     return _setting(spark, "spark.sql.ansi.enabled", "false")

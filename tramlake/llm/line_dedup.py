@@ -14,7 +14,9 @@ Lines and shingles are identified by 64-bit hashes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +32,19 @@ from tramlake.llm.frames import (
 from tramlake.llm.union_find import find, unite
 from tramlake.runtime import materialize, materialize_counting
 
+_BLANKS = " \t\r"
 _TURN_GROWTH = 256
 _SKETCH_WORDS = 24
+_FOLDED_WORDS = 4
 _ROUNDING = 1e-9
 _SHARE_ROUNDING = 1e-15
 _DRAW_MASK = (1 << 31) - 1
 # A row's minimum is first sought among about this many low values, and this share of the others.
 _LOW_VALUES = 8
 _LOW_SHARE = 1 / 64
+# Updating an aggregate costs far more than permuting a draw, so draws reach it in blocks.
+# Much larger blocks make Spark generate a method too long for the JVM to compile.
+_BLOCK = [f"draw_{place}" for place in range(24)]
 
 
 @dataclass(frozen=True)
@@ -74,8 +81,13 @@ def _document_key() -> list[Column]:
 def _lines(documents: DataFrame) -> DataFrame:
     numbered = F.posexplode(F.split("text", "\n")).alias("position", "line")
     # Trimming a set of characters walks the whole line, which trimming spaces alone does not.
-    has_other_blanks = F.col("line").contains("\t") | F.col("line").contains("\r")
-    trimmed = F.when(has_other_blanks, F.btrim("line", F.lit(" \t\r"))).otherwise(F.trim("line"))
+    line = F.col("line")
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    trimmed = (
+        F.when(~is_padded, line)
+        .when(line.contains("\t") | line.contains("\r"), F.btrim(line, F.lit(_BLANKS)))
+        .otherwise(F.trim(line))
+    )
     return (
         documents.select(*_document_key(), "text")
         .select("doc_id", "edition", numbered)
@@ -94,54 +106,76 @@ def _binned(shingles: DataFrame, bins: int) -> DataFrame:
     )
 
 
+def _signed(value: str) -> str:
+    """SQL that lays 31-bit values, in order, over the even numbers in the range of an int."""
+    return f"({value}) * 2 - {_DRAW_MASK + 1}"
+
+
 def _permuted(draw: str, number: int) -> str:
-    """SQL for a permutation of the 31-bit draws: an odd multiple, which cannot overflow a long."""
+    """SQL for a permutation of the signed draws: an odd multiple, which has to wrap around."""
     factor = int.from_bytes(sha256(str(number).encode()).digest()) & _DRAW_MASK | 1
-    return f"({draw} * {factor}L) & {_DRAW_MASK}L"
+    return f"{draw} * {factor}"
+
+
+def _draw_blocks(lines: DataFrame, similarity: LineSimilarity, share: float) -> DataFrame:
+    """The draws of all shingles, several to a row. A line's last shingle fills up its last row.
+
+    About ``share`` of a line's values, and a few more, lie below its ``bound``.
+    """
+    last = f"greatest(length(encoded) - {2 * similarity.shingle_length - 1}, 1) AS last"
+    bound = f"bigint({_DRAW_MASK + 1} * ({2 * _LOW_VALUES} / (last + 1) + {share}D))"
+    starts = (f"least(start + {2 * place}, last)" for place in range(len(_BLOCK)))
+    draws = (_signed(f"{similarity.shingle('encoded', at)} & {_DRAW_MASK}L") for at in starts)
+    return (
+        lines.selectExpr("line_id", "encode(line, 'UTF-16BE') AS encoded")
+        .selectExpr("*", last)
+        .selectExpr("*", f"int(least({_signed(bound)}, {_DRAW_MASK})) AS bound")
+        .selectExpr("*", f"explode(sequence(1, last, {2 * len(_BLOCK)})) AS start")
+        .selectExpr("line_id", "bound", *map("int({}) AS {}".format, draws, _BLOCK))
+    )
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity, low_only: bool) -> DataFrame:
-    """Each distinct line's MinHash ``signature``, with independent rows however short it is.
+    """Each distinct line's MinHash ``signature``, as one hash for every band of its rows.
 
-    With ``low_only``, values too high to be a likely minimum skip the aggregate, which saves most
-    of its work. A row is then either its true minimum, or -1 if no value was low enough.
+    With ``low_only``, the search starts from a bound that few values undercut, which saves most
+    of its work. A signature is then either the true one, or -1 alone if a row had no such value.
     """
-    values = [_permuted("draw", number) for number in range(similarity.bands * similarity.rows)]
-    least = "coalesce(min({0}) FILTER (WHERE ({0}) < low), -1)" if low_only else "min({0})"
-    shingles = f"greatest(length(encoded) / 2 - {similarity.shingle_length - 1}, 1)"
-    low = f"bigint({_DRAW_MASK} * ({_LOW_VALUES} / {shingles} + {_LOW_SHARE}D))"
-    draw = f"{similarity.shingle('encoded', 'start')} & {_DRAW_MASK}L AS draw"
+    rows = [f"row_{number}" for number in range(similarity.bands * similarity.rows)]
+    values = (", ".join(_permuted(draw, number) for draw in _BLOCK) for number in range(len(rows)))
+    minima = (f"min(least(bound, {own})) AS {row}" for own, row in zip(values, rows))
+    bands = ", ".join(
+        f"xxhash64({start + 1}, {', '.join(rows[start : start + similarity.rows])})"
+        for start in range(0, len(rows), similarity.rows)
+    )
+    signature = f"if(bound IN ({', '.join(rows)}), array(-1L), array({bands})) AS signature"
     with unchecked_arithmetic(lines.sparkSession):
         return (
-            lines.selectExpr("line_id", "encode(line, 'UTF-16BE') AS encoded")
-            .selectExpr("*", f"coalesce({low}, 0) AS low")
-            .selectExpr("*", f"explode({similarity.shingle_starts('encoded')}) AS start")
-            .selectExpr("line_id", "low", draw)
-            .groupBy("line_id")
-            .agg(F.expr(f"array({', '.join(map(least.format, values))}) AS signature"))
+            _draw_blocks(lines, similarity, _LOW_SHARE if low_only else 1.0)
+            .groupBy("line_id", "bound")
+            .agg(*map(F.expr, minima))
+            .selectExpr("line_id", signature)
         )
 
 
 def _banded(signatures: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """One row per line and band; a single one without a ``bucket`` if the signature has gaps."""
-    size, rows = similarity.bands * similarity.rows, similarity.rows
-    starts = f"if(array_contains(signature, -1), NULL, sequence(1, {size}, {rows}))"
-    bucket = f"if(start IS NULL, NULL, xxhash64(start, slice(signature, start, {rows})))"
-    bands = signatures.selectExpr("*", f"explode_outer({starts}) AS start")
-    return bands.selectExpr("line_id", f"{bucket} AS bucket")
+    is_whole = f"size(signature) = {similarity.bands} AND signature <> array(-1L)"
+    buckets = f"explode_outer(if({is_whole}, signature, NULL)) AS bucket"
+    return signatures.selectExpr("line_id", buckets)
 
 
 def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """One row per distinct line and band. Lines that low values leave open get a full pass."""
-    buckets = _banded(_signatures(lines, similarity, low_only=True), similarity)
-    buckets = materialize(buckets, "line-buckets")
-    pending = buckets.where("bucket IS NULL").select("line_id")
+    quick = materialize(_signatures(lines, similarity, low_only=True), "line-signatures")
+    buckets = _banded(quick, similarity)
+    pending = quick.where("signature = array(-1L)").select("line_id")
     pending, gaps = materialize_counting(pending, "true", "pending-lines")
     if not gaps:
         return buckets
     rest = sifted(lines, pending, "line_id").where("passes").join(pending, "line_id", "semi")
-    completed = _banded(_signatures(rest, similarity, low_only=False), similarity)
-    return buckets.where("bucket IS NOT NULL").union(materialize(completed, "line-buckets"))
+    completed = materialize(_signatures(rest, similarity, low_only=False), "line-signatures")
+    return buckets.where("bucket IS NOT NULL").union(_banded(completed, similarity))
 
 
 def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -195,14 +229,22 @@ def _with_turns(members: DataFrame, candidates: DataFrame) -> DataFrame:
     return materialize(turns, "bucket-turns")
 
 
-def _may_be_similar(threshold: float) -> Column:
+def _with_folds(sketched: DataFrame) -> DataFrame:
+    """Fold each sketch into a few columns: a coarser sketch that is quicker to compare."""
+    words = [f"get(sketch, {word})" for word in range(_SKETCH_WORDS)]
+    folds = (f"{' ^ '.join(words[n::_FOLDED_WORDS])} AS fold_{n}" for n in range(_FOLDED_WORDS))
+    return sketched.selectExpr("*", *folds)
+
+
+def _may_be_similar(threshold: float, folded: bool = False) -> Column:
     """A test of lines ``a`` and ``b`` that no similar pair fails.
 
     Each distinct shingle flips one bit of a sketch. Shared shingles cancel, so every bit in which
     two sketches differ stands for a shingle that only one of the lines has.
     """
+    word, words = ("{}.fold_{}", _FOLDED_WORDS) if folded else ("get({}.sketch, {})", _SKETCH_WORDS)
     differing = " + ".join(
-        f"bit_count(get(a.sketch, {word}) ^ get(b.sketch, {word}))" for word in range(_SKETCH_WORDS)
+        f"bit_count({word.format('a', n)} ^ {word.format('b', n)})" for n in range(words)
     )
     allowed = (1 - threshold) / (1 + threshold) + _ROUNDING
     return F.expr(differing) <= F.expr("a.shingles + b.shingles") * allowed
@@ -227,12 +269,15 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarit
 
 def _open_pairs(followers: DataFrame, turns: range, threshold: float) -> DataFrame:
     """Pair the unled lines whose turn it is with the lines of other sets that they have not met."""
+    followers = _with_folds(followers)
     callers = followers.where(f"NOT is_led AND turn >= {turns.start} AND turn < {turns.stop}")
     unmet = F.expr(
         "a.bucket = b.bucket AND a.component <> b.component AND "
         "(b.is_led OR b.turn > a.turn OR b.turn = a.turn AND b.line_id > a.line_id)"
     )
-    paired = callers.alias("a").join(followers.alias("b"), unmet & _may_be_similar(threshold))
+    close = _may_be_similar(threshold, folded=True) & _may_be_similar(threshold)
+    with unchecked_arithmetic(followers.sparkSession):
+        paired = callers.alias("a").join(followers.alias("b"), unmet & close)
     return paired.select("a.line_id", "b.line_id")
 
 
