@@ -113,6 +113,19 @@ def test_buckets_equal_plain_minhash_and_are_stored_once_a_line(spark, rows_stor
     assert rows_stored() < 2 * len(texts)
 
 
+def test_places_of_lone_lines_are_not_stored_and_every_repeat_is_removed(spark, rows_stored):
+    dice = random.Random(6)
+    lone = ["".join(dice.choices(ascii_letters, k=50)) for _ in range(3000)]
+    texts = ["\n".join(lone[start : start + 10]) for start in range(0, len(lone), 10)]
+    # So few distinct shingles leave a signature open until the second pass.
+    rule, refrain = "=" * 900, "tra la la, " * 80
+    texts += [f"{rule}\n{refrain}", f"{lone[0]}\n{rule}", f"{refrain * 2}\n{lone[11]}."]
+    removed = repeated_lines(documents(spark, texts), LineSimilarity(bands=7, rows=3))
+    expected = [(301, 0, 0, 0), (301, 1, 300, 0), (302, 0, 300, 1), (302, 1, 1, 1)]
+    assert_same_rows(removed.drop("edition"), expected)
+    assert rows_stored() < 1.2 * len(lone)
+
+
 def test_only_the_blanks_around_a_line_are_trimmed(spark):
     blanks = ["", " ", "\t", "\r", " \t ", "\r "]
     texts = [a + core + b for a in blanks for core in ("", "x y", "x\t\ry") for b in blanks]

@@ -63,16 +63,27 @@ def sieve_of(hashes: DataFrame, key: str, words: int) -> DataFrame:
     return hashes.groupBy(_sieve_word(key, words).alias("word")).agg(bits)
 
 
+def _probe(wanted: DataFrame, key: str) -> tuple[DataFrame, Column, Column]:
+    """A sieve to broadcast, and the tests for a row's word in it and for its bit in that word."""
+    words = sieve_size(wanted.count())
+    same_word = _sieve_word(key, words) == F.col("word")
+    has_bit = F.expr(f"getbit(bits, int({key} & 63)) <=> 1")
+    return F.broadcast(sieve_of(wanted, key, words)), same_word, has_bit
+
+
 def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Without a shuffle, add ``passes``: true where hash ``key`` is wanted, and for a few others.
 
     Only the sieve is broadcast. Once it is full it lets more rows through, and never fewer.
     """
-    words = sieve_size(wanted.count())
-    passes = F.expr(f"getbit(bits, int({key} & 63)) <=> 1 AS passes")
-    sieve = F.broadcast(sieve_of(wanted, key, words))
-    same_word = _sieve_word(key, words) == F.col("word")
-    return rows.join(sieve, same_word, "left").select(*rows.columns, passes)
+    sieve, same_word, has_bit = _probe(wanted, key)
+    return rows.join(sieve, same_word, "left").select(*rows.columns, has_bit.alias("passes"))
+
+
+def passing(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`sifted` lets pass. Spark drops the others as soon as it has ``key``."""
+    sieve, same_word, has_bit = _probe(wanted, key)
+    return rows.join(sieve, same_word & has_bit, "semi")
 
 
 @contextmanager

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tramlake.llm.frames import (
     WORD,
     packed,
+    passing,
     shuffles_released,
     sifted,
     unchecked_arithmetic,
@@ -42,9 +43,11 @@ _DRAW_MASK = (1 << 31) - 1
 # A row's minimum is first sought among about this many low values, and this share of the others.
 _LOW_VALUES = 8
 _LOW_SHARE = 1 / 64
-# Updating an aggregate costs far more than permuting a draw, so draws reach it in blocks.
-# Much larger blocks make Spark generate a method too long for the JVM to compile.
-_BLOCK = [f"draw_{place}" for place in range(24)]
+# Updating an aggregate costs far more than permuting a draw, so draws reach it in blocks. A block
+# meets the permutations in sweeps of a few factors, which keeps the busiest code short.
+# Much larger blocks or sweeps make Spark generate a method too long for the JVM to compile.
+_BLOCK = [f"draw_{place}" for place in range(36)]
+_SWEEP = [f"factor_{place}" for place in range(5)]
 
 
 @dataclass(frozen=True)
@@ -111,10 +114,9 @@ def _signed(value: str) -> str:
     return f"({value}) * 2 - {_DRAW_MASK + 1}"
 
 
-def _permuted(draw: str, number: int) -> str:
-    """SQL for a permutation of the signed draws: an odd multiple, which has to wrap around."""
-    factor = int.from_bytes(sha256(str(number).encode()).digest()) & _DRAW_MASK | 1
-    return f"{draw} * {factor}"
+def _factor(row: int) -> int:
+    """The odd number whose multiples, which have to wrap around, permute the signed draws."""
+    return int.from_bytes(sha256(str(row).encode()).digest()) & _DRAW_MASK | 1
 
 
 def _draw_blocks(lines: DataFrame, similarity: LineSimilarity, share: float) -> DataFrame:
@@ -127,70 +129,103 @@ def _draw_blocks(lines: DataFrame, similarity: LineSimilarity, share: float) ->
     starts = (f"least(start + {2 * place}, last)" for place in range(len(_BLOCK)))
     draws = (_signed(f"{similarity.shingle('encoded', at)} & {_DRAW_MASK}L") for at in starts)
     return (
-        lines.selectExpr("line_id", "encode(line, 'UTF-16BE') AS encoded")
+        lines.selectExpr("line_id", "edition", "encode(line, 'UTF-16BE') AS encoded")
         .selectExpr("*", last)
         .selectExpr("*", f"int(least({_signed(bound)}, {_DRAW_MASK})) AS bound")
         .selectExpr("*", f"explode(sequence(1, last, {2 * len(_BLOCK)})) AS start")
-        .selectExpr("line_id", "bound", *map("int({}) AS {}".format, draws, _BLOCK))
+        .selectExpr("*", *map("int({}) AS {}".format, draws, _BLOCK))
     )
 
 
+def _swept(blocks: DataFrame, rows: int) -> DataFrame:
+    """One row per block and ``sweep``, with the block's least value under each of its factors."""
+    sweeps = ", ".join(
+        f"struct({sweep}, {', '.join(str(_factor(first + n)) for n in range(len(_SWEEP)))})"
+        for sweep, first in enumerate(range(0, rows, len(_SWEEP)))
+    )
+    minima = (
+        f"least(bound, {', '.join(f'{draw} * {factor}' for draw in _BLOCK)}) AS least_{place}"
+        for place, factor in enumerate(_SWEEP)
+    )
+    factors = f"inline(array({sweeps})) AS (sweep, {', '.join(_SWEEP)})"
+    return blocks.selectExpr("*", factors).selectExpr("*", *minima)
+
+
 def _signatures(lines: DataFrame, similarity: LineSimilarity, low_only: bool) -> DataFrame:
     """Each distinct line's MinHash ``signature``, as one hash for every band of its rows.
 
+    Beside it stand the number of the line's ``copies`` and an ``edition`` that holds one.
+
     With ``low_only``, the search starts from a bound that few values undercut, which saves most
-    of its work. A signature is then either the true one, or -1 alone if a row had no such value.
+    of its work. A signature is then either the true one, or -1 alone if a row had no such value;
+    ``has_gaps`` tells which.
     """
     rows = [f"row_{number}" for number in range(similarity.bands * similarity.rows)]
-    values = (", ".join(_permuted(draw, number) for draw in _BLOCK) for number in range(len(rows)))
-    minima = (f"min(least(bound, {own})) AS {row}" for own, row in zip(values, rows))
+    minima = (
+        f"min(least_{number % len(_SWEEP)}) FILTER (WHERE sweep = {number // len(_SWEEP)}) AS {row}"
+        for number, row in enumerate(rows)
+    )
+    once_a_copy = "FILTER (WHERE sweep = 0 AND start = 1)"
+    origin = [f"count(*) {once_a_copy} AS copies", f"min(edition) {once_a_copy} AS edition"]
     bands = ", ".join(
         f"xxhash64({start + 1}, {', '.join(rows[start : start + similarity.rows])})"
         for start in range(0, len(rows), similarity.rows)
     )
-    signature = f"if(bound IN ({', '.join(rows)}), array(-1L), array({bands})) AS signature"
+    signature = f"if(has_gaps, array(-1L), array({bands})) AS signature"
     with unchecked_arithmetic(lines.sparkSession):
         return (
-            _draw_blocks(lines, similarity, _LOW_SHARE if low_only else 1.0)
+            _swept(_draw_blocks(lines, similarity, _LOW_SHARE if low_only else 1.0), len(rows))
             .groupBy("line_id", "bound")
-            .agg(*map(F.expr, minima))
-            .selectExpr("line_id", signature)
+            .agg(*map(F.expr, [*origin, *minima]))
+            .selectExpr("*", f"bound IN ({', '.join(rows)}) AS has_gaps")
+            .selectExpr("line_id", "copies", "edition", "has_gaps", signature)
         )
 
 
 def _banded(signatures: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """One row per line and band; a single one without a ``bucket`` if the signature has gaps."""
-    is_whole = f"size(signature) = {similarity.bands} AND signature <> array(-1L)"
+    is_whole = f"size(signature) = {similarity.bands} AND NOT has_gaps"
     buckets = f"explode_outer(if({is_whole}, signature, NULL)) AS bucket"
-    return signatures.selectExpr("line_id", buckets)
+    return signatures.selectExpr("line_id", "copies", buckets)
+
 
+def _buckets(
+    lines: DataFrame, similarity: LineSimilarity, documents: DataFrame | None = None
+) -> DataFrame:
+    """One row per distinct line and band. Lines that low values leave open get a full pass.
 
-def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One row per distinct line and band. Lines that low values leave open get a full pass."""
-    quick = materialize(_signatures(lines, similarity, low_only=True), "line-signatures")
+    Given the lines' ``documents``, that pass splits little more than one for each open line.
+    """
+    quick = _signatures(lines, similarity, low_only=True)
+    quick, gaps = materialize_counting(quick, "has_gaps", "line-signatures")
     buckets = _banded(quick, similarity)
-    pending = quick.where("signature = array(-1L)").select("line_id")
-    pending, gaps = materialize_counting(pending, "true", "pending-lines")
     if not gaps:
         return buckets
-    rest = sifted(lines, pending, "line_id").where("passes").join(pending, "line_id", "semi")
-    completed = materialize(_signatures(rest, similarity, low_only=False), "line-signatures")
+    pending = quick.where("has_gaps").select("line_id", "copies", "edition")
+    pending = materialize(pending.hint("rebalance"), "pending-lines")
+    if documents is not None:
+        editions = documents.select(*_document_key(), "text")
+        lines = _lines(passing(editions, pending, "edition"))
+    rest = passing(lines, pending, "line_id").join(pending, "line_id", "semi").hint("rebalance")
+    completed = _signatures(rest, similarity, low_only=False).drop("copies", "edition")
+    completed = materialize(completed.join(pending, "line_id"), "line-signatures")
     return buckets.where("bucket IS NOT NULL").union(_banded(completed, similarity))
 
 
-def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _shared_buckets(buckets: DataFrame) -> DataFrame:
     """The lines of the buckets that hold several, with the bucket's ``size``."""
-    buckets = _buckets(lines, similarity)
     sizes = buckets.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
     sizes = materialize(sizes, "bucket-sizes")
-    members = sifted(buckets, sizes, "bucket").where("passes").drop("passes").join(sizes, "bucket")
+    members = passing(buckets.drop("copies"), sizes, "bucket").join(sizes, "bucket")
     return materialize(members, "shared-buckets")
 
 
-def _places(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Where every line stands, keeping the text of little more than the ``wanted`` ones."""
-    marked = sifted(lines, wanted, "line_id").withColumn("line", F.expr("if(passes, line, NULL)"))
-    return materialize(marked.drop("passes"), "line-places")
+def _places(lines: DataFrame, wanted: DataFrame, copied: DataFrame) -> DataFrame:
+    """Where the ``wanted`` and ``copied`` lines stand, and a few others. Wanted ones keep text."""
+    recurring = materialize(wanted.union(copied).distinct(), "recurring-ids")
+    marked = sifted(passing(lines, recurring, "line_id"), wanted, "line_id")
+    places = marked.withColumn("line", F.expr("if(passes, line, NULL)")).drop("passes")
+    return materialize(places, "line-places")
 
 
 def _candidates(places: DataFrame, wanted: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -203,8 +238,10 @@ def _candidates(places: DataFrame, wanted: DataFrame, similarity: LineSimilarity
     )
     texts = materialize(texts, "candidate-texts")
     # Spark cannot compile a step that holds a lambda, so the hashing is kept apart from the rest.
-    hashed = texts.selectExpr("line_id", f"{similarity.shingles('line')} AS hashes")
-    shingles = hashed.selectExpr("line_id", "explode(array_distinct(hashes)) AS shingle")
+    # Sorting finds repeats sooner than a hash set, and an inner explode would hash all over again.
+    hashed = texts.selectExpr("line_id", f"sort_array({similarity.shingles('line')}) AS hashes")
+    shingles = hashed.selectExpr("*", "posexplode_outer(hashes) AS (place, shingle)")
+    shingles = shingles.where("NOT shingle <=> get(hashes, place - 1)")
     words = (
         f"coalesce(bit_xor(shiftleft(1L, draw)) FILTER (WHERE bin = {number}), 0)"
         for number in range(_SKETCH_WORDS)
@@ -252,8 +289,10 @@ def _may_be_similar(threshold: float, folded: bool = False) -> Column:
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The distinct ``pairs`` of line ids whose Jaccard similarity reaches the threshold."""
-    shared = f"size(array_intersect({', '.join(map(similarity.shingles, ['a.line', 'b.line']))}))"
-    # Solving shared / (a + b - shared) >= threshold for shared names the intersection only once.
+    # A union takes one hash set to build, and an intersection two.
+    either = f"size(array_union({', '.join(map(similarity.shingles, ['a.line', 'b.line']))}))"
+    shared = f"a.shingles + b.shingles - {either}"
+    # Solving shared / (a + b - shared) >= threshold for shared names the union only once.
     least_share = similarity.threshold / (1 + similarity.threshold) - _SHARE_ROUNDING
     similar = F.expr(shared) >= F.expr("a.shingles + b.shingles") * least_share
     return (
@@ -301,9 +340,10 @@ def _near_copy_forest(
         waiting = _unsettled(followers, forest, turns.start)
         is_later = f"NOT is_led AND turn >= {turns.stop}"
         waiting, later = materialize_counting(waiting, is_later, "unsettled-lines")
-        sketched = waiting.join(candidates.select("line_id", "shingles", "sketch"), "line_id")
+        contenders = passing(candidates, waiting, "line_id")
+        sketched = waiting.join(contenders.select("line_id", "shingles", "sketch"), "line_id")
         pairs = _open_pairs(sketched, turns, similarity.threshold)
-        links = _verified(pairs, candidates, similarity)
+        links = _verified(pairs, contenders, similarity)
         links, found = materialize_counting(links, "true", "line-links")
         if found:
             forest = unite(forest.union(links))
@@ -323,9 +363,10 @@ def repeated_lines(
     """
     lines = _lines(documents)
     with shuffles_released(documents.sparkSession):
-        members = _shared_buckets(lines, similarity)
+        buckets = _buckets(lines, similarity, documents)
+        members = _shared_buckets(buckets)
         wanted = materialize(members.select("line_id").distinct(), "candidate-ids")
-        places = _places(lines, wanted)
+        places = _places(lines, wanted, buckets.where("copies > 1").select("line_id"))
         forest = _near_copy_forest(members, _candidates(places, wanted, similarity), similarity)
     places = find(places.drop("line"), forest, "line_id", "component")
     place = "struct(doc_id, edition, position)"
