@@ -71,6 +71,11 @@ def test_one_routes_stops_are_found_without_shuffling_all_calls(spark, sample_di
     assert not re.search(r"hashpartitioning\(trip_id#\d+, stop_id", plan)
 
 
+def test_bunched_vehicles_are_found_with_one_shuffle_by_place(spark, sample_dir):
+    plan = plan_of(named_queries()["vehicle_bunching"](spark, sample_dir))
+    assert re.findall(r"hashpartitioning\([^)]*(area|spot)#", plan) == ["area"]
+
+
 def test_no_step_of_any_job_pairs_all_rows_or_calls_python_per_row(spark, sample_dir):
     """Spark's own record of executed plans also holds those of the writes inside a job."""
     executions = spark._jsparkSession.sharedState().statusStore().executionsList

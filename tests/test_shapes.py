@@ -82,6 +82,19 @@ def test_depot_full_of_vehicles_is_bunched_without_comparing_all_pairs(spark):
     assert vehicle_bunching(fixes).first()[3:] == (60_002, 60_001, 60_001)
 
 
+@pytest.mark.parametrize(("metres", "bunched"), [(199.99, 4000), (200.01, 0)])
+def test_pairs_are_bunched_on_any_bearing_wherever_the_grid_parts_them(spark, metres, bunched):
+    dice, fixes = random.Random(1), []
+    for pair in range(2000):
+        lat, lon, bearing = dice.uniform(-70, 70), pair / 6 - 170, dice.uniform(0, math.tau)
+        north = metres * math.cos(bearing) / 111195
+        east = metres * math.sin(bearing) / 111195 / math.cos(math.radians(lat))
+        for side in (-0.5, 0.5):
+            fix = dict(route_id="7", direction_id=0, lat=lat + side * north, lon=lon + side * east)
+            fixes.append(report(f"{pair} {side}", "2026-01-01", **fix))
+    assert vehicle_bunching(frame(spark, "vehicles", fixes)).first()[3:] == (4000, bunched, bunched)
+
+
 def test_long_shapes_keep_the_same_points_as_if_one_task_had_thinned_them(spark):
     straight = [(10 + n * 1e-6, 60.0) for n in range(100_000)]
     (line,) = records(simplify_shapes(shape_rows(spark, straight=straight)))

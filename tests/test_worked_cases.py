@@ -55,6 +55,21 @@ def test_a_run_ends_with_its_service_day_at_four(run):
     )
 
 
+def test_repeated_replaced_and_incomplete_reports_bunch_with_nothing(run):
+    def fix(vehicle, **columns):
+        return seen(vehicle, "08:10", **dict(route_id="7", direction_id=0, lat=37, lon=9) | columns)
+
+    gaps = [dict(route_id=None), dict(route_id=""), dict(direction_id=None), dict(lat=None)]
+    incomplete = [fix(f"{name} {gap}", **gap) for gap in gaps for name in "xy"] + [fix("")]
+    repeated = [fix("repeated")] * 2 + [fix("repeated")]
+    replaced = [fix("moved"), fix("moved", lat=38), fix("rerouted"), fix("rerouted", route_id="8")]
+    vehicles = [*incomplete, *repeated, *replaced, fix("beside moved", lat=38.0015)]
+    assert_same_rows(
+        run("vehicle_bunching", vehicles=vehicles),
+        [("7", 0, clock("08:00"), 3, 2, 2), ("8", 0, clock("08:00"), 1, 0, 0)],
+    )
+
+
 def test_each_fault_of_a_day_is_counted(run):
     vehicles = [
         seen("v", "08:05:01", lat=0, lon=0, stop_id=7, trip_id="t"),

vehicle_bunching: find close vehicles with one shuffle by area

Symptom: vehicle_bunching shuffled 421 MB for 0.03 GB of positions.
Evidence: The search for close vehicles shuffled every fix three times: to count each spot (80 MB, though nearly all spots hold one fix) and as both sides of a join (246 MB).
Fix: Send each fix once to the areas within half the radius, where every close pair meets, then count spots and compare fixes in place. Results are unchanged. The vehicles of one route, direction, instant and area now always share a task, which needs more memory than before if they number in the hundreds of thousands.
Effect: at 1 GB of input CPU 813 -> 613 s, shuffle 5.20 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.51 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 268 -> 352 MB; at 6 GB of input CPU 3060 -> 2642 s, shuffle 28.17 -> 16.62 GB, spill 2.73 -> 0.00 GB, read 4.73 -> 3.20 GB, longest task 55 -> 35 s, peak JVM execution memory of a task 1040 -> 503 MB; with hot keys, at 1 GB of input CPU 695 -> 556 s, shuffle 4.39 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.48 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 289 -> 319 MB.

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlake.functions import geo
@@ -76,29 +76,34 @@ def nearest_stop(
 def _bunched_fixes(fixes: DataFrame, radius_m: float) -> DataFrame:
     """The distinct moments and vehicles of the fixes with another one within ``radius_m``.
 
-    Space is cut into spots so small that two fixes in one are certainly bunched. A fix is
-    compared with summaries of the spots around it, whose number geometry bounds, and never with
-    the other fixes. So the work stays linear even in a depot full of vehicles.
+    Each fix is sent to the areas within half the radius, so two bunched fixes meet in the area of
+    their midpoint. Areas are cut into spots so small that two fixes in one are certainly bunched.
+    A fix is compared only with those that are alone in their spot, whose number geometry bounds.
+    So the work stays linear even in a depot full of vehicles.
     """
     spot_side_m = math.floor(0.999 * radius_m / math.sqrt(3))
     area_side_m = math.ceil(8 * radius_m)
-    placed = fixes.withColumn("point", geo.space_point()).withColumns(
-        {"spot": geo.cube_of("point", spot_side_m), "area": geo.cube_of("point", area_side_m)}
-    )
-    spots = (
-        placed.groupBy(*_MOMENT, F.expr("spot AS near_spot"))
-        .agg(F.expr("count(*) AS occupants"), F.expr("min(struct(vehicle_id, lat, lon)) AS near"))
-        .withColumn("point", geo.space_point("near.lat", "near.lon"))
-        .withColumn("area", F.explode(geo.cubes_near("point", radius_m, area_side_m)))
+    in_area = Window.partitionBy(*_MOMENT, "area")
+    in_spot = Window.partitionBy(*_MOMENT, "area", "spot")
+    # Points are worked out again after the shuffle, which costs less than sending them along.
+    placed = (
+        fixes.withColumn("point", geo.space_point())
+        .withColumn("area", F.explode(geo.cubes_near("point", radius_m / 2, area_side_m)))
         .drop("point")
+        .repartition(*_MOMENT, "area")
+        .withColumn("point", geo.space_point())
+        .withColumn("spot", geo.cube_of("point", spot_side_m))
     )
+    fix = "struct(vehicle_id, lat, lon)"
+    # A fix marks the other lone fixes that it reaches as bunched, and itself if it shares its spot.
+    candidates = f"if(alone, array_remove(lone_fixes, {fix}), array_append(lone_fixes, {fix}))"
     distance = geo.great_circle_sql("lat", "lon", "near.lat", "near.lon")
-    shares_its_spot = "occupants > 1 AND spot = near_spot"
-    reaches_a_lone_fix = f"occupants = 1 AND spot <> near_spot AND {distance} <= {radius_m}"
     return (
-        placed.join(spots, [*_MOMENT, "area"])
-        .where(f"({shares_its_spot}) OR ({reaches_a_lone_fix})")
-        .selectExpr(*_MOMENT, "if(occupants > 1, vehicle_id, near.vehicle_id) AS vehicle_id")
+        placed.withColumn("alone", F.count("*").over(in_spot) == 1)
+        .withColumn("lone_fixes", F.expr(f"collect_list(if(alone, {fix}, NULL))").over(in_area))
+        .withColumn("near", F.expr(f"explode({candidates})"))
+        .where(f"{distance} <= {radius_m}")
+        .select(*_MOMENT, "near.vehicle_id")
         .distinct()
     )
 
