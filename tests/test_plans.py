@@ -76,6 +76,14 @@ def test_bunched_vehicles_are_found_with_one_shuffle_by_place(spark, sample_dir)
     assert re.findall(r"hashpartitioning\([^)]*(area|spot)#", plan) == ["area"]
 
 
+def test_runs_meet_the_timetable_in_one_join_and_only_their_agencys_part(spark, sample_dir, capsys):
+    runs = named_queries()["trip_runs"](spark, sample_dir)
+    assert len(re.findall(r"Join .*schedule_trip#", plan_of(runs))) == 1
+    assert "count(distinct" not in plan_of(runs)
+    runs.explain("formatted")
+    assert "StringStartsWith(trip_id,SF:)" in capsys.readouterr().out
+
+
 def test_no_step_of_any_job_pairs_all_rows_or_calls_python_per_row(spark, sample_dir):
     """Spark's own record of executed plans also holds those of the writes inside a job."""
     executions = spark._jsparkSession.sharedState().statusStore().executionsList

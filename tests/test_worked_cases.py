@@ -55,6 +55,36 @@ def test_a_run_ends_with_its_service_day_at_four(run):
     )
 
 
+def test_a_run_takes_the_route_of_its_first_report_even_if_that_has_none(run):
+    vehicles = [
+        standing("tied", "08:01", 1, id=1, route_id="later"),
+        standing("tied", "08:00", 1, id=3, route_id="a second"),
+        *[standing("tied", "08:00", 1, id=2, route_id="first")] * 2,
+        standing("no route", "08:00", 1, id=4),
+        standing("no route", "08:00", 1, id=5, route_id="a second"),
+        standing("no route", "08:01", 1, id=6, route_id="later"),
+        standing("no id", "08:00", 1, id=None, route_id="first"),
+        standing("no id", "08:00", 1, id=-7, route_id="a second"),
+    ]
+    assert_same_rows(
+        run("trip_runs", vehicles=vehicles).select("vehicle_id", "route_id", "reports"),
+        [("tied", "first", 2), ("no route", None, 2), ("no id", "first", 1)],
+    )
+
+
+def test_calls_of_a_run_count_once_and_never_without_a_trip_or_sequence(run):
+    vehicles = [standing("v", "08:00", sequence) for sequence in (1, 1, 5, 6, None)]
+    vehicles += [standing("w", "08:00", None), standing("", "08:00", 1)]
+    vehicles += [standing("v", "08:00", 1, trip) for trip in ("foreign", "blank", "", None)]
+    calls = [("SF:t", "1", sequence) for sequence in (1, 1, 5, 9, None)]
+    calls += [("SFX:foreign", "1", 1), ("SF:blank", "1", None), ("SF:", "1", 1), (None, "1", 1)]
+    runs = run("trip_runs", vehicles=vehicles, stop_times=calls)
+    assert_same_rows(
+        runs.select("vehicle_id", "trip_id", "scheduled_calls", "seen_calls"),
+        [("v", "t", 3, 2), ("w", "t", 3, 0), ("v", "foreign", 0, 0), ("v", "blank", 0, 0)],
+    )
+
+
 def test_repeated_replaced_and_incomplete_reports_bunch_with_nothing(run):
     def fix(vehicle, **columns):
         return seen(vehicle, "08:10", **dict(route_id="7", direction_id=0, lat=37, lon=9) | columns)

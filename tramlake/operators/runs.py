trip_runs: reduce reports to runs before joining the timetable

Symptom: trip_runs wrote 247 MB and read 261 MB of shuffle for 0.05 GB of input.
Evidence: Counting distinct timestamps carried the state of every other aggregate with each report through two shuffles (70 and 43 MB). Seen calls were joined to the timetable one by one (3.2 million rows, 56 MB) and then shuffled back by run (14 MB).
Fix: Reduce reports to one narrow row per timestamp and then per run, and the agency's calls to one list of stop sequences per run and per trip. A single join of runs to trips gives both call counts. Results are unchanged.
Effect: at 1 GB of input CPU 667 -> 553 s, shuffle 3.28 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2904 -> 2193 s, shuffle 21.20 -> 13.69 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 1007 -> 671 MB; with hot keys, at 1 GB of input CPU 703 -> 629 s, shuffle 3.55 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -26,6 +26,7 @@ SERVICE_BREAK_SECONDS = 3600
 
 _SCHEDULED_CALL = ["schedule_trip", "stop_sequence"]
 _TRAVEL_BUCKET_SECONDS = 60
+_LEAST_ID = -(1 << 63)
 
 
 def run_reports(positions: DataFrame) -> DataFrame:
@@ -58,37 +59,52 @@ def with_scheduled_time(stops_made: DataFrame, stop_times: DataFrame, agency: st
     return join_summary(keyed, times, _SCHEDULED_CALL, "left").drop("schedule_trip")
 
 
-def trip_runs(positions: DataFrame, stop_times: DataFrame, agency: str = HOME_AGENCY) -> DataFrame:
-    """Each run's start, end and reports, and how many of its scheduled calls were seen."""
-    reports = run_reports(positions)
-    schedule_trip = scheduled_trip_id(agency)
-    calls = (
-        stop_times.where("stop_sequence IS NOT NULL")
-        .selectExpr("trip_id AS schedule_trip", "stop_sequence")
-        .distinct()
-    )
-    scheduled = calls.groupBy("schedule_trip").agg(F.expr("count(*) AS scheduled_calls"))
-    seen = (
-        reports.selectExpr(*RUN, "current_stop_sequence AS stop_sequence")
+def _sequence_lists(calls: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """One row per group, with its distinct non-null ``stop_sequence`` values as array ``name``.
+
+    Repeats are dropped first, so a group holds each call once, however many rows name it. That
+    also takes less memory than ``collect_set``, which would sort each task's whole input.
+    """
+    return (
+        calls.where("stop_sequence IS NOT NULL")
+        .select(*keys, "stop_sequence")
         .distinct()
-        .withColumn("schedule_trip", schedule_trip)
-        .transform(join_summary, calls, _SCHEDULED_CALL)
-        .groupBy(*RUN)
-        .agg(F.expr("count(*) AS seen_calls"))
+        .groupBy(*keys)
+        .agg(F.expr(f"sort_array(collect_list(stop_sequence)) AS {name}"))
     )
-    runs = reports.groupBy(*RUN).agg(
-        F.expr("min_by(route_id, (timestamp, id)) AS route_id"),
+
+
+def trip_runs(positions: DataFrame, stop_times: DataFrame, agency: str = HOME_AGENCY) -> DataFrame:
+    """Each run's start, end and reports, and how many of its scheduled calls were seen.
+
+    Reports are first reduced to one per timestamp: beside a ``count(DISTINCT timestamp)``, the
+    state of every other aggregate would be shuffled with each report. Joins then see only one row
+    per run or trip.
+    """
+    reports = run_reports(positions).withColumn("stop_sequence", F.col("current_stop_sequence"))
+    # A report without an id comes first; ``min_by`` alone would skip it.
+    first_route = F.expr(f"min_by(route_id, coalesce(id, {_LEAST_ID})) AS route_id")
+    instants = reports.groupBy(*RUN, "timestamp").agg(first_route)
+    runs = instants.groupBy(*RUN).agg(
+        F.expr("min_by(route_id, timestamp) AS route_id"),
         F.expr("min(timestamp) AS started_at"),
         F.expr("max(timestamp) AS ended_at"),
         clock.whole_seconds_between("min(timestamp)", "max(timestamp)").alias("duration_seconds"),
-        F.expr("count(DISTINCT timestamp) AS reports"),
+        F.expr("count(*) AS reports"),
     )
+    calls = stop_times.where(F.col("trip_id").startswith(f"{agency}:")).selectExpr(
+        "trip_id AS schedule_trip", "stop_sequence"
+    )
+    scheduled = _sequence_lists(calls, ["schedule_trip"], "scheduled")
+    same_trip = scheduled_trip_id(agency) == F.col("schedule_trip")
     return (
-        runs.join(seen, RUN, "left")
-        .transform(join_summary, scheduled, schedule_trip == F.col("schedule_trip"), "left")
-        .drop("schedule_trip")
-        .fillna(0, ["scheduled_calls", "seen_calls"])
-        .select(*runs.columns, "scheduled_calls", "seen_calls")
+        runs.join(_sequence_lists(reports, RUN, "seen"), RUN, "left")
+        .transform(join_summary, scheduled, same_trip, "left")
+        .selectExpr(
+            *runs.columns,
+            "coalesce(array_size(scheduled), 0L) AS scheduled_calls",
+            "coalesce(array_size(array_intersect(scheduled, seen)), 0L) AS seen_calls",
+        )
     )
 
 
